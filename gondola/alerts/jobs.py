@@ -17,10 +17,10 @@ DEFAULT_STAMP = datetime(2026, 1, 1, 6, 0, 0)
 
 
 def daily_alerts(
-    spark: SparkSession, data_dir: str, log_dir: str | None = None, stamp: datetime = DEFAULT_STAMP
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stamp: datetime = DEFAULT_STAMP
 ) -> DataFrame:
-    """Write the day's prioritised alert log to `log_dir` and return its rows."""
-    log_dir = log_dir or f"{output_folder(spark)}/alert_logs"
+    """Write the day's prioritised alert log to `alert_logs` in `out_dir` and return its rows."""
+    log_dir = f"{output_folder(spark, out_dir)}/alert_logs"
     return raise_alerts(spark, LiveModels(spark, data_dir), log_dir, stamp)
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from gondola.alerts.rules import SEVERITIES, TIERS, all_alerts
 from gondola.operators.ordering import nulls_last
 from gondola.plans.models import Tables
-from gondola.session import cut_lineage
 from gondola.sources.extracts import csv_reader, write_csv
 from gondola.sources.files import Files
 from gondola.sources.schemas import SERIES
@@ -63,8 +62,7 @@ class AlertLog:
         if self.is_complete(stamp):
             log.info("keeping the existing log %s", self.path(stamp))
             return self.read(stamp)
-        # Sorting samples its input, which would otherwise evaluate every rule twice.
-        stamped = cut_lineage(alerts.withColumn("run_date", F.lit(stamp.strftime(STAMP_FORMAT))))
+        stamped = alerts.withColumn("run_date", F.lit(stamp.strftime(STAMP_FORMAT)))
         draft = self._files.draft_beside(self.path(stamp))
         write_csv(stamped.orderBy(severity_rank(), *nulls_last(*SERIES), "message"), draft)
         if not self._files.exists(f"{draft}/_SUCCESS"):
@@ -92,7 +90,7 @@ def first_critical(alerts: DataFrame, count: int) -> DataFrame:
 
 def raise_alerts(spark: SparkSession, tables: Tables, log_dir: str, stamp: datetime) -> DataFrame:
     """Apply all rules, log the alerts under the run stamp and report what was raised."""
-    logged = AlertLog(spark, log_dir).write(all_alerts(tables), stamp)
+    logged = AlertLog(spark, log_dir).write(all_alerts(spark, tables), stamp)
     counts = logged.groupingSets([["severity"], ["alert_type"]], "severity", "alert_type").count()
     for severity, alert_type, count in sorted(counts.collect(), key=lambda row: -row["count"]):
         log.info("%s: %d alerts", severity or alert_type, count)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.functions.text import fill_template, fixed_point, with_thousands
 from gondola.operators.joins import union_all
-from gondola.operators.ordering import first_rows, nulls_last
+from gondola.operators.ordering import count_copies, first_rows, nulls_last
 from gondola.plans.models import Tables
+from gondola.session import cut_lineage, side_by_side
 from gondola.sources.schemas import SERIES
 from gondola.warehouse.features import inventory_risk
 
@@ -80,12 +81,21 @@ def stockout_risk(tables: Tables) -> DataFrame:
     )
 
 
-def _newest_anomalies(scored: DataFrame, day: str, *tie_breakers: str) -> DataFrame:
-    """The week is counted back from the last scored day, not from the day of the run."""
-    last_day = scored.agg(F.max(day)).scalar()
+def _newest_anomalies(scored: DataFrame, day: str, *details: str) -> DataFrame:
+    """The newest anomalies with the given details, which also break ties.
+
+    The week is counted back from the last scored day, not from the day of the run. One pass finds
+    both: ordinary rows lose their details and so collapse to one row per day.
+    """
+    flagged, details = F.col("is_anomaly"), (*SERIES, *details)
+    kept = (F.when(flagged, F.col(name)).alias(name) for name in details)
+    condensed = cut_lineage(count_copies(scored.select(day, flagged, *kept)))
+    last_day = condensed.agg(F.max(day)).scalar()
+    places = F.sequence(F.lit(1), F.least("copies", F.lit(NEWEST_ANOMALIES)))
     return (
-        scored.where(F.col("is_anomaly") & (F.col(day) >= F.date_sub(last_day, RECENT_DAYS)))
-        .orderBy(F.desc(day), *nulls_last(*SERIES, *tie_breakers))
+        condensed.where(flagged & (F.col(day) >= F.date_sub(last_day, RECENT_DAYS)))
+        .withColumn("copy", F.explode(places))
+        .orderBy(F.desc(day), *nulls_last(*details))
         .limit(NEWEST_ANOMALIES)
         .withColumn("severity", F.lit("watch"))
     )
@@ -93,20 +103,20 @@ def _newest_anomalies(scored: DataFrame, day: str, *tie_breakers: str) -> DataFr
 
 def sales_anomaly(tables: Tables) -> DataFrame:
     """The newest sales spikes and drops of the last week of data."""
+    newest = _newest_anomalies(tables["anomaly_sales"], "sale_date", "anomaly_type", "z_score")
     message = fill_template(MESSAGES["sales_anomaly"], z=fixed_point("z_score", 1))
-    return _newest_anomalies(tables["anomaly_sales"], "sale_date").select(
+    return newest.select(
         *SERIES, "sale_date", "severity", "anomaly_type", "z_score", message.alias("message")
     )
 
 
 def inventory_anomaly(tables: Tables) -> DataFrame:
     """The newest unexplained stock changes of the last week of data."""
-    change = F.col("day_over_day_change")
-    direction = F.when(change < 0, "drop").otherwise("spike")
+    change = "day_over_day_change"
+    newest = _newest_anomalies(tables["anomaly_inventory"], "snapshot_date", "snapshot_id", change)
+    direction = F.when(F.col(change) < 0, "drop").otherwise("spike")
     message = fill_template(MESSAGES["inventory_anomaly"], direction=direction, units=F.abs(change))
-    return _newest_anomalies(tables["anomaly_inventory"], "snapshot_date", "snapshot_id").select(
-        *SERIES, "snapshot_date", "severity", change, message.alias("message")
-    )
+    return newest.select(*SERIES, "snapshot_date", "severity", change, message.alias("message"))
 
 
 def _top_slots(tables: Tables, advice: str, measure: str, severity: str) -> DataFrame:
@@ -145,7 +155,11 @@ RULES = {
 }
 
 
-def all_alerts(tables: Tables) -> DataFrame:
+def all_alerts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The alerts of all rules. Nothing is merged: a product may have several in one store."""
-    by_rule = (rule(tables).withColumn("alert_type", F.lit(name)) for name, rule in RULES.items())
-    return union_all(by_rule).select("alert_type", "severity", *SERIES, "category", "message")
+
+    def raised_by(name: str) -> DataFrame:
+        return cut_lineage(RULES[name](tables)).withColumn("alert_type", F.lit(name))
+
+    alerts = union_all(side_by_side(spark, raised_by, RULES))
+    return alerts.select("alert_type", "severity", *SERIES, "category", "message")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gondola.sources.tables import Table
 
-MIN_IDS_PER_PART = 1_000_000
+MIN_IDS_PER_PART = 250_000
 INITIAL_PARTS = 1_000
 MAX_PARTS = 4_096
 

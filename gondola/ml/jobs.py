@@ -141,9 +141,7 @@ def score_inventory_risk(
     training_set = STOCKOUT.store(LiveModels(spark, data_dir), out_dir)
     models = ModelStore(spark, f"{out_dir}/models")
     stockout.train_risk_model(training_set, models)
-    scores = store(stockout.score_test_period(training_set, models), f"{out_dir}/risk_scores")
-    log.info("scored %d snapshots", scores.count())
-    return scores
+    return stockout.store_test_scores(training_set, models, out_dir)
 
 
 def reorder_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from gondola.functions.numbers import percent, ratio
 from gondola.ml.datasets import LABEL, STOCKOUT, TEST_PERIOD_START
 from gondola.ml.metrics import RATES, classification_metrics
-from gondola.ml.models import SEED, Ensemble, Model, ModelStore, Trainer
+from gondola.ml.models import SEED, TREES_PER_CHECKPOINT, Ensemble, Model, ModelStore, Trainer
 from gondola.operators.joins import union_all
 from gondola.operators.time_split import TEST, TRAIN, side
-from gondola.session import cut_lineage, log_rows, side_by_side, small_frame
+from gondola.session import cut_lineage, log_rows, side_by_side, small_frame, spread_over_cores
 from gondola.sources.schemas import SERIES
-from gondola.sources.tables import Table
+from gondola.sources.tables import Table, store
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ class StockoutTrainer(Trainer):
     ):
         super().__init__(STOCKOUT, train, coded)
         self.sizes = sizes
-        self.positives = self.rows.where(F.col(LABEL) == 1).count()
+        self.positives = self.target_sum or 0
         self.negatives = self.row_count - self.positives
         if self.positives:
             log.info("%.2f negatives per positive", self.negatives / self.positives)
@@ -64,7 +64,7 @@ class StockoutTrainer(Trainer):
 
     def fit_all(self, names: Iterable[str]) -> dict[str, Model]:
         names = list(names)
-        return dict(zip(names, side_by_side(self.rows.sparkSession, self.fit_named, names)))
+        return dict(zip(names, side_by_side(self.spark, self.fit_named, names)))
 
     def _estimator(self, name: str) -> Predictor:
         forest, boosted = self.sizes.forest, self.sizes.boosted
@@ -75,12 +75,15 @@ class StockoutTrainer(Trainer):
                 maxIter=LOGISTIC_ITERATIONS, regParam=penalty, standardization=False, tol=1e-10
             )
         if name == "forest":
-            return RandomForestClassifier(numTrees=forest.trees, maxDepth=forest.depth, seed=SEED)
+            return RandomForestClassifier(
+                numTrees=forest.trees, maxDepth=forest.depth, cacheNodeIds=True, seed=SEED
+            )
         if name in BOOSTED:
             return GBTClassifier(
                 maxIter=boosted.trees,
                 maxDepth=boosted.depth,
                 stepSize=boosted.learning_rate,
+                checkpointInterval=TREES_PER_CHECKPOINT,
                 seed=SEED,
             )
         raise ValueError(f"unknown classifier: {name}")
@@ -175,6 +178,7 @@ def train_classifiers(
 def _test_metrics(
     test: DataFrame, names: list[str], models: Mapping[str, Model], train_rows: int
 ) -> DataFrame:
+    test = spread_over_cores(test)
     for name, model in models.items():
         test = model.predict(test, name)
     scores = {name: F.col(name) if name in models else F.lit(0) for name in names}
@@ -203,10 +207,13 @@ def train_risk_model(
     return forest
 
 
-def score_test_period(
-    training_set: DataFrame, models: ModelStore, test_start: date = TEST_PERIOD_START
+def store_test_scores(
+    training_set: DataFrame, models: ModelStore, out_dir: str, test_start: date = TEST_PERIOD_START
 ) -> DataFrame:
-    """The saved forest's stock-out probability for every in-stock count of the test period."""
+    """Store the saved forest's stock-out probability for each in-stock count of the test period."""
     later = training_set.where(F.col("snapshot_date") >= test_start)
-    scored = models.load(RISK_MODEL).predict(later, "risk_score")
-    return scored.select("snapshot_id", *SERIES, "snapshot_date", LABEL, "risk_score")
+    scored = models.load(RISK_MODEL).predict(spread_over_cores(later), "risk_score")
+    scored = scored.select("snapshot_id", *SERIES, "snapshot_date", LABEL, "risk_score")
+    stored = store(scored, f"{out_dir}/risk_scores")
+    log.info("scored %d snapshots", stored.count())
+    return stored

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gondola.operators.joins import join_null_safe
-from gondola.session import cut_lineage
+from gondola.session import cut_lineage, deal_out
 
 # The most rows of one group that an operator hands to a task in one piece.
 BLOCK_ROWS = 20_000
@@ -81,10 +81,8 @@ def unfold_copies(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """
     copies, start = F.col("copies"), F.col("_start")
     few = rows.where(copies.between(1, block_rows)).withColumn("_start", F.lit(0).cast("bigint"))
-    many = (
-        rows.where(copies > block_rows)
-        .withColumn("_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(block_rows))))
-        .repartition(*rows.columns, "_start")
-    )
+    block_starts = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(block_rows)))
+    blocks = rows.where(copies > block_rows).withColumn("_start", block_starts)
+    many = deal_out(blocks, *blocks.columns)
     numbers = F.sequence(start, F.least(start + block_rows, copies) - 1)
     return few.unionByName(many).withColumn("copy_no", F.explode(numbers)).drop("copies", "_start")

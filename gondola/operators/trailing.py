@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gondola.functions.numbers import ratio
 from gondola.operators.joins import broadcast_if_few, join_null_safe
 from gondola.operators.ordering import BLOCK_ROWS, count_copies, running_total
-from gondola.session import cut_lineage
+from gondola.session import cut_lineage, deal_out
 
 # Squares of values up to this size are summed as 64-bit integers, larger ones as decimals.
 SMALL_VALUE = 1_000_000
@@ -98,27 +98,23 @@ def over_long_series(
     """
     whole_series = Window.partitionBy(*keys).orderBy(*order)
     long_keys = rows.groupBy(*keys).count().where(F.col("count") > block_rows).drop("count")
-    long_keys = cut_lineage(long_keys)
     long_count = long_keys.count()
     if long_count == 0:
         return compute(rows, whole_series)
 
-    long_keys = broadcast_if_few(long_keys, long_count)
+    long_keys = broadcast_if_few(cut_lineage(long_keys), long_count)
     ordinary = compute(join_null_safe(rows, long_keys, keys, "left_anti"), whole_series)
     long_rows = count_copies(join_null_safe(rows, long_keys, keys, "left_semi"))
 
     first, last = F.col("before"), F.col("before") + F.col("copies") - 1
-    start = F.col("_block_start")
+    start = F.col("_block")
     block_starts = F.sequence(first - first % block_rows, last + depth, F.lit(block_rows))
     positions = F.sequence(F.greatest(first, start - depth), F.least(last, start + block_rows - 1))
-    blocks = (
-        running_total(long_rows, keys, order, "copies")
-        .withColumn("_block_start", F.explode(block_starts))
-        .repartition(*keys, "_block_start")
-        .withColumn("_position", F.explode(positions))
-    )
+    placed = running_total(long_rows, keys, order, "copies")
+    blocks = deal_out(placed.withColumn("_block", F.explode(block_starts)), *keys, "_block")
+    blocks = blocks.withColumn("_position", F.explode(positions))
     blockwise = (
-        compute(blocks, Window.partitionBy(*keys, "_block_start").orderBy("_position"))
+        compute(blocks, Window.partitionBy(*keys, "_block").orderBy("_position"))
         .where(F.col("_position") >= start)
         .select(*ordinary.columns)
     )

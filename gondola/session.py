@@ -63,6 +63,20 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def deal_out(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle small rows that each stand for much work, such as a block that is yet to be unfolded.
+
+    The explicit partition count stops Spark from merging them into one task for being small.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Before costly per-row work, repartition stored rows that would leave cores idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of parameters or results as a DataFrame whose size the optimizer knows."""
     struct = StructType.fromDDL(schema)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gondola.functions.csv_fields import SPELLINGS, parse_strictly, split_fields
-from gondola.session import cut_lineage, side_by_side
+from gondola.session import cut_lineage, deal_out, side_by_side
 from gondola.sources.schemas import SALES_LINE
 from gondola.sources.tables import store
 
@@ -30,16 +30,18 @@ def split_lines(files: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     parsed, so one very long file keeps many tasks busy rather than one.
     """
     text = F.regexp_replace("body", r"\A\x{FEFF}?(?:\r?\n)*+", "")
-    lines = F.col("lines")
+    all_lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    lines, about_file = F.col("lines"), files.drop("body").columns
     chunk_starts = F.sequence(F.lit(1), F.size(lines), F.lit(chunk_lines))
-    chunks = F.transform(chunk_starts, lambda start: F.slice(lines, start, chunk_lines))
-    about_file = files.drop("body").columns
+    pieces = F.transform(chunk_starts, lambda start: F.slice(lines, start, chunk_lines))
+    chunks = (
+        files.where(F.col("body").isNotNull())
+        .withColumn("lines", all_lines)
+        .withColumn("header", split_fields(F.lower(lines[0])))
+        .select(*about_file, "header", F.posexplode(pieces).alias("chunk_no", "chunk"))
+    )
     return (
-        files.select(*about_file, F.split(text, r"\r?\n").alias("lines"))
-        .where(lines.isNotNull())
-        .select(*about_file, split_fields(F.lower(lines[0])).alias("header"), chunks.alias("chunks"))
-        .select(*about_file, "header", F.posexplode("chunks").alias("chunk_no", "chunk"))
-        .repartition("file_id", "chunk_no")
+        deal_out(chunks, "file_id", "chunk_no")
         .select("*", F.posexplode("chunk").alias("offset", "raw_line"))
         .where(F.col("raw_line") != "")
         .select(

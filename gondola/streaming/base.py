@@ -66,7 +66,7 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(reader.parquet(landing_dir))
+            self.prepare(reader.parquet(landing_dir, recursiveFileLookup=True))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(lambda rows, number: self.apply(Batch(rows, number)))
             .option("checkpointLocation", f"{self.out_dir}/checkpoint")
