@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gondola.alerts import rules
-from gondola.alerts.log import raise_alerts
+from gondola.alerts.log import CRITICAL_PREVIEW, alert_counts, first_critical, raise_alerts
 from gondola.alerts.replay import replay_stockout_alerts
 from gondola.plans.models import LiveModels
 from gondola.session import output_folder
@@ -24,6 +24,16 @@ def daily_alerts(
     return raise_alerts(spark, LiveModels(spark, data_dir), log_dir, stamp)
 
 
+def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many alerts a run would raise, and in how many stores, without writing a log."""
+    return alert_counts(rules.all_alerts(spark, LiveModels(spark, data_dir)))
+
+
+def top_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five critical alerts with which the day's log begins."""
+    return first_critical(alerts_stockout_risk(spark, data_dir), CRITICAL_PREVIEW)
+
+
 def alerts_stockout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products still in stock whose latest count won't last the supplier's lead time."""
     return rules.stockout_risk(LiveModels(spark, data_dir))

@@ -53,9 +53,9 @@ MESSAGES = {
 }
 
 
-def latest_counts(snapshots: DataFrame) -> DataFrame:
-    """The newest stock count of each series. An undated count is older than any other."""
-    return first_rows(snapshots, SERIES, [F.desc("snapshot_date"), F.desc("snapshot_id")])
+def latest_counts(snapshots: DataFrame, count: int = 1) -> DataFrame:
+    """The newest stock counts of each series. An undated count is older than any other."""
+    return first_rows(snapshots, SERIES, [F.desc("snapshot_date"), F.desc("snapshot_id")], count)
 
 
 def supply_runs_out() -> Column:
@@ -159,7 +159,7 @@ def all_alerts(spark: SparkSession, tables: Tables) -> DataFrame:
     """The alerts of all rules. Nothing is merged: a product may have several in one store."""
 
     def raised_by(name: str) -> DataFrame:
-        return cut_lineage(RULES[name](tables)).withColumn("alert_type", F.lit(name))
+        return RULES[name](tables).withColumn("alert_type", F.lit(name))
 
     alerts = union_all(side_by_side(spark, raised_by, RULES))
-    return alerts.select("alert_type", "severity", *SERIES, "category", "message")
+    return cut_lineage(alerts.select("alert_type", "severity", *SERIES, "category", "message"))

@@ -98,6 +98,16 @@ def shortfall_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.shortfall_counts(orders)
 
 
+def shortfall_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten orders with the lowest ids, with the figures behind their shortfall flag."""
+    return signals.shortfall_examples(LiveModels(spark, data_dir)["fact_replenishment"])
+
+
+def lead_time_volatility_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distributions of lead-time volatility and mean shortfall across series."""
+    return signals.volatility_profile(LiveModels(spark, data_dir))
+
+
 def shortfall_cost_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether delivery shortfalls go with replenishment cost or emergency orders."""
     return signals.shortfalls_against_cost(LiveModels(spark, data_dir)[signals.SIGNALS])

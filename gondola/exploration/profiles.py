@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gondola.functions.numbers import percent
-from gondola.operators import distributions
+from gondola.operators.distributions import Distributions, sketch_quartiles
 from gondola.operators.joins import union_all
 from gondola.plans.models import DIMENSIONS, Tables
 
@@ -50,51 +50,35 @@ def missing_values(tables: Tables, names: Sequence[str] = (*KEY_MEASURES, *DIMEN
 
 
 class Measures:
-    """Numeric columns of several tables, studied together. Results share the passes they can."""
+    """Numeric columns of several tables, studied together and reported by table and column."""
 
     def __init__(self, tables: Tables, columns: Mapping[str, Sequence[str]] = KEY_MEASURES):
         self._names = [(table, name) for table, names in columns.items() for name in names]
-        self._values = distributions.stack_measures(
-            [tables[table].select(*names) for table, names in columns.items()]
-        )
-
-    @cached_property
-    def _described(self) -> DataFrame:
-        return self._named(distributions.describe(self._values, len(self._names)))
+        self._tables = [tables[table].select(*names) for table, names in columns.items()]
 
     @cached_property
-    def _ranges(self) -> DataFrame:
-        return distributions.measure_ranges(self._values)
+    def _exact(self) -> Distributions:
+        return Distributions(self._tables)
 
     def _named(self, by_measure: DataFrame) -> DataFrame:
-        table, column = (F.lit(list(names))[F.col("measure")] for names in zip(*self._names))
-        return by_measure.select(table.alias("table_name"), column.alias("column_name"), "*").drop(
-            "measure"
+        tables, columns = (F.lit(list(names)) for names in zip(*self._names, strict=True))
+        return by_measure.select(
+            F.get(tables, "measure").alias("table_name"),
+            F.get(columns, "measure").alias("column_name"),
+            *by_measure.drop("measure").columns,
         )
 
     def profile(self) -> DataFrame:
-        """Count, mean, sample deviation, extremes and exact quartiles."""
-        return self._described.select("table_name", "column_name", *distributions.PROFILE_COLUMNS)
+        return self._named(self._exact.profile())
 
     def outliers(self) -> DataFrame:
-        """Values further than 1.5 interquartile ranges outside the quartiles."""
-        return self._described.select(
-            "table_name",
-            "column_name",
-            "q1",
-            "q3",
-            "lower_fence",
-            "upper_fence",
-            "outlier_count",
-            "total_rows",
-            percent("outlier_count", "total_rows", 2).alias("outlier_pct"),
-        )
-
-    def approximate_quartiles(self) -> DataFrame:
-        return self._named(distributions.sketch_quartiles(self._values, len(self._names)))
+        return self._named(self._exact.outliers())
 
     def histograms(self, bins: int = HISTOGRAM_BINS) -> DataFrame:
-        return self._named(distributions.histogram(self._values, self._ranges, bins))
+        return self._named(self._exact.histograms(bins))
 
     def densities(self, points: int = DENSITY_POINTS) -> DataFrame:
-        return self._named(distributions.density_curve(self._values, self._ranges, points))
+        return self._named(self._exact.densities(points))
+
+    def approximate_quartiles(self) -> DataFrame:
+        return self._named(sketch_quartiles(self._tables))

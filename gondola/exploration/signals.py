@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from gondola.exploration.profiles import Measures
 from gondola.functions.numbers import percent, ratio
 from gondola.operators.correlation import complete_pairs, moments_by_key, pearson, pearson_over_pairs
-from gondola.operators.distributions import PROFILE_COLUMNS
-from gondola.operators.joins import union_all
+from gondola.operators.joins import aggregate_to_rows, union_all
 from gondola.operators.ordering import nulls_last
 from gondola.plans.models import Tables
 from gondola.sources.schemas import SERIES
@@ -92,7 +91,8 @@ def shortfalls_against_empty_shelves(tables: Tables) -> DataFrame:
         )
     )
     return (
-        profile.select(F.col("column_name").alias("measure"), *PROFILE_COLUMNS)
+        profile.drop("table_name")
+        .withColumnRenamed("column_name", "measure")
         .join(link, "measure", "left")
         .fillna({"pair_count": 0})
     )
@@ -111,7 +111,7 @@ def shortfalls_against_cost(
         )
         for x, y in questions
     ]
-    return signals.agg(F.array(*answers).alias("answers")).select(F.inline("answers"))
+    return aggregate_to_rows(signals, answers)
 
 
 def delays_against_stockouts(orders: DataFrame, stockouts: DataFrame) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gondola.functions.numbers import ratio
 from gondola.incremental.stockouts import current_reports
 from gondola.ml.metrics import mean_absolute_error, mean_percentage_error
-from gondola.operators.intervals import with_balances
+from gondola.operators.intervals import span_changes, with_balances
 from gondola.operators.joins import union_all
 from gondola.operators.ordering import first_rows
 from gondola.session import cut_lineage
@@ -76,26 +76,16 @@ def forecast_accuracy(forecasts: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def _starts_and_ends(spans: DataFrame, first: Column, last: Column, amount: str) -> DataFrame:
-    """+1 on the day a span begins and -1 on the day after it ends; an open span never ends."""
-    steps = F.stack(F.lit(2), first, F.lit(1), F.date_add(last, 1), F.lit(-1))
-    return spans.where(first <= F.coalesce(last, first)).select(
-        *SERIES, steps.alias("sale_date", amount)
-    )
-
-
 def anomaly_context(scored: DataFrame, promotions: DataFrame, stockouts: DataFrame) -> DataFrame:
     """Each sales anomaly with the number of promotions and stock-outs under way on its day."""
-    anomalies = cut_lineage(
-        scored.where("is_anomaly").select(*SERIES, "sale_date", "anomaly_type", "z_score")
-    )
-    offers = promotions.select("promotion_id", *SERIES, "start_date", "end_date").dropna().distinct()
-    events = current_reports(stockouts)
+    anomalies = scored.where("is_anomaly").select(*SERIES, "sale_date", "anomaly_type", "z_score")
+    offers = promotions.select("promotion_id", *SERIES, "start_date", "end_date")
+    spans = {
+        "active_promotions": (offers.dropna().distinct(), "start_date", "end_date"),
+        "active_stockouts": (current_reports(stockouts), "stockout_date", "restock_date"),
+    }
     changes = union_all(
-        [
-            _starts_and_ends(offers, offers.start_date, offers.end_date, "active_promotions"),
-            _starts_and_ends(events, events.stockout_date, events.restock_date, "active_stockouts"),
-        ]
+        span_changes(rows, SERIES, first, last, "sale_date", name)
+        for name, (rows, first, last) in spans.items()
     )
-    amounts = ["active_promotions", "active_stockouts"]
-    return with_balances(anomalies, changes, SERIES, "sale_date", amounts)
+    return with_balances(cut_lineage(anomalies), changes, SERIES, "sale_date", list(spans))

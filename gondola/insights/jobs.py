@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gondola.insights import demand, supply
+from gondola.insights import demand, stock, supply
 from gondola.plans.models import LiveModels
 
 
@@ -35,7 +35,7 @@ def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phantom_inventory_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which a shelf stayed empty although stock lay in the backroom."""
-    return supply.phantom_spells(LiveModels(spark, data_dir)["fact_inventory"])
+    return stock.phantom_spells(LiveModels(spark, data_dir)["fact_inventory"])
 
 
 def approx_distinct_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +44,23 @@ def approx_distinct_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.assortment_breadth(
         tables["fact_sales"], tables["dim_stores"], tables["dim_products"]
     )
+
+
+def reorder_point_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reorder point that each store's demand and lead times call for, beside the one in use."""
+    tables = LiveModels(spark, data_dir)
+    return stock.reorder_points(
+        tables["feat_sales_daily"], tables["feat_replenishment_signals"], tables["dim_products"]
+    )
+
+
+def expiry_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shelves whose current stock won't sell before it expires, with the units and cost at risk."""
+    tables = LiveModels(spark, data_dir)
+    return stock.expiring_stock(tables["fact_inventory"], tables["dim_products"])
+
+
+def unreported_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each store counts an empty shelf without reporting a stock-out."""
+    tables = LiveModels(spark, data_dir)
+    return stock.unreported_gaps(tables["fact_inventory"], tables["fact_stockouts"])

@@ -1,8 +1,8 @@
-"""Suppliers, assortment and stock that never reached the shelf."""
+"""How the suppliers perform and how broad the assortment is."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.functions.dates import month_label
@@ -10,7 +10,6 @@ from gondola.functions.numbers import percent, ratio
 from gondola.operators.joins import lookup, union_all
 from gondola.plans.models import Tables
 from gondola.sources.schemas import SERIES
-from gondola.warehouse.facts import is_phantom
 from gondola.warehouse.marts import by_region_and_category
 
 # A sketch keeps 2^14 hashes: exact up to that many values, with a standard error of 0.8% beyond.
@@ -69,38 +68,6 @@ def supplier_scorecard(tables: Tables) -> DataFrame:
     )
 
 
-def phantom_spells(snapshots: DataFrame) -> DataFrame:
-    """Runs of consecutive counts that found the shelf empty and stock in the backroom.
-
-    The last count of a day stands for that day. The counts of one spell have the same number of
-    ordinary counts before them, which identifies the spell.
-    """
-    day = [*SERIES, "snapshot_date"]
-    stranded = F.when(is_phantom(), F.col("units_in_backroom"))
-    in_order = Window.partitionBy(*SERIES).orderBy("snapshot_date")
-    return (
-        snapshots.dropna(subset=day)
-        .groupBy(*day)
-        .agg(F.max_by(stranded, "snapshot_id").alias("stranded"))
-        .withColumns(
-            {
-                "spell": F.count_if(F.col("stranded").isNull()).over(in_order),
-                "next_date": F.lead("snapshot_date").over(in_order),
-            }
-        )
-        .dropna(subset="stranded")
-        .groupBy(*SERIES, "spell")
-        .agg(
-            F.min("snapshot_date").alias("first_date"),
-            F.max("snapshot_date").alias("last_date"),
-            F.count("*").alias("snapshot_count"),
-            F.max("stranded").alias("max_backroom_units"),
-            F.max_by("next_date", "snapshot_date").alias("next_count_date"),
-        )
-        .drop("spell")
-    )
-
-
 def assortment_breadth(
     sales: DataFrame, stores: DataFrame, products: DataFrame, sketch_bits: int = SKETCH_BITS
 ) -> DataFrame:

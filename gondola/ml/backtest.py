@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gondola.alerts.rules import supply_runs_out
 from gondola.functions.numbers import percent
 from gondola.ml.datasets import HORIZON_DAYS, LABEL, TEST_PERIOD_START
-from gondola.operators.joins import union_all
+from gondola.operators.joins import aggregate_to_rows, union_all
 from gondola.plans.models import Tables
 from gondola.sources.schemas import SERIES
 from gondola.warehouse.facts import with_supplier
@@ -117,5 +117,4 @@ def threshold_sweep(
             _loss(caught).alias("catchable_loss"),
         )
 
-    outcomes = F.array(*map(outcome, threshold_pcts)).alias("outcomes")
-    return union_all([scores, events]).agg(outcomes).select(F.inline("outcomes"))
+    return aggregate_to_rows(union_all([scores, events]), map(outcome, threshold_pcts))

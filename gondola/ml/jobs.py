@@ -180,7 +180,7 @@ def naive_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_naive_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the same weekday 52 weeks earlier predicts daily sales in the test period."""
-    return demand.seasonal_errors(LiveModels(spark, data_dir)["feat_sales_daily"])
+    return demand.seasonal_errors(LiveModels(spark, data_dir)["fact_sales"])
 
 
 def train_demand_forecast(

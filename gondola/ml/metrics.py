@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.functions.numbers import as_double, ratio
-from gondola.operators.joins import union_all
+from gondola.operators.joins import aggregate_to_rows, union_all
 from gondola.operators.ordering import running_total
 from gondola.session import small_frame
 
@@ -83,5 +83,4 @@ def forecast_errors(rows: DataFrame, actual: str, forecasts: Mapping[str, str])
         )
         for model, column in forecasts.items()
     ]
-    known = rows.dropna(subset=actual)
-    return known.agg(F.array(*per_model).alias("errors")).select(F.inline("errors"))
+    return aggregate_to_rows(rows.dropna(subset=actual), per_model)

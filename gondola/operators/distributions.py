@@ -1,93 +1,207 @@
-"""Distributions of many measures at once.
+"""Distributions of many numeric columns at once.
 
-Each operator takes rows of `measure`, the number of a column under study, and `value`, a double
-that may be null. `stack_measures` brings tables into this form.
+Every column of the given tables is a `measure`, numbered from 0 in order. Each table is scanned
+once, and a measure without values is reported as such.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gondola.functions.numbers import as_double, ratio
-from gondola.operators.joins import union_all
+from gondola.functions.numbers import as_double, percent, ratio
+from gondola.operators.joins import aggregate_to_rows, union_all
 from gondola.operators.ordering import running_total
-from gondola.session import small_frame
+from gondola.session import cut_lineage, small_frame
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
-PROFILE_COLUMNS = (
-    "value_count", "mean_value", "std_value", "min_value", "q1", "median_value", "q3", "max_value",
-)
 FENCE_FACTOR = 1.5
 CELLS_PER_BANDWIDTH = 8
 KERNEL_REACH = 6
+# Sketches of this size are off by less than 0.02% in rank 99 times out of 100. Their error has a
+# Gaussian tail, so five times as much doesn't occur in practice.
+SKETCH_SIZE = 16_000
 
 
-def stack_measures(tables: Sequence[DataFrame]) -> DataFrame:
-    """All columns of the tables as (measure, value), numbered in order, from one scan per table."""
-    stacked, first = [], 0
+def _numbered(tables: Sequence[DataFrame]) -> Iterator[tuple[DataFrame, dict[int, Column]]]:
+    numbers = itertools.count()
     for table in tables:
-        cells = [
-            part
-            for number, name in enumerate(table.columns, first)
-            for part in (F.lit(number), as_double(name))
-        ]
-        width = len(table.columns)
-        stacked.append(table.select(F.stack(F.lit(width), *cells).alias("measure", "value")))
-        first += width
-    return union_all(stacked)
+        yield table, {next(numbers): as_double(name) for name in table.columns}
+
+
+def sketch_quartiles(tables: Sequence[DataFrame]) -> DataFrame:
+    """Quartiles within 0.1% in rank, from KLL sketches. Each is a value of its column."""
+
+    def estimates(measure: int, value: Column) -> Iterator[Column]:
+        count, sketch = F.count(value), F.kll_sketch_agg_double(value, SKETCH_SIZE)
+        for share in QUARTILES.values():
+            estimate = F.kll_sketch_get_quantile_double(sketch, F.lit(share))
+            yield F.struct(
+                F.lit(measure).alias("measure"),
+                F.lit(int(100 * share)).alias("percent"),
+                count.alias("value_count"),
+                F.when(count > 0, estimate).alias("estimate"),
+            )
+
+    return union_all(
+        aggregate_to_rows(table, (row for item in measures.items() for row in estimates(*item)))
+        for table, measures in _numbered(tables)
+    )
 
 
-def _with_every_measure(rows: DataFrame, measures: int) -> DataFrame:
-    """Add a row of nulls per measure, so that the measures of an empty table are reported too."""
-    blanks = small_frame(rows.sparkSession, ([number] for number in range(measures)), "measure int")
-    return union_all([rows, blanks])
+def _count_values(tables: Sequence[DataFrame]) -> DataFrame:
+    """Per measure and value: `rows`, and `weight`, which is the same but 0 for the null value."""
+    stacked, every_measure = [], []
+    for table, measures in _numbered(tables):
+        cells = (cell for number, value in measures.items() for cell in (F.lit(number), value))
+        stacked.append(table.select(F.stack(F.lit(len(measures)), *cells).alias("measure", "value")))
+        every_measure += [(number, 0, 0) for number in measures]
+    counts = (
+        union_all(stacked)
+        .groupBy("measure", "value")
+        .agg(F.count("value").alias("weight"), F.count("*").alias("rows"))
+    )
+    schema = "measure int, weight bigint, rows bigint"
+    return union_all([counts, small_frame(counts.sparkSession, every_measure, schema)])
 
 
-def describe(values: DataFrame, measures: int) -> DataFrame:
-    """Per measure: count, mean, deviation, extremes, exact quartiles and interquartile outliers.
+class Distributions:
+    """Exact statistics of the measures, all from one scan that counts each distinct value.
 
-    Spark's own `percentile` gathers all distinct values of a group in one task. Here equal values
-    are counted before the shuffle and the counts are ranked by a distributed running total.
+    Prices, units and days repeat endlessly, so the counts are far smaller than the tables, and a
+    value that fills a third of a column is a single row. They stay distributed all the same.
     """
-    value, weight = F.col("value"), F.col("weight")
-    counts = values.groupBy("measure", "value").agg(
-        F.count("value").alias("weight"), F.count("*").alias("rows")
-    )
-    counts = _with_every_measure(counts, measures).fillna(0, ["weight", "rows"])
-    ranked = running_total(counts, ["measure"], ["value"], "weight")
-    reach = FENCE_FACTOR * (F.col("q3") - F.col("q1"))
-    summary = (
-        ranked.groupBy("measure")
-        .agg(
-            F.sum("rows").alias("total_rows"),
-            F.sum(weight).alias("value_count"),
-            _weighted_mean(value, weight).alias("mean_value"),
-            F.min(value).alias("min_value"),
-            *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
-            F.max(value).alias("max_value"),
+
+    def __init__(self, tables: Sequence[DataFrame]):
+        self._counts = cut_lineage(_count_values(tables))
+
+    @cached_property
+    def _ranges(self) -> DataFrame:
+        low, high = F.min("value"), F.max("value")
+        mean = ratio(F.sum(F.col("weight") * F.col("value")), F.sum("weight"))
+        return _per_measure(
+            self._counts,
+            value_count=F.sum("weight"),
+            # Equal values must have exactly their value as mean, or they would seem to deviate.
+            mean_value=F.when(low < high, mean).otherwise(low),
+            min_value=low,
+            max_value=high,
         )
-        .withColumns({"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach})
-    )
-    offset = value - F.col("mean_value")
-    outside = ~value.between(F.col("lower_fence"), F.col("upper_fence"))
-    return (
-        ranked.join(summary, "measure")
-        .groupBy(*summary.columns)
-        .agg(
-            F.sqrt(ratio(F.sum(weight * offset * offset), F.sum(weight) - 1)).alias("std_value"),
-            F.sum(F.when(outside, weight).otherwise(0)).alias("outlier_count"),
+
+    @cached_property
+    def _moments(self) -> DataFrame:
+        offset = F.col("value") - F.col("mean_value")
+        variance = ratio(F.sum(F.col("weight") * offset * offset), F.sum("weight") - 1)
+        known = {name: F.max(name) for name in self._ranges.drop("measure").columns}
+        with_means = self._counts.join(self._ranges, "measure")
+        return _per_measure(with_means, **known, std_value=F.sqrt(variance))
+
+    @cached_property
+    def _quartiles(self) -> DataFrame:
+        # Spark's own exact percentile would gather all distinct values of a measure in one task.
+        ranked = running_total(self._counts, ["measure"], ["value"], "weight")
+        return _per_measure(ranked, **{name: _quantile(at) for name, at in QUARTILES.items()})
+
+    def profile(self) -> DataFrame:
+        """Count, mean, sample deviation, extremes and interpolated quartiles."""
+        return self._moments.join(self._quartiles, "measure").select(
+            "measure", "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
         )
-    )
 
+    def outliers(self) -> DataFrame:
+        """How many values lie more than 1.5 interquartile ranges outside the quartiles."""
+        reach = FENCE_FACTOR * (F.col("q3") - F.col("q1"))
+        fences = self._quartiles.select("measure", "q1", "q3").withColumns(
+            {"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach}
+        )
+        outside = ~F.col("value").between(F.col("lower_fence"), F.col("upper_fence"))
+        return (
+            self._counts.join(fences, "measure")
+            .groupBy(*fences.columns)
+            .agg(
+                F.sum(F.when(outside, F.col("weight")).otherwise(0)).alias("outlier_count"),
+                F.sum("rows").alias("total_rows"),
+            )
+            .withColumn("outlier_pct", percent("outlier_count", "total_rows", 2))
+        )
+
+    def histograms(self, bins: int) -> DataFrame:
+        """Counts in bins of equal width, empty ones included. The last bin holds the maximum."""
+        margin = F.when(F.col("min_value") == F.col("max_value"), 0.5).otherwise(0.0)
+        low, high = F.col("min_value") - margin, F.col("max_value") + margin
+        place = F.floor(ratio(bins * (F.col("value") - low), high - low))
+        filled = (
+            self._counts.dropna()
+            .join(self._ranges, "measure")
+            .groupBy("measure", F.least(place, F.lit(bins - 1)).cast("int").alias("bin_no"))
+            .agg(F.sum("weight").alias("weight"))
+        )
+        bin_no = F.col("bin_no")
+        return (
+            self._ranges.dropna()
+            .withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+            .join(filled, ["measure", "bin_no"], "left")
+            .select(
+                "measure",
+                "bin_no",
+                (low + bin_no * (high - low) / bins).alias("bin_start"),
+                (low + (bin_no + 1) * (high - low) / bins).alias("bin_end"),
+                F.coalesce("weight", F.lit(0)).alias("value_count"),
+            )
+        )
+
+    def densities(self, points: int) -> DataFrame:
+        """A Gaussian kernel density with Scott's bandwidth at evenly spaced points.
+
+        Values are pooled into cells an eighth of a bandwidth wide, each standing at the mean of
+        its values, and a cell only feeds the points within six bandwidths. Both shortcuts together
+        stay below 0.25% of the curve's peak.
+        """
+        low, high, count = F.col("min_value"), F.col("max_value"), F.col("value_count")
+        value, weight, bandwidth = F.col("value"), F.col("weight"), F.col("bandwidth")
+        curves = self._moments.where(low < high)
+        curves = curves.withColumn("bandwidth", F.col("std_value") * F.pow(count, -0.2))
+        cells = (
+            self._counts.dropna()
+            .join(curves, "measure")
+            .groupBy("measure", F.floor((value - low) * CELLS_PER_BANDWIDTH / bandwidth))
+            .agg(
+                F.sum(weight).alias("weight"),
+                (F.sum(weight * value) / F.sum(weight)).alias("centre"),
+            )
+        )
+
+        step = (high - low) / (points - 1)
+        nearest, reach = (F.col("centre") - low) / step, KERNEL_REACH * bandwidth / step
+        points_in_reach = F.sequence(
+            F.greatest(F.floor(nearest - reach), F.lit(0)),
+            F.least(F.ceil(nearest + reach), F.lit(points - 1)),
+        )
+        x = low + F.col("point_no") * (high - low) / (points - 1)
+        distance = (x - F.col("centre")) / bandwidth
+        heights = (
+            cells.join(curves, "measure")
+            .withColumn("point_no", F.explode(points_in_reach))
+            .groupBy("measure", "point_no")
+            .agg(F.sum(weight * F.exp(-distance * distance / 2)).alias("height"))
+        )
+        density = F.coalesce("height", F.lit(0.0)) / (count * bandwidth * math.sqrt(2 * math.pi))
+        return (
+            curves.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+            .join(heights, ["measure", "point_no"], "left")
+            .select("measure", "point_no", x.alias("x"), "bandwidth", density.alias("density"))
+        )
 
-def _weighted_mean(value: Column, weight: Column) -> Column:
-    """Held between the extremes, so that equal values have exactly their value as mean."""
-    mean = ratio(F.sum(weight * value), F.sum(weight))
-    return F.least(F.greatest(mean, F.min(value)), F.max(value))
+
+def _per_measure(rows: DataFrame, **statistics: Column) -> DataFrame:
+    """One row of statistics per measure, computed now and kept as a frame of known, tiny size."""
+    summary = rows.groupBy("measure").agg(*(how.alias(name) for name, how in statistics.items()))
+    return rows.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
 
 
 def _quantile(share: float) -> Column:
@@ -98,91 +212,3 @@ def _quantile(share: float) -> Column:
         for rank in (F.floor(position), F.ceil(position))
     )
     return below + (above - below) * F.max(position - F.floor(position))
-
-
-def sketch_quartiles(values: DataFrame, measures: int, accuracy: int = 10_000) -> DataFrame:
-    """Quartiles from one scan and a mergeable sketch, off by at most 1 / `accuracy` in rank."""
-    shares = list(QUARTILES.values())
-    sketched = _with_every_measure(values, measures).groupBy("measure").agg(
-        F.count("value").alias("value_count"),
-        F.percentile_approx("value", shares, accuracy).alias("estimates"),
-    )
-    percents = F.lit([int(100 * share) for share in shares])
-    return sketched.select("*", F.posexplode(percents).alias("place", "percent")).select(
-        "measure", "percent", "value_count", F.get("estimates", "place").alias("estimate")
-    )
-
-
-def measure_ranges(values: DataFrame) -> DataFrame:
-    """Count, extremes and deviation of each measure that has values, as a local frame."""
-    ranges = (
-        values.where(F.col("value").isNotNull())
-        .groupBy("measure")
-        .agg(F.count("value"), F.min("value"), F.max("value"), F.stddev_samp("value"))
-    )
-    schema = "measure int, n bigint, low double, high double, deviation double"
-    return small_frame(values.sparkSession, ranges.collect(), schema)
-
-
-def histogram(values: DataFrame, ranges: DataFrame, bins: int) -> DataFrame:
-    """Counts in `bins` bins of equal width, empty ones included. The last bin holds the maximum."""
-    low, high, bin_no = F.col("low"), F.col("high"), F.col("bin_no")
-    margin = F.when(low == high, 0.5).otherwise(0.0)
-    ranges = ranges.select("measure", (low - margin).alias("low"), (high + margin).alias("high"))
-    place = F.floor(ratio(bins * (F.col("value") - low), high - low))
-    counts = (
-        values.where(F.col("value").isNotNull())
-        .join(ranges, "measure")
-        .groupBy("measure", F.least(place, F.lit(bins - 1)).cast("int").alias("bin_no"))
-        .count()
-    )
-    return (
-        ranges.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-        .join(counts, ["measure", "bin_no"], "left")
-        .select(
-            "measure",
-            "bin_no",
-            (low + bin_no * (high - low) / bins).alias("bin_start"),
-            (low + (bin_no + 1) * (high - low) / bins).alias("bin_end"),
-            F.coalesce("count", F.lit(0)).alias("value_count"),
-        )
-    )
-
-
-def density_curve(values: DataFrame, ranges: DataFrame, points: int) -> DataFrame:
-    """A Gaussian kernel density with Scott's bandwidth at evenly spaced points.
-
-    Values are first pooled into cells an eighth of a bandwidth wide, each standing at the mean of
-    its values, and a cell only feeds the points within six bandwidths. Both shortcuts together
-    stay below 0.25% of the curve's peak.
-    """
-    low, high, bandwidth = F.col("low"), F.col("high"), F.col("bandwidth")
-    ranges = ranges.where(low < high).withColumn("bandwidth", F.col("deviation") * F.pow("n", -0.2))
-    cell = F.floor((F.col("value") - low) * CELLS_PER_BANDWIDTH / bandwidth)
-    cells = (
-        values.where(F.col("value").isNotNull())
-        .join(ranges, "measure")
-        .groupBy("measure", cell.alias("cell"))
-        .agg(F.count("*").alias("weight"), F.avg("value").alias("centre"))
-    )
-
-    step = (high - low) / (points - 1)
-    nearest, reach = (F.col("centre") - low) / step, KERNEL_REACH * bandwidth / step
-    points_in_reach = F.sequence(
-        F.greatest(F.floor(nearest - reach), F.lit(0)),
-        F.least(F.ceil(nearest + reach), F.lit(points - 1)),
-    )
-    x = low + F.col("point_no") * (high - low) / (points - 1)
-    distance = (x - F.col("centre")) / bandwidth
-    heights = (
-        cells.join(ranges, "measure")
-        .withColumn("point_no", F.explode(points_in_reach))
-        .groupBy("measure", "point_no")
-        .agg(F.sum(F.col("weight") * F.exp(-distance * distance / 2)).alias("height"))
-    )
-    density = F.coalesce("height", F.lit(0.0)) / (F.col("n") * bandwidth * math.sqrt(2 * math.pi))
-    return (
-        ranges.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-        .join(heights, ["measure", "point_no"], "left")
-        .select("measure", "point_no", x.alias("x"), "bandwidth", density.alias("density"))
-    )

@@ -70,3 +70,15 @@ def with_balances(
     return rows.join(balances, place, "left").select(
         *rows.columns, *(F.coalesce(name, F.lit(0)).alias(name) for name in amounts)
     )
+
+
+def span_changes(
+    spans: DataFrame, keys: Sequence[str], first: str, last: str, day: str, amount: str
+) -> DataFrame:
+    """Changes whose balance on a day is the number of spans under way, both ends included.
+
+    A span adds 1 on its first day and takes it back after its last; a null last day never comes.
+    """
+    steps = F.stack(F.lit(2), first, F.lit(1), F.date_add(last, 1), F.lit(-1))
+    valid = spans.where(F.col(first) <= F.coalesce(last, first))
+    return valid.select(*keys, steps.alias(day, amount))

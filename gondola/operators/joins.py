@@ -1,11 +1,11 @@
-"""Joins and unions with the conventions that the jobs share."""
+"""Joining and stacking frames, with the conventions that the jobs share."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_KEY_ROWS = 500_000
@@ -38,3 +38,8 @@ def broadcast_if_few(keys: DataFrame, row_count: int) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def aggregate_to_rows(rows: DataFrame, summaries: Iterable[Column]) -> DataFrame:
+    """One row per struct of aggregates: like a union of aggregations, but from a single pass."""
+    return rows.agg(F.array(*summaries).alias("_summaries")).select(F.inline("_summaries"))

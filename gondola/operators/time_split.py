@@ -6,10 +6,16 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gondola.operators.ordering import count_copies, nulls_last, running_total, unfold_copies
+from gondola.operators.ordering import (
+    BLOCK_ROWS,
+    count_copies,
+    nulls_last,
+    running_total,
+    unfold_copies,
+)
 from gondola.session import cut_lineage
 
 TRAIN, TEST = "train", "test"
@@ -17,36 +23,50 @@ TRAIN_SHARE = Fraction(4, 5)
 
 
 def split_by_time(
-    rows: DataFrame, day: str, tie_breakers: Sequence[str], share: Fraction = TRAIN_SHARE
+    rows: DataFrame,
+    day: str,
+    tie_breakers: Sequence[str],
+    share: Fraction = TRAIN_SHARE,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Add `side`: 'train' for the first floor(share * n) rows by day and tie breakers, else 'test'.
 
     Nulls sort last. The counts per day, which the calendar bounds, show on which day the cut
-    falls, and only that day's rows are ranked. The cut may even pass between copies of one row.
+    falls, and only that day's rows are ranked: in one task if they are at most `block_rows`, and
+    otherwise across the cluster. The cut may even pass between copies of one row.
     """
     day_counts = rows.groupBy(F.unix_date(day)).count().collect()
     day_counts.sort(key=lambda row: (row[0] is None, row[0]))
     remaining = math.floor(share * sum(count for _, count in day_counts))
-    cut_day = None
-    for cut_day, count in day_counts:
-        if remaining < count:
+    cut_day, day_size = None, 0
+    for cut_day, day_size in day_counts:
+        if remaining < day_size:
             break
-        remaining -= count
+        remaining -= day_size
 
     cut = F.date_from_unix_date(F.lit(cut_day))
     on_cut_day = F.col(day).eqNullSafe(cut)
     earlier = F.lit(True) if cut_day is None else F.col(day) < cut
-    other_days = rows.where(~on_cut_day).withColumn("side", F.when(earlier, TRAIN).otherwise(TEST))
-    return other_days.unionByName(_split_day(rows.where(on_cut_day), tie_breakers, remaining))
+    order = nulls_last(*tie_breakers, *rows.drop(*tie_breakers).columns)
+    if day_size <= block_rows:
+        place = F.row_number().over(Window.partitionBy(day).orderBy(*order))
+        divided = rows.where(on_cut_day).withColumn("side", _train_if(place <= remaining))
+    else:
+        divided = _divide_large_day(rows.where(on_cut_day), order, remaining)
+    whole_days = rows.where(~on_cut_day).withColumn("side", _train_if(earlier))
+    return whole_days.unionByName(cut_lineage(divided))
 
 
-def _split_day(rows: DataFrame, tie_breakers: Sequence[str], train_rows: int) -> DataFrame:
-    order = nulls_last(*tie_breakers, *rows.drop(*tie_breakers).columns)
+def _train_if(condition: Column) -> Column:
+    return F.when(condition, TRAIN).otherwise(TEST)
+
+
+def _divide_large_day(rows: DataFrame, order: list[Column], train_rows: int) -> DataFrame:
     ranked = running_total(count_copies(rows), [], order, "copies")
     to_train = F.least(F.greatest(train_rows - F.col("before"), F.lit(0)), "copies")
     shares = F.stack(F.lit(2), F.lit(TRAIN), to_train, F.lit(TEST), F.col("copies") - to_train)
     sided = ranked.select(*rows.columns, shares.alias("side", "copies"))
-    return cut_lineage(unfold_copies(sided).drop("copy_no"))
+    return unfold_copies(sided).drop("copy_no")
 
 
 def side(split: DataFrame, name: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import partial
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -19,6 +20,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 DEFAULT_SETTINGS = {
+    "spark.app.name": "gondola",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -26,14 +28,26 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Small files and shuffles are still split over all cores, tasks take memory in small pages, and
+# restarted streams reuse the code that was generated for them.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session. The master and the cluster's sizes are left to spark-submit."""
+    return SparkSession.builder.config(map=DEFAULT_SETTINGS | dict(settings or {})).getOrCreate()
 
-def build_session(
-    app_name: str = "gondola", master: str | None = None, settings: dict[str, str] | None = None
-) -> SparkSession:
-    """Start or join a session. Without `master`, the choice is left to spark-submit."""
-    builder = SparkSession.builder.appName(app_name).config(map=DEFAULT_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine, tuned for inputs of megabytes rather than terabytes."""
+    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session(LOCAL_SETTINGS | sized | dict(settings or {}))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -90,11 +104,15 @@ def log_rows(log: logging.Logger, title: str, report: DataFrame) -> None:
         log.info("%s: %s", title, row.asDict())
 
 
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Submit independent Spark actions at once, so that small ones don't idle the cluster."""
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in running]
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Submit independent Spark actions together, so that small ones don't idle the cluster."""
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in running]
+    """Run one Spark action for all items at once; the results are in the order of the items."""
+    return together(spark, *(partial(action, item) for item in items))

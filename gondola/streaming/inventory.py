@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gondola.alerts.rules import RECENT_DAYS, risk_severity
+from gondola.alerts.rules import RECENT_DAYS, latest_counts, risk_severity
 from gondola.functions.dates import month_label
 from gondola.ml.models import ModelStore
 from gondola.ml.stockout import RISK_MODEL
 from gondola.operators.joins import join_null_safe
-from gondola.operators.ordering import first_rows
 from gondola.plans.models import Tables
-from gondola.session import cut_lineage
+from gondola.session import cut_lineage, together
 from gondola.sources.schemas import SERIES
 from gondola.streaming.base import Batch, StreamJob
 from gondola.warehouse import facts, features
@@ -112,46 +111,52 @@ class InventoryAnomalyStream(StreamJob):
     def apply(self, batch: Batch) -> None:
         if not batch.is_new_to(self.recent):
             return
-        open_from = date.fromisoformat(self.recent.notes().get("open_from", date.min.isoformat()))
+        open_from = self.recent.notes().get("open_from", date.min.isoformat())
         day = F.col("snapshot_date")
         reason = (
             F.when(day.isNull(), "undated")
             .when(F.datediff("load_date", day) > RECENT_DAYS, "too_late")
-            .when(day < _date(open_from), "out_of_load_order")
+            .when(~_is_open(open_from), "out_of_load_order")
         )
-        screened = batch.rows.withColumn("reason", reason)
-        if batch.is_new_to(self.set_aside):
-            self.set_aside.append_new(screened.dropna(subset="reason"), ["snapshot_id"], batch.notes)
-
-        counts = screened.where(F.col("reason").isNull()).select(*SERIES, *COUNT)
+        refused = batch.rows.withColumn("reason", reason).dropna(subset="reason")
+        counts = batch.rows.where(reason.isNull()).select(*SERIES, *COUNT)
         if self.recent.exists():
             counts = self.recent.read().unionByName(counts)
-        counts = cut_lineage(counts.distinct())
-        if batch.is_new_to(self.anomalies):
-            self._revise(counts, open_from, batch)
 
+        newest_week = batch.rows.agg(F.date_sub(F.max("load_date"), RECENT_DAYS).cast("string"))
+        counts, (week_start,), _ = together(
+            self.spark,
+            lambda: cut_lineage(counts.distinct()),
+            newest_week.first,
+            lambda: self._put_aside(refused, batch),
+        )
+        self._revise(counts, open_from, batch)
         # The remembered counts change last, so a repeated batch finds them as they were.
-        newest_load = batch.rows.agg(F.max("load_date")).first()[0]
-        if newest_load:
-            open_from = max(open_from, newest_load - timedelta(RECENT_DAYS))
-        is_open = day >= _date(open_from)
-        newest_first = [day.desc(), F.desc("snapshot_id")]
-        lead_in = first_rows(counts.where(~is_open), SERIES, newest_first, COUNTS_LOOKED_BACK)
-        notes = batch.notes | {"open_from": open_from.isoformat()}
-        self.recent.replace(lead_in.unionByName(counts.where(is_open)), notes)
-
-    def _revise(self, counts: DataFrame, open_from: date, batch: Batch) -> None:
-        is_open = F.col("snapshot_date") >= _date(open_from)
-        found = inventory_anomalies(counts).where(F.col("is_anomaly") & is_open)
+        self._remember(counts, max(open_from, week_start or open_from), batch)
+
+    def _put_aside(self, refused: DataFrame, batch: Batch) -> None:
+        if batch.is_new_to(self.set_aside):
+            self.set_aside.append_new(refused, ["snapshot_id"], batch.notes)
+
+    def _revise(self, counts: DataFrame, open_from: str, batch: Batch) -> None:
+        if not batch.is_new_to(self.anomalies):
+            return
+        found = inventory_anomalies(counts).where(F.col("is_anomaly") & _is_open(open_from))
         found = found.drop("prev_units_on_hand", "is_anomaly")
-        open_months = [month for month in self.anomalies.parts() if month >= open_from.isoformat()[:7]]
+        first_month = open_from.rpartition("-")[0]
+        open_months = [month for month in self.anomalies.parts() if month >= first_month]
         if open_months:
-            found = found.unionByName(self.anomalies.read(open_months).where(~is_open))
+            found = found.unionByName(self.anomalies.read(open_months).where(~_is_open(open_from)))
         self.anomalies.replace_parts(open_months, found, batch.notes)
 
+    def _remember(self, counts: DataFrame, open_from: str, batch: Batch) -> None:
+        final, still_open = counts.where(~_is_open(open_from)), counts.where(_is_open(open_from))
+        lead_in = latest_counts(final, COUNTS_LOOKED_BACK)
+        self.recent.replace(lead_in.unionByName(still_open), batch.notes | {"open_from": open_from})
+
     def result(self) -> DataFrame:
         return self.anomalies.read()
 
 
-def _date(day: date) -> Column:
-    return F.lit(day.isoformat()).cast("date")
+def _is_open(open_from: str) -> Column:
+    return F.col("snapshot_date") >= F.lit(open_from).cast("date")

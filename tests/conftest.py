@@ -2,22 +2,26 @@ from __future__ import annotations
 
 import pytest
 
-from gondola.session import build_session
+from gondola.session import local_session
 from tests.odd_chain import odd_tables
 from tests.support import write_sources
 
+SHORT_TASK_JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
     """Small shuffles are not merged, so even tiny inputs cross partition boundaries."""
-    session = build_session(
-        "gondola-tests",
-        "local[*]",
+    session = local_session(
+        4,
         {
             "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "4",
+            "spark.driver.extraJavaOptions": " ".join(SHORT_TASK_JVM_OPTIONS),
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -102,10 +102,12 @@ SPLIT_CASES = {
 
 
 @pytest.mark.parametrize("rows", SPLIT_CASES.values(), ids=SPLIT_CASES)
-def test_split_takes_exactly_the_first_four_fifths(spark, rows):
+@pytest.mark.parametrize("block_rows", [0, 100], ids=["large day", "small day"])
+def test_split_takes_exactly_the_first_four_fifths(spark, rows, block_rows):
     rows = [(day(number), row_id) for number, row_id in rows]
     ordered = sorted(rows, key=lambda row: [(cell is None, cell) for cell in row])
     cut = len(rows) * 4 // 5
     expected = [(*row, "train" if place < cut else "test") for place, row in enumerate(ordered)]
-    split = split_by_time(small_frame(spark, rows, "day date, id int"), "day", ["id"])
+    frame = small_frame(spark, rows, "day date, id int")
+    split = split_by_time(frame, "day", ["id"], block_rows=block_rows)
     assert Counter(rows_of(split)) == Counter(expected)
