@@ -1,4 +1,4 @@
-"""The daily digest of the newest alert log. It is written to a file; sending is up to the caller."""
+"""The daily digest of the newest alert log. It is written to a file; nothing is sent."""
 
 from __future__ import annotations
 
@@ -25,7 +25,8 @@ class Digest:
 
     def frame(self, spark: SparkSession) -> DataFrame:
         """One row per line, with the subject as line 0."""
-        return small_frame(spark, enumerate([self.subject, *self.lines]), "line_no int, line string")
+        numbered = enumerate([self.subject, *self.lines])
+        return small_frame(spark, numbered, "line_no int, line string")
 
 
 def compose_digest(alert_log: AlertLog, stamp: datetime) -> Digest:

@@ -54,21 +54,14 @@ class AlertLog:
     def read(self, stamp: datetime) -> DataFrame:
         return csv_reader(self.spark, ALERT_SCHEMA).csv(self.path(stamp))
 
-    def write(self, alerts: DataFrame, stamp: datetime) -> DataFrame:
-        """Log the alerts, most urgent first, unless this run is logged already; return the log.
-
-        The log is a folder of CSV files whose names follow the order of their rows.
-        """
-        if self.is_complete(stamp):
-            log.info("keeping the existing log %s", self.path(stamp))
-            return self.read(stamp)
+    def write(self, alerts: DataFrame, stamp: datetime) -> None:
+        """Log a new run, most urgent first, as CSV files whose names follow the order of rows."""
         stamped = alerts.withColumn("run_date", F.lit(stamp.strftime(STAMP_FORMAT)))
         draft = self._files.draft_beside(self.path(stamp))
         write_csv(stamped.orderBy(severity_rank(), *nulls_last(*SERIES), "message"), draft)
         if not self._files.exists(f"{draft}/_SUCCESS"):
             self._files.create_text(f"{draft}/_SUCCESS", "")
         self._files.publish(draft, self.path(stamp))
-        return self.read(stamp)
 
 
 def severity_rank() -> Column:
@@ -90,7 +83,12 @@ def first_critical(alerts: DataFrame, count: int) -> DataFrame:
 
 def raise_alerts(spark: SparkSession, tables: Tables, log_dir: str, stamp: datetime) -> DataFrame:
     """Apply all rules, log the alerts under the run stamp and report what was raised."""
-    logged = AlertLog(spark, log_dir).write(all_alerts(spark, tables), stamp)
+    alert_log = AlertLog(spark, log_dir)
+    if alert_log.is_complete(stamp):
+        log.warning("this run is logged already; keeping %s", alert_log.path(stamp))
+    else:
+        alert_log.write(all_alerts(spark, tables), stamp)
+    logged = alert_log.read(stamp)
     counts = logged.groupingSets([["severity"], ["alert_type"]], "severity", "alert_type").count()
     for severity, alert_type, count in sorted(counts.collect(), key=lambda row: -row["count"]):
         log.info("%s: %d alerts", severity or alert_type, count)

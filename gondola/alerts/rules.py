@@ -120,11 +120,10 @@ def inventory_anomaly(tables: Tables) -> DataFrame:
 
 
 def _top_slots(tables: Tables, advice: str, measure: str, severity: str) -> DataFrame:
-    candidates = tables["mart_shelf_swap_recommendations"]
+    slots = tables["mart_shelf_swap_recommendations"].where(F.col("recommendation_type") == advice)
     order = [F.desc(measure), *nulls_last("sku_id", "slot_id", "aisle_name", "capacity_units")]
-    return first_rows(
-        candidates.where(F.col("recommendation_type") == advice), ["store_id"], order, SLOTS_PER_STORE
-    ).withColumn("severity", F.lit(severity))
+    top = first_rows(slots, ["store_id"], order, SLOTS_PER_STORE)
+    return top.withColumn("severity", F.lit(severity))
 
 
 def shelf_removal(tables: Tables) -> DataFrame:

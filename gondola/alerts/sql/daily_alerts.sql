@@ -4,5 +4,6 @@ FROM (
     UNION ALL BY NAME SELECT 'sales_anomaly' AS alert_type, * FROM alerts_sales_anomaly
     UNION ALL BY NAME SELECT 'inventory_anomaly' AS alert_type, * FROM alerts_inventory_anomaly
     UNION ALL BY NAME SELECT 'shelf_removal_candidate' AS alert_type, * FROM alerts_shelf_removal
-    UNION ALL BY NAME SELECT 'shelf_expansion_candidate' AS alert_type, * FROM alerts_shelf_expansion
+    UNION ALL BY NAME SELECT 'shelf_expansion_candidate' AS alert_type, *
+        FROM alerts_shelf_expansion
 )

@@ -84,7 +84,8 @@ def test(spark: SparkSession, options: Options) -> None:
 
 def alerts(spark: SparkSession, options: Options) -> DataFrame:
     """Write the day's alert log from the built warehouse."""
-    return alert_counts(raise_alerts(spark, _warehouse(spark, options), options.logs, options.stamp))
+    logged = raise_alerts(spark, _warehouse(spark, options), options.logs, options.stamp)
+    return alert_counts(logged)
 
 
 def digest(spark: SparkSession, options: Options) -> None:
@@ -110,7 +111,8 @@ def train(spark: SparkSession, options: Options) -> DataFrame:
     training_set = STOCKOUT.store(warehouse, options.out)
     if options.kind == "risk":
         models = ModelStore(spark, f"{options.out}/models")
-        return stockout.train_risk_model(training_set, models, options.test_start).importances(spark)
+        forest = stockout.train_risk_model(training_set, models, options.test_start)
+        return forest.importances(spark)
     names = stockout.BASELINES if options.kind == "baselines" else stockout.BOOSTED
     return stockout.train_classifiers(training_set, names, options.out)
 

@@ -25,11 +25,12 @@ OUTLIER_MEASURES = {
     "fact_stockouts": ("duration_days",),
     "fact_replenishment": ("lead_time_actual",),
 }
+STAR_SCHEMA = (*KEY_MEASURES, *DIMENSIONS)
 HISTOGRAM_BINS = 50
 DENSITY_POINTS = 200
 
 
-def missing_values(tables: Tables, names: Sequence[str] = (*KEY_MEASURES, *DIMENSIONS)) -> DataFrame:
+def missing_values(tables: Tables, names: Sequence[str] = STAR_SCHEMA) -> DataFrame:
     """Every column that has nulls, with their number and share, from one scan per table."""
 
     def audit(name: str) -> DataFrame:

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from gondola.exploration.profiles import Measures
 from gondola.functions.numbers import percent, ratio
-from gondola.operators.correlation import complete_pairs, moments_by_key, pearson, pearson_over_pairs
+from gondola.operators.correlation import (
+    complete_pairs,
+    moments_by_key,
+    pearson,
+    pearson_over_pairs,
+)
 from gondola.operators.joins import aggregate_to_rows, union_all
 from gondola.operators.ordering import nulls_last
 from gondola.plans.models import Tables

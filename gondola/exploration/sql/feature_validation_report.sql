@@ -6,7 +6,8 @@ FROM feat_inventory_risk UNPIVOT INCLUDE NULLS (
 GROUP BY feature, flag_value
 UNION ALL
 SELECT feature, flag_value, count(*), NULL, avg(daily_units_sold)
-FROM feat_sales_daily UNPIVOT INCLUDE NULLS (flag_value FOR feature IN (is_weekend, is_holiday_season))
+FROM feat_sales_daily UNPIVOT INCLUDE NULLS (
+    flag_value FOR feature IN (is_weekend, is_holiday_season))
 GROUP BY feature, flag_value
 UNION ALL
 SELECT 'lead_time_volatility', NULL, count(lead_time_volatility + avg_shortfall_pct), NULL,

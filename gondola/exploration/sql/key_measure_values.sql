@@ -4,7 +4,8 @@ UNPIVOT INCLUDE NULLS (x FOR column_name IN (units_sold, unit_price_actual, reve
 UNION ALL
 SELECT 'fact_stockouts', column_name, x
 FROM fact_stockouts
-UNPIVOT INCLUDE NULLS (x FOR column_name IN (duration_days, estimated_lost_units, estimated_lost_revenue))
+UNPIVOT INCLUDE NULLS (
+    x FOR column_name IN (duration_days, estimated_lost_units, estimated_lost_revenue))
 UNION ALL
 SELECT 'fact_inventory', column_name, x
 FROM fact_inventory
@@ -12,4 +13,5 @@ UNPIVOT INCLUDE NULLS (x FOR column_name IN (days_of_supply, units_on_hand, unit
 UNION ALL
 SELECT 'fact_replenishment', column_name, x
 FROM fact_replenishment
-UNPIVOT INCLUDE NULLS (x FOR column_name IN (lead_time_actual, lead_time_variance, replenishment_cost))
+UNPIVOT INCLUDE NULLS (
+    x FOR column_name IN (lead_time_actual, lead_time_variance, replenishment_cost))

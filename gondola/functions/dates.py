@@ -17,4 +17,5 @@ def text_to_date(text: str | Column) -> Column:
 
 def month_label(day: str | Column) -> Column:
     """The month as 'YYYY-MM', or 'undated' for a missing date."""
-    return F.coalesce(F.substring_index(F.trunc(day, "month").cast("string"), "-", 2), F.lit(UNDATED))
+    first_day = F.trunc(day, "month").cast("string")
+    return F.coalesce(F.substring_index(first_day, "-", 2), F.lit(UNDATED))

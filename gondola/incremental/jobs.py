@@ -68,7 +68,10 @@ def refresh_sales_performance(
 
 
 def refresh_stockout_labels(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, built_on: date = TEST_PERIOD_START
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    built_on: date = TEST_PERIOD_START,
 ) -> DataFrame:
     """Label what was known before `built_on`, then refresh the labels with all that came later."""
     tables = LiveModels(spark, data_dir)

@@ -43,9 +43,10 @@ def _newest_wins(stored: DataFrame, changes: DataFrame) -> DataFrame:
     winner = F.when(new_recency > old_recency, new).otherwise(old)
     corrected = (F.col("origin") == "kept") & new.isNotNull()
     origin = F.when(corrected, "updated").otherwise(F.coalesce("origin", F.lit("inserted")))
+    old_rows = stored.select("transaction_id", "origin", F.struct(*fields).alias("old"))
+    new_rows = changes.select("transaction_id", F.struct(*fields).alias("new"))
     return (
-        stored.select("transaction_id", "origin", F.struct(*fields).alias("old"))
-        .join(changes.select("transaction_id", F.struct(*fields).alias("new")), "transaction_id", "full")
+        old_rows.join(new_rows, "transaction_id", "full")
         .select("transaction_id", origin.alias("origin"), winner.alias("row"))
         .select("transaction_id", "origin", "row.*")
         .select(*stored.columns)

@@ -25,7 +25,9 @@ class SalesMart:
     def applied_loads(self) -> list[int]:
         return self.mart.notes().get("loads", [])
 
-    def apply_load(self, load: int, sales: DataFrame, stores: DataFrame, products: DataFrame) -> None:
+    def apply_load(
+        self, load: int, sales: DataFrame, stores: DataFrame, products: DataFrame
+    ) -> None:
         """Add one numbered load of the sales fact, replacing only the months that it touches.
 
         A load that is already applied is skipped, and one that stopped halfway is completed.
@@ -44,8 +46,6 @@ class SalesMart:
 
 
 def _add_sums(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(new)
-        .groupBy(*SALES_GROUP, "sku_id")
-        .agg(*(F.sum(name).alias(name) for name in SALES_TOTALS), F.max("last_load").alias("last_load"))
-    )
+    totals = (F.sum(name).alias(name) for name in SALES_TOTALS)
+    both = stored.unionByName(new)
+    return both.groupBy(*SALES_GROUP, "sku_id").agg(*totals, F.max("last_load").alias("last_load"))

@@ -7,6 +7,7 @@ SELECT DISTINCT * EXCLUDE (load_date), 'kept' AS origin, NULL::BIGINT AS file_id
 FROM raw_sales_transactions ANTI JOIN newest USING (transaction_id)
 UNION ALL
 SELECT * EXCLUDE (file_id, line_no),
-       if(transaction_id IN (SELECT transaction_id FROM raw_sales_transactions), 'updated', 'inserted'),
+       if(transaction_id IN (SELECT transaction_id FROM raw_sales_transactions),
+          'updated', 'inserted'),
        file_id
 FROM newest

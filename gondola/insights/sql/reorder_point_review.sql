@@ -1,7 +1,7 @@
 -- Fills in the days without sales. The factor is the 95% point of the normal distribution.
 WITH calendar AS (
     SELECT store_id, sku_id,
-           unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY))::DATE AS sale_date
+           unnest(range(min(sale_date), max(sale_date) + 1, INTERVAL 1 DAY))::DATE AS sale_date
     FROM sales_per_day
     WHERE daily_units_sold IS NOT NULL
     GROUP BY store_id, sku_id

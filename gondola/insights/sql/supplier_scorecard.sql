@@ -5,9 +5,11 @@ SELECT supplier_id, supplier_name, reliability_score, sales_revenue,
 FROM raw_suppliers
 LEFT JOIN (SELECT supplier_id, sum(revenue) AS sales_revenue
            FROM fact_sales JOIN raw_products USING (sku_id) GROUP BY ALL) USING (supplier_id)
-LEFT JOIN (SELECT supplier_id, count(*) AS orders, avg(lead_time_variance) AS avg_lead_time_variance,
+LEFT JOIN (SELECT supplier_id, count(*) AS orders,
+                  avg(lead_time_variance) AS avg_lead_time_variance,
                   100 * sum(units_received) / nullif(sum(units_ordered), 0) AS fulfillment_rate_pct
-           FROM fact_replenishment JOIN raw_products USING (sku_id) GROUP BY ALL) USING (supplier_id)
+           FROM fact_replenishment JOIN raw_products USING (sku_id)
+           GROUP BY ALL) USING (supplier_id)
 LEFT JOIN (SELECT supplier_id, count(*) AS counts, count(*) FILTER (is_stocked_out) AS empty_shelves
            FROM fact_inventory JOIN raw_products USING (sku_id) GROUP BY ALL) USING (supplier_id)
 LEFT JOIN (SELECT supplier_id, count(*) AS reports, sum(estimated_lost_revenue) AS lost_revenue

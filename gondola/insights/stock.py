@@ -60,11 +60,15 @@ def reorder_points(
     demand and lead time. Demand is taken per calendar day from the first sale to the last, so days
     without a row count as 0. Series without sales or without a timed delivery are left out.
     """
-    units, days = as_double("daily_units_sold"), F.datediff(F.max("sale_date"), F.min("sale_date")) + 1
+    units = as_double("daily_units_sold")
+    days = F.datediff(F.max("sale_date"), F.min("sale_date")) + 1
     demand = (
         daily.dropna(subset=["sale_date", "daily_units_sold"])
         .groupBy(*SERIES)
-        .agg((F.sum(units) / days).alias("daily_demand"), (F.sum(units * units) / days).alias("square"))
+        .agg(
+            (F.sum(units) / days).alias("daily_demand"),
+            (F.sum(units * units) / days).alias("square"),
+        )
     )
     pace, lead_days = F.col("daily_demand"), F.col("avg_lead_time_actual")
     lead_swing = pace * F.coalesce("lead_time_volatility", F.lit(0.0))
@@ -115,8 +119,9 @@ def unreported_gaps(inventory: DataFrame, stockouts: DataFrame) -> DataFrame:
     """
     day = [*SERIES, "snapshot_date"]
     empty_days = inventory.where("is_stocked_out").select(*day).dropna().distinct()
+    events = current_reports(stockouts)
     reported = span_changes(
-        current_reports(stockouts), SERIES, "stockout_date", "restock_date", "snapshot_date", "reports"
+        events, SERIES, "stockout_date", "restock_date", "snapshot_date", "reports"
     )
     unreported = F.count_if(F.col("reports") == 0)
     return (

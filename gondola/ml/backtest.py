@@ -75,7 +75,9 @@ def _loss(counted: Column) -> Column:
     return F.coalesce(F.sum(F.when(counted, F.col("estimated_lost_revenue"))), F.lit(0.0))
 
 
-def recapture_scenarios(flagged: DataFrame, success_pcts: Sequence[int] = SUCCESS_PCTS) -> DataFrame:
+def recapture_scenarios(
+    flagged: DataFrame, success_pcts: Sequence[int] = SUCCESS_PCTS
+) -> DataFrame:
     """The revenue that catchable events would have kept, for the test period and for a year."""
     span = F.datediff(F.max("stockout_date"), F.min("stockout_date"))
     events, caught = F.count("*"), F.count_if("catchable")
@@ -90,7 +92,8 @@ def recapture_scenarios(flagged: DataFrame, success_pcts: Sequence[int] = SUCCES
         percent(caught_loss, all_loss, 2).alias("catchable_loss_pct"),
     )
     recaptured = F.col("catchable_loss") * F.col("success_pct") / 100
-    return totals.select(F.explode(F.lit(list(success_pcts))).alias("success_pct"), "*").withColumns(
+    scenarios = totals.select(F.explode(F.lit(list(success_pcts))).alias("success_pct"), "*")
+    return scenarios.withColumns(
         {
             "recaptured": recaptured,
             "recaptured_pct": percent(recaptured, "total_loss", 2),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gondola.functions.numbers import percent
 from gondola.ml import backtest, demand, encoding, stockout
 from gondola.ml.datasets import FORECAST, LABEL, STOCKOUT, DataSet
-from gondola.ml.models import ModelStore
+from gondola.ml.models import FULL_SIZE, ModelStore, Sizes
 from gondola.operators.joins import union_all
 from gondola.operators.time_split import TEST, TRAIN, side
 from gondola.plans.models import LiveModels, Tables
@@ -108,54 +108,56 @@ def stockout_logistic_fit(
 
 
 def train_stockout_baselines(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sizes: Sizes = FULL_SIZE
 ) -> DataFrame:
     """Train the logistic model and the forest, and compare them with never predicting any."""
     out_dir = output_folder(spark, out_dir)
     training_set = STOCKOUT.store(LiveModels(spark, data_dir), out_dir)
-    return stockout.train_classifiers(training_set, stockout.BASELINES, out_dir)
+    return stockout.train_classifiers(training_set, stockout.BASELINES, out_dir, sizes)
 
 
 def train_stockout_boosted(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sizes: Sizes = FULL_SIZE
 ) -> DataFrame:
     """Train two boosted classifiers with different class weights and compare them."""
     out_dir = output_folder(spark, out_dir)
     training_set = STOCKOUT.store(LiveModels(spark, data_dir), out_dir)
-    return stockout.train_classifiers(training_set, stockout.BOOSTED, out_dir)
+    return stockout.train_classifiers(training_set, stockout.BOOSTED, out_dir, sizes)
 
 
 def stockout_feature_importances(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sizes: Sizes = FULL_SIZE
 ) -> DataFrame:
     """The twelve features ranked by their importance in the forest and in the boosted trees."""
     training_set = STOCKOUT.store(LiveModels(spark, data_dir), output_folder(spark, out_dir))
-    return stockout.feature_importances(training_set)
+    return stockout.feature_importances(training_set, sizes)
 
 
 def score_inventory_risk(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sizes: Sizes = FULL_SIZE
 ) -> DataFrame:
     """Fit and save the forest, then store its risk score for each count of the test period."""
     out_dir = output_folder(spark, out_dir)
     training_set = STOCKOUT.store(LiveModels(spark, data_dir), out_dir)
     models = ModelStore(spark, f"{out_dir}/models")
-    stockout.train_risk_model(training_set, models)
+    stockout.train_risk_model(training_set, models, sizes=sizes)
     return stockout.store_test_scores(training_set, models, out_dir)
 
 
-def reorder_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def reorder_backtest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sizes: Sizes = FULL_SIZE
+) -> DataFrame:
     """How much lost revenue the saved forest flagged early enough for a reorder to arrive."""
-    scores = score_inventory_risk(spark, data_dir, out_dir)
+    scores = score_inventory_risk(spark, data_dir, out_dir, sizes)
     events = backtest.scored_events(LiveModels(spark, data_dir), scores)
     return backtest.recapture_scenarios(backtest.flag_catchable(events))
 
 
 def backtest_threshold_sweep(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sizes: Sizes = FULL_SIZE
 ) -> DataFrame:
     """How the risk threshold trades the number of warnings against the stock-outs caught."""
-    scores = score_inventory_risk(spark, data_dir, out_dir)
+    scores = score_inventory_risk(spark, data_dir, out_dir, sizes)
     events = backtest.scored_events(LiveModels(spark, data_dir), scores)
     return backtest.threshold_sweep(scores, events)
 
@@ -184,16 +186,18 @@ def seasonal_naive_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_demand_forecast(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sizes: Sizes = FULL_SIZE
 ) -> DataFrame:
     """Train the boosted demand model and compare its errors with three naive forecasts."""
     out_dir = output_folder(spark, out_dir)
-    return demand.compare_forecasts(FORECAST.store(LiveModels(spark, data_dir), out_dir), out_dir)
+    forecast_set = FORECAST.store(LiveModels(spark, data_dir), out_dir)
+    return demand.compare_forecasts(forecast_set, out_dir, sizes)
 
 
 def demand_forecast_predictions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sizes: Sizes = FULL_SIZE
 ) -> DataFrame:
     """Train, save and reload the demand model, and store its forecast for every test day."""
     out_dir = output_folder(spark, out_dir)
-    return demand.store_forecasts(FORECAST.store(LiveModels(spark, data_dir), out_dir), out_dir)
+    forecast_set = FORECAST.store(LiveModels(spark, data_dir), out_dir)
+    return demand.store_forecasts(forecast_set, out_dir, sizes)

@@ -19,8 +19,10 @@ WITH scored AS (
     FROM ranked
     GROUP BY ALL
 )
-SELECT scorer, tp AS true_positives, fp AS false_positives, fn AS false_negatives, tn AS true_negatives,
-       if(tp = 0, 0, tp / (tp + fp)) AS precision_score, if(tp = 0, 0, tp / (tp + fn)) AS recall_score,
+SELECT scorer, tp AS true_positives, fp AS false_positives,
+       fn AS false_negatives, tn AS true_negatives,
+       if(tp = 0, 0, tp / (tp + fp)) AS precision_score,
+       if(tp = 0, 0, tp / (tp + fn)) AS recall_score,
        if(tp = 0, 0, 2 / (1 / precision_score + 1 / recall_score)) AS f1_score,
        (tp + tn) / (tp + fp + fn + tn) AS accuracy,
        (positive_rank - (tp + fn + 1) / 2) / nullif(fp + tn, 0) AS roc_auc

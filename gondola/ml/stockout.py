@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml import Predictor
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from gondola.functions.numbers import percent, ratio
 from gondola.ml.datasets import LABEL, STOCKOUT, TEST_PERIOD_START
 from gondola.ml.metrics import RATES, classification_metrics
-from gondola.ml.models import SEED, TREES_PER_CHECKPOINT, Ensemble, Model, ModelStore, Trainer
+from gondola.ml.models import FULL_SIZE, SEED, Model, ModelStore, Sizes, Trainer
 from gondola.operators.joins import union_all
 from gondola.operators.time_split import TEST, TRAIN, side
 from gondola.session import cut_lineage, log_rows, side_by_side, small_frame, spread_over_cores
@@ -30,25 +29,17 @@ RISK_MODEL = "risk_forest"
 DECISION_THRESHOLD = 0.5
 LOGISTIC_ITERATIONS = 1000
 RULE_FEATURES = (
-    "insufficient_supply_for_leadtime", "below_reorder_point", "lead_time_days_avg", "days_of_supply",
+    "insufficient_supply_for_leadtime",
+    "below_reorder_point",
+    "lead_time_days_avg",
+    "days_of_supply",
 )
 
 
-@dataclass(frozen=True)
-class ClassifierSizes:
-    forest: Ensemble = Ensemble(trees=100, depth=10)
-    boosted: Ensemble = Ensemble(trees=200, depth=6)
-
-
-FULL_SIZE = ClassifierSizes()
-
-
 class StockoutTrainer(Trainer):
     """Fits the stock-out classifiers. Stock-outs are rare, so each one weights its classes."""
 
-    def __init__(
-        self, train: DataFrame, sizes: ClassifierSizes = FULL_SIZE, coded: DataFrame | None = None
-    ):
+    def __init__(self, train: DataFrame, sizes: Sizes = FULL_SIZE, coded: DataFrame | None = None):
         super().__init__(STOCKOUT, train, coded)
         self.sizes = sizes
         self.positives = self.target_sum or 0
@@ -57,17 +48,20 @@ class StockoutTrainer(Trainer):
             log.info("%.2f negatives per positive", self.negatives / self.positives)
 
     def fit_named(self, name: str) -> Model:
-        """Fit 'logistic', 'forest', 'boosted_ratio' or 'boosted_balanced'."""
-        class_weight = self.negatives if name == "boosted_ratio" else self.row_count / 2
+        """Fit 'logistic', 'forest', 'boosted_ratio' or 'boosted_balanced'.
+
+        Both classes get the same total weight: half of all rows, or for 'boosted_ratio' the number
+        of negatives, which leaves each negative with a weight of 1.
+        """
+        class_total = self.negatives if name == "boosted_ratio" else self.row_count / 2
         class_rows = F.when(F.col(LABEL) == 1, self.positives).otherwise(self.negatives)
-        return self.fit(self._estimator(name), (class_weight or 1) / class_rows)
+        return self.fit(self._estimator(name), (class_total or 1) / class_rows)
 
     def fit_all(self, names: Iterable[str]) -> dict[str, Model]:
         names = list(names)
-        return dict(zip(names, side_by_side(self.spark, self.fit_named, names)))
+        return dict(zip(names, side_by_side(self.spark, self.fit_named, names), strict=True))
 
     def _estimator(self, name: str) -> Predictor:
-        forest, boosted = self.sizes.forest, self.sizes.boosted
         if name == "logistic":
             # MLlib averages the loss, so this puts half the squared coefficients against its sum.
             penalty = 1 / max(self.row_count, 1)
@@ -75,17 +69,12 @@ class StockoutTrainer(Trainer):
                 maxIter=LOGISTIC_ITERATIONS, regParam=penalty, standardization=False, tol=1e-10
             )
         if name == "forest":
+            size = self.sizes.forest
             return RandomForestClassifier(
-                numTrees=forest.trees, maxDepth=forest.depth, cacheNodeIds=True, seed=SEED
+                numTrees=size.trees, maxDepth=size.depth, cacheNodeIds=True, seed=SEED
             )
         if name in BOOSTED:
-            return GBTClassifier(
-                maxIter=boosted.trees,
-                maxDepth=boosted.depth,
-                stepSize=boosted.learning_rate,
-                checkpointInterval=TREES_PER_CHECKPOINT,
-                seed=SEED,
-            )
+            return GBTClassifier(**self.sizes.boosted.boosting_settings())
         raise ValueError(f"unknown classifier: {name}")
 
 
@@ -94,16 +83,20 @@ def class_weights(split: DataFrame) -> DataFrame:
     both_labels = Window.partitionBy()
     train_rows, negative = F.col("train_rows"), F.col(LABEL) == 0
     train_negatives = F.sum(F.when(negative, train_rows).otherwise(0)).over(both_labels)
+    ratio_weight = F.when(negative, 1.0).otherwise(ratio(train_negatives, train_rows))
     return (
         split.groupBy(LABEL)
-        .agg(F.count("*").alias("row_count"), F.count_if(F.col("side") == TRAIN).alias("train_rows"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.col("side") == TRAIN).alias("train_rows"),
+        )
         .select(
             LABEL,
             "row_count",
             percent("row_count", F.sum("row_count").over(both_labels), 2).alias("share_pct"),
             train_rows,
             ratio(F.sum(train_rows).over(both_labels), 2 * train_rows).alias("balanced_weight"),
-            F.when(negative, 1.0).otherwise(ratio(train_negatives, train_rows)).alias("ratio_weight"),
+            ratio_weight.alias("ratio_weight"),
         )
     )
 
@@ -139,8 +132,8 @@ def logistic_coefficients(training_set: DataFrame) -> DataFrame:
     return small_frame(training_set.sparkSession, terms, "term string, coefficient double")
 
 
-def feature_importances(training_set: DataFrame, sizes: ClassifierSizes = FULL_SIZE) -> DataFrame:
-    """The features ranked within the forest and the boosted trees, both fitted on the train side."""
+def feature_importances(training_set: DataFrame, sizes: Sizes = FULL_SIZE) -> DataFrame:
+    """The features ranked within the forest and the boosted trees, fitted on the train side."""
     trainer = StockoutTrainer(side(STOCKOUT.split(training_set), TRAIN), sizes)
     return union_all(
         model.importances(training_set.sparkSession).select(F.lit(name).alias("model"), "*")
@@ -149,7 +142,7 @@ def feature_importances(training_set: DataFrame, sizes: ClassifierSizes = FULL_S
 
 
 def train_classifiers(
-    training_set: DataFrame, names: Iterable[str], out_dir: str, sizes: ClassifierSizes = FULL_SIZE
+    training_set: DataFrame, names: Iterable[str], out_dir: str, sizes: Sizes = FULL_SIZE
 ) -> DataFrame:
     """Fit classifiers on the earlier 80% of the set and measure them on the rest.
 
@@ -198,7 +191,7 @@ def train_risk_model(
     training_set: DataFrame,
     models: ModelStore,
     test_start: date = TEST_PERIOD_START,
-    sizes: ClassifierSizes = FULL_SIZE,
+    sizes: Sizes = FULL_SIZE,
 ) -> Model:
     """Fit and save the forest used for scoring, on the counts before the test period."""
     earlier = training_set.where(F.col("snapshot_date") < test_start)

@@ -59,7 +59,8 @@ def _count_values(tables: Sequence[DataFrame]) -> DataFrame:
     stacked, every_measure = [], []
     for table, measures in _numbered(tables):
         cells = (cell for number, value in measures.items() for cell in (F.lit(number), value))
-        stacked.append(table.select(F.stack(F.lit(len(measures)), *cells).alias("measure", "value")))
+        pairs = F.stack(F.lit(len(measures)), *cells)
+        stacked.append(table.select(pairs.alias("measure", "value")))
         every_measure += [(number, 0, 0) for number in measures]
     counts = (
         union_all(stacked)
@@ -109,9 +110,8 @@ class Distributions:
 
     def profile(self) -> DataFrame:
         """Count, mean, sample deviation, extremes and interpolated quartiles."""
-        return self._moments.join(self._quartiles, "measure").select(
-            "measure", "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
-        )
+        columns = ("value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
+        return self._moments.join(self._quartiles, "measure").select("measure", *columns)
 
     def outliers(self) -> DataFrame:
         """How many values lie more than 1.5 interquartile ranges outside the quartiles."""

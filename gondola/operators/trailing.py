@@ -56,7 +56,10 @@ def with_trailing_z_score(
     new, old = F.coalesce(entering, F.lit(0)), F.coalesce(leaving, F.lit(0))
     small = new.between(-SMALL_VALUE, SMALL_VALUE) & old.between(-SMALL_VALUE, SMALL_VALUE)
     wide_step = (new.cast(WIDE) - old) * (new.cast(WIDE) + old)
-    edges = {"_entering": F.lag(value).over(window), "_leaving": F.lag(value, size + 1).over(window)}
+    edges = {
+        "_entering": F.lag(value).over(window),
+        "_leaving": F.lag(value, size + 1).over(window),
+    }
     moments = {
         "_n": count,
         "_sum": total,

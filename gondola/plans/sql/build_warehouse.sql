@@ -19,13 +19,17 @@ FROM (
     UNION ALL SELECT 'fact_stockouts', 'core', count(*) FROM fact_stockouts
     UNION ALL SELECT 'feat_sales_daily', 'features', count(*) FROM feat_sales_daily
     UNION ALL SELECT 'feat_inventory_risk', 'features', count(*) FROM feat_inventory_risk
-    UNION ALL SELECT 'feat_replenishment_signals', 'features', count(*) FROM feat_replenishment_signals
+    UNION ALL SELECT 'feat_replenishment_signals', 'features', count(*)
+        FROM feat_replenishment_signals
     UNION ALL SELECT 'feat_shelf_efficiency', 'features', count(*) FROM feat_shelf_efficiency
     UNION ALL SELECT 'anomaly_sales', 'anomalies', count(*) FROM anomaly_sales
     UNION ALL SELECT 'anomaly_inventory', 'anomalies', count(*) FROM anomaly_inventory
     UNION ALL SELECT 'mart_sales_performance', 'reporting', count(*) FROM mart_sales_performance
-    UNION ALL SELECT 'mart_inventory_health_summary', 'reporting', count(*) FROM mart_inventory_health_summary
+    UNION ALL SELECT 'mart_inventory_health_summary', 'reporting', count(*)
+        FROM mart_inventory_health_summary
     UNION ALL SELECT 'mart_stockout_summary', 'reporting', count(*) FROM mart_stockout_summary
-    UNION ALL SELECT 'mart_replenishment_performance', 'reporting', count(*) FROM mart_replenishment_performance
-    UNION ALL SELECT 'mart_shelf_swap_recommendations', 'reporting', count(*) FROM mart_shelf_swap_recommendations
+    UNION ALL SELECT 'mart_replenishment_performance', 'reporting', count(*)
+        FROM mart_replenishment_performance
+    UNION ALL SELECT 'mart_shelf_swap_recommendations', 'reporting', count(*)
+        FROM mart_shelf_swap_recommendations
 ) AS built(model, layer, row_count)

@@ -82,7 +82,8 @@ def deal_out(rows: DataFrame, *columns: str) -> DataFrame:
 
     The explicit partition count stops Spark from merging them into one task for being small.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *columns)
 
 
 def spread_over_cores(rows: DataFrame) -> DataFrame:

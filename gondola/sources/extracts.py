@@ -8,7 +8,7 @@ from __future__ import annotations
 import csv
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -27,12 +27,13 @@ log = logging.getLogger(__name__)
 CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 # Spark reads empty text as null unless some other text stands for null. This one is made of
 # Unicode noncharacters, which are reserved for such use and never part of exchanged text.
-NULL_MARKER = "﷐null﷯"
+NULL_MARKER = "\ufdd0null\ufdef"
 HEADER_READERS = 16
 SPLIT_FILES_ABOVE_BYTES = 32 * 1024 * 1024
 
@@ -80,7 +81,7 @@ def read_extract(
         splittable = set(large) if large and _one_record_per_line(spark, large) else set()
         for chosen, multi_line in ((splittable, False), (set(paths) - splittable, True)):
             if chosen:
-                groups.append(_read_files(spark, sorted(chosen), header, EXTRACTS[table], multi_line))
+                groups.append(_read_files(spark, sorted(chosen), header, table, multi_line))
     return union_all(groups)
 
 
@@ -96,9 +97,9 @@ def _one_record_per_line(spark: SparkSession, paths: list[str]) -> bool:
 
 
 def _read_files(
-    spark: SparkSession, paths: list[str], header: str, columns: Mapping[str, str], multi_line: bool
+    spark: SparkSession, paths: list[str], header: str, table: str, multi_line: bool
 ) -> DataFrame:
-    names = _header_names(header)
+    names, columns = _header_names(header), EXTRACTS[table]
     fields = {name: f"field_{names.index(name)}" for name in columns if name in names}
     layout = {f"field_{place}": "string" for place in range(len(names))}
     layout |= {field: columns[name] for name, field in fields.items()}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gondola.functions.csv_fields import SPELLINGS, parse_strictly, split_fields
-from gondola.session import cut_lineage, deal_out, side_by_side
+from gondola.session import cut_lineage, side_by_side
 from gondola.sources.schemas import SALES_LINE
 from gondola.sources.tables import store
 
@@ -41,7 +41,7 @@ def split_lines(files: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
         .select(*about_file, "header", F.posexplode(pieces).alias("chunk_no", "chunk"))
     )
     return (
-        deal_out(chunks, "file_id", "chunk_no")
+        chunks.repartition("file_id", "chunk_no")
         .select("*", F.posexplode("chunk").alias("offset", "raw_line"))
         .where(F.col("raw_line") != "")
         .select(

@@ -4,7 +4,8 @@ WITH bodies AS (
            regexp_split_to_array(ltrim(body, chr(65279)), '\r?\n') AS lines
     FROM raw_sales_files
 ), numbered AS (
-    SELECT * EXCLUDE (lines), generate_subscripts(lines, 1)::INT AS line_no, unnest(lines) AS raw_line
+    SELECT * EXCLUDE (lines), generate_subscripts(lines, 1)::INT AS line_no,
+           unnest(lines) AS raw_line
     FROM bodies
 ), parsed AS (
     SELECT *, CASE WHEN len(regexp_extract_all(raw_line, '"')) % 2 = 0 THEN list_transform(

@@ -1,7 +1,8 @@
 WITH declared(place, column_name, kind) AS (
     VALUES (1, 'transaction_id', 'bigint'), (2, 'store_id', 'bigint'), (3, 'sku_id', 'bigint'),
-           (4, 'sale_date', 'date'), (5, 'units_sold', 'bigint'), (6, 'unit_price_actual', 'double'),
-           (7, 'revenue', 'double'), (8, 'is_promoted', 'boolean'), (9, 'promotion_id', 'string')
+           (4, 'sale_date', 'date'), (5, 'units_sold', 'bigint'),
+           (6, 'unit_price_actual', 'double'), (7, 'revenue', 'double'),
+           (8, 'is_promoted', 'boolean'), (9, 'promotion_id', 'string')
 ), checked AS (
     SELECT file_id, line_no, map_from_entries(list((column_name, cell))) AS cells,
            arg_min(column_name, place) FILTER (NOT list_contains(fits, kind)) AS misfit

@@ -1,7 +1,7 @@
 """Streams of sales lines and of the stores' sales files.
 
 A sales line may come months late and still counts, so no watermark could ever drop state. These
-jobs therefore keep their state in the stored tables, by month, and touch only the months in a batch.
+jobs therefore keep their state in the stored tables and rewrite only the months that change.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Unusual sales days and stock changes, judged against the recent history of their own series."""
+"""Unusual sales days and stock changes, measured against their own series' recent history."""
 
 from __future__ import annotations
 

@@ -29,10 +29,14 @@ AWKWARD_TEXTS = [
     "dos\r\nline",
     "lone\rreturn",
     "tab\there",
+    'nul\0"quote',
     "Épicerie 寿司 🛒",
     "0012",
 ]
-DATE_TEXTS = ["2020-02-29", " 2019-05-01 ", "2018-07-04 09:30:00", "2021-02-30", "TBD", "2020-1-5", ""]
+DATE_TEXTS = ["2020-02-29", " 2019-05-01 ", "2018-07-04 09:30:00"]
+DATE_TEXTS += ["2021-02-30", "TBD", "2020-1-5", ""]
+CATEGORIES = ["Dairy", "Dairy ", "Épicerie", "dairy"]
+SPOILT_FIELDS = ["", "n/a", " 1", '"4,50"', '"open', "1,2", "1e3"]
 STORES = [1, 2, 3, 99]
 SKUS = [10, 11, 12, 13, 999]
 LAST_DAY = 364
@@ -91,14 +95,15 @@ def _masters(make: Maker) -> dict[str, list[dict]]:
     pick = make.pick
     stores = [
         make.row(
-            "raw_stores", number, text, pick("North", "South", None), text, "XX", pick("Big", "Small"),
-            pick("High", "high", "Low"), 4, DATE_TEXTS[number % len(DATE_TEXTS)], 900,
+            "raw_stores", number, text, pick("North", "South", None), text, "XX",
+            pick("Big", "Small"), pick("High", "high", "Low"), 4,
+            DATE_TEXTS[number % len(DATE_TEXTS)], 900,
         )
         for number, text in enumerate(AWKWARD_TEXTS, 1)
     ]
     products = [
         make.row(
-            "raw_products", number, text, text, ["Dairy", "Dairy ", "Épicerie", "dairy"][number % 4],
+            "raw_products", number, text, text, CATEGORIES[number % len(CATEGORIES)],
             "misc", 3.0, pick(1.25, 2.1, 3.5), 100, 7, number % 2 == 0, number - 9, "0012", 6,
             pick(5, 20), 3, null_rate=0.0 if number < 13 else 0.2,
         )
@@ -132,8 +137,8 @@ def _snapshots(make: Maker):
             on_hand = make.pick(*[0, 0, 4, 5, 9, 12, 21] * 4, -2, 300)
             yield make.row(
                 "raw_inventory_snapshots", next(make.ids), store, sku, day(number), "21:00:00",
-                on_hand, make.pick(0, 3, 8), make.pick(0.25, 0.75, 2.25, 4.0, 14.5, 999.0), None,
-                make.loaded(number),
+                on_hand, make.pick(0, 3, 8), make.pick(0.25, 0.75, 2.25, 4.0, 14.5, 999.0),
+                make.pick(None, day(number - 1), day(number + 4)), make.loaded(number),
             )
 
 
@@ -152,18 +157,19 @@ def _stockouts(make: Maker):
     for store, sku, number in make.series_days(0.04):
         event = next(make.ids)
         for length in make.pick([3], [9], [None], [None, 4], [2, 2], [1, 60]):
+            restocked = day(length and number + length)
             yield make.row(
-                "raw_stockout_events", event, store, sku, day(number), day(length and number + length),
-                length, make.pick(1, 12), make.pick(2.5, 99.9), make.pick("Delay", "delay"),
+                "raw_stockout_events", event, store, sku, day(number), restocked, length,
+                make.pick(1, 12), make.pick(2.5, 99.9), make.pick("Delay", "delay"),
             )
 
 
 def _layout(make: Maker):
     for _ in range(120):
         yield make.row(
-            "raw_store_layout", next(make.ids), make.pick(*STORES, 4, 5), 1, make.pick(*AWKWARD_TEXTS),
-            "A1", make.pick(1, 2, 3), make.pick(0, 4, 8, 16, 200), make.pick(*SKUS, 20, None),
-            make.pick(0, 1, 3),
+            "raw_store_layout", next(make.ids), make.pick(*STORES, 4, 5), 1,
+            make.pick(*AWKWARD_TEXTS), "A1", make.pick(1, 2, 3), make.pick(0, 4, 8, 16, 200),
+            make.pick(*SKUS, 20, None), make.pick(0, 1, 3),
         )
 
 
@@ -192,10 +198,10 @@ def _sales_files(make: Maker, sales: list[dict]):
         header = make.random.sample([*SALES_LINE, "note"], make.pick(7, 10, 10))
         lines = [make.pick(str.upper, str.lower)(",".join(header))]
         for known in make.random.choices(sales[:40], k=make.pick(0, 5, 12)):
-            line = known | {"note": make.pick('"a, ""b"""', "c\\d"), "units_sold": make.pick(1, "+2")}
+            line = dict(known, note=make.pick('"a, ""b"""', "c\\d"), units_sold=make.pick(1, "+2"))
             line["transaction_id"] += make.pick(0, 5_000_000_000)
             if make.random.random() < 0.3:
-                line[make.pick(*header)] = make.pick("", "n/a", " 1", '"4,50"', '"open', "1,2", "1e3")
+                line[make.pick(*header)] = make.pick(*SPOILT_FIELDS)
             lines.append(",".join("" if line[name] is None else str(line[name]) for name in header))
             lines += make.pick([], [], [], [""])
         line_end = make.pick("\n", "\r\n")

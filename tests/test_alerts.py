@@ -44,9 +44,8 @@ def test_only_the_latest_count_can_raise_an_alert(spark, tmp_path):
 
 def test_anomaly_alerts_are_the_newest_of_the_last_scored_week(spark):
     def newest(rows):
-        columns = "sale_date date, store_id bigint, is_anomaly boolean"
-        scored = small_frame(spark, rows, columns)
-        scored = scored.selectExpr("*", "1L as sku_id", "'drop' as anomaly_type", "-3.25D as z_score")
+        scored = small_frame(spark, rows, "sale_date date, store_id bigint, is_anomaly boolean")
+        scored = scored.selectExpr("*", "1L as sku_id", "'drop' as anomaly_type", "-4D as z_score")
         return rows_of(rules.sales_anomaly({"anomaly_sales": scored}), "sale_date", "store_id")
 
     quiet_last_day = [(day(10), 1, False), (day(3), 1, True), (day(2), 1, True), (None, 1, True)]
@@ -99,4 +98,5 @@ def test_the_digest_covers_only_the_newest_complete_run(spark, tmp_path):
 
 def test_a_run_without_alerts_still_has_a_log_and_a_digest(spark, tmp_path):
     AlertLog(spark, str(tmp_path)).write(alerts(spark), STAMP)
-    assert write_digest(spark, str(tmp_path), str(tmp_path)).subject == "Alerts — 0 critical, 0 total"
+    digest = write_digest(spark, str(tmp_path), str(tmp_path))
+    assert digest.subject == "Alerts — 0 critical, 0 total"

@@ -33,8 +33,9 @@ def test_every_table_survives_csv_and_a_second_load(spark, odd_dir, odd_rows, tm
 def test_files_are_united_by_column_name(spark, tmp_path, split_above):
     folder = tmp_path / "stores.csv"
     folder.mkdir()
-    (folder / "full.csv").write_bytes(f'{STORE_HEADER}\n1,"a,""b""",North,,,,,,,\n2,"",,,,,,,,'.encode())
-    (folder / "dos.csv").write_bytes("REGION,Store_Id,extra,store_name\r\nSouth,3,x,c\r\n".encode("utf-8-sig"))
+    (folder / "full.csv").write_text(f'{STORE_HEADER}\n1,"a,""b""",North,,,,,,,\n2,"",,,,,,,,')
+    dos_text = "REGION,Store_Id,extra,store_name\r\nSouth,3,x,c\r\n"
+    (folder / "dos.csv").write_bytes(dos_text.encode("utf-8-sig"))
     (folder / "breaks.csv").write_bytes(b'store_id,store_name\n4,"d\r\ne"\n')
     (folder / "packed.csv.gz").write_bytes(gzip.compress(b"store_name,store_id\n f ,5\n"))
     (folder / "empty.csv").write_bytes(b"")

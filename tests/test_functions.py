@@ -22,7 +22,8 @@ def test_only_real_iso_dates_are_dates(spark):
         "2023-02-29", "2024-2-29", "2024-02", "2024-02-29T10:00:00", "2024-02-29 soon",
         "2024-02-29\n", "\t2024-02-29", "0000-01-01", "TBD", "", None,
     ]
-    check(spark, "string", text_to_date("x"), dict.fromkeys(dates, leap_day) | dict.fromkeys(others))
+    cases = dict.fromkeys(dates, leap_day) | dict.fromkeys(others)
+    check(spark, "string", text_to_date("x"), cases)
 
 
 def test_month_labels(spark):
@@ -30,13 +31,16 @@ def test_month_labels(spark):
 
 
 def test_percentages_go_half_up_and_survive_a_zero_divisor(spark):
-    check(spark, "int", percent(F.lit(201), "x", 2), {20_000: 1.01, 201: 100.0, 0: None, None: None})
+    cases = {20_000: 1.01, 201: 100.0, 0: None, None: None}
+    check(spark, "int", percent(F.lit(201), "x", 2), cases)
 
 
 def test_numbers_in_messages(spark):
-    check(spark, "double", fixed_point("x", 1), {2.25: "2.2", 2.75: "2.8", -3.0: "-3.0", 1e7: "10000000.0"})
+    one_decimal = {2.25: "2.2", 2.75: "2.8", -3.0: "-3.0", 1e7: "10000000.0"}
+    check(spark, "double", fixed_point("x", 1), one_decimal)
     check(spark, "bigint", with_thousands("x"), {999: "999", 1_234_567: "1,234,567"})
-    check(spark, "int", fill_template("<{x}|{y}>", y=F.col("x") + 1), {1: "<1|2>", None: "<None|None>"})
+    message = fill_template("<{x}|{y}>", y=F.col("x") + 1)
+    check(spark, "int", message, {1: "<1|2>", None: "<None|None>"})
 
 
 def test_fields_are_split_at_commas_outside_quotes(spark):
@@ -56,8 +60,9 @@ def test_fields_are_split_at_commas_outside_quotes(spark):
 @pytest.mark.parametrize(
     ("kind", "fitting", "misfits"),
     [
-        ("bigint", {"+7": 7, "-007": -7, str(2**63 - 1): 2**63 - 1}, [str(2**63), "1.0", " 1", "٣"]),
-        ("double", {"1.": 1.0, "-.5": -0.5, "3": 3.0}, ["1e3", "NaN", "Infinity", ".", "1d", "4,5"]),
+        ("bigint", {"+7": 7, "-007": -7}, ["1.0", " 1", "٣"]),
+        ("bigint", {str(2**63 - 1): 2**63 - 1}, [str(2**63)]),
+        ("double", {"1.": 1, "-.5": -0.5, "3": 3}, ["1e3", "NaN", "Infinity", ".", "1d", "4,5"]),
         ("boolean", {"TRUE": True, "fAlSe": False}, ["t", "yes", "1"]),
         ("date", {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-02-29 00:00:00", "2024"]),
     ],

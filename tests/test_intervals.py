@@ -10,13 +10,16 @@ DAYS = range(-20_150, -20_020)
 
 def test_covered_days_match_a_search_through_all_spans(spark):
     draw = random.Random(3)
-    starts = draw.sample(DAYS, 12)
-    spans = [(draw.choice([1, 2, None]), day(n), day(n + draw.choice([-1, 0, 5, 40]))) for n in starts]
+    spans = [
+        (draw.choice([1, 2, None]), day(start), day(start + draw.choice([-1, 0, 5, 40])))
+        for start in draw.sample(DAYS, 12)
+    ]
+    odd_spans = [*spans, *spans, (1, None, None)]
     rows = [(key, day(n)) for key in (1, 2, 3, None) for n in [*DAYS, None]]
     flagged = flag_covered_days(
         small_frame(spark, rows, "key int, day date"),
         "day",
-        small_frame(spark, [*spans, *spans, (1, None, None)], "key int, first_day date, last_day date"),
+        small_frame(spark, odd_spans, "key int, first_day date, last_day date"),
         ["key"],
         "covered",
     ).collect()

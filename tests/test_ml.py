@@ -7,23 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from gondola.definitions import sql_definitions
-from gondola.ml import backtest, demand, jobs, stockout
-from gondola.ml.datasets import FORECAST, LABEL, STOCKOUT, TEST_PERIOD_START
+from gondola.ml import backtest, jobs, stockout
+from gondola.ml.datasets import LABEL, STOCKOUT, TEST_PERIOD_START
 from gondola.ml.encoding import Encoder
 from gondola.ml.metrics import classification_metrics
-from gondola.ml.models import Ensemble, ModelStore
+from gondola.ml.models import FULL_SIZE, Ensemble, ModelStore, Sizes
 from gondola.plans.models import LiveModels
 from gondola.session import small_frame
 from gondola.sources.tables import Table
 from tests.support import assert_same_rows, data_folder, rows_of, run_sql
 
 STATEMENTS = sql_definitions()
-SMALL = stockout.ClassifierSizes(forest=Ensemble(10, depth=6), boosted=Ensemble(5, depth=4))
-
-
-@pytest.fixture(scope="module")
-def chain(spark):
-    return LiveModels(spark, data_folder("sf0.01"))
+SMALL = Sizes(forest=Ensemble(10, depth=6), boosted=Ensemble(5, depth=4), demand=Ensemble(5, 5))
 
 
 @pytest.fixture(scope="module")
@@ -32,8 +27,7 @@ def odd_set(spark, odd_dir, tmp_path_factory):
 
 
 def test_default_ensembles_have_their_documented_sizes():
-    assert stockout.FULL_SIZE == stockout.ClassifierSizes(Ensemble(100, 10), Ensemble(200, 6, 0.1))
-    assert demand.FULL_SIZE == Ensemble(200, 8, 0.1)
+    assert FULL_SIZE == Sizes(Ensemble(100, 10), Ensemble(200, 6, 0.1), Ensemble(200, 8, 0.1))
 
 
 def test_roc_area_is_the_share_of_rightly_ordered_pairs(spark):
@@ -42,7 +36,8 @@ def test_roc_area_is_the_share_of_rightly_ordered_pairs(spark):
     frame = small_frame(spark, rows, "label int, score double")
     metrics = classification_metrics(frame, "label", {"model": F.col("score")}, 0.5).first()
     scores = [np.array([score or -1 for label, score in rows if label == side]) for side in (0, 1)]
-    assert metrics.roc_auc == pytest.approx((np.sign(scores[1][:, None] - scores[0]).mean() + 1) / 2)
+    pairs_won = (np.sign(scores[1][:, None] - scores[0]) + 1) / 2
+    assert metrics.roc_auc == pytest.approx(pairs_won.mean())
     assert [metrics.false_positives, metrics.true_positives] == [(s > 0.5).sum() for s in scores]
     one_class = classification_metrics(frame.where("label = 0"), "label", {"model": F.lit(0)}, 0.5)
     assert rows_of(one_class, "f1_score", "accuracy", "roc_auc") == [(0.0, 1.0, None)]
@@ -89,13 +84,13 @@ def test_one_label_gives_no_coefficients_and_no_risk(odd_set):
     assert set(rows_of(forest.predict(never, "risk"), "risk")) == {(0.0,)}
 
 
-def test_classifiers_beat_the_majority_on_later_counts(spark, chain, tmp_path):
-    training_set, out_dir = STOCKOUT.store(chain, str(tmp_path)), str(tmp_path)
-    for names in (stockout.BASELINES, [*stockout.BOOSTED, "majority"]):
-        stockout.train_classifiers(training_set, names, out_dir, SMALL)
+def test_classifiers_beat_the_majority_on_later_counts(spark, tmp_path):
+    out_dir = str(tmp_path)
+    for train in (jobs.train_stockout_baselines, jobs.train_stockout_boosted):
+        train(spark, data_folder("sf0.01"), out_dir, SMALL)
     compared = Table(spark, f"{out_dir}/model_comparison").read().collect()
     assert sorted(row.model for row in compared) == sorted(stockout.BASELINES + stockout.BOOSTED)
-    total = training_set.count()
+    total = Table(spark, f"{out_dir}/stockout_set").read().count()
     for row in compared:
         assert (row.train_rows, row.test_rows) == (total * 4 // 5, total - total * 4 // 5)
         assert row.recall_score == row.true_positives / row.test_positives
@@ -126,7 +121,8 @@ def test_scores_survive_saving_and_depend_on_no_test_row(spark, odd_set, tmp_pat
     stockout.train_risk_model(flipped.repartition(5), models, sizes=SMALL)
 
     scores = stockout.store_test_scores(odd_set, models, str(tmp_path))
-    assert_same_rows(scores, fitted.predict(odd_set.where(in_test), "risk_score").select(*scores.columns))
+    expected = fitted.predict(odd_set.where(in_test), "risk_score")
+    assert_same_rows(scores, expected.select(*scores.columns))
     assert all(0 <= score <= 1 for (score,) in rows_of(scores, "risk_score"))
 
 
@@ -144,31 +140,43 @@ def test_threshold_sweep_matches_a_search_through_all_scores(spark, odd_dir, odd
                   AND risk_score >= threshold_pct / 100) AS in_time
             FROM thresholds, ({STATEMENTS["backtest_catchable_events"]}) gap)
         SELECT * FROM (
-            SELECT threshold_pct, count(*) AS event_count, count(*) FILTER (in_time) AS catchable_events,
+            SELECT threshold_pct, count(*) AS event_count,
+                   count(*) FILTER (in_time) AS catchable_events,
                    coalesce(sum(loss) FILTER (in_time), 0) AS catchable_loss
             FROM caught GROUP BY ALL
         ) JOIN (
             SELECT threshold_pct, count(*) AS scored_snapshots,
                    count(*) FILTER (risk_score >= threshold_pct / 100) AS warnings,
-                   count(*) FILTER (risk_score >= threshold_pct / 100 AND {LABEL} = 1) AS true_warnings
+                   count(*) FILTER (risk_score >= threshold_pct / 100 AND {LABEL} = 1)
+                       AS true_warnings
             FROM thresholds, scores GROUP BY ALL
         ) USING (threshold_pct)"""
-    assert_same_rows(backtest.threshold_sweep(scores, events), run_sql(odd_dir, searched, scores=scores))
+    swept = backtest.threshold_sweep(scores, events)
+    assert_same_rows(swept, run_sql(odd_dir, searched, scores=scores))
+
+
+def test_a_model_that_always_warns_catches_what_the_lowest_threshold_does(spark, odd_dir, odd_set):
+    scores = odd_set.where(F.col("snapshot_date") >= TEST_PERIOD_START)
+    always = scores.withColumn("risk_score", F.lit(1.0))
+    events = backtest.flag_catchable(backtest.scored_events(LiveModels(spark, odd_dir), always))
+    sweep = jobs.backtest_threshold_sweep(spark, odd_dir, sizes=SMALL)
+    caught = dict(rows_of(sweep, "threshold_pct", "catchable_events"))
+    assert caught[0] == events.where("catchable").count() > 0
+    assert caught[50] == jobs.reorder_backtest(spark, odd_dir, sizes=SMALL).first().catchable_events
 
 
-def test_the_demand_model_beats_last_week_on_later_days(chain, tmp_path):
-    forecast_set = FORECAST.store(chain, str(tmp_path))
-    errors = demand.compare_forecasts(forecast_set, str(tmp_path), Ensemble(5, depth=5))
+def test_the_demand_model_beats_last_week_on_later_days(spark):
+    data_dir = data_folder("sf0.01")
+    errors = jobs.train_demand_forecast(spark, data_dir, sizes=SMALL)
     naive = errors.where("model != 'boosted'").drop("train_rows")
-    assert_same_rows(naive, run_sql(chain.data_dir, STATEMENTS["naive_forecast_errors"]))
+    assert_same_rows(naive, run_sql(data_dir, STATEMENTS["naive_forecast_errors"]))
     mae = dict(rows_of(errors, "model", "mae"))
     assert mae["boosted"] < mae["naive_lag_7"]
 
 
-def test_every_test_day_gets_a_finite_forecast(spark, odd_dir, tmp_path):
-    forecast_set = FORECAST.store(LiveModels(spark, odd_dir), str(tmp_path))
-    forecasts = demand.store_forecasts(forecast_set, str(tmp_path), Ensemble(2, depth=3))
+def test_every_test_day_gets_a_finite_forecast(spark, odd_dir):
+    forecasts = jobs.demand_forecast_predictions(spark, odd_dir, sizes=SMALL)
     days = forecasts.drop("predicted_units")
-    test_side = run_sql(odd_dir, f"SELECT * FROM ({STATEMENTS['forecast_split']}) WHERE side = 'test'")
+    test_side = run_sql(odd_dir, STATEMENTS["forecast_split"] + " WHERE side = 'test'")
     assert_same_rows(days, test_side.select(days.columns))
     assert np.isfinite(rows_of(forecasts, "predicted_units")).all()

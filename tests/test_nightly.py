@@ -45,7 +45,8 @@ def test_a_stopped_night_ends_with_the_alerts_of_an_unbroken_one(spark, odd_dir,
 
 
 def test_finished_stages_are_recorded_and_not_redone(spark, night):
-    versions = {Table(spark, str(path)).version().number for path in (night / "warehouse").iterdir()}
+    stored = (Table(spark, str(path)) for path in (night / "warehouse").iterdir())
+    versions = {table.version().number for table in stored}
     assert versions == {1}
     records = (night / "reports/runs/20260101_060000").glob("*.json")
     outcomes = {path.stem: json.loads(path.read_text()) for path in records}

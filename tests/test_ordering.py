@@ -24,25 +24,29 @@ def largest_partition(frame):
 
 def test_running_total_across_slices(spark):
     draw = random.Random(1)
-    weights = {key: [draw.randrange(5) for _ in range(size)] for key, size in ((1, 300), (None, 40), (2, 1))}
+    sizes = {1: 300, None: 40, 2: 1}
+    weights = {key: [draw.randrange(5) for _ in range(size)] for key, size in sizes.items()}
     rows = [(key, place, weight) for key in weights for place, weight in enumerate(weights[key])]
     draw.shuffle(rows)
     frame = small_frame(spark, rows, "key int, place int, weight bigint")
     totals = running_total(frame, ["key"], ["place"], "weight").collect()
     assert len(totals) == len(rows)
     for row in totals:
-        assert (row.before, row.total) == (sum(weights[row.key][: row.place]), sum(weights[row.key]))
+        assert row.before == sum(weights[row.key][: row.place])
+        assert row.total == sum(weights[row.key])
 
 
 def test_many_copies_are_unfolded_in_many_tasks(spark):
-    frame = small_frame(spark, [("none", 0), ("few", 10), ("many", 1001)], "name string, copies bigint")
+    counted = [("none", 0), ("few", 10), ("many", 1001)]
+    frame = small_frame(spark, counted, "name string, copies bigint")
     unfolded = unfold_copies(frame, block_rows=10)
     assert rows_of(unfolded) == [("few", n) for n in range(10)] + [("many", n) for n in range(1001)]
     assert largest_partition(unfolded) < 500
 
 
 def score(spark, values, size):
-    frame = small_frame(spark, ((0, *row) for row in enumerate(values)), "key int, step int, x bigint")
+    steps = ((0, step, value) for step, value in enumerate(values))
+    frame = small_frame(spark, steps, "key int, step int, x bigint")
     window = Window.partitionBy("key").orderBy("step")
     frame = frame.withColumn("mean", trailing_mean("x", window, size))
     return with_trailing_z_score(frame, "x", window, size, 3).orderBy("step").collect()

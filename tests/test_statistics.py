@@ -54,12 +54,14 @@ def test_profile_is_exact(measures):
 def test_histograms_hold_every_value(measures):
     bins = measures.histograms().toPandas().sort_values("bin_no").groupby("table_name")
     assert bins.value_count.sum().to_dict() == {k: len(v) for k, v in COLUMNS.items() if len(v)}
-    assert list(bins.get_group("smooth").value_count) == list(np.histogram(COLUMNS["smooth"], 50)[0])
+    counts, _ = np.histogram(COLUMNS["smooth"], 50)
+    assert list(bins.get_group("smooth").value_count) == list(counts)
     assert (bins.bin_start.min()["single"], bins.bin_end.max()["single"]) == (3.5, 4.5)
 
 
 def test_density_stays_close_to_the_sum_of_all_kernels(measures):
-    curves = dict(list(measures.densities().toPandas().sort_values("point_no").groupby("table_name")))
+    points = measures.densities().toPandas().sort_values("point_no")
+    curves = dict(list(points.groupby("table_name")))
     assert set(curves) == {name for name, values in COLUMNS.items() if len(set(values)) > 1}
     for name, curve in curves.items():
         values = COLUMNS[name]
@@ -127,12 +129,14 @@ def test_join_sample_is_uniform_over_pairs(spark):
     left = [(key, n // 2) for key, (count, _) in sizes.items() for n in range(count)]
     right = [(key, n // 3 or None) for key, (_, count) in sizes.items() for n in range(count)]
     pairs = [(key, a, b) for key, a in left for other, b in right if key and key == other]
-    lefts, rights = small_frame(spark, left, "key int, a int"), small_frame(spark, right, "key int, b int")
+    lefts = small_frame(spark, left, "key int, a int")
+    rights = small_frame(spark, right, "key int, b int")
     sample = rows_of(sample_join(lefts, rights, ["key"], 1500, seed=1))
     assert [row[0] for row in sample] == list(range(1500))
     assert Counter(row[1:] for row in sample) <= Counter(pairs)
     for column in range(3):
-        assert_proportional(Counter(row[column + 1] for row in sample), Counter(p[column] for p in pairs))
+        drawn = Counter(row[column + 1] for row in sample)
+        assert_proportional(drawn, Counter(pair[column] for pair in pairs))
     assert rows_of(sample_join(lefts.repartition(5), rights, ["key"], 1500, seed=1)) == sample
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from gondola.alerts import rules
 from gondola.ml.datasets import STOCKOUT
-from gondola.ml.models import Ensemble, ModelStore
-from gondola.ml.stockout import ClassifierSizes, train_risk_model
+from gondola.ml.models import Ensemble, ModelStore, Sizes
+from gondola.ml.stockout import train_risk_model
 from gondola.plans.models import LiveModels
 from gondola.sources import sales_files
 from gondola.sources.tables import Table
@@ -39,7 +39,8 @@ def deliver(tmp_path, monkeypatch):
         name = f"{len(list(landing.iterdir()))}.parquet"
         pq.write_table(arrow_source(job.source, rows), landing / name)
         if crash:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stop"):
+            stopping = pytest.raises(StreamingQueryException, match="OSError: stop")
+            with monkeypatch.context() as patch, stopping:
                 patch.setattr(Table, "_commit", commit_and_stop)
                 job.catch_up(str(landing))
         job.catch_up(str(landing))
@@ -63,7 +64,7 @@ def stream_all(deliver, odd_rows):
     return feed
 
 
-def test_fact_holds_each_line_once_even_if_copies_come_in_other_batches(spark, tables, stream_all, tmp_path):
+def test_copies_in_other_batches_are_stored_once(spark, tables, stream_all, tmp_path):
     fact = stream_all(sales.FactSalesStream(spark, str(tmp_path), tables))
     assert_same_rows(fact, tables["fact_sales"].distinct())
 
@@ -91,7 +92,9 @@ def test_a_late_line_withdraws_the_anomaly_of_a_later_day(spark, deliver, tmp_pa
     assert rows_of(deliver(job, [line(3, 50)]), "sale_date") == [(None,)]
 
 
-def test_each_file_is_loaded_once_and_its_ledger_row_agrees(spark, tables, odd_rows, stream_all, deliver, tmp_path):
+def test_each_file_is_loaded_once_and_its_ledger_row_agrees(
+    spark, tables, odd_rows, stream_all, deliver, tmp_path
+):
     job = sales.SalesFileStream(spark, str(tmp_path))
     stream_all(job)
     ledger = deliver(job, odd_rows[job.source][5:9]).collect()
@@ -115,10 +118,11 @@ def test_current_alerts_ignore_older_counts_that_come_later(spark, tables, strea
 
 
 def test_a_resumed_scoring_stream_keeps_its_model(spark, tables, odd_rows, deliver, tmp_path):
-    models, training_set = ModelStore(spark, f"{tmp_path}/models"), STOCKOUT.store(tables, str(tmp_path))
+    models = ModelStore(spark, f"{tmp_path}/models")
+    training_set = STOCKOUT.store(tables, str(tmp_path))
     counts, forests = odd_rows["raw_inventory_snapshots"], []
     for trees, rows in ((3, counts[::2]), (1, counts[1::2])):
-        sizes = ClassifierSizes(forest=Ensemble(trees, depth=3))
+        sizes = Sizes(forest=Ensemble(trees, depth=3))
         forests.append(train_risk_model(training_set, models, sizes=sizes))
         current = deliver(inventory.RiskScoreStream(spark, str(tmp_path), tables, models), rows)
     expected = forests[0].predict(rules.latest_counts(tables["feat_inventory_risk"]), "score")

@@ -39,7 +39,7 @@ def test_readers_keep_their_version_while_the_table_is_replaced(spark, table):
 
 def test_a_merge_rewrites_only_the_parts_it_touches(spark, table):
     untouched = table.read(["b"]).inputFiles()
-    table.merge(frame(spark, ("a", 5), ("c", 6)), lambda stored, new: stored.union(new), {"more": 1})
+    table.merge(frame(spark, ("a", 5), ("c", 6)), lambda old, new: old.union(new), {"more": 1})
     assert rows_of(table.read()) == [("a", 1), ("a", 5), ("b", 2), ("c", 6)]
     assert table.read(["b"]).inputFiles() == untouched
     assert table.notes() == {"load": 1, "more": 1}

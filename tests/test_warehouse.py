@@ -15,7 +15,7 @@ from gondola.warehouse import jobs, quality
 from tests.support import arrow_source, assert_same_rows, day, rows_of, run_sql, write_sources
 
 
-def test_a_resumed_build_keeps_finished_tables_and_ends_complete(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_resumed_build_completes_only_what_is_missing(spark, odd_dir, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, str(tmp_path), odd_dir)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stop"):
         broken = replace(MODELS["feat_sales_daily"], transform=Mock(side_effect=OSError("stop")))
@@ -31,9 +31,10 @@ def test_a_resumed_build_keeps_finished_tables_and_ends_complete(spark, odd_dir,
         assert warehouse.table(name).version().number == 1
 
 
-def test_one_model_is_built_with_only_what_it_needs_and_replaced_by_a_new_run(spark, odd_dir, tmp_path):
+def test_one_model_is_built_with_its_inputs_and_replaced_by_a_new_run(spark, odd_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), odd_dir)
-    assert warehouse.build(["fact_sales"]) == ["stg_products", "stg_sales_transactions", "fact_sales"]
+    built = warehouse.build(["fact_sales"])
+    assert built == ["stg_products", "stg_sales_transactions", "fact_sales"]
     first = warehouse["fact_sales"]
     warehouse.build(["fact_sales"])
     assert [path.name for path in tmp_path.iterdir()] == ["fact_sales"]
