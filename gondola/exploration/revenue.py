@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gondola.functions.numbers import percent
+from gondola.functions.numbers import percent, ratio
 from gondola.operators.joins import lookup
 from gondola.operators.ordering import nulls_last
 from gondola.sources.schemas import SERIES
@@ -16,10 +16,18 @@ WORST_LINES = 15
 
 def by_traffic_tier(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Mean revenue of a line per foot-traffic tier, highest first. Unknown stores are left out."""
+    per_store = sales.groupBy("store_id").agg(
+        F.count("*").alias("lines"),
+        F.count("revenue").alias("priced_lines"),
+        F.sum("revenue").alias("revenue"),
+    )
     return (
-        sales.join(stores, "store_id")
+        per_store.join(stores, "store_id")
         .groupBy("foot_traffic_tier")
-        .agg(F.count("*").alias("line_count"), F.avg("revenue").alias("avg_revenue"))
+        .agg(
+            F.sum("lines").alias("line_count"),
+            ratio(F.sum("revenue"), F.sum("priced_lines")).alias("avg_revenue"),
+        )
         .orderBy(F.desc("avg_revenue"))
     )
 
@@ -45,7 +53,7 @@ def by_weekday(sales: DataFrame) -> DataFrame:
 
 
 def worst_losses(sales: DataFrame, products: DataFrame, count: int = WORST_LINES) -> DataFrame:
-    """The lines with the most negative margin, ranked from 1."""
+    """The lines with the most negative margin. Only the `count` winners meet to be ranked."""
     worst_first = ("gross_margin", "transaction_id")
     worst = sales.where(F.col("gross_margin") < 0).orderBy(*worst_first).limit(count)
     return lookup(worst, products, "sku_id", "category", "unit_cost").select(

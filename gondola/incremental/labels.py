@@ -41,14 +41,11 @@ def refresh_labels(
     run_up_ends = F.array(*(F.date_sub("stockout_date", days) for days in (1, HORIZON_DAYS)))
     overturnable = new_stockouts.select(F.explode(run_up_ends).alias("snapshot_date")).dropna()
     months = labels.parts_of(union_all([arrivals, overturnable]))
-
-    def relabel(stored: DataFrame, new: DataFrame) -> DataFrame:
-        counts = (
-            union_all([stored, new])
-            .groupBy(*SNAPSHOT)
-            .agg(F.max("first_label").alias("first_label"), F.max(LABEL).alias(LABEL))
-        )
-        checked = with_stockout_label(counts, all_stockouts, "verdict")
-        return checked.withColumn(LABEL, F.greatest(LABEL, "verdict")).drop("verdict")
-
-    labels.merge(arrivals, relabel, parts=months)
+    counts = (
+        union_all([labels.read(months), arrivals])
+        .groupBy(*SNAPSHOT)
+        .agg(F.max("first_label").alias("first_label"), F.max(LABEL).alias(LABEL))
+    )
+    checked = with_stockout_label(counts, all_stockouts, "verdict")
+    relabelled = checked.withColumn(LABEL, F.greatest(LABEL, "verdict")).drop("verdict")
+    labels.replace_parts(months, relabelled)

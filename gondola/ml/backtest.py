@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gondola.alerts.rules import supply_runs_out
 from gondola.functions.numbers import percent
 from gondola.ml.datasets import HORIZON_DAYS, LABEL, TEST_PERIOD_START
-from gondola.operators.joins import aggregate_to_rows, union_all
+from gondola.operators.joins import aggregate_to_rows, attach, union_all
 from gondola.plans.models import Tables
 from gondola.sources.schemas import SERIES
 from gondola.warehouse.facts import with_supplier
@@ -62,7 +62,7 @@ def scored_events(
         .groupBy(*event_day)
         .agg(F.max("score").alias("best_score"))
     )
-    return events.join(best, event_day, "left").select(*events.columns, "best_score")
+    return attach(events, best, event_day).select(*events.columns, "best_score")
 
 
 def flag_catchable(events: DataFrame, threshold: float = WARNING_THRESHOLD) -> DataFrame:

@@ -16,7 +16,7 @@ from gondola.plans.models import Tables
 from gondola.sources.schemas import SERIES
 from gondola.sources.tables import store
 from gondola.warehouse.anomalies import selling_days
-from gondola.warehouse.features import with_day_context
+from gondola.warehouse.features import inventory_risk, with_day_context
 
 HORIZON_DAYS = 14
 # The first day of the period on which backtests and the seasonal check are run.
@@ -69,9 +69,11 @@ def with_stockout_label(snapshots: DataFrame, stockouts: DataFrame, name: str =
 
 def stockout_rows(tables: Tables) -> DataFrame:
     """Labelled counts of shelves that still hold stock; an empty one leaves nothing to predict."""
-    in_stock = tables["feat_inventory_risk"].where(~F.col("is_stocked_out"))
-    in_stock = in_stock.select("snapshot_id", *SERIES, "snapshot_date", *STOCKOUT_FEATURES)
-    return with_stockout_label(in_stock, tables["fact_stockouts"])
+    in_stock = tables["fact_inventory"].where(~F.col("is_stocked_out"))
+    # The label may need a shuffle, so the rows are widened with their context only behind it.
+    labelled = with_stockout_label(in_stock, tables["fact_stockouts"])
+    in_context = inventory_risk(labelled, tables["dim_products"], tables["dim_suppliers"])
+    return in_context.select("snapshot_id", *SERIES, "snapshot_date", *STOCKOUT_FEATURES, LABEL)
 
 
 def forecast_rows(tables: Tables) -> DataFrame:

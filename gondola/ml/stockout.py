@@ -80,6 +80,7 @@ class StockoutTrainer(Trainer):
 
 def class_weights(split: DataFrame) -> DataFrame:
     """Each label's share of the set, and its weight under both weighting schemes."""
+    # This window spans the aggregated rows, one per label.
     both_labels = Window.partitionBy()
     train_rows, negative = F.col("train_rows"), F.col(LABEL) == 0
     train_negatives = F.sum(F.when(negative, train_rows).otherwise(0)).over(both_labels)

@@ -99,7 +99,7 @@ class Distributions:
         offset = F.col("value") - F.col("mean_value")
         variance = ratio(F.sum(F.col("weight") * offset * offset), F.sum("weight") - 1)
         known = {name: F.max(name) for name in self._ranges.drop("measure").columns}
-        with_means = self._counts.join(self._ranges, "measure")
+        with_means = self._counts.join(F.broadcast(self._ranges), "measure")
         return _per_measure(with_means, **known, std_value=F.sqrt(variance))
 
     @cached_property
@@ -121,7 +121,7 @@ class Distributions:
         )
         outside = ~F.col("value").between(F.col("lower_fence"), F.col("upper_fence"))
         return (
-            self._counts.join(fences, "measure")
+            self._counts.join(F.broadcast(fences), "measure")
             .groupBy(*fences.columns)
             .agg(
                 F.sum(F.when(outside, F.col("weight")).otherwise(0)).alias("outlier_count"),
@@ -137,7 +137,7 @@ class Distributions:
         place = F.floor(ratio(bins * (F.col("value") - low), high - low))
         filled = (
             self._counts.dropna()
-            .join(self._ranges, "measure")
+            .join(F.broadcast(self._ranges), "measure")
             .groupBy("measure", F.least(place, F.lit(bins - 1)).cast("int").alias("bin_no"))
             .agg(F.sum("weight").alias("weight"))
         )
@@ -168,7 +168,7 @@ class Distributions:
         curves = curves.withColumn("bandwidth", F.col("std_value") * F.pow(count, -0.2))
         cells = (
             self._counts.dropna()
-            .join(curves, "measure")
+            .join(F.broadcast(curves), "measure")
             .groupBy("measure", F.floor((value - low) * CELLS_PER_BANDWIDTH / bandwidth))
             .agg(
                 F.sum(weight).alias("weight"),
@@ -185,7 +185,7 @@ class Distributions:
         x = low + F.col("point_no") * (high - low) / (points - 1)
         distance = (x - F.col("centre")) / bandwidth
         heights = (
-            cells.join(curves, "measure")
+            cells.join(F.broadcast(curves), "measure")
             .withColumn("point_no", F.explode(points_in_reach))
             .groupBy("measure", "point_no")
             .agg(F.sum(weight * F.exp(-distance * distance / 2)).alias("height"))
@@ -199,7 +199,7 @@ class Distributions:
 
 
 def _per_measure(rows: DataFrame, **statistics: Column) -> DataFrame:
-    """One row of statistics per measure, computed now and kept as a frame of known, tiny size."""
+    """One row of statistics per measure, computed now. That bound makes it safe to broadcast."""
     summary = rows.groupBy("measure").agg(*(how.alias(name) for name, how in statistics.items()))
     return rows.sparkSession.createDataFrame(summary.toArrow(), summary.schema)
 

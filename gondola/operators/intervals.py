@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gondola.operators.joins import union_all
+from gondola.operators.joins import attach, union_all
 
 PAGE_BITS = 5
 PAGE_DAYS = 1 << PAGE_BITS
@@ -33,11 +33,8 @@ def flag_covered_days(
     )
     number = F.unix_date(day)
     covered = F.col("_days").bitwiseAND(_bit(number - page_start)) != 0
-    return (
-        rows.withColumn("_page", _page(number))
-        .join(masks, [*keys, "_page"], "left")
-        .select(*rows.columns, F.coalesce(covered, F.lit(False)).alias(flag))
-    )
+    masked = attach(rows.withColumn("_page", _page(number)), masks, [*keys, "_page"])
+    return masked.select(*rows.columns, F.coalesce(covered, F.lit(False)).alias(flag))
 
 
 def _page(day_number: Column) -> Column:
@@ -67,7 +64,7 @@ def with_balances(
         .withColumns({name: F.sum(name).over(so_far) for name in amounts})
         .where("_asked")
     )
-    return rows.join(balances, place, "left").select(
+    return attach(rows, balances, place).select(
         *rows.columns, *(F.coalesce(name, F.lit(0)).alias(name) for name in amounts)
     )
 

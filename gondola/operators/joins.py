@@ -8,17 +8,28 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gondola.session import shuffle_partitions
+
 BROADCAST_KEY_ROWS = 500_000
 
 
+def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join rows, however skewed, to a frame that was just aggregated on the same keys.
+
+    There is no broadcast hint: Spark broadcasts `per_key` while it is small and shuffles beyond
+    that. It splits a busy key over many tasks only if both sides come straight from a shuffle, so
+    the coalesce, which merges nothing, keeps it from reusing the aggregation's partitioning.
+    """
+    return rows.join(per_key.coalesce(shuffle_partitions(rows.sparkSession)), list(keys), "left")
+
+
 def lookup(rows: DataFrame, master: DataFrame, key: str, *columns: str) -> DataFrame:
     """Add `columns` of a master table to `rows`, null where the key is unknown.
 
     The master side is made distinct on its key. A faulty master can then never multiply facts, and
-    Spark drops the join from any plan that uses none of the columns. There is no broadcast hint:
-    Spark broadcasts while the master is small and splits skewed shuffle partitions beyond that.
+    Spark drops the join from any plan that uses none of the columns.
     """
-    return rows.join(master.select(key, *columns).dropDuplicates([key]), key, "left")
+    return attach(rows, master.select(key, *columns).dropDuplicates([key]), [key])
 
 
 def join_null_safe(

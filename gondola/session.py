@@ -56,14 +56,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that the cluster shares")
-        folder = tempfile.mkdtemp(prefix="gondola-")
+    named = spark.conf.get("spark.checkpoint.dir", None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        if not named and context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the cluster shares")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="gondola-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
@@ -77,13 +75,16 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def deal_out(rows: DataFrame, *columns: str) -> DataFrame:
     """Shuffle small rows that each stand for much work, such as a block that is yet to be unfolded.
 
     The explicit partition count stops Spark from merging them into one task for being small.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *columns)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
 
 
 def spread_over_cores(rows: DataFrame) -> DataFrame:

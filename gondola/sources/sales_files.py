@@ -8,7 +8,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.functions.csv_fields import SPELLINGS, parse_strictly, split_fields
@@ -54,6 +54,11 @@ def split_lines(files: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     )
 
 
+def _matches_header() -> Column:
+    """Whether the line's quotes close and it has as many fields as its header."""
+    return F.coalesce(F.array_size("fields") == F.array_size("header"), F.lit(False))
+
+
 def validate_lines(files: DataFrame) -> DataFrame:
     """Every data line with its typed sales columns and, if it must be refused, the `reason`."""
     texts = {name: F.col(f"{name}_text") for name in SALES_LINE}
@@ -67,7 +72,7 @@ def validate_lines(files: DataFrame) -> DataFrame:
     first_misfit = F.coalesce(
         *(F.when(text.isNotNull() & F.col(name).isNull(), name) for name, text in texts.items())
     )
-    well_formed = F.coalesce(F.array_size("fields") == F.array_size("header"), F.lit(False))
+    well_formed = _matches_header()
     has_id = texts["transaction_id"].isNotNull()
     reason = (
         F.when(~well_formed, "field_count")
@@ -123,7 +128,7 @@ def column_types(files: DataFrame) -> DataFrame:
     cell = F.when(F.col("line_no") > 1, F.nullif(F.get("fields", "place"), F.lit("")))
     cells = (
         split_lines(files.select("file_id", "body"))
-        .where(F.array_size("fields") == F.array_size("header"))
+        .where(_matches_header())
         .select("*", F.posexplode("header").alias("place", "column_name"))
         .withColumn("value", cell)
     )

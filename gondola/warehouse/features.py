@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.functions.numbers import as_double, percent, ratio
-from gondola.operators.joins import lookup
+from gondola.operators.joins import attach, lookup
 from gondola.sources.schemas import SERIES
 
 # Business settings. Weekdays count from Sunday as 0, so the weekend is Friday and Saturday.
@@ -98,7 +98,7 @@ def shelf_efficiency(layout: DataFrame, daily: DataFrame, products: DataFrame) -
         F.sum("daily_units_sold").alias("units"), F.count("daily_units_sold").alias("days")
     )
     slots = layout.withColumnRenamed("assigned_sku_id", "sku_id").dropna(subset="sku_id")
-    slots = slots.join(sold, list(SERIES), "left")
+    slots = attach(slots, sold, SERIES)
 
     units, days = F.coalesce("units", F.lit(0)), as_double(F.greatest("days", F.lit(1)))
     pace = units / days

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.functions.numbers import percent
-from gondola.operators.joins import lookup
+from gondola.operators.joins import attach, lookup
 from gondola.sources.schemas import SERIES
 from gondola.warehouse.facts import with_supplier
 from gondola.warehouse.features import SUPPLIER_CONTEXT
@@ -122,8 +122,7 @@ def shelf_swaps(slots: DataFrame, sales: DataFrame) -> DataFrame:
     idle, crowded = status == "dead_stock", status == "high_velocity_undersized"
     advice = F.when(idle, "removal_candidate").otherwise("expansion_candidate")
     return (
-        slots.where(idle | crowded)
-        .join(chainwide, "sku_id", "left")
+        attach(slots.where(idle | crowded), chainwide, ["sku_id"])
         .where(crowded | (chainwide_units > PROVEN_UNITS))
         .select(
             *SERIES,

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from gondola.cli import JOBS
-from gondola.ml.datasets import FORECAST, STOCKOUT
+from gondola.ml.datasets import FORECAST, LABEL, STOCKOUT, with_stockout_label
+from gondola.operators.joins import lookup
 from gondola.plans.models import MODELS, LiveModels
 
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|SinglePartition")
@@ -50,3 +52,32 @@ def test_the_test_period_is_pushed_into_the_scans(spark, odd_dir, plan_of):
     plan = plan_of(JOBS["backtest_catchable_events"](spark, odd_dir))
     for column in ("snapshot_date", "stockout_date"):
         assert f"GreaterThanOrEqual({column},2025-08-04)" in plan
+
+
+@pytest.fixture
+def busy_series(spark):
+    """Rows that mostly share one key, in a session that can't broadcast and sees skew early."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    return session.range(40_000, numPartitions=8).selectExpr(
+        "id",
+        "id div 39999 as store_id",
+        "if(id % 50 = 0, id, 7) as sku_id",
+        "date'2025-01-09' + int(id % 2) as snapshot_date",
+    )
+
+
+def test_a_busy_key_is_split_when_its_master_table_cannot_be_broadcast(busy_series, plan_of):
+    products = busy_series.sparkSession.range(1000).selectExpr("id + 1 as sku_id", "1 as aisle")
+    joined = lookup(busy_series, products, "sku_id", "aisle")
+    assert len(joined.collect()) == 40_000
+    assert "skew=true" in plan_of(joined)
+
+
+def test_a_busy_series_is_split_when_it_is_labelled(busy_series, plan_of):
+    stockouts = busy_series.withColumn("stockout_date", F.date_add("snapshot_date", 3))
+    labelled = with_stockout_label(busy_series, stockouts)
+    assert [row[LABEL] for row in labelled.collect()] == [1] * 40_000
+    assert "skew=true" in plan_of(labelled)
