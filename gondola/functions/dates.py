@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 ISO_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 TIME_OF_DAY = r"(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?"
-UNDATED = "undated"
+UNDATED_MONTH = 9999_99
 
 
 def text_to_date(text: str | Column) -> Column:
@@ -15,7 +15,6 @@ def text_to_date(text: str | Column) -> Column:
     return F.regexp_extract(text, rf"\A *({ISO_DATE})(?: {TIME_OF_DAY})? *\z", 1).try_cast("date")
 
 
-def month_label(day: str | Column) -> Column:
-    """The month as 'YYYY-MM', or 'undated' for a missing date."""
-    first_day = F.trunc(day, "month").cast("string")
-    return F.coalesce(F.substring_index(first_day, "-", 2), F.lit(UNDATED))
+def month_number(day: str | Column) -> Column:
+    """The month as the number YYYYMM. A missing date gets a number after all months."""
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(UNDATED_MONTH))

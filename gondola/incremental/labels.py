@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gondola.functions.dates import month_label
+from gondola.functions.dates import month_number
 from gondola.ml.datasets import HORIZON_DAYS, LABEL, with_stockout_label
 from gondola.operators.joins import union_all
 from gondola.sources.schemas import SERIES
@@ -16,7 +16,7 @@ SNAPSHOT = ("snapshot_id", *SERIES, "snapshot_date")
 
 
 def label_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, month_label("snapshot_date"))
+    return Table(spark, path, month_number("snapshot_date"))
 
 
 def _in_stock(snapshots: DataFrame) -> DataFrame:

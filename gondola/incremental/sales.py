@@ -30,7 +30,7 @@ def apply_corrections(sales: Table, quarantine: Table, files: DataFrame) -> None
     order, gives the same tables, so a stopped merge is simply run again.
     """
     validated = cut_lineage(sales_files.validate_lines(files))
-    quarantine.append_new(sales_files.rejected_lines(validated), ["file_id", "line_no"])
+    quarantine.append_new(sales_files.rejected_lines(validated), ["file_id", "line_no"], "file_id")
     accepted = sales_files.accepted_lines(validated).select(*SALES_LINE, *RECENCY)
     newest = first_rows(accepted, ["transaction_id"], [F.desc(name) for name in RECENCY])
     sales.merge(newest, _newest_wins, parts=sales.parts_of(accepted))

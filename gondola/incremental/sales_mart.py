@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gondola.functions.dates import month_label
+from gondola.functions.dates import month_number
 from gondola.session import cut_lineage
 from gondola.sources.tables import Table
 from gondola.warehouse.marts import SALES_GROUP, SALES_TOTALS, roll_up_skus, sales_per_sku
@@ -18,7 +18,7 @@ class SalesMart:
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        by_month = month_label("sale_month")
+        by_month = month_number("sale_month")
         self.per_sku = Table(spark, f"{out_dir}/sales_per_sku_month", by_month)
         self.mart = Table(spark, f"{out_dir}/sales_performance", by_month)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gondola.functions.dates import month_label
 from gondola.functions.numbers import percent, ratio
 from gondola.operators.joins import lookup, union_all
 from gondola.plans.models import Tables
@@ -86,6 +85,7 @@ def assortment_breadth(
     def estimate(name: str) -> Column:
         return F.theta_sketch_estimate(F.theta_union_agg(name, sketch_bits)).alias(name)
 
+    month = F.coalesce(F.date_format("month", "yyyy-MM"), F.lit("undated"))
     # Sketch aggregation is far slower per row than counting, so repeats are folded away first.
     sold = sales.groupBy(*SERIES, F.trunc("sale_date", "month").alias("month")).count()
     return (
@@ -95,7 +95,7 @@ def assortment_breadth(
             F.sum("count").alias("line_count"),
             *(F.theta_sketch_agg(key, sketch_bits).alias(name) for name, key in counted.items()),
         )
-        .withColumn("period", F.explode(F.array(month_label("month"), F.lit("all"))))
+        .withColumn("period", F.explode(F.array(month, F.lit("all"))))
         .groupBy(*group, "period")
         .agg(F.sum("line_count").alias("line_count"), *map(estimate, counted))
     )

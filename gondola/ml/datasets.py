@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gondola.operators.intervals import flag_covered_days
-from gondola.operators.time_split import split_by_time
+from gondola.operators.time_split import Split, split_by_time
 from gondola.operators.trailing import trailing_mean
 from gondola.plans.models import Tables
 from gondola.sources.schemas import SERIES
@@ -108,13 +108,13 @@ class DataSet:
         """Build the set, replace its table under `out_dir` and return it as stored."""
         return store(self.rows(tables), f"{out_dir}/{self.name}_set")
 
-    def split(self, rows: DataFrame) -> DataFrame:
-        """Add `side`: the earliest 80% of the rows are 'train', the others 'test'."""
+    def split(self, rows: DataFrame) -> Split:
+        """Divide the set's rows: the earliest 80% train, the others are the test."""
         return split_by_time(rows, self.day, self.tie_breakers)
 
-    def describe_sides(self, split: DataFrame) -> DataFrame:
+    def describe_sides(self, split: Split) -> DataFrame:
         """Size, period and summed target of each side."""
-        return split.groupBy(F.lit(self.name).alias("data_set"), "side").agg(
+        return split.both.groupBy(F.lit(self.name).alias("data_set"), "side").agg(
             F.count("*").alias("row_count"),
             F.min(self.day).alias("first_date"),
             F.max(self.day).alias("last_date"),

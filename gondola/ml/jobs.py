@@ -16,18 +16,18 @@ from gondola.ml import backtest, demand, encoding, stockout
 from gondola.ml.datasets import FORECAST, LABEL, STOCKOUT, DataSet
 from gondola.ml.models import FULL_SIZE, ModelStore, Sizes
 from gondola.operators.joins import union_all
-from gondola.operators.time_split import TEST, TRAIN, side
 from gondola.plans.models import LiveModels, Tables
-from gondola.session import cut_lineage, log_rows, output_folder, side_by_side
+from gondola.session import log_rows, output_folder, side_by_side
 from gondola.sources.tables import store
 
 log = logging.getLogger(__name__)
 
 
 def _computed_once(data_set: DataSet, tables: Tables, *features: str) -> DataFrame:
-    """A set with only the given features, checkpointed for the several passes of a split."""
+    """A set with only the given features, in scratch space for the several passes of a split."""
     columns = (data_set.day, *data_set.tie_breakers, data_set.target, *features)
-    return cut_lineage(data_set.rows(tables).select(*columns))
+    rows = data_set.rows(tables).select(*columns)
+    return store(rows, output_folder(rows.sparkSession))
 
 
 def build_stockout_training_set(
@@ -88,15 +88,15 @@ def stockout_scaled_features(
     out_dir = output_folder(spark, out_dir)
     training_set = STOCKOUT.store(LiveModels(spark, data_dir), out_dir)
     split = STOCKOUT.split(training_set)
-    encoder = encoding.Encoder.fit(STOCKOUT, side(split, TRAIN), coded=training_set)
+    encoder = encoding.Encoder.fit(STOCKOUT, split.train, coded=training_set)
     store(encoder.scaling(spark), f"{out_dir}/feature_scaling")
-    return split.select("snapshot_id", "side", LABEL, *encoder.standardised())
+    return split.both.select("snapshot_id", "side", LABEL, *encoder.standardised())
 
 
 def supply_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Simple stock-out rules measured like the classifiers, as the bar that a model must beat."""
     rows = _computed_once(STOCKOUT, LiveModels(spark, data_dir), *stockout.RULE_FEATURES)
-    return stockout.rule_metrics(side(STOCKOUT.split(rows), TEST))
+    return stockout.rule_metrics(STOCKOUT.split(rows).test)
 
 
 def stockout_logistic_fit(

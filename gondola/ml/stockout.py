@@ -16,7 +16,7 @@ from gondola.ml.datasets import LABEL, STOCKOUT, TEST_PERIOD_START
 from gondola.ml.metrics import RATES, classification_metrics
 from gondola.ml.models import FULL_SIZE, SEED, Model, ModelStore, Sizes, Trainer
 from gondola.operators.joins import union_all
-from gondola.operators.time_split import TEST, TRAIN, side
+from gondola.operators.time_split import TRAIN, Split
 from gondola.session import cut_lineage, log_rows, side_by_side, small_frame, spread_over_cores
 from gondola.sources.schemas import SERIES
 from gondola.sources.tables import Table, store
@@ -78,7 +78,7 @@ class StockoutTrainer(Trainer):
         raise ValueError(f"unknown classifier: {name}")
 
 
-def class_weights(split: DataFrame) -> DataFrame:
+def class_weights(split: Split) -> DataFrame:
     """Each label's share of the set, and its weight under both weighting schemes."""
     # This window spans the aggregated rows, one per label.
     both_labels = Window.partitionBy()
@@ -86,7 +86,7 @@ def class_weights(split: DataFrame) -> DataFrame:
     train_negatives = F.sum(F.when(negative, train_rows).otherwise(0)).over(both_labels)
     ratio_weight = F.when(negative, 1.0).otherwise(ratio(train_negatives, train_rows))
     return (
-        split.groupBy(LABEL)
+        split.both.groupBy(LABEL)
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(F.col("side") == TRAIN).alias("train_rows"),
@@ -119,7 +119,7 @@ def rule_metrics(test: DataFrame) -> DataFrame:
 
 def logistic_coefficients(training_set: DataFrame) -> DataFrame:
     """How one standard deviation of each feature moves the log odds; empty with only one label."""
-    trainer = StockoutTrainer(side(STOCKOUT.split(training_set), TRAIN), coded=training_set)
+    trainer = StockoutTrainer(STOCKOUT.split(training_set).train, coded=training_set)
     terms = []
     if trainer.positives and trainer.negatives:
         fitted = trainer.fit_named("logistic").predictor
@@ -135,7 +135,7 @@ def logistic_coefficients(training_set: DataFrame) -> DataFrame:
 
 def feature_importances(training_set: DataFrame, sizes: Sizes = FULL_SIZE) -> DataFrame:
     """The features ranked within the forest and the boosted trees, fitted on the train side."""
-    trainer = StockoutTrainer(side(STOCKOUT.split(training_set), TRAIN), sizes)
+    trainer = StockoutTrainer(STOCKOUT.split(training_set).train, sizes)
     return union_all(
         model.importances(training_set.sparkSession).select(F.lit(name).alias("model"), "*")
         for name, model in trainer.fit_all(["forest", "boosted_ratio"]).items()
@@ -153,7 +153,7 @@ def train_classifiers(
     spark, names = training_set.sparkSession, list(names)
     split = STOCKOUT.split(training_set)
     log_rows(log, "split", STOCKOUT.describe_sides(split))
-    trainer = StockoutTrainer(side(split, TRAIN), sizes)
+    trainer = StockoutTrainer(split.train, sizes)
     models = trainer.fit_all(name for name in names if name != "majority")
 
     saved = ModelStore(spark, f"{out_dir}/models")
@@ -162,7 +162,7 @@ def train_classifiers(
         if not model.standardised:
             log_rows(log, f"importance in {name}", model.importances(spark))
 
-    metrics = cut_lineage(_test_metrics(side(split, TEST), names, models, trainer.row_count))
+    metrics = cut_lineage(_test_metrics(split.test, names, models, trainer.row_count))
     Table(spark, f"{out_dir}/model_comparison").merge(
         metrics, lambda stored, new: stored.where(~F.col("model").isin(names)).unionByName(new)
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,39 +23,59 @@ TRAIN, TEST = "train", "test"
 TRAIN_SHARE = Fraction(4, 5)
 
 
+@dataclass(frozen=True)
+class Split:
+    """Each side on its own, as a date filter that reaches the scan, and all rows with a `side`."""
+
+    train: DataFrame
+    test: DataFrame
+    both: DataFrame
+
+
 def split_by_time(
     rows: DataFrame,
     day: str,
     tie_breakers: Sequence[str],
     share: Fraction = TRAIN_SHARE,
     block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
-    """Add `side`: 'train' for the first floor(share * n) rows by day and tie breakers, else 'test'.
+) -> Split:
+    """The first floor(share * n) rows by day and tie breakers train; the others are the test.
 
     Nulls sort last. The counts per day, which the calendar bounds, show on which day the cut
     falls, and only that day's rows are ranked: in one task if they are at most `block_rows`, and
     otherwise across the cluster. The cut may even pass between copies of one row.
     """
-    day_counts = rows.groupBy(F.unix_date(day)).count().collect()
-    day_counts.sort(key=lambda row: (row[0] is None, row[0]))
-    remaining = math.floor(share * sum(count for _, count in day_counts))
-    cut_day, day_size = None, 0
-    for cut_day, day_size in day_counts:
-        if remaining < day_size:
-            break
-        remaining -= day_size
-
-    cut = F.date_from_unix_date(F.lit(cut_day))
-    on_cut_day = F.col(day).eqNullSafe(cut)
-    earlier = F.lit(True) if cut_day is None else F.col(day) < cut
+    cut_day, day_size, remaining = _find_cut(rows, day, share)
+    when, cut = F.col(day), F.date_from_unix_date(F.lit(cut_day))
+    on_cut_day = when.eqNullSafe(cut)
+    if cut_day is None:
+        earlier, later = when.isNotNull(), F.lit(False)
+    else:
+        earlier, later = when < cut, (when > cut) | when.isNull()
     order = nulls_last(*tie_breakers, *rows.drop(*tie_breakers).columns)
     if day_size <= block_rows:
         place = F.row_number().over(Window.partitionBy(day).orderBy(*order))
         divided = rows.where(on_cut_day).withColumn("side", _train_if(place <= remaining))
     else:
         divided = _divide_large_day(rows.where(on_cut_day), order, remaining)
-    whole_days = rows.where(~on_cut_day).withColumn("side", _train_if(earlier))
-    return whole_days.unionByName(cut_lineage(divided))
+    divided = cut_lineage(divided)
+
+    def side(whole_days: Column, name: str) -> DataFrame:
+        return rows.where(whole_days).unionByName(divided.where(F.col("side") == name).drop("side"))
+
+    other_days = rows.where(~on_cut_day).withColumn("side", _train_if(earlier))
+    return Split(side(earlier, TRAIN), side(later, TEST), other_days.unionByName(divided))
+
+
+def _find_cut(rows: DataFrame, day: str, share: Fraction) -> tuple[int | None, int, int]:
+    """The number of the first test row's day, that day's rows, and how many of them train."""
+    day_counts = rows.groupBy(F.unix_date(day)).count().collect()
+    remaining = math.floor(share * sum(size for _, size in day_counts))
+    for number, size in sorted(day_counts, key=lambda row: (row[0] is None, row[0])):
+        if remaining < size:
+            return number, size, remaining
+        remaining -= size
+    return None, 0, 0
 
 
 def _train_if(condition: Column) -> Column:
@@ -67,8 +88,3 @@ def _divide_large_day(rows: DataFrame, order: list[Column], train_rows: int) ->
     shares = F.stack(F.lit(2), F.lit(TRAIN), to_train, F.lit(TEST), F.col("copies") - to_train)
     sided = ranked.select(*rows.columns, shares.alias("side", "copies"))
     return unfold_copies(sided).drop("copy_no")
-
-
-def side(split: DataFrame, name: str) -> DataFrame:
-    """The rows of one side of a split."""
-    return split.where(F.col("side") == name).drop("side")

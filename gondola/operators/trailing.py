@@ -17,28 +17,27 @@ SMALL_VALUE = 1_000_000
 WIDE = "decimal(38,0)"
 
 
-def _moving_sum(step: Column, window: WindowSpec) -> Column:
-    """Add up what enters a sliding frame minus what leaves it.
+def _trailing_sum(term: Column, window: WindowSpec, size: int) -> Column:
+    """The sum over the `size` rows before the current one, as a difference of two running sums.
 
-    Spark evaluates a sliding frame anew for every row; this costs one addition per row instead.
-    With whole numbers it is exact, so no error builds up along a series.
+    Spark evaluates a sliding frame anew for every row, but a running sum costs one addition. With
+    whole numbers the difference is exact, so no error builds up along a series.
     """
-    return F.sum(step).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    with_frame, without_frame = (
+        F.sum(term).over(window.rowsBetween(Window.unboundedPreceding, -rows_back))
+        for rows_back in (1, size + 1)
+    )
+    return with_frame - F.coalesce(without_frame, F.lit(0))
 
 
-def _count_and_sum(entering: Column, leaving: Column, window: WindowSpec) -> tuple[Column, Column]:
-    zero = F.lit(0)
-    return (
-        _moving_sum(entering.isNotNull().cast("int") - leaving.isNotNull().cast("int"), window),
-        _moving_sum(F.coalesce(entering, zero) - F.coalesce(leaving, zero), window),
-    )
+def _trailing_count(value: Column, window: WindowSpec, size: int) -> Column:
+    return _trailing_sum(value.isNotNull().cast("int"), window, size)
 
 
 def trailing_mean(value: str, window: WindowSpec, size: int) -> Column:
     """The mean of the non-null whole numbers among the `size` rows before the current one."""
-    entering, leaving = F.lag(value).over(window), F.lag(value, size + 1).over(window)
-    count, total = _count_and_sum(entering, leaving, window)
-    return ratio(total, count)
+    number = F.col(value)
+    return ratio(_trailing_sum(number, window, size), _trailing_count(number, window, size))
 
 
 def with_trailing_z_score(
@@ -51,27 +50,21 @@ def with_trailing_z_score(
     The moments are exact integers: equal values have a deviation of exactly 0, and the flag is
     decided on squares, without the rounding of a square root.
     """
-    entering, leaving = F.col("_entering"), F.col("_leaving")
-    count, total = _count_and_sum(entering, leaving, window)
-    new, old = F.coalesce(entering, F.lit(0)), F.coalesce(leaving, F.lit(0))
-    small = new.between(-SMALL_VALUE, SMALL_VALUE) & old.between(-SMALL_VALUE, SMALL_VALUE)
-    wide_step = (new.cast(WIDE) - old) * (new.cast(WIDE) + old)
-    edges = {
-        "_entering": F.lag(value).over(window),
-        "_leaving": F.lag(value, size + 1).over(window),
-    }
+    number = F.col(value)
+    small = number.between(-SMALL_VALUE, SMALL_VALUE)
     moments = {
-        "_n": count,
-        "_sum": total,
-        "_squares": _moving_sum(F.when(small, (new - old) * (new + old)), window),
-        "_wide_squares": _moving_sum(F.when(~small, wide_step), window),
+        "_n": _trailing_count(number, window, size),
+        "_sum": _trailing_sum(number, window, size),
+        "_squares": _trailing_sum(F.when(small, number * number).otherwise(0), window, size),
+        "_wide_squares": _trailing_sum(F.when(~small, number.cast(WIDE) * number), window, size),
     }
 
+    # Both terms are scaled to stay whole: n (n - 1) times the variance, and n times the distance.
     n, total, squares, wide_squares = map(F.col, moments)
     spread = F.when(wide_squares.isNull(), (n * squares - total * total).cast("double")).otherwise(
         (n * (wide_squares + squares) - total.cast(WIDE) * total).cast("double")
     )
-    scaled = {"_spread": spread, "_gap": (n * F.col(value) - total).cast("double")}
+    scaled = {"_spread": spread, "_gap": (n * number - total).cast("double")}
 
     spread, gap = map(F.col, scaled)
     beyond_limit = gap * gap * (n - 1) > limit * limit * n * spread
@@ -81,8 +74,8 @@ def with_trailing_z_score(
         "z_score": ratio(gap, F.sqrt(ratio(n * spread, n - 1))),
         "is_anomaly": F.when(spread > 0, beyond_limit).otherwise(False),
     }
-    scored = rows.withColumns(edges).withColumns(moments).withColumns(scaled).withColumns(scores)
-    return scored.drop(*edges, *moments, *scaled)
+    scored = rows.withColumns(moments).withColumns(scaled).withColumns(scores)
+    return scored.drop(*moments, *scaled)
 
 
 def over_long_series(

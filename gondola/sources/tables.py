@@ -19,33 +19,36 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gondola.sources.files import Files
 
-WHOLE = "all"
+WHOLE = 0
 Notes = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
 class Version:
+    """One state of a table: its schema, the part that each of its folders is in, and notes."""
+
     number: int = 0
     schema: dict | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
 class Table:
     """A stored table, optionally divided into parts that can be read and replaced on their own.
 
-    `part` names the part of a row, such as its month. It must give a moderate number of values,
-    made of letters, digits and dashes, and never null.
+    `part` numbers the part of a row, for example by its month. It must give a moderate number of
+    different integers and never null.
     """
 
     def __init__(self, spark: SparkSession, path: str, part: Column | None = None):
         self.spark = spark
         self.path = path
-        self._part = None if part is None else part.cast("string")
+        self._part = part
         self._files = Files(spark, path)
 
     def version(self) -> Version:
@@ -61,25 +64,24 @@ class Table:
     def notes(self) -> dict[str, Any]:
         return self.version().notes
 
-    def parts(self) -> list[str]:
-        return sorted(self.version().folders)
+    def parts(self) -> list[int]:
+        return sorted(set(self.version().folders.values()))
 
-    def parts_of(self, rows: DataFrame) -> list[str]:
+    def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts in which `rows` belong."""
         if self._part is None:
             return [WHOLE]
-        return sorted(name for (name,) in rows.select(self._part).distinct().collect())
+        return sorted(part for (part,) in rows.select(self._part).distinct().collect())
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The table, or some of its parts, as of now. Later writes don't affect the result."""
         version = self.version()
         if version.schema is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         paths = [
             f"{self.path}/{folder}"
-            for part, folders in version.folders.items()
+            for folder, part in version.folders.items()
             if parts is None or part in parts
-            for folder in folders
         ]
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
 
@@ -90,18 +92,24 @@ class Table:
     def append(self, rows: DataFrame, notes: Notes | None = None) -> Table:
         return self._commit(self.version(), rows, (), notes)
 
-    def append_new(self, rows: DataFrame, key: list[str], notes: Notes | None = None) -> Table:
+    def append_new(
+        self, rows: DataFrame, key: list[str], rising: str, notes: Notes | None = None
+    ) -> Table:
         """Append each row whose key is not stored yet, once. Equal keys must mean equal rows.
 
-        A copy belongs in the same part as its original, so only those parts' keys are read.
+        `rising` names a column without nulls that grows over time. An original shares its part and
+        that column with its copy, so only the files within the new rows' range are searched.
         """
         fresh = rows.distinct()
         if self.exists():
-            fresh = fresh.join(self.read(self.parts_of(rows)), key, "left_anti")
+            part = F.lit(WHOLE) if self._part is None else self._part
+            parts, low, high = rows.agg(F.collect_set(part), F.min(rising), F.max(rising)).first()
+            nearby = self.read(parts).where(F.col(rising).between(low, high))
+            fresh = fresh.join(nearby, key, "left_anti")
         return self.append(fresh.select(*rows.columns), notes)
 
     def replace_parts(
-        self, parts: Collection[str], rows: DataFrame, notes: Notes | None = None
+        self, parts: Collection[int], rows: DataFrame, notes: Notes | None = None
     ) -> Table:
         """Put `rows` in the place of the given parts. The other parts keep their files."""
         return self._commit(self.version(), rows, parts, notes)
@@ -111,7 +119,7 @@ class Table:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         notes: Notes | None = None,
-        parts: Collection[str] | None = None,
+        parts: Collection[int] | None = None,
     ) -> Table:
         """Replace the parts that `changes` touch by `combine(stored rows, changes)`.
 
@@ -125,17 +133,15 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and stopped writes, for a retention job to clear away."""
-        parts = self.version().folders.values()
-        used = {folder.partition("/")[0] for folders in parts for folder in folders}
+        used = {folder.partition("/")[0] for folder in self.version().folders}
         written = (name for name in self._files.names(self.path) if name.startswith("data-"))
         return [f"{self.path}/{name}" for name in written if name not in used]
 
     def _commit(
-        self, base: Version, rows: DataFrame, replaced: Collection[str], notes: Notes | None
+        self, base: Version, rows: DataFrame, replaced: Collection[int], notes: Notes | None
     ) -> Table:
-        folders = {part: kept for part, kept in base.folders.items() if part not in replaced}
-        for part, folder in self._write(rows).items():
-            folders[part] = [*folders.get(part, []), folder]
+        kept = {folder: part for folder, part in base.folders.items() if part not in replaced}
+        folders = kept | self._write(rows)
         notes = base.notes | dict(notes or {})
         version = Version(base.number + 1, rows.schema.jsonValue(), folders, notes)
         self._files.create_text(
@@ -143,17 +149,17 @@ class Table:
         )
         return self
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame) -> dict[str, int]:
         folder = f"data-{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         if self._part is None:
             rows.write.parquet(target)
-            return {WHOLE: folder}
+            return {folder: WHOLE}
         # Rebalancing gathers small parts into few files and splits large ones over many tasks.
         divided = rows.withColumn("part", self._part).hint("rebalance", "part")
         divided.write.partitionBy("part").parquet(target)
         names = self._files.names(target)
-        return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
+        return {f"{folder}/{name}": int(name.removeprefix("part=")) for name in names}
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

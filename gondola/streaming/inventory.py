@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.alerts.rules import RECENT_DAYS, latest_counts, risk_severity
-from gondola.functions.dates import month_label
+from gondola.functions.dates import month_number
 from gondola.ml.models import ModelStore
 from gondola.ml.stockout import RISK_MODEL
 from gondola.operators.joins import join_null_safe
 from gondola.plans.models import Tables
-from gondola.session import cut_lineage, together
+from gondola.session import cut_lineage, side_by_side
 from gondola.sources.schemas import SERIES
 from gondola.streaming.base import Batch, StreamJob
 from gondola.warehouse import facts, features
@@ -104,59 +104,60 @@ class InventoryAnomalyStream(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
-        self.anomalies = self.table("inventory_anomalies", month_label("snapshot_date"))
-        self.set_aside = self.table("set_aside_counts", month_label("load_date"))
+        self.anomalies = self.table("inventory_anomalies", month_number("snapshot_date"))
+        self.set_aside = self.table("set_aside_counts", month_number("load_date"))
         self.recent = self.table("recent_counts")
 
     def apply(self, batch: Batch) -> None:
-        if not batch.is_new_to(self.recent):
-            return
-        open_from = self.recent.notes().get("open_from", date.min.isoformat())
-        day = F.col("snapshot_date")
-        reason = (
-            F.when(day.isNull(), "undated")
-            .when(F.datediff("load_date", day) > RECENT_DAYS, "too_late")
-            .when(~_is_open(open_from), "out_of_load_order")
-        )
-        refused = batch.rows.withColumn("reason", reason).dropna(subset="reason")
-        counts = batch.rows.where(reason.isNull()).select(*SERIES, *COUNT)
+        if batch.is_new_to(self.recent):
+            self._take_in(batch)
+        open_from = self.recent.notes()["open_from"]
+        updates = {self.anomalies: self._revise, self.set_aside: self._put_aside}
+        lacking = filter(batch.is_new_to, updates)
+        side_by_side(self.spark, lambda table: updates[table](batch, open_from), lacking)
+
+    def _take_in(self, batch: Batch) -> None:
+        """Add the batch to the remembered counts, and forget those that no open day looks at."""
+        open_from = self.recent.notes().get("next_open_from", date.min.isoformat())
+        counts = batch.rows.where(_refusal(open_from).isNull()).select(*SERIES, *COUNT)
         if self.recent.exists():
-            counts = self.recent.read().unionByName(counts)
-
-        newest_week = batch.rows.agg(F.date_sub(F.max("load_date"), RECENT_DAYS).cast("string"))
-        counts, (week_start,), _ = together(
-            self.spark,
-            lambda: cut_lineage(counts.distinct()),
-            newest_week.first,
-            lambda: self._put_aside(refused, batch),
-        )
-        self._revise(counts, open_from, batch)
-        # The remembered counts change last, so a repeated batch finds them as they were.
-        self._remember(counts, max(open_from, week_start or open_from), batch)
-
-    def _put_aside(self, refused: DataFrame, batch: Batch) -> None:
-        if batch.is_new_to(self.set_aside):
-            self.set_aside.append_new(refused, ["snapshot_id"], batch.notes)
-
-    def _revise(self, counts: DataFrame, open_from: str, batch: Batch) -> None:
-        if not batch.is_new_to(self.anomalies):
-            return
-        found = inventory_anomalies(counts).where(F.col("is_anomaly") & _is_open(open_from))
+            known = self.recent.read()
+            lead_in = latest_counts(known.where(~_is_open(open_from)), COUNTS_LOOKED_BACK)
+            still_open = known.where(_is_open(open_from)).unionByName(counts)
+            counts = lead_in.unionByName(still_open.distinct())
+        else:
+            counts = counts.distinct()
+        newest_week = F.date_sub(F.max("load_date"), RECENT_DAYS).cast("string")
+        (next_open_from,) = batch.rows.agg(F.greatest(newest_week, F.lit(open_from))).first()
+        horizon = {"open_from": open_from, "next_open_from": next_open_from}
+        self.recent.replace(counts, batch.notes | horizon)
+
+    def _put_aside(self, batch: Batch, open_from: str) -> None:
+        refused = batch.rows.withColumn("reason", _refusal(open_from)).dropna(subset="reason")
+        self.set_aside.append_new(refused, ["snapshot_id"], "load_date", batch.notes)
+
+    def _revise(self, batch: Batch, open_from: str) -> None:
+        scored = inventory_anomalies(self.recent.read())
+        found = scored.where(F.col("is_anomaly") & _is_open(open_from))
         found = found.drop("prev_units_on_hand", "is_anomaly")
-        first_month = open_from.rpartition("-")[0]
+        first_month = int(f"{date.fromisoformat(open_from):%Y%m}")
         open_months = [month for month in self.anomalies.parts() if month >= first_month]
         if open_months:
             found = found.unionByName(self.anomalies.read(open_months).where(~_is_open(open_from)))
         self.anomalies.replace_parts(open_months, found, batch.notes)
 
-    def _remember(self, counts: DataFrame, open_from: str, batch: Batch) -> None:
-        final, still_open = counts.where(~_is_open(open_from)), counts.where(_is_open(open_from))
-        lead_in = latest_counts(final, COUNTS_LOOKED_BACK)
-        self.recent.replace(lead_in.unionByName(still_open), batch.notes | {"open_from": open_from})
-
     def result(self) -> DataFrame:
         return self.anomalies.read()
 
 
 def _is_open(open_from: str) -> Column:
     return F.col("snapshot_date") >= F.lit(open_from).cast("date")
+
+
+def _refusal(open_from: str) -> Column:
+    """Why a count is set aside, or null if it takes part."""
+    return (
+        F.when(F.col("snapshot_date").isNull(), "undated")
+        .when(F.datediff("load_date", "snapshot_date") > RECENT_DAYS, "too_late")
+        .when(~_is_open(open_from), "out_of_load_order")
+    )

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gondola.functions.dates import month_label
+from gondola.functions.dates import UNDATED_MONTH, month_number
 from gondola.functions.numbers import ratio
-from gondola.operators.joins import join_null_safe
 from gondola.operators.ordering import first_rows
 from gondola.plans.models import Tables
 from gondola.session import cut_lineage, side_by_side
@@ -22,25 +21,31 @@ from gondola.warehouse import facts
 from gondola.warehouse.anomalies import HISTORY_ROWS, sales_anomalies
 
 DAY = (*SERIES, "sale_date")
+# Late lines rarely reach further back than this. One that does costs a pass over all older days.
+USUALLY_OPEN_MONTHS = 8
 
 
 class FactSalesStream(StreamJob):
-    """Appends each sales line to the fact once, with its margin, however often it is resent."""
+    """Appends each sales line to the fact once, with its margin, however often it is resent.
+
+    A resent line is an exact copy, load date included, so a batch is compared only with the stored
+    lines of its own load dates and not with the whole history.
+    """
 
     source = "raw_sales_transactions"
 
     def __init__(self, spark: SparkSession, out_dir: str, tables: Tables):
         super().__init__(spark, out_dir)
         self.tables = tables
-        self.fact = self.table("fact_sales", month_label("sale_date"))
+        self.fact = self.table("fact_sales", month_number("load_date"))
 
     def apply(self, batch: Batch) -> None:
         if batch.is_new_to(self.fact):
-            lines = facts.sales(batch.rows, self.tables["dim_products"])
-            self.fact.append_new(lines, ["transaction_id"], batch.notes)
+            lines = facts.sales(batch.rows, self.tables["dim_products"], "load_date")
+            self.fact.append_new(lines, ["transaction_id"], "load_date", batch.notes)
 
     def result(self) -> DataFrame:
-        return self.fact.read()
+        return self.fact.read().drop("load_date")
 
 
 class SalesDailyStream(StreamJob):
@@ -58,12 +63,12 @@ class SalesDailyStream(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
-        self.daily = self.table("sales_daily", month_label("sale_date"))
+        self.daily = self.table("sales_daily", month_number("sale_date"))
 
     def apply(self, batch: Batch) -> None:
         self.add_to_days(batch, self.daily.parts_of(batch.rows))
 
-    def add_to_days(self, batch: Batch, months: list[str]) -> None:
+    def add_to_days(self, batch: Batch, months: list[int]) -> None:
         if not batch.is_new_to(self.daily):
             return
         amounts = (F.expr(amount).alias(name) for name, amount in self.amounts.items())
@@ -84,42 +89,51 @@ class SalesDailyStream(StreamJob):
 
 
 class SalesAnomalyStream(SalesDailyStream):
-    """Detects sales spikes and drops, and revises or withdraws them when late lines come."""
+    """Detects sales spikes and drops, and revises or withdraws them when late lines come.
+
+    A batch rescores the months from the first one that it changed. Older history matters only
+    through each series' last 30 days, which are kept apart, so the work doesn't grow with it.
+    """
 
     amounts = {"daily_units_sold": "units_sold"}
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
-        self.anomalies = self.table("sales_anomalies", month_label("sale_date"))
+        self.anomalies = self.table("sales_anomalies", month_number("sale_date"))
+        self.lead_in = self.table("lead_in_days")
 
     def apply(self, batch: Batch) -> None:
-        months = self.daily.parts_of(batch.rows)
-        self.add_to_days(batch, months)
-        if batch.is_new_to(self.anomalies):
-            self._revise(batch, months)
-
-    def _revise(self, batch: Batch, months: list[str]) -> None:
-        """Score each touched series anew from its first changed day, with the 30 days before it."""
-        touched = batch.rows.groupBy(*SERIES).agg(F.min("sale_date").alias("changed_from"))
-        touched = cut_lineage(touched)
-        day, changed_from = F.col("sale_date"), F.col("changed_from")
-        # The undated day is the last of its series, so any change reaches it.
-        settled = day.isNotNull() & (changed_from.isNull() | (day < changed_from))
-        open_months = [month for month in self.daily.parts() if months and month >= months[0]]
-
-        earlier = join_null_safe(self.daily.read(), touched, SERIES).where(settled)
-        lead_in = first_rows(earlier, SERIES, [day.desc()], HISTORY_ROWS)
-        unsettled = join_null_safe(self.daily.read(open_months), touched, SERIES).where(~settled)
-        # The lead-in has no full history of its own here, so only unsettled days get a score.
-        found = sales_anomalies(lead_in.unionByName(unsettled)).where("is_anomaly")
-        found = found.select(*DAY, "daily_units_sold", "z_score", "anomaly_type")
-
-        if self.anomalies.exists():
-            marked = touched.withColumn("is_touched", F.lit(True))
-            stored = join_null_safe(self.anomalies.read(open_months), marked, SERIES, "left")
-            standing = stored.where(F.col("is_touched").isNull() | settled)
-            found = found.unionByName(standing.select(*found.columns))
-        self.anomalies.replace_parts(open_months, found, batch.notes)
+        changed = self.daily.parts_of(batch.rows)
+        self.add_to_days(batch, changed)
+        if not batch.is_new_to(self.anomalies):
+            return
+        # A change reaches all later days of its series, and the undated day is the very last.
+        months, first_changed = self.daily.parts(), min(changed, default=UNDATED_MONTH)
+        first_read = min([first_changed, *months[-USUALLY_OPEN_MONTHS:]])
+        recent = self.daily.read([month for month in months if month >= first_read])
+        found = (
+            sales_anomalies(self._lead_in(first_read).unionByName(recent))
+            .where(F.col("is_anomaly") & (month_number("sale_date") >= first_changed))
+            .select(*DAY, "daily_units_sold", "z_score", "anomaly_type")
+        )
+        rescored = [month for month in months if month >= first_changed]
+        self.anomalies.replace_parts(rescored, found, batch.notes)
+
+    def _lead_in(self, before: int) -> DataFrame:
+        """Each series' last 30 days before a month. Only moving back reads all older months."""
+        older = [month for month in self.daily.parts() if month < before]
+        stored_before = self.lead_in.notes().get("before")
+        if stored_before is None and not older:
+            return self.daily.read(older)
+        if stored_before is None or stored_before > before:
+            days = self.daily.read(older)
+        elif stored_before < before:
+            since = [month for month in older if month >= stored_before]
+            days = self.lead_in.read().unionByName(self.daily.read(since))
+        else:
+            return self.lead_in.read()
+        last_days = first_rows(days, SERIES, [F.desc("sale_date")], HISTORY_ROWS)
+        return self.lead_in.replace(last_days, {"before": before}).read()
 
     def result(self) -> DataFrame:
         return self.anomalies.read()

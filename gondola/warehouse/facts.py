@@ -27,7 +27,7 @@ def is_phantom() -> Column:
     return is_stocked_out() & (F.col("units_in_backroom") > 0)
 
 
-def sales(lines: DataFrame, products: DataFrame) -> DataFrame:
+def sales(lines: DataFrame, products: DataFrame, *more_columns: str) -> DataFrame:
     """Sales lines with their gross margin at the product's cost."""
     margin = (F.col("unit_price_actual") - F.col("unit_cost")) * F.col("units_sold")
     return lookup(lines, products, "sku_id", "unit_cost").select(
@@ -40,6 +40,7 @@ def sales(lines: DataFrame, products: DataFrame) -> DataFrame:
         margin.alias("gross_margin"),
         "is_promoted",
         "promotion_id",
+        *more_columns,
     )
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gondola.functions.csv_fields import parse_strictly, split_fields
-from gondola.functions.dates import month_label, text_to_date
+from gondola.functions.dates import month_number, text_to_date
 from gondola.functions.numbers import percent
 from gondola.functions.text import fill_template, fixed_point, with_thousands
 from gondola.session import small_frame
@@ -26,8 +26,8 @@ def test_only_real_iso_dates_are_dates(spark):
     check(spark, "string", text_to_date("x"), cases)
 
 
-def test_month_labels(spark):
-    check(spark, "date", month_label("x"), {date(2025, 3, 31): "2025-03", None: "undated"})
+def test_month_numbers(spark):
+    check(spark, "date", month_number("x"), {date(2025, 3, 31): 2025_03, None: 9999_99})
 
 
 def test_percentages_go_half_up_and_survive_a_zero_divisor(spark):

@@ -19,7 +19,7 @@ STATEMENTS = sql_definitions()
 def test_corrections_may_come_twice_and_out_of_order(spark, odd_dir, tmp_path):
     tables, path = LiveModels(spark, odd_dir), f"{tmp_path}/sales"
     created = sales.create_sales_table(tables["stg_sales_transactions"], path, width=500)
-    uncorrected_files = created.read(["3"]).inputFiles()
+    uncorrected_files = created.read([3]).inputFiles()
     quarantine = Table(spark, f"{tmp_path}/quarantine")
     for chosen in ("arrived_at > '2025-06-15'", "file_id % 2 = 0", "arrived_at < '2025-06-15'"):
         files = tables["raw_sales_files"].where(chosen)
@@ -27,7 +27,7 @@ def test_corrections_may_come_twice_and_out_of_order(spark, odd_dir, tmp_path):
     merged = sales.current_sales(created)
     assert_same_rows(merged, run_sql(odd_dir, STATEMENTS["merge_sales_corrections"]))
     assert_same_rows(quarantine.read(), run_sql(odd_dir, STATEMENTS["sales_file_rejects"]))
-    assert uncorrected_files and created.read(["3"]).inputFiles() == uncorrected_files
+    assert uncorrected_files and created.read([3]).inputFiles() == uncorrected_files
 
 
 def test_an_open_report_never_reopens_a_closed_event(spark, odd_dir, tmp_path):
@@ -44,7 +44,7 @@ def test_a_load_counts_once_and_replaces_only_its_months(spark, odd_dir, tmp_pat
     late = F.expr("month(sale_date) <=> 3 and transaction_id % 2 = 0")
     stopping = SalesMart(spark, str(tmp_path))
     stopping.apply_load(1, fact.where(~late), *masters)
-    april_files = stopping.mart.read(["2025-04"]).inputFiles()
+    april_files = stopping.mart.read([2025_04]).inputFiles()
     stopping.mart.replace_parts = Mock(side_effect=OSError("stop"))
     with pytest.raises(OSError, match="stop"):
         stopping.apply_load(2, fact.where(late), *masters)
@@ -54,7 +54,7 @@ def test_a_load_counts_once_and_replaces_only_its_months(spark, odd_dir, tmp_pat
         resumed.apply_load(2, fact.where(late), *masters)
     assert resumed.applied_loads() == [1, 2]
     assert_same_rows(resumed.mart.read().drop("last_load"), tables["mart_sales_performance"])
-    assert april_files and resumed.mart.read(["2025-04"]).inputFiles() == april_files
+    assert april_files and resumed.mart.read([2025_04]).inputFiles() == april_files
 
 
 def test_labels_are_overturned_across_months_and_late_counts_see_old_events(spark, tmp_path):
@@ -69,10 +69,10 @@ def test_labels_are_overturned_across_months_and_late_counts_see_old_events(spar
 
     table = labels.label_table(spark, str(tmp_path))
     labels.build_labels(table, counts(5, 45, 80, 81, 81), events(10))
-    february_files = table.read(["2025-02"]).inputFiles()
+    february_files = table.read([2025_02]).inputFiles()
     for _ in range(2):
         labels.refresh_labels(table, counts(9, 81, 95), events(95), events(10, 95))
     assert rows_of(table.read(), "snapshot_id", "first_label", "stockout_within_14d") == [
         (5, 1, 1), (9, None, 1), (45, 0, 0), (80, 0, 0), (81, 0, 1), (95, None, 0),
     ]
-    assert february_files and table.read(["2025-02"]).inputFiles() == february_files
+    assert february_files and table.read([2025_02]).inputFiles() == february_files

@@ -114,4 +114,6 @@ def test_split_takes_exactly_the_first_four_fifths(spark, rows, block_rows):
     expected = [(*row, "train" if place < cut else "test") for place, row in enumerate(ordered)]
     frame = small_frame(spark, rows, "day date, id int")
     split = split_by_time(frame, "day", ["id"], block_rows=block_rows)
-    assert Counter(rows_of(split)) == Counter(expected)
+    assert Counter(rows_of(split.both)) == Counter(expected)
+    assert Counter(rows_of(split.train)) == Counter(ordered[:cut])
+    assert Counter(rows_of(split.test)) == Counter(ordered[cut:])

@@ -92,6 +92,24 @@ def test_a_late_line_withdraws_the_anomaly_of_a_later_day(spark, deliver, tmp_pa
     assert rows_of(deliver(job, [line(3, 50)]), "sale_date") == [(None,)]
 
 
+def test_history_beyond_the_open_months_is_remembered_and_can_be_revised(spark, deliver, tmp_path):
+    def lines(units_by_step):
+        return [
+            {"sku_id": 1, "sale_date": day(20 * step), "units_sold": units}
+            for step, units in units_by_step.items()
+        ]
+
+    job = sales.SalesAnomalyStream(spark, str(tmp_path))
+    deliver(job, lines({step: 5 + step % 2 for step in range(24)}))
+    deliver(job, lines({24: 5}))
+    first_lead_in = job.lead_in.read().count()
+    found = deliver(job, lines({step: 5 + step % 2 for step in range(25, 30)} | {30: 20}))
+    assert 0 < first_lead_in < job.lead_in.read().count()
+    assert rows_of(found, "sale_date") == [(day(600),)]
+    assert deliver(job, lines({3: 50})).count() == 0
+    assert deliver(job, lines({31: 20})).count() == 0
+
+
 def test_each_file_is_loaded_once_and_its_ledger_row_agrees(
     spark, tables, odd_rows, stream_all, deliver, tmp_path
 ):
@@ -138,3 +156,20 @@ def test_inventory_anomalies_leave_out_late_and_undated_counts(spark, tables, st
     expected = inventory_anomalies(counts.where(in_time)).where("is_anomaly")
     assert_same_rows(found, expected.select(*found.columns))
     assert_same_rows(job.set_aside.read().drop("reason"), counts.where(~in_time))
+
+
+def test_a_count_within_the_week_revises_and_one_out_of_load_order_is_set_aside(
+    spark, deliver, tmp_path
+):
+    def count(number, on_hand, loaded):
+        dates = {"snapshot_date": day(number), "load_date": day(loaded)}
+        return {"snapshot_id": 100 * loaded + number, "units_on_hand": on_hand} | dates
+
+    job = inventory.InventoryAnomalyStream(spark, str(tmp_path))
+    swinging = [count(number, 10 * (number % 2), number) for number in range(39)]
+    assert rows_of(deliver(job, [*swinging, count(45, 40, 46)]), "snapshot_date") == [(day(45),)]
+    assert deliver(job, [count(39, 20, 46), count(10, 900, 11), count(38, 900, 46)]).count() == 0
+    assert rows_of(job.set_aside.read(), "snapshot_date", "reason") == [
+        (day(10), "out_of_load_order"),
+        (day(38), "too_late"),
+    ]

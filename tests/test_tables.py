@@ -12,48 +12,48 @@ from tests.support import rows_of
 
 
 def frame(spark, *rows):
-    return small_frame(spark, rows, "shelf string, id int")
+    return small_frame(spark, rows, "shelf int, id int")
 
 
 @pytest.fixture
 def table(spark, tmp_path):
     divided = Table(spark, f"{tmp_path}/with space/table", F.col("shelf"))
-    return divided.replace(frame(spark, ("a", 1), ("b", 2)), {"load": 1})
+    return divided.replace(frame(spark, (10, 1), (20, 2)), {"load": 1})
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
-    failing = spark.range(9).selectExpr("'a' as shelf", "if(id < 8, 0, raise_error('stop')) as id")
+    failing = spark.range(9).selectExpr("10 as shelf", "if(id < 8, 0, raise_error('stop')) as id")
     with pytest.raises(Exception, match="stop"):
         table.replace(failing, {"load": 2})
-    assert (rows_of(table.read()), table.notes()) == ([("a", 1), ("b", 2)], {"load": 1})
+    assert (rows_of(table.read()), table.notes()) == ([(10, 1), (20, 2)], {"load": 1})
 
 
 def test_readers_keep_their_version_while_the_table_is_replaced(spark, table):
     before = table.read()
-    table.replace(frame(spark, ("c", 3)))
-    assert rows_of(before) == [("a", 1), ("b", 2)]
-    assert (rows_of(table.read()), table.notes()) == ([("c", 3)], {})
+    table.replace(frame(spark, (30, 3)))
+    assert rows_of(before) == [(10, 1), (20, 2)]
+    assert (rows_of(table.read()), table.notes()) == ([(30, 3)], {})
     (unused,) = table.unused_folders()
     assert all(Path(unused).name in name for name in before.inputFiles())
 
 
 def test_a_merge_rewrites_only_the_parts_it_touches(spark, table):
-    untouched = table.read(["b"]).inputFiles()
-    table.merge(frame(spark, ("a", 5), ("c", 6)), lambda old, new: old.union(new), {"more": 1})
-    assert rows_of(table.read()) == [("a", 1), ("a", 5), ("b", 2), ("c", 6)]
-    assert table.read(["b"]).inputFiles() == untouched
+    untouched = table.read([20]).inputFiles()
+    table.merge(frame(spark, (10, 5), (30, 6)), lambda old, new: old.union(new), {"more": 1})
+    assert rows_of(table.read()) == [(10, 1), (10, 5), (20, 2), (30, 6)]
+    assert table.read([20]).inputFiles() == untouched
     assert table.notes() == {"load": 1, "more": 1}
 
 
 def test_parts_can_be_emptied(spark, table):
-    assert table.replace_parts(["a"], frame(spark)).parts() == ["b"]
-    emptied = table.replace_parts(["b"], frame(spark)).read()
+    assert table.replace_parts([10], frame(spark)).parts() == [20]
+    emptied = table.replace_parts([20], frame(spark)).read()
     assert (emptied.columns, emptied.count()) == (["shelf", "id"], 0)
 
 
 def test_append_new_skips_stored_keys_and_copies(spark, table):
-    table.append_new(frame(spark, ("a", 1), ("a", 3), ("a", 3)), ["id"])
-    assert rows_of(table.read()) == [("a", 1), ("a", 3), ("b", 2)]
+    table.append_new(frame(spark, (10, 1), (10, 3), (10, 3)), ["id"], rising="id")
+    assert rows_of(table.read()) == [(10, 1), (10, 3), (20, 2)]
 
 
 def test_reading_a_table_that_was_never_written_fails(spark, tmp_path):
