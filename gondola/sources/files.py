@@ -7,6 +7,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+MAX_LINE_BYTES = 1024 * 1024
+
 
 class Files:
     """Listing, renaming and short text files through Hadoop's FileSystem API."""
@@ -48,6 +50,8 @@ class Files:
         with closing(codec.createInputStream(stored) if codec else stored) as stream:
             while b"\n" not in head and (chunk := stream.readNBytes(4096)):
                 head += chunk
+                if len(head) > MAX_LINE_BYTES:
+                    raise ValueError(f"the first line of {path} doesn't seem to end")
         line, line_end, _ = head.partition(b"\n")
         return (line + line_end).decode("utf-8-sig")
 

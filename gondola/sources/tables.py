@@ -50,13 +50,22 @@ class Table:
         self.path = path
         self._part = part
         self._files = Files(spark, path)
+        self._seen = Version()
 
     def version(self) -> Version:
-        """The newest complete version; number 0 if the table was never written."""
-        names = self._files.names(f"{self.path}/versions")
-        if not names:
-            return Version()
-        return Version(**json.loads(self._files.read_text(f"{self.path}/versions/{names[-1]}")))
+        """The newest complete version; number 0 if the table was never written.
+
+        The versions are listed only once, since a long-running stream piles up thousands of them.
+        """
+        number = self._seen.number
+        if number == 0:
+            names = self._files.names(f"{self.path}/versions")
+            number = int(names[-1].removesuffix(".json")) if names else 0
+        while self._files.exists(self._version_path(number + 1)):
+            number += 1
+        if number != self._seen.number:
+            self._seen = Version(**json.loads(self._files.read_text(self._version_path(number))))
+        return self._seen
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -144,11 +153,12 @@ class Table:
         folders = kept | self._write(rows)
         notes = base.notes | dict(notes or {})
         version = Version(base.number + 1, rows.schema.jsonValue(), folders, notes)
-        self._files.create_text(
-            f"{self.path}/versions/{version.number:08d}.json", json.dumps(asdict(version))
-        )
+        self._files.create_text(self._version_path(version.number), json.dumps(asdict(version)))
         return self
 
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/versions/{number:08d}.json"
+
     def _write(self, rows: DataFrame) -> dict[str, int]:
         folder = f"data-{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"

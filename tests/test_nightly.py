@@ -85,5 +85,9 @@ def test_a_stream_looks_up_products_in_the_warehouse(spark, odd_dir, odd_rows, n
     with pytest.raises(SystemExit, match="needs --warehouse"):
         main(command)
     main([*command, f"--warehouse={night}/warehouse"])
-    expected = run_sql(odd_dir, f"SELECT DISTINCT * FROM ({STATEMENTS['fact_sales']})")
+    expected = run_sql(
+        odd_dir,
+        f"""SELECT DISTINCT fact.*, load_date
+            FROM ({STATEMENTS["fact_sales"]}) fact JOIN {source} USING (transaction_id)""",
+    )
     assert_same_rows(Table(spark, f"{tmp_path}/fact_sales").read(), expected)
