@@ -100,18 +100,25 @@ def over_long_series(
 
     long_keys = broadcast_if_few(cut_lineage(long_keys), long_count)
     ordinary = compute(join_null_safe(rows, long_keys, keys, "left_anti"), whole_series)
-    long_rows = count_copies(join_null_safe(rows, long_keys, keys, "left_semi"))
+    long_rows = join_null_safe(rows, long_keys, keys, "left_semi")
+    blocks = _overlapping_blocks(long_rows, keys, order, depth, block_rows)
+    blockwise = compute(blocks, Window.partitionBy(*keys, "_block").orderBy("_position"))
+    own_rows = blockwise.where(F.col("_position") >= F.col("_block"))
+    return ordinary.unionByName(own_rows.select(*ordinary.columns))
 
+
+def _overlapping_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], depth: int, block_rows: int
+) -> DataFrame:
+    """Each row with its `_position` in its series, once for every `_block` that needs it.
+
+    A block is named by its first position. Copies travel as one row that spans several positions,
+    and are unfolded only inside their blocks.
+    """
     first, last = F.col("before"), F.col("before") + F.col("copies") - 1
     start = F.col("_block")
     block_starts = F.sequence(first - first % block_rows, last + depth, F.lit(block_rows))
     positions = F.sequence(F.greatest(first, start - depth), F.least(last, start + block_rows - 1))
-    placed = running_total(long_rows, keys, order, "copies")
+    placed = running_total(count_copies(rows), keys, order, "copies")
     blocks = deal_out(placed.withColumn("_block", F.explode(block_starts)), *keys, "_block")
-    blocks = blocks.withColumn("_position", F.explode(positions))
-    blockwise = (
-        compute(blocks, Window.partitionBy(*keys, "_block").orderBy("_position"))
-        .where(F.col("_position") >= start)
-        .select(*ordinary.columns)
-    )
-    return ordinary.unionByName(blockwise)
+    return blocks.withColumn("_position", F.explode(positions))

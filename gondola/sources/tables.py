@@ -141,14 +141,26 @@ class Table:
         return self.replace_parts(parts, combine(self.read(parts), changes), notes)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and stopped writes, for a retention job to clear away."""
-        used = {folder.partition("/")[0] for folder in self.version().folders}
-        written = (name for name in self._files.names(self.path) if name.startswith("data-"))
-        return [f"{self.path}/{name}" for name in written if name not in used]
+        """Folders of replaced parts and stopped writes, for a retention job to clear away.
+
+        A write that is still under way looks like a stopped one, so ask between runs.
+        """
+        used = self.version().folders
+        still_read = {folder.partition("/")[0] for folder in used}
+        unused = []
+        for name in self._files.names(self.path):
+            if name in still_read and name not in used:
+                parts = (f"{name}/{part}" for part in self._files.names(f"{self.path}/{name}"))
+                unused += [folder for folder in parts if folder not in used]
+            elif name.startswith("data-") and name not in still_read:
+                unused.append(name)
+        return [f"{self.path}/{folder}" for folder in unused]
 
     def _commit(
         self, base: Version, rows: DataFrame, replaced: Collection[int], notes: Notes | None
     ) -> Table:
+        if any(("/" in folder) != (self._part is not None) for folder in base.folders):
+            raise ValueError(f"open {self.path} with the parts that it was written with")
         kept = {folder: part for folder, part in base.folders.items() if part not in replaced}
         folders = kept | self._write(rows)
         notes = base.notes | dict(notes or {})

@@ -43,6 +43,12 @@ def test_a_merge_rewrites_only_the_parts_it_touches(spark, table):
     assert rows_of(table.read()) == [(10, 1), (10, 5), (20, 2), (30, 6)]
     assert table.read([20]).inputFiles() == untouched
     assert table.notes() == {"load": 1, "more": 1}
+    assert [Path(folder).name for folder in table.unused_folders()] == ["part=10"]
+
+
+def test_a_divided_table_cannot_be_changed_as_an_undivided_one(spark, table):
+    with pytest.raises(ValueError, match="with the parts"):
+        Table(spark, table.path).append(frame(spark, (10, 3)))
 
 
 def test_parts_can_be_emptied(spark, table):
