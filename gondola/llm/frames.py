@@ -16,6 +16,13 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """Checkpoint `rows` and free the shuffle files behind them at once, to keep peak disk use low."""
+    stored = cut_lineage(rows)
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+    return stored
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in the place of any that have the same names."""
     name = spare_name()
@@ -26,9 +33,10 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose doc_id is not listed. Texts are shuffled only if the list is long."""
-    ids = cut_lineage(ids.select("doc_id").distinct())
-    kept = docs.join(broadcast_if_few(ids, ids.count()), "doc_id", "left_anti")
-    return kept.to(docs.schema)
+    listed = spare_name()
+    ids = cut_lineage(ids.select(F.col("doc_id").alias(listed)).distinct())
+    matches = F.col("doc_id").eqNullSafe(F.col(listed))
+    return docs.join(broadcast_if_few(ids, ids.count()), matches, "left_anti")
 
 
 def sample_by_id(docs: DataFrame, size: int) -> DataFrame:

@@ -10,12 +10,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gondola.llm.decontamination import flag_contaminated
+from gondola.llm.jaccard_join import jaccard_join
 from gondola.llm.language import fit_languages, identify_languages
 from gondola.llm.main_text import extract_main_text
+from gondola.llm.mixing import cycled_weights, plan_mix
+from gondola.llm.neighbours import build_index, search
+from gondola.llm.secret_scan import PATTERN_KINDS, corpus_samples, find_secrets, fit_randomness
 from gondola.llm.token_files import read_tokens, write_tokens
+from gondola.llm.toxicity import fit_toxicity, score_toxicity
+from gondola.llm.urls import judge_urls, rule_table
+from gondola.operators.joins import broadcast_if_few
 from gondola.session import output_folder
 
 TOKENIZER = "byte_bpe_50k.json"
+SOURCE_WEIGHTS = (5, 2, 1)
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+QUERY_EVERY = 20
+TOXIC_FROM = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +82,62 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page as plain text."""
     pages = read_table(spark, data_dir, "pages")
     return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether 10 of 13 consecutive words agree with a benchmark item's."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs, benchmark)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that share 90% of their three-word shingles."""
+    return jaccard_join(read_table(spark, data_dir, "documents"), width=3, similarity=0.9)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of the corpus's own size takes from each document."""
+    mix = plan_mix(read_table(spark, data_dir, "documents"), cycled_weights(SOURCE_WEIGHTS))
+    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by the rules, or else by the template that their verdicts teach."""
+    return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the patterns' counts, a digest of their spans, and all spans as text."""
+    docs = read_table(spark, data_dir, "documents")
+    scanned = find_secrets(docs, fit_randomness(corpus_samples(docs)))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        fields = ("kind", "start", "end")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+        return F.array_join(texts, ",")
+
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return search(build_index(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0), k=20)
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans, learned from labels that are not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = fit_toxicity(docs.join(broadcast_if_few(labels, labels.count()), "doc_id"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out(), "score", predicted, "spans")

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.llm.batches import as_strings, byte_slices, per_text
-from gondola.llm.frames import with_fields
+from gondola.llm.frames import spare_name, with_fields
 from gondola.llm.words import GOLDEN, SPACE, code_points
 
 UNDETERMINED = "und"
@@ -112,6 +112,24 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     that is null or has no letter gets "und" and 0, as does every text if the model knows no
     language. Ties go to the language that sorts first.
     """
+    return with_fields(docs, _verdicts(docs, model))
+
+
+def keep_identified(
+    docs: DataFrame,
+    model: LanguageModel,
+    wanted: Collection[str] | None = None,
+    min_score: float = 0.65,
+) -> DataFrame:
+    """The rows that are in a `wanted` language, by default any learned one, with enough certainty."""
+    verdict = spare_name()
+    language, score = F.col(verdict)["lang_pred"], F.col(verdict)["score"]
+    is_wanted = language.isin(*(model.languages if wanted is None else wanted))
+    judged = docs.withColumn(verdict, _verdicts(docs, model))
+    return judged.where(is_wanted & (score >= min_score)).drop(verdict)
+
+
+def _verdicts(docs: DataFrame, model: LanguageModel) -> Column:
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     ngrams, names, log_priors = model.ngrams, np.array(model.languages), model.log_priors
 
@@ -132,4 +150,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             "score": np.where(has_letter, posterior, 0.0),
         }
 
-    return with_fields(docs, per_text(classify, "lang_pred string, score double", F.col("text")))
+    return per_text(classify, "lang_pred string, score double", F.col("text"))
