@@ -18,10 +18,14 @@ FEATURE_BITS = 21
 PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 SUFFIX_LENGTHS = (3, 4)
 MAX_LOG_ODDS = 30.0
+MIN_SUPPORT = 3
 
 
 def spelling_hashes(words: Words) -> np.ndarray:
-    """Per vocabulary entry, down a column: hashes of the whole word, its prefixes and suffixes."""
+    """Per vocabulary entry, down a column: hashes of the whole word, its prefixes and suffixes.
+
+    A stem on its own hashes differently from the same stem as part of a longer word.
+    """
     firsts, lengths = words.bounds[:-1], np.diff(words.bounds)
     rows = [words.vocabulary_hashes()]
     for wanted, origin, step in ((PREFIX_LENGTHS, firsts, 1), (SUFFIX_LENGTHS, firsts + lengths - 1, -1)):
@@ -30,7 +34,7 @@ def spelling_hashes(words: Words) -> np.ndarray:
             letters = words.letters.take(origin + step * place, mode="clip") * (place < lengths)
             hashes = hashes * GOLDEN + letters
             if place + 1 in wanted:
-                rows.append(scramble(hashes))
+                rows.append(scramble(hashes * GOLDEN + (place + 1 < lengths)))
     return np.stack(rows)
 
 
@@ -120,17 +124,23 @@ def _pass_along(odds: np.ndarray, links: np.ndarray) -> np.ndarray:
     return messages.T.ravel()[:length]
 
 
-def fit_crf(chains: Chains, tagged: np.ndarray, penalty: float = 0.1, rounds: int = 40) -> Crf:
-    """Maximise the likelihood of the words' tags, less `penalty` times half the squared weights."""
-    used, renumbered = np.unique(chains.features, return_inverse=True)
-    chains = Chains(chains.offsets, chains.codes.astype(np.intp), renumbered)
+def fit_crf(chains: Chains, tagged: np.ndarray, penalty: float = 0.5, rounds: int = 30) -> Crf:
+    """Maximise the likelihood of the words' tags, less `penalty` times half the squared weights.
+
+    Only features of at least `MIN_SUPPORT` tagged words get a weight, so that single examples are
+    not learned by heart.
+    """
+    used = np.flatnonzero(chains.feature_sums(tagged, 1 << FEATURE_BITS) >= MIN_SUPPORT)
+    numbers = np.full(1 << FEATURE_BITS, len(used))
+    numbers[used] = np.arange(len(used))
+    chains = Chains(chains.offsets, chains.codes.astype(np.intp), numbers[chains.features])
     joined = chains.continues()[1:-1]
     tagged_pairs = np.count_nonzero(tagged[:-1] & tagged[1:] & joined)
     start = np.zeros(len(used) + 2)
-    start[-2] = math.log((tagged.sum() + 0.5) / (len(tagged) + 1))
+    start[-2] = math.log((tagged.sum() + 1) / (len(tagged) + 1000))
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
-        model = Crf(point[:-2], *point[-2:])
+        model = Crf(np.append(point[:-2], 0), *point[-2:])
         odds, forward, backward = model._messages(chains)
         reached = odds * forward
         marginals = 1 - 1 / (1 + reached * backward)
@@ -140,7 +150,7 @@ def fit_crf(chains: Chains, tagged: np.ndarray, penalty: float = 0.1, rounds: in
             np.log(odds[tagged]).sum() + model.coupling * tagged_pairs - np.log1p(reached).sum()
         )
         surplus, moved = marginals - tagged, point - start
-        sums = [chains.feature_sums(surplus, len(used)), [surplus.sum(), expected_pairs - tagged_pairs]]
+        sums = [chains.feature_sums(surplus, len(used) + 1)[:-1], [surplus.sum(), expected_pairs - tagged_pairs]]
         return penalty * moved @ moved / 2 - log_likelihood, np.concatenate(sums) + penalty * moved
 
     best = minimise(loss_and_gradient, start, rounds)

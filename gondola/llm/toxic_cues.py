@@ -1,20 +1,19 @@
 """Word labels from document labels, for corpora in which nobody marked the offending words.
 
-A cue is a word, prefix or suffix that occurs in toxic documents and hardly anywhere else. Cues are
-chosen one by one for the toxic documents that they explain, so the harmless words of a much-copied
-toxic text are not taken for cues as well.
+A cue is a word, prefix or suffix that is used far more in toxic documents than chance allows. Cues
+are chosen one by one for the toxic documents that they explain, so the harmless words of a
+much-copied toxic text are not taken for cues as well.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 
-MIN_PRECISION = 0.6
-# What a toxic document still counts for each time that a cue has been found in it.
-EXPLAINED_WEIGHT = 0.4
-MIN_EVIDENCE = 5.0
+# How many times as often, per word, a cue must be used in toxic texts as in the others.
+MIN_ENRICHMENT = 8.0
+# What a toxic text still counts for each time that a cue has been found in it.
+EXPLAINED_WEIGHT = 0.85
+MIN_EVIDENCE = 6.0
 
 
 def tag_cues(
@@ -22,49 +21,46 @@ def tag_cues(
 ) -> np.ndarray:
     """For each word of the texts, whether it lies in a toxic one and carries a cue.
 
-    `spellings` holds the possible cues of each vocabulary entry, one kind per row.
+    `spellings` holds the possible cues of each vocabulary entry, one kind per row. A word that a
+    text repeats is one use.
     """
-    texts, entries = len(is_toxic), spellings.shape[1]
+    texts, entries = len(is_toxic), max(spellings.shape[1], 1)
     text_of_word = np.repeat(np.arange(texts), np.diff(offsets))
     uses, use_of_word = np.unique(text_of_word * entries + codes, return_inverse=True)
-    is_tagged = np.zeros(len(uses), bool)
-    if not len(uses) or is_toxic.all() or not is_toxic.any():
-        return is_tagged[use_of_word]
     text, entry = np.divmod(uses, entries)
-    use, cue, clean_texts = _candidates(text, entry, spellings, is_toxic)
-    # A cue's evidence is the log-likelihood ratio of "nine in ten of its texts are toxic" to chance.
-    chance = min(is_toxic.mean(), 0.5)
-    reward, cost = math.log(0.9 / chance), math.log((1 - chance) / 0.1)
-    sightings, sighting_of = np.unique(cue * texts + text[use], return_inverse=True)
-    sighted_cue, sighted_text = np.divmod(sightings, texts)
+    in_toxic, is_tagged = is_toxic[text], np.zeros(len(uses), bool)
+    if in_toxic.all() or not in_toxic.any():
+        return is_tagged[use_of_word]
+    use, cue, evidence_per_use = _candidates(entry, spellings, in_toxic)
     weights = np.ones(texts)
     while len(use):
-        untagged = np.bincount(sighting_of, ~is_tagged[use])
-        worth = weights[sighted_text] * (1 - EXPLAINED_WEIGHT**untagged) / (1 - EXPLAINED_WEIGHT)
-        evidence = reward * np.bincount(sighted_cue, worth) - cost * clean_texts
+        evidence = evidence_per_use * np.bincount(cue, weights[text[use]] * ~is_tagged[use])
         if evidence.max() < MIN_EVIDENCE:
             break
         found = use[(cue == evidence.argmax()) & ~is_tagged[use]]
         is_tagged[found] = True
-        weights[text[found]] *= EXPLAINED_WEIGHT
+        np.multiply.at(weights, text[found], EXPLAINED_WEIGHT)
     return is_tagged[use_of_word]
 
 
 def _candidates(
-    text: np.ndarray, entry: np.ndarray, spellings: np.ndarray, is_toxic: np.ndarray
+    entry: np.ndarray, spellings: np.ndarray, in_toxic: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of a word's use in a toxic text and a precise cue on it, and each cue's clean texts."""
-    uses, cues, clean_counts, numbered = [], [], [], 0
+    """Pairs of a use in a toxic text and an enriched cue on it, and each cue's evidence per use.
+
+    The evidence is the binomial log-likelihood ratio of the cue's own share of toxic uses to that
+    of all words.
+    """
+    chance = in_toxic.mean()
+    uses, cues, evidence = [], [], []
     for hashes in spellings:
         kinds, kind_of_entry = np.unique(hashes, return_inverse=True)
         kind = kind_of_entry[entry]
-        pairs = np.sort(kind * len(is_toxic) + text)
-        seen_kind, seen_text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(is_toxic))
-        in_toxic = np.bincount(seen_kind, is_toxic[seen_text], len(kinds))
-        in_all = np.bincount(seen_kind, minlength=len(kinds))
-        is_precise = (in_toxic >= 2) & (in_toxic >= MIN_PRECISION * in_all)
-        uses.append(np.flatnonzero(is_precise[kind] & is_toxic[text]))
-        cues.append(numbered + np.cumsum(is_precise)[kind[uses[-1]]] - 1)
-        clean_counts.append((in_all - in_toxic)[is_precise])
-        numbered += int(is_precise.sum())
-    return np.concatenate(uses), np.concatenate(cues), np.concatenate(clean_counts)
+        toxic, clean = (np.bincount(kind, side, len(kinds)) for side in (in_toxic, ~in_toxic))
+        is_enriched = toxic / chance >= MIN_ENRICHMENT * (clean + 1) / (1 - chance)
+        uses.append(np.flatnonzero(is_enriched[kind] & in_toxic))
+        cues.append(sum(map(len, evidence)) + np.cumsum(is_enriched)[kind[uses[-1]]] - 1)
+        toxic, clean = toxic[is_enriched], clean[is_enriched]
+        share = (toxic + chance) / (toxic + clean + 1)
+        evidence.append(np.log(share / chance) + clean / toxic * np.log((1 - share) / (1 - chance)))
+    return np.concatenate(uses), np.concatenate(cues), np.concatenate(evidence)

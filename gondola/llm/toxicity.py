@@ -34,7 +34,7 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    labelled: DataFrame, sample_docs: int = 3000, sample_bytes: int = 12_000_000
+    labelled: DataFrame, sample_docs: int = 2400, sample_bytes: int = 8_000_000
 ) -> ToxicityModel:
     """Learn from rows of doc_id, text and `toxic` (0 or 1); those with a null label are left out.
 
