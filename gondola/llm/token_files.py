@@ -69,12 +69,10 @@ def write_tokens(
     Other columns are ignored, and an empty table gives a folder that reads as empty.
     """
     context = docs.sparkSession.sparkContext
-    definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = context.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A task has one core, so the library must not start a thread for each of the machine's.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, written = MemoEncoder(definition.value), 0
+        encoder, written = _worker_encoder(shared.value), 0
         for batch in batches:
             for run in byte_slices(batch["text"], ENCODE_BYTES):
                 ids = encoder.encode(batch["text"][run], end_id)
@@ -93,6 +91,15 @@ def write_tokens(
     ordered.mapInArrow(encode_shard, FILE_SCHEMA).write.options(**layout.options()).orc(path)
 
 
+def _worker_encoder(shared: dict) -> MemoEncoder:
+    """A worker keeps a broadcast value between tasks, and with it what the encoder remembers."""
+    if "encoder" not in shared:
+        # A task has one core, so the library must not start a thread for each of the machine's.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        shared["encoder"] = MemoEncoder(shared["definition"])
+    return shared["encoder"]
+
+
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The stored documents: doc_id, `start` in the stream of all ids, n_tokens and ids.
 

@@ -1,8 +1,9 @@
-"""Encoding texts with a `tokenizers` vocabulary without encoding the same word twice."""
+"""Encoding texts with a `tokenizers` vocabulary without encoding the same word again and again."""
 
 from __future__ import annotations
 
-from itertools import chain, pairwise
+from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -10,20 +11,26 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from gondola.llm.batches import as_strings, byte_slices
-from gondola.llm.words import SPACE, offsets_of
-
+from gondola.llm.words import offsets_of
+
+BLANKS = " \n"
+STOPS = ".,;:!?"
+IS_BLANK, IS_STOP, IS_LETTER = (
+    np.isin(np.arange(256), list(characters.encode()))
+    for characters in (BLANKS, STOPS, ascii_letters)
+)
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 MEMO_BYTES = 32 * 1024 * 1024
-LIBRARY_CALL_BYTES = 16 * 1024
+PIECES_PER_STRING = 50
 
 
 class MemoEncoder:
     """Gives the ids that the tokenizer gives for whole texts, with no special tokens added.
 
-    A byte-level tokenizer always starts a new token at a space in front of a visible character.
-    Texts are cut there, and the library sees each distinct piece once. Other kinds of tokenizers
-    get the texts uncut.
+    A byte-level tokenizer always starts a new token at a blank in front of a visible character,
+    and at punctuation that ends a word. Texts are cut there, and the library is asked only for the
+    pieces that aren't remembered. Other kinds of tokenizers get the texts uncut.
     """
 
     def __init__(self, definition: str):
@@ -34,22 +41,21 @@ class MemoEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._forget()
-
-    def _forget(self) -> None:
         self._pieces = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """The ids of each text followed by `end_id`. Null counts as the empty text."""
-        if self._pieces.nbytes + self._ids.nbytes > MEMO_BYTES:
-            self._forget()
+        while self._pieces.nbytes + self._ids.nbytes > MEMO_BYTES:
+            # Frequent pieces turn up early, so the later half is the one to forget.
+            half = len(self._pieces) // 2
+            self._pieces, self._ids = self._pieces[:half], self._ids[:half]
         pieces, first_pieces = self._cut(texts.cast(pa.large_binary()).fill_null(b""))
         known = len(self._pieces)
         numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
         self._pieces = numbered.dictionary
         new = self._pieces[known:]
-        learned = (self._ask_library(new[run]) for run in byte_slices(new, LIBRARY_CALL_BYTES))
+        learned = (self._ask_library(new[run]) for run in byte_slices(new))
         self._ids = pa.concat_arrays([self._ids, *learned])
         by_piece = self._ids.take(numbered.indices[known:])
         bounds = by_piece.offsets.to_numpy()[first_pieces]
@@ -58,48 +64,54 @@ class MemoEncoder:
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pieces of all texts in order, and the number of pieces before each text."""
-        content, borders = _content(texts)
+        content, borders = _take_apart(texts)
         is_cut = np.zeros(len(content) + 1, bool)
-        spaces = np.flatnonzero(content[:-1] == SPACE)
-        is_cut[spaces] = self._starts_piece[content[spaces + 1]]
+        blanks = np.flatnonzero(content[:-1] <= ord(" "))
+        is_cut[blanks] = self._may_cut(content, blanks)
         is_cut[borders - 1] = False
+        stops = blanks[is_cut[blanks] & (blanks > 1)] - 1
+        is_cut[stops[IS_STOP[content[stops]] & IS_LETTER[content[stops - 1]]]] = True
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
-        return pa.Array.from_buffers(texts.type, len(cuts) - 1, buffers), cuts.searchsorted(borders)
+        return _put_together(content, cuts), cuts.searchsorted(borders)
+
+    def _may_cut(self, content: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return IS_BLANK[content[places]] & self._starts_piece[content.take(places + 1, mode="clip")]
 
     def _ask_library(self, pieces: pa.Array) -> pa.Array:
-        """Encode pieces. A call per piece is slow, so those that began at a cut are strung together.
+        """Encode pieces. A call per piece is slow, so they are strung together where that is safe.
 
         Their ids are parted again by length, as a byte-level token has one character per byte.
         """
-        strings = as_strings(pieces)
         if not self._starts_piece.any():
-            return pa.array(self._encode_each(strings), self._ids.type)
-        content, borders = _content(pieces)
-        second_bytes = content.take(borders[:-1] + 1, mode="clip")
-        follows = (content[borders[:-1]] == SPACE) & self._starts_piece[second_bytes]
-        follows &= np.diff(borders) > 1
-        chains = pairwise([0, *np.flatnonzero(~follows), len(strings)])
-        encoded = self._encode_each(["".join(strings[start:stop]) for start, stop in chains])
-        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), borders)
+            return pa.array(self._encode_each(pieces), self._ids.type)
+        content, borders = _take_apart(pieces)
+        follows = self._may_cut(content, borders[:-1]) & (np.diff(borders) > 1)
+        follows[::PIECES_PER_STRING] = False
+        strings = _put_together(content, borders[np.append(~follows, True)])
+        ids = np.fromiter(chain.from_iterable(self._encode_each(strings)), np.int32)
+        bounds = offsets_of(self._token_bytes[ids]).searchsorted(borders)
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
 
-    def _encode_each(self, strings: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+    def _encode_each(self, strings: pa.Array) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(as_strings(strings), add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
 
-def _content(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+def _take_apart(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values, and the borders of the values in them."""
     _, offset_buffer, data = values.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64, len(values) + 1, 8 * values.offset)
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def _put_together(content: np.ndarray, borders: np.ndarray) -> pa.LargeBinaryArray:
+    buffers = [None, pa.py_buffer(borders), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, buffers)
+
+
 def _bytes_that_start_pieces(tokenizer: Tokenizer) -> np.ndarray:
-    """For each byte value, whether a text may be cut before a space that this byte follows."""
+    """For each byte value, whether a text may be cut before a blank that this byte follows."""
     allowed = np.zeros(256, bool)
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     if (
@@ -107,9 +119,10 @@ def _bytes_that_start_pieces(tokenizer: Tokenizer) -> np.ndarray:
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and all(token.content.isascii() and " " not in token.content for token in added)
+        and all(token.content.isascii() for token in added)
+        and all(set(token.content).isdisjoint(BLANKS + STOPS) for token in added)
         and not any(token.lstrip or token.rstrip for token in added)
     ):
-        allowed[SPACE + 1 :] = True
+        allowed[ord("!") :] = True
         allowed[WIDE_SPACE_LEADS + [token.content.encode()[0] for token in added]] = False
     return allowed

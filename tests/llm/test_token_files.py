@@ -27,7 +27,7 @@ def plain_ids(tokenizer, text):
 def test_remembered_pieces_give_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "MEMO_BYTES", 30_000)
     parts = [" ", " ", " ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "\x00", "'s"]
-    parts += ["'", "the", "Word", "ü", "語", "😀", "12", ".", "<", "<|endoftext|>", "—"]
+    parts += ["'", "the", "Word", "ü", "語", "😀", "12", ".", ",", "<", "<|endoftext|>", "—"]
     chance, tokenizer = random.Random(7), Tokenizer.from_file(tokenizer_file(name))
     encoder = tokenizing.MemoEncoder(tokenizer.to_str())
     for size in (1, 2, 500, 500, 500, 500, 500):
@@ -48,7 +48,8 @@ def test_odd_rows_come_back_in_order(spark, tmp_path):
         (doc_id, start, len(own), zlib.crc32(np.array(own, "<u4")))
         for (doc_id, _), start, own in zip(rows, starts, ids)
     ]
-    assert [row.ids for row in read_tokens(spark, f"{tmp_path}/tokens").sort("start").collect()] == ids
+    stored = read_tokens(spark, f"{tmp_path}/tokens").sort("start")
+    assert [row.ids for row in stored.collect()] == ids
 
 
 def test_stripes_indexes_and_bloom_filters_let_a_scan_skip(spark, tmp_path):
