@@ -1,4 +1,4 @@
-"""Alert jobs that work straight from the source tables in `data_dir`."""
+"""Alert jobs over the source tables and any built models in `data_dir`."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gondola.alerts import rules
 from gondola.alerts.log import CRITICAL_PREVIEW, alert_counts, first_critical, raise_alerts
 from gondola.alerts.replay import replay_stockout_alerts
-from gondola.plans.models import LiveModels
+from gondola.plans.models import ModelTables
 from gondola.session import output_folder
 
 # The stamp only labels a run. A fixed default keeps runs repeatable that don't name their own.
@@ -21,12 +21,12 @@ def daily_alerts(
 ) -> DataFrame:
     """Write the day's prioritised alert log to `alert_logs` in `out_dir` and return its rows."""
     log_dir = f"{output_folder(spark, out_dir)}/alert_logs"
-    return raise_alerts(spark, LiveModels(spark, data_dir), log_dir, stamp)
+    return raise_alerts(spark, ModelTables(spark, data_dir), log_dir, stamp)
 
 
 def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts a run would raise, and in how many stores, without writing a log."""
-    return alert_counts(rules.all_alerts(spark, LiveModels(spark, data_dir)))
+    return alert_counts(rules.all_alerts(spark, ModelTables(spark, data_dir)))
 
 
 def top_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,29 +36,29 @@ def top_critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alerts_stockout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products still in stock whose latest count won't last the supplier's lead time."""
-    return rules.stockout_risk(LiveModels(spark, data_dir))
+    return rules.stockout_risk(ModelTables(spark, data_dir))
 
 
 def alerts_sales_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 newest sales spikes and drops of the last week of data."""
-    return rules.sales_anomaly(LiveModels(spark, data_dir))
+    return rules.sales_anomaly(ModelTables(spark, data_dir))
 
 
 def alerts_inventory_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 newest unexplained stock changes of the last week of data."""
-    return rules.inventory_anomaly(LiveModels(spark, data_dir))
+    return rules.inventory_anomaly(ModelTables(spark, data_dir))
 
 
 def alerts_shelf_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's three largest slots held by products that sell only elsewhere."""
-    return rules.shelf_removal(LiveModels(spark, data_dir))
+    return rules.shelf_removal(ModelTables(spark, data_dir))
 
 
 def alerts_shelf_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's three slots that are most undersized for their sales."""
-    return rules.shelf_expansion(LiveModels(spark, data_dir))
+    return rules.shelf_expansion(ModelTables(spark, data_dir))
 
 
 def stockout_alert_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's daily load of stock-out alerts over the whole history, and how much is new."""
-    return replay_stockout_alerts(LiveModels(spark, data_dir)["feat_inventory_risk"])
+    return replay_stockout_alerts(ModelTables(spark, data_dir)["feat_inventory_risk"])

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from gondola.functions.text import fill_template, fixed_point, with_thousands
 from gondola.operators.joins import union_all
-from gondola.operators.ordering import count_copies, first_rows, nulls_last
-from gondola.plans.models import Tables
+from gondola.operators.ordering import first_rows, nulls_last
+from gondola.plans.models import Tables, last_months
 from gondola.session import cut_lineage, side_by_side
 from gondola.sources.schemas import SERIES
 from gondola.warehouse.features import inventory_risk
@@ -69,41 +69,39 @@ def risk_severity() -> Column:
     return F.when(supply_runs_out(), urgency)
 
 
+def shelves_at_risk(tables: Tables) -> DataFrame:
+    """The latest counts that meet the supply rule, with their risk features and severity."""
+    latest = latest_counts(tables["fact_inventory"])
+    risk = inventory_risk(latest, tables["dim_products"], tables["dim_suppliers"])
+    return risk.where(supply_runs_out()).withColumn("severity", risk_severity())
+
+
 def stockout_risk(tables: Tables) -> DataFrame:
     """Products whose latest count won't last until a new order could arrive."""
-    latest = latest_counts(tables["fact_inventory"])
     message = fill_template(MESSAGES["stockout_risk"], days=fixed_point("days_of_supply", 1))
-    return (
-        inventory_risk(latest, tables["dim_products"], tables["dim_suppliers"])
-        .where(supply_runs_out())
-        .withColumns({"severity": risk_severity(), "message": message})
-        .select(*SERIES, "severity", "category", "days_of_supply", "message")
+    return shelves_at_risk(tables).select(
+        *SERIES, "severity", "category", "days_of_supply", message.alias("message")
     )
 
 
-def _newest_anomalies(scored: DataFrame, day: str, *details: str) -> DataFrame:
+def _newest_anomalies(tables: Tables, model: str, day: str, *details: str) -> DataFrame:
     """The newest anomalies with the given details, which also break ties.
 
-    The week is counted back from the last scored day, not from the day of the run. One pass finds
-    both: ordinary rows lose their details and so collapse to one row per day.
+    The week is counted back from the last scored day, not from the day of the run, so it lies in
+    the last two months. One pass finds the newest anomalies and the newest ordinary rows, and no
+    task sends on more than these few.
     """
-    flagged, details = F.col("is_anomaly"), (*SERIES, *details)
-    kept = (F.when(flagged, F.col(name)).alias(name) for name in details)
-    condensed = cut_lineage(count_copies(scored.select(day, flagged, *kept)))
-    last_day = condensed.agg(F.max(day)).scalar()
-    places = F.sequence(F.lit(1), F.least("copies", F.lit(NEWEST_ANOMALIES)))
-    return (
-        condensed.where(flagged & (F.col(day) >= F.date_sub(last_day, RECENT_DAYS)))
-        .withColumn("copy", F.explode(places))
-        .orderBy(F.desc(day), *nulls_last(*details))
-        .limit(NEWEST_ANOMALIES)
-        .withColumn("severity", F.lit("watch"))
-    )
+    details = (*SERIES, *details)
+    scored = last_months(tables, model, 2).select(day, "is_anomaly", *details)
+    order = [F.desc(day), *nulls_last(*details)]
+    newest = cut_lineage(first_rows(scored, ["is_anomaly"], order, NEWEST_ANOMALIES))
+    is_recent = F.col(day) >= F.date_sub(newest.agg(F.max(day)).scalar(), RECENT_DAYS)
+    return newest.where(F.col("is_anomaly") & is_recent).withColumn("severity", F.lit("watch"))
 
 
 def sales_anomaly(tables: Tables) -> DataFrame:
     """The newest sales spikes and drops of the last week of data."""
-    newest = _newest_anomalies(tables["anomaly_sales"], "sale_date", "anomaly_type", "z_score")
+    newest = _newest_anomalies(tables, "anomaly_sales", "sale_date", "anomaly_type", "z_score")
     message = fill_template(MESSAGES["sales_anomaly"], z=fixed_point("z_score", 1))
     return newest.select(
         *SERIES, "sale_date", "severity", "anomaly_type", "z_score", message.alias("message")
@@ -113,7 +111,7 @@ def sales_anomaly(tables: Tables) -> DataFrame:
 def inventory_anomaly(tables: Tables) -> DataFrame:
     """The newest unexplained stock changes of the last week of data."""
     change = "day_over_day_change"
-    newest = _newest_anomalies(tables["anomaly_inventory"], "snapshot_date", "snapshot_id", change)
+    newest = _newest_anomalies(tables, "anomaly_inventory", "snapshot_date", "snapshot_id", change)
     direction = F.when(F.col(change) < 0, "drop").otherwise("spike")
     message = fill_template(MESSAGES["inventory_anomaly"], direction=direction, units=F.abs(change))
     return newest.select(*SERIES, "snapshot_date", "severity", change, message.alias("message"))

@@ -14,6 +14,7 @@ from gondola.alerts import jobs as alert_jobs
 from gondola.alerts.digest import write_digest
 from gondola.alerts.log import alert_counts, raise_alerts
 from gondola.exploration import jobs as exploration_jobs
+from gondola.exploration.checks import CHECKS, run_checks
 from gondola.exploration.report import write_report
 from gondola.incremental import jobs as incremental_jobs
 from gondola.insights import jobs as insight_jobs
@@ -21,6 +22,7 @@ from gondola.ml import backtest, demand, stockout
 from gondola.ml import jobs as ml_jobs
 from gondola.ml.datasets import FORECAST, STOCKOUT, TEST_PERIOD_START
 from gondola.ml.models import ModelStore
+from gondola.ml.outlook import DAYS_AHEAD
 from gondola.plans import jobs as plan_jobs
 from gondola.plans.models import MODELS
 from gondola.plans.nightly import NightlyRun
@@ -28,6 +30,7 @@ from gondola.plans.warehouse import Warehouse
 from gondola.session import build_session
 from gondola.sources import jobs as source_jobs
 from gondola.sources.extracts import load_extracts
+from gondola.sources.schemas import EXTRACTS
 from gondola.sources.tables import Table, store
 from gondola.streaming import inventory, sales
 from gondola.warehouse import jobs as warehouse_jobs
@@ -64,8 +67,9 @@ STREAMS = {
 
 
 def load(spark: SparkSession, options: Options) -> DataFrame:
-    """Load the ten CSV extracts into the warehouse's raw tables."""
-    return load_extracts(spark, options.extracts, options.warehouse)
+    """Load the CSV extracts into the warehouse's raw tables."""
+    folders, delimiters = (options.extracts, options.warehouse), dict(options.delimiter)
+    return load_extracts(spark, *folders, options.select or EXTRACTS, delimiters, options.drifted)
 
 
 def build(spark: SparkSession, options: Options) -> DataFrame:
@@ -103,6 +107,11 @@ def explore(spark: SparkSession, options: Options) -> DataFrame:
     return write_report(spark, _warehouse(spark, options), options.out)
 
 
+def check(spark: SparkSession, options: Options) -> DataFrame:
+    """Store the signal, shortfall, margin and seasonal checks of the built warehouse."""
+    return run_checks(Warehouse(spark, options.warehouse), options.out, options.select or CHECKS)
+
+
 def train(spark: SparkSession, options: Options) -> DataFrame:
     """Store a training set from the built warehouse, then fit and save models."""
     warehouse = _warehouse(spark, options)
@@ -126,6 +135,20 @@ def reorder_value(spark: SparkSession, options: Options) -> DataFrame:
     return backtest.recapture_scenarios(backtest.flag_catchable(events))
 
 
+def compare_models(spark: SparkSession, options: Options) -> DataFrame:
+    """Backtest saved stock-out classifiers month by month, without fitting any."""
+    saved = Warehouse(spark, options.warehouse), ModelStore(spark, options.models)
+    return backtest.monthly_backtest(*saved, options.names, options.test_start, options.threshold)
+
+
+def forecast(spark: SparkSession, options: Options) -> DataFrame:
+    """Store the saved demand model's forecasts for the coming days."""
+    period = {"start": options.start, "days": options.days}
+    return ml_jobs.demand_forecast_ahead(
+        spark, options.warehouse, options.out, models_dir=options.models, **period
+    )
+
+
 def stream(spark: SparkSession, options: Options) -> DataFrame:
     """Start or resume a streaming job on the Parquet files in a landing folder."""
     job_class, inputs = STREAMS[options.kind], {}
@@ -140,12 +163,16 @@ def stream(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def run(spark: SparkSession, options: Options) -> DataFrame:
-    """Run any single job straight on the source tables, without a built warehouse."""
+    """Run any single job. It reads the models that are built and computes those that aren't."""
     job = JOBS[options.job]
-    if "out_dir" in inspect.signature(job).parameters:
-        return job(spark, options.data, out_dir=options.out)
-    result = job(spark, options.data)
-    return store(result, f"{options.out}/{options.job}") if options.out else result
+    takes = inspect.signature(job).parameters
+    if options.models and "models_dir" not in takes:
+        raise SystemExit(f"{options.job} uses no saved model")
+    offered = {"out_dir": options.out, "stamp": options.stamp, "models_dir": options.models}
+    result = job(spark, options.data, **{name: offered[name] for name in offered.keys() & takes})
+    if options.out and "out_dir" not in takes:
+        return store(result, f"{options.out}/{options.job}")
+    return result
 
 
 def unused(spark: SparkSession, options: Options) -> None:
@@ -199,7 +226,14 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     command(nightly, "extracts", "warehouse", "out", "stamp")
-    command(load, "extracts", "warehouse")
+    loading = command(load, "extracts", "warehouse")
+    loading.add_argument("--select", nargs="+", choices=EXTRACTS, metavar="TABLE")
+    loading.add_argument(
+        "--delimiter", nargs=2, action="append", default=[], metavar=("TABLE", "CHARACTER")
+    )
+    loading.add_argument(
+        "--drifted", action="store_true", help="keep extra columns and accept absent ones"
+    )
     building = command(build, "warehouse", "data")
     building.add_argument("--select", nargs="+", choices=MODELS, metavar="MODEL")
     building.add_argument("--run-id", help="repeat the id of a stopped build to resume it")
@@ -207,9 +241,17 @@ def build_parser() -> argparse.ArgumentParser:
     command(alerts, "warehouse", "data", "logs", "stamp")
     command(digest, "logs", "out")
     command(explore, "warehouse", "data", "out")
+    checking = command(check, "warehouse", "out")
+    checking.add_argument("--select", nargs="+", choices=CHECKS, metavar="CHECK")
     training = command(train, "warehouse", "data", "out", "test-start")
     training.add_argument("kind", choices=("baselines", "boosted", "risk", "demand"))
     command(reorder_value, "warehouse", "data", "models", "out", "test-start")
+    comparing = command(compare_models, "warehouse", "models", "test-start")
+    comparing.add_argument("names", nargs="+", metavar="MODEL")
+    comparing.add_argument("--threshold", type=float, default=backtest.WARNING_THRESHOLD)
+    forecasting = command(forecast, "warehouse", "models", "out")
+    forecasting.add_argument("--start", type=date.fromisoformat, default=date.today())
+    forecasting.add_argument("--days", type=int, default=DAYS_AHEAD)
     streaming = command(stream, "out")
     streaming.add_argument("kind", choices=STREAMS)
     streaming.add_argument("--landing", required=True, help="folder in which source files land")
@@ -217,9 +259,10 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("--models", help="folder of the saved models, for risk-scores")
     streaming.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     streaming.add_argument("--max-files", type=int, help="most files in one batch")
-    running = command(run)
+    running = command(run, "stamp")
     running.add_argument("job", choices=JOBS, metavar="JOB", help="one of: %(choices)s")
-    running.add_argument("--data", required=True, help="folder of the source tables")
+    running.add_argument("--data", required=True, help="a warehouse, or a folder of source tables")
+    running.add_argument("--models", help="folder of saved models to use instead of fitting one")
     running.add_argument("--out", help="folder in which to store the result")
     command(unused).add_argument("table", help="folder of a stored table")
     return parser

@@ -1,4 +1,4 @@
-"""Exploration jobs that work straight from the source tables in `data_dir`."""
+"""Exploration jobs over the source tables and any built models in `data_dir`."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from gondola.exploration import revenue, signals
 from gondola.exploration.profiles import OUTLIER_MEASURES, Measures, missing_values
 from gondola.exploration.report import write_report
 from gondola.operators.sampling import sample_join, sample_rows
-from gondola.plans.models import LiveModels
+from gondola.plans.models import ModelTables
 from gondola.session import log_rows, output_folder
 from gondola.sources.schemas import SERIES
 
@@ -25,97 +25,97 @@ SEED = 42
 
 def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store all nine sections of the exploratory profile and list them."""
-    return write_report(spark, LiveModels(spark, data_dir), output_folder(spark, out_dir))
+    return write_report(spark, ModelTables(spark, data_dir), output_folder(spark, out_dir))
 
 
 def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values in every column of the four facts and three dimensions."""
-    return missing_values(LiveModels(spark, data_dir))
+    return missing_values(ModelTables(spark, data_dir))
 
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of the key measures."""
-    return Measures(LiveModels(spark, data_dir)).profile()
+    return Measures(ModelTables(spark, data_dir)).profile()
 
 
 def approx_numeric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of the key measures from a single scan, with a guaranteed rank error."""
-    return Measures(LiveModels(spark, data_dir)).approximate_quartiles()
+    return Measures(ModelTables(spark, data_dir)).approximate_quartiles()
 
 
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of each key measure, counted in 50 bins of equal width."""
-    return Measures(LiveModels(spark, data_dir)).histograms()
+    return Measures(ModelTables(spark, data_dir)).histograms()
 
 
 def numeric_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smooth density curve for each key measure, to lay over its histogram."""
-    return Measures(LiveModels(spark, data_dir)).densities()
+    return Measures(ModelTables(spark, data_dir)).densities()
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outliers in units sold, stock-out duration and lead time by the interquartile rule."""
-    return Measures(LiveModels(spark, data_dir), OUTLIER_MEASURES).outliers()
+    return Measures(ModelTables(spark, data_dir), OUTLIER_MEASURES).outliers()
 
 
 def lead_time_stockout_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether late deliveries go with long stock-outs of the same store and SKU."""
-    tables = LiveModels(spark, data_dir)
+    tables = ModelTables(spark, data_dir)
     return signals.delays_against_stockouts(tables["fact_replenishment"], tables["fact_stockouts"])
 
 
 def revenue_by_traffic_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean revenue of a sales line per foot-traffic tier of the stores."""
-    tables = LiveModels(spark, data_dir)
+    tables = ModelTables(spark, data_dir)
     return revenue.by_traffic_tier(tables["fact_sales"], tables["dim_stores"])
 
 
 def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's revenue month by month."""
-    return revenue.by_month(LiveModels(spark, data_dir)["fact_sales"])
+    return revenue.by_month(ModelTables(spark, data_dir)["fact_sales"])
 
 
 def revenue_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean revenue of a sales line by day of the week."""
-    return revenue.by_weekday(LiveModels(spark, data_dir)["fact_sales"])
+    return revenue.by_weekday(ModelTables(spark, data_dir)["fact_sales"])
 
 
 def negative_margin_worst(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 sales lines that lost the most money."""
-    tables = LiveModels(spark, data_dir)
+    tables = ModelTables(spark, data_dir)
     return revenue.worst_losses(tables["fact_sales"], tables["dim_products"])
 
 
 def negative_margin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sales lines lose money, and how much in total."""
-    return revenue.loss_summary(LiveModels(spark, data_dir)["fact_sales"])
+    return revenue.loss_summary(ModelTables(spark, data_dir)["fact_sales"])
 
 
 def shortfall_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short, complete and unknown deliveries. Ten example orders go to the log."""
-    orders = LiveModels(spark, data_dir)["fact_replenishment"]
+    orders = ModelTables(spark, data_dir)["fact_replenishment"]
     log_rows(log, "example orders", signals.shortfall_examples(orders))
     return signals.shortfall_counts(orders)
 
 
 def shortfall_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten orders with the lowest ids, with the figures behind their shortfall flag."""
-    return signals.shortfall_examples(LiveModels(spark, data_dir)["fact_replenishment"])
+    return signals.shortfall_examples(ModelTables(spark, data_dir)["fact_replenishment"])
 
 
 def lead_time_volatility_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distributions of lead-time volatility and mean shortfall across series."""
-    return signals.volatility_profile(LiveModels(spark, data_dir))
+    return signals.volatility_profile(ModelTables(spark, data_dir))
 
 
 def shortfall_cost_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether delivery shortfalls go with replenishment cost or emergency orders."""
-    return signals.shortfalls_against_cost(LiveModels(spark, data_dir)[signals.SIGNALS])
+    return signals.shortfalls_against_cost(ModelTables(spark, data_dir)[signals.SIGNALS])
 
 
 def shortfall_revalidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of both shortfall signals, and whether they go with empty shelves."""
-    return signals.shortfalls_against_empty_shelves(LiveModels(spark, data_dir))
+    return signals.shortfalls_against_empty_shelves(ModelTables(spark, data_dir))
 
 
 def feature_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def feature_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The distributions of the two correlated measures go to the log.
     """
-    tables = LiveModels(spark, data_dir)
+    tables = ModelTables(spark, data_dir)
     log_rows(log, "volatility and shortfall", signals.volatility_profile(tables))
     return signals.feature_effects(tables)
 
@@ -132,7 +132,7 @@ def sample_sales(
     spark: SparkSession, data_dir: str, size: int = SAMPLED_LINES, seed: int = SEED
 ) -> DataFrame:
     """A repeatable uniform sample of sales lines, small enough for a notebook."""
-    lines = LiveModels(spark, data_dir)["fact_sales"].drop("is_promoted", "promotion_id")
+    lines = ModelTables(spark, data_dir)["fact_sales"].drop("is_promoted", "promotion_id")
     return sample_rows(lines, "transaction_id", size, seed)
 
 
@@ -140,7 +140,7 @@ def sample_lead_time_pairs(
     spark: SparkSession, data_dir: str, size: int = SAMPLED_PAIRS, seed: int = SEED
 ) -> DataFrame:
     """A uniform sample of order and stock-out pairs of one series, some marked for plotting."""
-    tables = LiveModels(spark, data_dir)
+    tables = ModelTables(spark, data_dir)
     orders = tables["fact_replenishment"].select(*SERIES, "replenishment_id", "lead_time_variance")
     stockouts = tables["fact_stockouts"].select(*SERIES, "stockout_id", "duration_days")
     return sample_join(orders, stockouts, SERIES, size, seed).select(

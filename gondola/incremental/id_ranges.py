@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gondola.sources.tables import Table
+from gondola.sources.tables import ChangeLog, Fold, Table
 
 MIN_IDS_PER_PART = 250_000
 INITIAL_PARTS = 1_000
 MAX_PARTS = 4_096
 
 
-def _divided(spark: SparkSession, path: str, id_column: str, ids_per_part: int) -> Table:
-    id_range = F.expr(f"{id_column} div {ids_per_part}")
-    return Table(spark, path, part=F.pmod(id_range, F.lit(MAX_PARTS)))
+def _divided(spark: SparkSession, path: str, fold: Fold, id_column: str, width: int) -> ChangeLog:
+    id_range = F.expr(f"{id_column} div {width}")
+    return ChangeLog(spark, path, fold, part=F.pmod(id_range, F.lit(MAX_PARTS)))
 
 
 def ids_per_part(row_count: int) -> int:
@@ -22,19 +22,19 @@ def ids_per_part(row_count: int) -> int:
     return max(MIN_IDS_PER_PART, row_count // INITIAL_PARTS)
 
 
-def create_by_id(rows: DataFrame, path: str, id_column: str, width: int) -> Table:
+def create_by_id(rows: DataFrame, path: str, fold: Fold, id_column: str, width: int) -> ChangeLog:
     """Store rows in ranges of `width` ids.
 
-    Ids grow with time and changes mostly concern recent rows, so an upsert touches few ranges.
+    Changes are stored beside the rows of their range, and each range is folded on its own.
     Ranges wrap around, which keeps the number of parts bounded when ids are scattered.
     """
-    table = _divided(rows.sparkSession, path, id_column, width)
+    table = _divided(rows.sparkSession, path, fold, id_column, width)
     return table.replace(rows, {"id_column": id_column, "ids_per_part": width})
 
 
-def open_by_id(spark: SparkSession, path: str) -> Table:
+def open_by_id(spark: SparkSession, path: str, fold: Fold) -> ChangeLog:
     """A table made by `create_by_id`, divided as it was then."""
     notes = Table(spark, path).notes()
     if "ids_per_part" not in notes:
         raise FileNotFoundError(f"no table divided by id has been stored at {path}")
-    return _divided(spark, path, notes["id_column"], notes["ids_per_part"])
+    return _divided(spark, path, fold, notes["id_column"], notes["ids_per_part"])

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from gondola.incremental import labels, sales, stockouts
 from gondola.incremental.sales_mart import SalesMart
 from gondola.ml.datasets import TEST_PERIOD_START
-from gondola.plans.models import LiveModels
+from gondola.plans.models import ModelTables
 from gondola.session import output_folder
 from gondola.sources.tables import Table
 from gondola.warehouse import facts
@@ -29,7 +28,7 @@ def merge_sales_corrections(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the sales lines and upsert the missed lines and corrections that stores sent."""
-    tables, out_dir = LiveModels(spark, data_dir), output_folder(spark, out_dir)
+    tables, out_dir = ModelTables(spark, data_dir), output_folder(spark, out_dir)
     target = sales.create_sales_table(tables["stg_sales_transactions"], f"{out_dir}/sales")
     quarantine = Table(spark, f"{out_dir}/sales_quarantine")
     sales.apply_corrections(target, quarantine, tables["raw_sales_files"])
@@ -40,11 +39,11 @@ def merge_stockout_updates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the open stock-out reports, then upsert the closing ones: one row per event."""
-    reports = LiveModels(spark, data_dir)["fact_stockouts"]
+    reports = ModelTables(spark, data_dir)["fact_stockouts"]
     path = f"{output_folder(spark, out_dir)}/stockout_events"
     events = stockouts.create_event_table(reports.where("is_ongoing"), path)
     stockouts.apply_reports(events, reports.where("not is_ongoing"))
-    return events.read()
+    return events.current()
 
 
 def refresh_sales_performance(
@@ -53,17 +52,14 @@ def refresh_sales_performance(
     out_dir: str | None = None,
     later_loads: Sequence[date] = LATER_LOADS,
 ) -> DataFrame:
-    """Bring the monthly sales mart up to date, load by load. Loads already applied are skipped."""
-    tables = LiveModels(spark, data_dir)
+    """Bring the monthly sales mart up to date, load by load, with the lines that it still lacks."""
+    tables = ModelTables(spark, data_dir)
     stores, products = tables["dim_stores"], tables["dim_products"]
     mart = SalesMart(spark, output_folder(spark, out_dir))
-    for load, (start, end) in enumerate(pairwise([None, *later_loads, None]), 1):
-        lines = tables["stg_sales_transactions"]
-        if start:
-            lines = lines.where(F.col("load_date") >= start)
-        if end:
-            lines = lines.where(F.col("load_date") < end)
-        mart.apply_load(load, facts.sales(lines, products), stores, products)
+    load = sum(((F.col("load_date") >= start).cast("int") for start in later_loads), F.lit(1))
+    lines = facts.sales(tables["stg_sales_transactions"], products, "load_date")
+    for end in [*later_loads, None]:
+        mart.refresh(lines.withColumn("load", load), stores, products, before=end)
     return mart.mart.read()
 
 
@@ -74,7 +70,7 @@ def refresh_stockout_labels(
     built_on: date = TEST_PERIOD_START,
 ) -> DataFrame:
     """Label what was known before `built_on`, then refresh the labels with all that came later."""
-    tables = LiveModels(spark, data_dir)
+    tables = ModelTables(spark, data_dir)
     snapshots, events = tables["stg_inventory_snapshots"], tables["fact_stockouts"]
     loaded, reported = F.col("load_date") < built_on, F.col("stockout_date") < built_on
     table = labels.label_table(spark, f"{output_folder(spark, out_dir)}/stockout_labels")

@@ -2,57 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gondola.incremental.id_ranges import create_by_id, ids_per_part
+from gondola.incremental.id_ranges import create_by_id, ids_per_part, open_by_id
 from gondola.operators.ordering import first_rows
 from gondola.session import cut_lineage
 from gondola.sources import sales_files
 from gondola.sources.schemas import SALES_LINE
-from gondola.sources.tables import Table
+from gondola.sources.tables import ChangeLog, Table
 
 # What makes one change newer than another. Stored rows keep it, so order of arrival is irrelevant.
 RECENCY = {"arrived_at": "timestamp_ntz", "file_id": "bigint", "line_no": "int"}
 
 
-def create_sales_table(lines: DataFrame, path: str, width: int | None = None) -> Table:
+def create_sales_table(lines: DataFrame, path: str, width: int | None = None) -> ChangeLog:
     """Store the sales lines, one row per transaction, as the target of later corrections."""
     unchanged = {name: F.lit(None).cast(kind) for name, kind in RECENCY.items()}
     rows = lines.select(*SALES_LINE).distinct().withColumns({"origin": F.lit("kept")} | unchanged)
-    return create_by_id(rows, path, "transaction_id", width or ids_per_part(lines.count()))
+    width = width or ids_per_part(lines.count())
+    return create_by_id(rows, path, _corrected, "transaction_id", width)
 
 
-def apply_corrections(sales: Table, quarantine: Table, files: DataFrame) -> None:
+def open_sales_table(spark: SparkSession, path: str) -> ChangeLog:
+    return open_by_id(spark, path, _corrected)
+
+
+def apply_corrections(sales: ChangeLog, quarantine: Table, files: DataFrame) -> None:
     """Apply the accepted lines of `files` and add the refused ones to the quarantine.
 
-    The newest change of a transaction replaces its whole row. Applying files again, or in another
-    order, gives the same tables, so a stopped merge is simply run again.
+    The newest change of a transaction replaces its whole row. Only the changes are written.
+    Applying files again, or in another order, gives the same tables, so a stopped merge is simply
+    run again.
     """
     validated = cut_lineage(sales_files.validate_lines(files))
     quarantine.append_new(sales_files.rejected_lines(validated), ["file_id", "line_no"], "file_id")
     accepted = sales_files.accepted_lines(validated).select(*SALES_LINE, *RECENCY)
-    newest = first_rows(accepted, ["transaction_id"], [F.desc(name) for name in RECENCY])
-    sales.merge(newest, _newest_wins, parts=sales.parts_of(accepted))
-
-
-def _newest_wins(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    fields = changes.drop("transaction_id").columns
-    old, new = F.col("old"), F.col("new")
-    old_recency, new_recency = (F.struct(*(row[name] for name in RECENCY)) for row in (old, new))
-    winner = F.when(new_recency > old_recency, new).otherwise(old)
-    corrected = (F.col("origin") == "kept") & new.isNotNull()
-    origin = F.when(corrected, "updated").otherwise(F.coalesce("origin", F.lit("inserted")))
-    old_rows = stored.select("transaction_id", "origin", F.struct(*fields).alias("old"))
-    new_rows = changes.select("transaction_id", F.struct(*fields).alias("new"))
-    return (
-        old_rows.join(new_rows, "transaction_id", "full")
-        .select("transaction_id", origin.alias("origin"), winner.alias("row"))
-        .select("transaction_id", "origin", "row.*")
-        .select(*stored.columns)
-    )
-
-
-def current_sales(sales: Table) -> DataFrame:
+    changes = _newest(accepted)
+    originals = sales.read(sales.parts_of(accepted)).where(F.col("origin") != "inserted")
+    matched = originals.join(changes, "transaction_id", "left_semi").select("transaction_id")
+    updates = matched.distinct().withColumn("origin", F.lit("updated"))
+    labelled = changes.join(updates, "transaction_id", "left").fillna({"origin": "inserted"})
+    sales.add(labelled.select(*originals.columns))
+
+
+def _newest(changes: DataFrame) -> DataFrame:
+    return first_rows(changes, ["transaction_id"], [F.desc(name) for name in RECENCY])
+
+
+def _corrected(stored: DataFrame) -> DataFrame:
+    """The newest changes and the lines without any. While changes are few, no line is shuffled."""
+    is_kept = F.col("origin") == "kept"
+    changes = _newest(stored.where(~is_kept))
+    return stored.where(is_kept).join(changes, "transaction_id", "left_anti").unionByName(changes)
+
+
+def current_sales(sales: ChangeLog) -> DataFrame:
     """The stored lines, each with how it got there and the file of its last change."""
-    return sales.read().select(*SALES_LINE, "origin", "file_id")
+    return sales.current().select(*SALES_LINE, "origin", "file_id")

@@ -1,12 +1,13 @@
-"""The monthly sales mart, kept current load by load without reading earlier sales again."""
+"""The monthly sales mart, kept current load by load without summing earlier sales again."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.functions.dates import month_number
-from gondola.session import cut_lineage
 from gondola.sources.tables import Table
 from gondola.warehouse.marts import SALES_GROUP, SALES_TOTALS, roll_up_skus, sales_per_sku
 
@@ -14,7 +15,7 @@ from gondola.warehouse.marts import SALES_GROUP, SALES_TOTALS, roll_up_skus, sal
 class SalesMart:
     """The mart and, behind it, its sums per SKU, from which distinct counts can be redone.
 
-    Both tables are divided by month and note the loads that they hold.
+    Both tables are divided by month and note how many lines of each load date they hold.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
@@ -22,27 +23,49 @@ class SalesMart:
         self.per_sku = Table(spark, f"{out_dir}/sales_per_sku_month", by_month)
         self.mart = Table(spark, f"{out_dir}/sales_performance", by_month)
 
-    def applied_loads(self) -> list[int]:
-        return self.mart.notes().get("loads", [])
+    def applied_loads(self) -> dict[str, int]:
+        return self.mart.notes().get("lines", {})
 
-    def apply_load(
-        self, load: int, sales: DataFrame, stores: DataFrame, products: DataFrame
+    def refresh(
+        self, sales: DataFrame, stores: DataFrame, products: DataFrame, before: date | None = None
     ) -> None:
-        """Add one numbered load of the sales fact, replacing only the months that it touches.
+        """Take in the lines loaded `before` a date, or all, replacing only the months they touch.
 
-        A load that is already applied is skipped, and one that stopped halfway is completed.
+        `sales` is the whole fact with `load_date` and the number of each line's `load`. A new load
+        date is added to the stored sums. If one that was applied has grown since, its months are
+        summed anew. A refresh that stopped halfway is completed.
         """
+        self._roll_up()
+        loaded, last_load = F.col("load_date"), F.max("load").alias("last_load")
+        due = sales if before is None else sales.where(loaded < before)
+        arrived = dict(due.groupBy(loaded.cast("string")).count().collect())
         applied = self.applied_loads()
-        if load in applied:
+        pending = [day for day, lines in arrived.items() if applied.get(day) != lines]
+        if not pending and self.mart.exists():
             return
-        sums = sales_per_sku(sales, stores, products).withColumn("last_load", F.lit(load))
-        sums = cut_lineage(sums)
-        months = self.per_sku.parts_of(sums)
-        summed = self.per_sku.notes().get("loads", [])
-        if load not in summed:
-            self.per_sku.merge(sums, _add_sums, {"loads": [*summed, load]}, months)
-        refreshed = roll_up_skus(self.per_sku.read(months), F.max("last_load").alias("last_load"))
-        self.mart.replace_parts(months, refreshed, {"loads": [*applied, load]})
+
+        def lines_of(days: list[str]) -> DataFrame:
+            return sales.where(loaded.isin(*map(date.fromisoformat, days)))
+
+        lines = due if len(pending) == len(arrived) else lines_of(pending)
+        months = self.per_sku.parts_of(lines.withColumnRenamed("sale_date", "sale_month"))
+        notes = {"lines": applied | arrived, "months": months}
+        if applied.keys().isdisjoint(pending):
+            sums = sales_per_sku(lines, stores, products, last_load)
+            self.per_sku.merge(sums, _add_sums, notes, months)
+        else:
+            lines = lines_of(list(notes["lines"])).where(month_number("sale_date").isin(months))
+            sums = sales_per_sku(lines, stores, products, last_load)
+            self.per_sku.replace_parts(months, sums, notes)
+        self._roll_up()
+
+    def _roll_up(self) -> None:
+        """Bring the mart level with the sums per SKU."""
+        notes = self.per_sku.notes()
+        if notes != self.mart.notes():
+            sums = self.per_sku.read(notes["months"])
+            refreshed = roll_up_skus(sums, F.max("last_load").alias("last_load"))
+            self.mart.replace_parts(notes["months"], refreshed, notes)
 
 
 def _add_sums(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gondola.incremental.id_ranges import MIN_IDS_PER_PART, create_by_id
 from gondola.operators.ordering import first_rows
-from gondola.sources.tables import Table
+from gondola.sources.tables import ChangeLog
 
 # The report that is greatest in these columns wins. Null is smallest, so a closed event stays
 # closed, and every column takes part, so the winner never depends on the order of arrival.
@@ -28,10 +28,10 @@ def current_reports(reports: DataFrame) -> DataFrame:
     return first_rows(reports, ["stockout_id"], [F.desc_nulls_last(name) for name in PRECEDENCE])
 
 
-def create_event_table(reports: DataFrame, path: str, width: int = MIN_IDS_PER_PART) -> Table:
-    return create_by_id(current_reports(reports), path, "stockout_id", width)
+def create_event_table(reports: DataFrame, path: str, width: int = MIN_IDS_PER_PART) -> ChangeLog:
+    return create_by_id(current_reports(reports), path, current_reports, "stockout_id", width)
 
 
-def apply_reports(events: Table, reports: DataFrame) -> None:
+def apply_reports(events: ChangeLog, reports: DataFrame) -> None:
     """Upsert reports into the stored events. Applying them again changes nothing."""
-    events.merge(reports, lambda stored, new: current_reports(stored.unionByName(new)))
+    events.add(current_reports(reports))

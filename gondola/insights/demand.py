@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gondola.functions.numbers import ratio
 from gondola.incremental.stockouts import current_reports
 from gondola.ml.metrics import mean_absolute_error, mean_percentage_error
-from gondola.operators.intervals import span_changes, with_balances
+from gondola.operators.intervals import flag_covered_days, span_changes, with_balances
 from gondola.operators.joins import union_all
 from gondola.operators.ordering import first_rows
 from gondola.session import cut_lineage
@@ -21,12 +21,17 @@ def promotion_lift(promotions: DataFrame, sales: DataFrame) -> DataFrame:
     """Each valid promotion's daily units against those of the 30 days before it.
 
     Both sums are differences of the series' cumulative units at three dates, so promotions are
-    never joined with sales lines, however long they are or however many overlap.
+    never paired with sales lines, however long they are or however many overlap. Lines outside
+    every promotion and baseline cancel out of these differences and are dropped first.
     """
     start, end = F.col("start_date"), F.col("end_date")
     kept = ["promotion_id", *SERIES, "start_date", "end_date", "demand_lift_factor"]
     readings = F.array(F.date_sub(start, BASELINE_DAYS + 1), F.date_sub(start, 1), end)
     dates = promotions.dropna(subset=list(SERIES)).where(start <= end).select(*kept).distinct()
+    periods = dates.select(
+        *SERIES, F.date_sub(start, BASELINE_DAYS).alias("first_day"), end.alias("last_day")
+    )
+    sales = flag_covered_days(sales, "sale_date", periods, SERIES, "counts").where("counts")
     dates = dates.select("*", F.posexplode(readings).alias("reading", "sale_date"))
     before_baseline, before_start, at_end = (
         F.max(F.when(F.col("reading") == place, F.col("units_sold"))) for place in range(3)

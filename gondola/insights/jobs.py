@@ -1,28 +1,33 @@
-"""Cross-fact analyses that work straight from the source tables in `data_dir`."""
+"""Cross-fact analyses over the source tables and any built models in `data_dir`."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gondola.insights import demand, stock, supply
-from gondola.plans.models import LiveModels
+from gondola.alerts.jobs import DEFAULT_STAMP
+from gondola.insights import demand, ordering, reconciliation, stock, supply
+from gondola.plans.models import ModelTables
+from gondola.session import output_folder
+from gondola.sources.tables import store
 
 
 def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each promotion's real sales lift beside the lift that was planned."""
-    tables = LiveModels(spark, data_dir)
+    tables = ModelTables(spark, data_dir)
     return demand.promotion_lift(tables["stg_promotions"], tables["fact_sales"])
 
 
 def planned_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planning system's forecasts scored against real sales, by method."""
-    tables = LiveModels(spark, data_dir)
+    tables = ModelTables(spark, data_dir)
     return demand.forecast_accuracy(tables["raw_demand_forecasts"], tables["feat_sales_daily"])
 
 
 def sales_anomaly_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each sales anomaly, whether a promotion or a stock-out on that day may explain it."""
-    tables = LiveModels(spark, data_dir)
+    tables = ModelTables(spark, data_dir)
     return demand.anomaly_context(
         tables["anomaly_sales"], tables["stg_promotions"], tables["fact_stockouts"]
     )
@@ -30,17 +35,17 @@ def sales_anomaly_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier's sales, deliveries, empty shelves and lost revenue side by side."""
-    return supply.supplier_scorecard(LiveModels(spark, data_dir))
+    return supply.supplier_scorecard(ModelTables(spark, data_dir))
 
 
 def phantom_inventory_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which a shelf stayed empty although stock lay in the backroom."""
-    return stock.phantom_spells(LiveModels(spark, data_dir)["fact_inventory"])
+    return stock.phantom_spells(ModelTables(spark, data_dir)["fact_inventory"])
 
 
 def approx_distinct_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many SKUs and listings sell per region and category, by month and in all."""
-    tables = LiveModels(spark, data_dir)
+    tables = ModelTables(spark, data_dir)
     return supply.assortment_breadth(
         tables["fact_sales"], tables["dim_stores"], tables["dim_products"]
     )
@@ -48,19 +53,36 @@ def approx_distinct_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reorder_point_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reorder point that each store's demand and lead times call for, beside the one in use."""
-    tables = LiveModels(spark, data_dir)
+    tables = ModelTables(spark, data_dir)
     return stock.reorder_points(
         tables["feat_sales_daily"], tables["feat_replenishment_signals"], tables["dim_products"]
     )
 
 
 def expiry_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shelves whose current stock won't sell before it expires, with the units and cost at risk."""
-    tables = LiveModels(spark, data_dir)
+    """Shelves whose last counted stock won't sell before it expires, and the cost at risk."""
+    tables = ModelTables(spark, data_dir)
     return stock.expiring_stock(tables["fact_inventory"], tables["dim_products"])
 
 
 def unreported_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each store counts an empty shelf without reporting a stock-out."""
-    tables = LiveModels(spark, data_dir)
+    tables = ModelTables(spark, data_dir)
     return stock.unreported_gaps(tables["fact_inventory"], tables["fact_stockouts"])
+
+
+def inventory_reconciliation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store, from count to count, the units and cost that deliveries and sales don't explain."""
+    reconciled = reconciliation.reconcile(ModelTables(spark, data_dir))
+    path = f"{output_folder(spark, out_dir)}/inventory_reconciliation"
+    return store(reconciled, path, "snapshot_date")
+
+
+def reorder_proposals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stamp: datetime = DEFAULT_STAMP
+) -> DataFrame:
+    """Store an order quantity for each stock-out alert, as a table named after the run's day."""
+    proposals = ordering.propose_orders(ModelTables(spark, data_dir), stamp.date())
+    return store(proposals, f"{output_folder(spark, out_dir)}/reorder_proposals/{stamp.date()}")

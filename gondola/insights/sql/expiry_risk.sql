@@ -1,4 +1,6 @@
 SELECT store_id, sku_id, category, snapshot_date,
+       ((SELECT max(snapshot_date) FROM raw_inventory_snapshots) - snapshot_date)::INT
+           AS count_age_days,
        if(expiry_nearest_date < snapshot_date, 0, expiry_nearest_date - snapshot_date)::INT
            AS days_to_expiry,
        days_of_supply, units_on_hand,

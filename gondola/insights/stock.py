@@ -91,9 +91,11 @@ def expiring_stock(inventory: DataFrame, products: DataFrame) -> DataFrame:
     """Series whose latest count holds more days of supply than remain until its nearest expiry.
 
     Counts know only the nearest expiry date, so the units and cost at risk are upper bounds: they
-    assume that the whole shelf expires on that day.
+    assume that the whole shelf expires on that day. A series may not have been counted for long, so
+    the count's age is given in days before the newest count of all.
     """
     days_left = F.greatest(F.datediff("expiry_nearest_date", "snapshot_date"), F.lit(0))
+    newest_day = inventory.agg(F.max("snapshot_date")).scalar()
     unsold = F.col("units_on_hand") * (1 - ratio(days_left, "days_of_supply"))
     at_risk = (
         latest_counts(inventory)
@@ -104,6 +106,7 @@ def expiring_stock(inventory: DataFrame, products: DataFrame) -> DataFrame:
         *SERIES,
         "category",
         "snapshot_date",
+        F.datediff(newest_day, "snapshot_date").alias("count_age_days"),
         days_left.alias("days_to_expiry"),
         "days_of_supply",
         "units_on_hand",

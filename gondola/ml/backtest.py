@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from gondola.alerts.rules import supply_runs_out
 from gondola.functions.numbers import percent
-from gondola.ml.datasets import HORIZON_DAYS, LABEL, TEST_PERIOD_START
+from gondola.ml.datasets import HORIZON_DAYS, LABEL, STOCKOUT, TEST_PERIOD_START
+from gondola.ml.metrics import classification_metrics
+from gondola.ml.models import ModelStore
 from gondola.operators.joins import aggregate_to_rows, attach, union_all
 from gondola.plans.models import Tables
+from gondola.session import cut_lineage, side_by_side, spread_over_cores
 from gondola.sources.schemas import SERIES
 from gondola.warehouse.facts import with_supplier
 
@@ -121,3 +124,48 @@ def threshold_sweep(
         )
 
     return aggregate_to_rows(union_all([scores, events]), map(outcome, threshold_pcts))
+
+
+def monthly_backtest(
+    tables: Tables,
+    models: ModelStore,
+    names: Sequence[str],
+    test_start: date = TEST_PERIOD_START,
+    threshold: float = WARNING_THRESHOLD,
+) -> DataFrame:
+    """Per saved model and test month: its warnings, its ROC area and the stock-outs that it caught.
+
+    Nothing is fitted, and a missing model is an error before any work is done. Counts and events
+    belong to the months of their own dates, while a warning may precede its event's month.
+    """
+    loaded = {name: models.load(name) for name in names}
+    counts = spread_over_cores(
+        cut_lineage(STOCKOUT.rows(tables).where(F.col("snapshot_date") >= test_start))
+    )
+    warns, caught = F.col("risk_score") >= threshold, F.col("catchable")
+
+    def by_month(name: str) -> DataFrame:
+        scores = loaded[name].predict(counts, "risk_score")
+        scores = cut_lineage(scores.select(*SERIES, "snapshot_date", LABEL, "risk_score"))
+        events = flag_catchable(scored_events(tables, scores, test_start), threshold)
+        scores = scores.withColumn("test_month", F.trunc("snapshot_date", "month"))
+        events = events.withColumn("test_month", F.trunc("stockout_date", "month"))
+        ranking = {name: F.col("risk_score")}
+        areas = classification_metrics(scores, LABEL, ranking, threshold, by=["test_month"])
+        return (
+            union_all([scores, events, areas.select("test_month", "roc_auc")])
+            .groupBy(F.lit(name).alias("model"), "test_month")
+            .agg(
+                F.count("risk_score").alias("scored_snapshots"),
+                F.count_if(F.col(LABEL) == 1).alias("positives"),
+                F.count_if(warns).alias("warnings"),
+                F.count_if(warns & (F.col(LABEL) == 1)).alias("true_warnings"),
+                F.max("roc_auc").alias("roc_auc"),
+                F.count("stockout_date").alias("event_count"),
+                _loss(F.lit(True)).alias("total_loss"),
+                F.count_if(caught).alias("catchable_events"),
+                _loss(caught).alias("catchable_loss"),
+            )
+        )
+
+    return union_all(side_by_side(counts.sparkSession, by_month, loaded))

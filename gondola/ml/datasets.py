@@ -105,8 +105,8 @@ class DataSet:
     text_features: tuple[str, ...]
 
     def store(self, tables: Tables, out_dir: str) -> DataFrame:
-        """Build the set, replace its table under `out_dir` and return it as stored."""
-        return store(self.rows(tables), f"{out_dir}/{self.name}_set")
+        """Build the set, replace its monthly table under `out_dir` and return it as stored."""
+        return store(self.rows(tables), f"{out_dir}/{self.name}_set", self.day)
 
     def split(self, rows: DataFrame) -> Split:
         """Divide the set's rows: the earliest 80% train, the others are the test."""

@@ -1,4 +1,4 @@
-"""Machine-learning jobs that work straight from the source tables in `data_dir`.
+"""Machine-learning jobs over the source tables and any built models in `data_dir`.
 
 Training sets, models and predictions are stored under `out_dir`, by default a new folder under
 `spark.checkpoint.dir`.
@@ -7,21 +7,24 @@ Training sets, models and predictions are stored under `out_dir`, by default a n
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.functions.numbers import percent
-from gondola.ml import backtest, demand, encoding, stockout
-from gondola.ml.datasets import FORECAST, LABEL, STOCKOUT, DataSet
+from gondola.ml import backtest, demand, drift, encoding, outlook, stockout
+from gondola.ml.datasets import FORECAST, LABEL, STOCKOUT, TEST_PERIOD_START, DataSet
 from gondola.ml.models import FULL_SIZE, ModelStore, Sizes
 from gondola.operators.joins import union_all
-from gondola.plans.models import LiveModels, Tables
+from gondola.plans.models import ModelTables, Tables
 from gondola.session import log_rows, output_folder, side_by_side
 from gondola.sources.tables import store
 
 log = logging.getLogger(__name__)
 
+FORECAST_START = date(2026, 1, 1)
+
 
 def _computed_once(data_set: DataSet, tables: Tables, *features: str) -> DataFrame:
     """A set with only the given features, in scratch space for the several passes of a split."""
@@ -34,7 +37,7 @@ def build_stockout_training_set(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store every in-stock count, labelled by whether a stock-out follows within 14 days."""
-    stored = STOCKOUT.store(LiveModels(spark, data_dir), output_folder(spark, out_dir))
+    stored = STOCKOUT.store(ModelTables(spark, data_dir), output_folder(spark, out_dir))
     rows, positives = F.count("*"), F.count_if(F.col(LABEL) == 1)
     balance = stored.agg(
         rows.alias("rows"),
@@ -48,14 +51,14 @@ def build_stockout_training_set(
 
 def build_forecast_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store daily sales with calendar, context, lags and rolling means for the demand models."""
-    stored = FORECAST.store(LiveModels(spark, data_dir), output_folder(spark, out_dir))
+    stored = FORECAST.store(ModelTables(spark, data_dir), output_folder(spark, out_dir))
     log.info("forecast set: %d rows", stored.count())
     return stored
 
 
 def category_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the integer codes of the text features of both training sets."""
-    tables = LiveModels(spark, data_dir)
+    tables = ModelTables(spark, data_dir)
     codes = union_all(
         encoding.category_codes(data_set.rows(tables), data_set.text_features).select(
             F.lit(data_set.name).alias("data_set"), "*"
@@ -67,7 +70,7 @@ def category_codes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def time_split_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and period of both sides when the training sets are split 80/20 in time order."""
-    tables = LiveModels(spark, data_dir)
+    tables = ModelTables(spark, data_dir)
 
     def sides(data_set: DataSet) -> DataFrame:
         return data_set.describe_sides(data_set.split(_computed_once(data_set, tables)))
@@ -77,7 +80,7 @@ def time_split_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stockout_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance of the stock-out label and the class weights that the classifiers use."""
-    labels = _computed_once(STOCKOUT, LiveModels(spark, data_dir))
+    labels = _computed_once(STOCKOUT, ModelTables(spark, data_dir))
     return stockout.class_weights(STOCKOUT.split(labels))
 
 
@@ -86,16 +89,17 @@ def stockout_scaled_features(
 ) -> DataFrame:
     """The twelve stock-out features, standardised by the train side. The scaling is stored."""
     out_dir = output_folder(spark, out_dir)
-    training_set = STOCKOUT.store(LiveModels(spark, data_dir), out_dir)
+    training_set = STOCKOUT.store(ModelTables(spark, data_dir), out_dir)
     split = STOCKOUT.split(training_set)
     encoder = encoding.Encoder.fit(STOCKOUT, split.train, coded=training_set)
     store(encoder.scaling(spark), f"{out_dir}/feature_scaling")
-    return split.both.select("snapshot_id", "side", LABEL, *encoder.standardised())
+    coded = encoder.with_codes(split.both)
+    return coded.select("snapshot_id", "side", LABEL, *encoder.standardised())
 
 
 def supply_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Simple stock-out rules measured like the classifiers, as the bar that a model must beat."""
-    rows = _computed_once(STOCKOUT, LiveModels(spark, data_dir), *stockout.RULE_FEATURES)
+    rows = _computed_once(STOCKOUT, ModelTables(spark, data_dir), *stockout.RULE_FEATURES)
     return stockout.rule_metrics(STOCKOUT.split(rows).test)
 
 
@@ -103,7 +107,7 @@ def stockout_logistic_fit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The coefficients of the class-balanced logistic model, fitted to convergence."""
-    training_set = STOCKOUT.store(LiveModels(spark, data_dir), output_folder(spark, out_dir))
+    training_set = STOCKOUT.store(ModelTables(spark, data_dir), output_folder(spark, out_dir))
     return stockout.logistic_coefficients(training_set)
 
 
@@ -112,7 +116,7 @@ def train_stockout_baselines(
 ) -> DataFrame:
     """Train the logistic model and the forest, and compare them with never predicting any."""
     out_dir = output_folder(spark, out_dir)
-    training_set = STOCKOUT.store(LiveModels(spark, data_dir), out_dir)
+    training_set = STOCKOUT.store(ModelTables(spark, data_dir), out_dir)
     return stockout.train_classifiers(training_set, stockout.BASELINES, out_dir, sizes)
 
 
@@ -121,7 +125,7 @@ def train_stockout_boosted(
 ) -> DataFrame:
     """Train two boosted classifiers with different class weights and compare them."""
     out_dir = output_folder(spark, out_dir)
-    training_set = STOCKOUT.store(LiveModels(spark, data_dir), out_dir)
+    training_set = STOCKOUT.store(ModelTables(spark, data_dir), out_dir)
     return stockout.train_classifiers(training_set, stockout.BOOSTED, out_dir, sizes)
 
 
@@ -129,42 +133,67 @@ def stockout_feature_importances(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sizes: Sizes = FULL_SIZE
 ) -> DataFrame:
     """The twelve features ranked by their importance in the forest and in the boosted trees."""
-    training_set = STOCKOUT.store(LiveModels(spark, data_dir), output_folder(spark, out_dir))
+    training_set = STOCKOUT.store(ModelTables(spark, data_dir), output_folder(spark, out_dir))
     return stockout.feature_importances(training_set, sizes)
 
 
 def score_inventory_risk(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, sizes: Sizes = FULL_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sizes: Sizes = FULL_SIZE,
+    models_dir: str | None = None,
 ) -> DataFrame:
-    """Fit and save the forest, then store its risk score for each count of the test period."""
-    out_dir = output_folder(spark, out_dir)
-    training_set = STOCKOUT.store(LiveModels(spark, data_dir), out_dir)
-    models = ModelStore(spark, f"{out_dir}/models")
+    """Store the saved forest's risk score for each count of the test period.
+
+    The forest comes from `models_dir`. Without that folder, one is first fitted and saved.
+    """
+    tables, out_dir = ModelTables(spark, data_dir), output_folder(spark, out_dir)
+    models = ModelStore(spark, models_dir or f"{out_dir}/models")
+    if models_dir:
+        return stockout.store_test_scores(STOCKOUT.rows(tables), models, out_dir)
+    training_set = STOCKOUT.store(tables, out_dir)
     stockout.train_risk_model(training_set, models, sizes=sizes)
     return stockout.store_test_scores(training_set, models, out_dir)
 
 
 def reorder_backtest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, sizes: Sizes = FULL_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sizes: Sizes = FULL_SIZE,
+    models_dir: str | None = None,
 ) -> DataFrame:
-    """How much lost revenue the saved forest flagged early enough for a reorder to arrive."""
-    scores = score_inventory_risk(spark, data_dir, out_dir, sizes)
-    events = backtest.scored_events(LiveModels(spark, data_dir), scores)
+    """How much lost revenue the forest of `score_inventory_risk` flagged in time for a reorder."""
+    scores = score_inventory_risk(spark, data_dir, out_dir, sizes, models_dir)
+    events = backtest.scored_events(ModelTables(spark, data_dir), scores)
     return backtest.recapture_scenarios(backtest.flag_catchable(events))
 
 
 def backtest_threshold_sweep(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, sizes: Sizes = FULL_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sizes: Sizes = FULL_SIZE,
+    models_dir: str | None = None,
 ) -> DataFrame:
     """How the risk threshold trades the number of warnings against the stock-outs caught."""
-    scores = score_inventory_risk(spark, data_dir, out_dir, sizes)
-    events = backtest.scored_events(LiveModels(spark, data_dir), scores)
+    scores = score_inventory_risk(spark, data_dir, out_dir, sizes, models_dir)
+    events = backtest.scored_events(ModelTables(spark, data_dir), scores)
     return backtest.threshold_sweep(scores, events)
 
 
+def stockout_feature_drift(
+    spark: SparkSession, data_dir: str, test_start: date = TEST_PERIOD_START
+) -> DataFrame:
+    """Month by month, how far each feature of the classifiers has moved since they were trained."""
+    in_stock = ModelTables(spark, data_dir)["feat_inventory_risk"].where("not is_stocked_out")
+    return drift.population_stability(in_stock, STOCKOUT.day, STOCKOUT.features, test_start)
+
+
 def backtest_catchable_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stock-out of the test period, whether the supply rule warned early enough."""
-    tables = LiveModels(spark, data_dir)
+    tables = ModelTables(spark, data_dir)
     warnings = backtest.rule_scores(tables["feat_inventory_risk"])
     return backtest.flag_catchable(backtest.scored_events(tables, warnings))
 
@@ -177,12 +206,12 @@ def backtest_recapture_scenarios(spark: SparkSession, data_dir: str) -> DataFram
 def naive_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test errors of three naive demand forecasts, the bar for any demand model."""
     forecasts = demand.NAIVE_FORECASTS.values()
-    return demand.naive_errors(_computed_once(FORECAST, LiveModels(spark, data_dir), *forecasts))
+    return demand.naive_errors(_computed_once(FORECAST, ModelTables(spark, data_dir), *forecasts))
 
 
 def seasonal_naive_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the same weekday 52 weeks earlier predicts daily sales in the test period."""
-    return demand.seasonal_errors(LiveModels(spark, data_dir)["fact_sales"])
+    return demand.seasonal_errors(ModelTables(spark, data_dir)["fact_sales"])
 
 
 def train_demand_forecast(
@@ -190,7 +219,7 @@ def train_demand_forecast(
 ) -> DataFrame:
     """Train the boosted demand model and compare its errors with three naive forecasts."""
     out_dir = output_folder(spark, out_dir)
-    forecast_set = FORECAST.store(LiveModels(spark, data_dir), out_dir)
+    forecast_set = FORECAST.store(ModelTables(spark, data_dir), out_dir)
     return demand.compare_forecasts(forecast_set, out_dir, sizes)
 
 
@@ -199,5 +228,27 @@ def demand_forecast_predictions(
 ) -> DataFrame:
     """Train, save and reload the demand model, and store its forecast for every test day."""
     out_dir = output_folder(spark, out_dir)
-    forecast_set = FORECAST.store(LiveModels(spark, data_dir), out_dir)
+    forecast_set = FORECAST.store(ModelTables(spark, data_dir), out_dir)
     return demand.store_forecasts(forecast_set, out_dir, sizes)
+
+
+def demand_forecast_ahead(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sizes: Sizes = FULL_SIZE,
+    models_dir: str | None = None,
+    start: date = FORECAST_START,
+    days: int = outlook.DAYS_AHEAD,
+) -> DataFrame:
+    """Store each series' demand for the `days` from `start` on, as the saved demand model sees it.
+
+    The model comes from `models_dir`. Without that folder, one is first fitted on all history.
+    """
+    tables, out_dir = ModelTables(spark, data_dir), output_folder(spark, out_dir)
+    models = ModelStore(spark, models_dir or f"{out_dir}/models")
+    if not models_dir:
+        history = outlook.history_before(FORECAST.store(tables, out_dir), start)
+        demand.train_demand_model(history, models, sizes)
+    forecasts = outlook.forecast_ahead(tables, models.load(demand.DEMAND_MODEL), start, days)
+    return store(forecasts, f"{out_dir}/demand_ahead")

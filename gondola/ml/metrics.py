@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,23 +16,28 @@ RATES = ("precision_score", "recall_score", "f1_score", "accuracy", "roc_auc")
 
 
 def classification_metrics(
-    rows: DataFrame, label: str, scores: Mapping[str, Column], threshold: float
+    rows: DataFrame,
+    label: str,
+    scores: Mapping[str, Column],
+    threshold: float,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Per `model` in `scores`: confusion counts, precision, recall, F1, accuracy and ROC area.
 
     A score above `threshold` predicts 1, and null scores tie below all others. The area is exact,
     with ties counting half: it comes from a distributed running count of the negatives below each
-    distinct score, not from pairs or bins.
+    distinct score, not from pairs or bins. The columns `by` divide the rows into groups.
     """
     positive = F.col(label) == 1
     by_score = (
-        rows.select(label, *(as_double(score).alias(name) for name, score in scores.items()))
-        .unpivot(label, list(scores), "model", "score")
-        .groupBy("model", "score")
+        rows.select(label, *by, *(as_double(score).alias(name) for name, score in scores.items()))
+        .unpivot([label, *by], list(scores), "model", "score")
+        .groupBy("model", *by, "score")
         .agg(F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives"))
     )
-    every_model = small_frame(rows.sparkSession, ([name] for name in scores), "model string")
-    by_score = union_all([by_score, every_model]).fillna(0, ["positives", "negatives"])
+    if not by:
+        every_model = small_frame(rows.sparkSession, ([name] for name in scores), "model string")
+        by_score = union_all([by_score, every_model]).fillna(0, ["positives", "negatives"])
 
     positives, negatives = F.col("positives"), F.col("negatives")
     flagged = F.coalesce(F.col("score") > threshold, F.lit(False)).cast("int")
@@ -52,8 +57,8 @@ def classification_metrics(
         "roc_auc": ratio(pairs_won, as_double(F.sum(positives)) * F.sum(negatives)),
     }
     return (
-        running_total(by_score, ["model"], ["score"], "negatives")
-        .groupBy("model")
+        running_total(by_score, ["model", *by], ["score"], "negatives")
+        .groupBy("model", *by)
         .agg(*(value.alias(name) for name, value in (counts | rates).items()))
     )
 

@@ -42,7 +42,7 @@ class StockoutTrainer(Trainer):
     def __init__(self, train: DataFrame, sizes: Sizes = FULL_SIZE, coded: DataFrame | None = None):
         super().__init__(STOCKOUT, train, coded)
         self.sizes = sizes
-        self.positives = self.target_sum or 0
+        self.positives = self.target_sum
         self.negatives = self.row_count - self.positives
         if self.positives:
             log.info("%.2f negatives per positive", self.negatives / self.positives)
@@ -66,7 +66,7 @@ class StockoutTrainer(Trainer):
             # MLlib averages the loss, so this puts half the squared coefficients against its sum.
             penalty = 1 / max(self.row_count, 1)
             return LogisticRegression(
-                maxIter=LOGISTIC_ITERATIONS, regParam=penalty, standardization=False, tol=1e-10
+                maxIter=LOGISTIC_ITERATIONS, regParam=penalty, standardization=False, tol=1e-8
             )
         if name == "forest":
             size = self.sizes.forest

@@ -23,9 +23,8 @@ QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 FENCE_FACTOR = 1.5
 CELLS_PER_BANDWIDTH = 8
 KERNEL_REACH = 6
-# Sketches of this size are off by less than 0.02% in rank 99 times out of 100. Their error has a
-# Gaussian tail, so five times as much doesn't occur in practice.
-SKETCH_SIZE = 16_000
+# A sketch's estimate is never off by more than one in this many ranks.
+SKETCH_ACCURACY = 10_000
 
 
 def _numbered(tables: Sequence[DataFrame]) -> Iterator[tuple[DataFrame, dict[int, Column]]]:
@@ -35,17 +34,16 @@ def _numbered(tables: Sequence[DataFrame]) -> Iterator[tuple[DataFrame, dict[int
 
 
 def sketch_quartiles(tables: Sequence[DataFrame]) -> DataFrame:
-    """Quartiles within 0.1% in rank, from KLL sketches. Each is a value of its column."""
+    """Quartiles within 0.1% in rank, from deterministic sketches. Each occurs in its column."""
 
     def estimates(measure: int, value: Column) -> Iterator[Column]:
-        count, sketch = F.count(value), F.kll_sketch_agg_double(value, SKETCH_SIZE)
-        for share in QUARTILES.values():
-            estimate = F.kll_sketch_get_quantile_double(sketch, F.lit(share))
+        quartiles = F.percentile_approx(value, list(QUARTILES.values()), SKETCH_ACCURACY)
+        for place, share in enumerate(QUARTILES.values()):
             yield F.struct(
                 F.lit(measure).alias("measure"),
                 F.lit(int(100 * share)).alias("percent"),
-                count.alias("value_count"),
-                F.when(count > 0, estimate).alias("estimate"),
+                F.count(value).alias("value_count"),
+                quartiles[place].alias("estimate"),
             )
 
     return union_all(

@@ -15,31 +15,50 @@ from gondola.operators.ordering import count_copies, running_total, unfold_copie
 from gondola.session import cut_lineage
 
 HASH_VALUES = 2**64
+# Ids that may have more copies than this are fetched without first trying their tickets.
+TICKETS_TRIED = 256
 
 
 def sample_rows(rows: DataFrame, id_column: str, size: int, seed: int) -> DataFrame:
     """Exactly min(size, all) rows, without replacement. Rows with equal ids must be copies.
 
-    Every copy draws a ticket by hashing, and the lowest tickets win. Only ids are shuffled, and a
-    cut-off leaves little more than `size` tickets to be ranked.
+    Every copy draws a ticket by hashing, and the lowest tickets win. Ids are shuffled only as one
+    bit mask per 64 neighbours. A mask's surplus of rows over ids limits the tickets its ids can
+    hold, which leaves little more than `size` ids whose rows are fetched and ranked.
     """
-    population = rows.count()
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(id_column, 64).cast("int"))
+    masks = cut_lineage(
+        rows.groupBy(F.shiftright(id_column, 6).alias("page")).agg(
+            F.bit_or(bit).alias("ids"), F.count("*").alias("rows")
+        )
+    )
+    population = masks.agg(F.sum("rows")).first()[0] or 0
     if population <= size:
         return rows
     # Twelve standard deviations of slack: too few tickets pass with a chance below 1e-30.
     passing_share = min((size + 12 * math.sqrt(size) + 150) / population, 1.0)
     cut_off = int(passing_share * HASH_VALUES) - HASH_VALUES // 2 - 1
-    winners = (
-        unfold_copies(count_copies(rows.select(id_column)))
-        .withColumn("ticket", F.xxhash64(F.lit(seed), id_column, "copy_no"))
-        .where(F.col("ticket") <= cut_off)
-        .orderBy("ticket", id_column)
+
+    def ticket(copy_no: Column) -> Column:
+        return F.xxhash64(F.lit(seed), F.col(id_column).cast("bigint"), copy_no)
+
+    surplus = F.col("rows") - F.bit_count("ids")
+    may_win = F.exists(F.sequence(F.lit(0), surplus), lambda copy_no: ticket(copy_no) <= cut_off)
+    hopeful = cut_lineage(
+        masks.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .withColumn(id_column, F.col("page") * 64 + F.col("place"))
+        .where((F.getbit("ids", "place") == 1) & ((surplus > TICKETS_TRIED) | may_win))
+        .select(id_column)
+    )
+    fetched = rows.join(broadcast_if_few(hopeful, hopeful.count()), id_column, "left_semi")
+    own_ticket = ticket(F.col("copy_no"))
+    return (
+        unfold_copies(cut_lineage(count_copies(fetched)))
+        .where(own_ticket <= cut_off)
+        .orderBy(own_ticket, id_column)
         .limit(size)
+        .select(*rows.columns)
     )
-    times_drawn = broadcast_if_few(count_copies(winners.select(id_column)), size)
-    drawn = rows.join(times_drawn, id_column).distinct()
-    repeated = drawn.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(*rows.columns)
 
 
 def sample_join(

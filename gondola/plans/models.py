@@ -7,11 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gondola.functions.dates import UNDATED_MONTH
 from gondola.sources.raw import read_source
 from gondola.sources.schemas import SOURCES
+from gondola.sources.tables import Table
 from gondola.warehouse import anomalies, facts, features, marts, staging
 
-# Source tables and models by name: computed on the fly by LiveModels, or read from a Warehouse.
+# Source tables and models by name, as ModelTables and Warehouse give them.
 Tables = Mapping[str, DataFrame]
 
 STAGING = "staging"
@@ -72,6 +74,17 @@ LAYERS = {
         ),
     },
 }
+# The models that grow with every day, and the date by whose month each is stored.
+DAY_COLUMNS = {
+    "fact_sales": "sale_date",
+    "feat_sales_daily": "sale_date",
+    "anomaly_sales": "sale_date",
+    "fact_inventory": "snapshot_date",
+    "feat_inventory_risk": "snapshot_date",
+    "anomaly_inventory": "snapshot_date",
+    "fact_replenishment": "replenishment_date",
+    "fact_stockouts": "stockout_date",
+}
 
 
 @dataclass(frozen=True)
@@ -103,10 +116,23 @@ def with_upstream(names: Iterable[str]) -> set[str]:
     return needed
 
 
-class LiveModels(Tables):
-    """Every model as a lazy plan over the source tables in `data_dir`, with nothing stored.
+def model_table(spark: SparkSession, folder: str, name: str) -> Table:
+    return Table.monthly(spark, f"{folder}/{name}", DAY_COLUMNS.get(name))
+
+
+def last_months(tables: Tables, name: str, count: int) -> DataFrame:
+    """A dated model. Where it is stored, only its last `count` months are read."""
+    table = tables.stored(name) if isinstance(tables, ModelTables) else None
+    if table is None:
+        return tables[name]
+    return table.read([month for month in table.parts() if month != UNDATED_MONTH][-count:])
 
-    Spark prunes such a plan down to the columns and joins that a job really uses.
+
+class ModelTables(Tables):
+    """The source tables in `data_dir` and every model over them.
+
+    A model that was built there is read as stored. Any other is a lazy plan, which Spark prunes
+    down to the columns and joins that a job really uses.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -114,14 +140,21 @@ class LiveModels(Tables):
         self.data_dir = data_dir
         self._plans: dict[str, DataFrame] = {}
 
+    def stored(self, name: str) -> Table | None:
+        """The table from which a model is read, if any."""
+        if MODELS[name].is_view:
+            return None
+        table = model_table(self.spark, self.data_dir, name)
+        return table if table.exists() else None
+
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._plans:
-            self._plans[name] = (
-                read_source(self.spark, self.data_dir, name)
-                if name in SOURCES
-                else MODELS[name].compute(self)
-            )
-        return self._plans[name]
+        if name in self._plans:
+            return self._plans[name]
+        if name in SOURCES:
+            return self._plans.setdefault(name, read_source(self.spark, self.data_dir, name))
+        if table := self.stored(name):
+            return table.read()
+        return self._plans.setdefault(name, MODELS[name].compute(self))
 
     def __iter__(self) -> Iterator[str]:
         return iter((*SOURCES, *MODELS))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.operators.joins import union_all
-from gondola.plans.models import MODELS, LiveModels, with_upstream
+from gondola.plans.models import MODELS, ModelTables, model_table, with_upstream
 from gondola.session import side_by_side
 from gondola.sources.raw import check_source
 from gondola.sources.schemas import SOURCES
@@ -21,7 +21,7 @@ from gondola.sources.tables import Table
 log = logging.getLogger(__name__)
 
 
-class Warehouse(LiveModels):
+class Warehouse(ModelTables):
     """The models stored under `location`.
 
     The source tables lie in `data_dir`, by default in the warehouse itself, where the extract
@@ -32,13 +32,12 @@ class Warehouse(LiveModels):
         super().__init__(spark, data_dir or location)
         self.location = location
 
-    def __getitem__(self, name: str) -> DataFrame:
-        if name in MODELS and not MODELS[name].is_view:
-            return self.table(name).read()
-        return super().__getitem__(name)
+    def stored(self, name: str) -> Table | None:
+        """A model that was not built is never computed on the fly; reading it is an error."""
+        return None if MODELS[name].is_view else self.table(name)
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.location}/{name}")
+        return model_table(self.spark, self.location, name)
 
     def build(self, models: Iterable[str] = MODELS, run_id: str | None = None) -> list[str]:
         """Build the models and what they depend on, each from the stored tables before it.

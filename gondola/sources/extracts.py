@@ -8,14 +8,16 @@ from __future__ import annotations
 import csv
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from gondola.operators.joins import union_all
 from gondola.session import side_by_side, small_frame
+from gondola.sources.csv_records import read_records
 from gondola.sources.files import Files
 from gondola.sources.raw import SourceError, require_columns
 from gondola.sources.schemas import EXTRACTS, ddl
@@ -35,20 +37,21 @@ CSV_DIALECT = {
 # Unicode noncharacters, which are reserved for such use and never part of exchanged text.
 NULL_MARKER = "\ufdd0null\ufdef"
 HEADER_READERS = 16
-SPLIT_FILES_ABOVE_BYTES = 32 * 1024 * 1024
+# The large extracts are stored by the month in which their rows were loaded.
+DAY_COLUMNS = {"raw_sales_transactions": "load_date", "raw_inventory_snapshots": "load_date"}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, delimiter: str = ",") -> None:
     """Write a new folder of CSV files from which `csv_reader` gets back exactly the same rows."""
-    rows.write.options(**CSV_DIALECT, lineSep="\n").option(
+    rows.write.options(**CSV_DIALECT, sep=delimiter, lineSep="\n").option(
         "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS"
     ).csv(path)
 
 
-def csv_reader(spark: SparkSession, schema: str, line_end: str = "\n") -> DataFrameReader:
+def csv_reader(spark: SparkSession, schema: str) -> DataFrameReader:
     """A reader that keeps text as it is and fails on a malformed record instead of nulling it."""
     return spark.read.schema(schema).options(
-        **CSV_DIALECT, lineSep=line_end, multiLine=True, nullValue=NULL_MARKER, mode="FAILFAST"
+        **CSV_DIALECT, lineSep="\n", multiLine=True, nullValue=NULL_MARKER, mode="FAILFAST"
     )
 
 
@@ -56,88 +59,117 @@ def extract_path(extract_dir: str, table: str) -> str:
     return f"{extract_dir}/{table.removeprefix('raw_')}.csv"
 
 
+@dataclass(frozen=True)
+class Extract:
+    """An extract's rows, its records as first counted, and how each column compares to the schema.
+
+    A column is 'declared', 'extra' if only the files have it, or 'absent' if none of them does.
+    """
+
+    rows: DataFrame
+    record_count: int
+    statuses: dict[str, str]
+
+
 def read_extract(
-    spark: SparkSession, extract_dir: str, table: str, split_above: int = SPLIT_FILES_ABOVE_BYTES
-) -> DataFrame:
+    spark: SparkSession, extract_dir: str, table: str, delimiter: str = ",", drifted: bool = False
+) -> Extract:
     """An extract under its declared schema, with its files united by column name.
 
-    Spark matches CSV columns by position, so the files are grouped by header and each group is
-    read with its own column order. A column may be missing from some files, but not from all.
+    The files are grouped by header, and each group is parsed with its own column order. A column
+    that a file lacks is null in its rows. Unless the extract may have `drifted`, absent columns are
+    an error and extra ones are left out with a warning; otherwise those are kept as text.
     """
-    path = extract_path(extract_dir, table)
+    by_header = _files_by_header(spark, extract_path(extract_dir, table))
+    names = {
+        header: [name.lower() for name in next(csv.reader([header], delimiter=delimiter))]
+        for header in by_header
+    }
+    declared, present = EXTRACTS[table], set().union(*names.values())
+    extra = sorted(present - declared.keys())
+    statuses = {name: "declared" if name in present else "absent" for name in declared}
+    statuses |= dict.fromkeys(extra, "extra")
+    if not drifted or present.isdisjoint(declared):
+        require_columns(table, present)
+    for name, status in statuses.items():
+        if status != "declared":
+            log.warning("column %s of %s is %s", name, table, status)
+
+    columns = declared | dict.fromkeys(extra if drifted else (), "string")
+    groups, record_count = [], 0
+    for header, paths in by_header.items():
+        records = read_records(spark, paths, header, delimiter)
+        groups.append(_parse(records.rows, names[header], columns, delimiter))
+        record_count += records.count
+    return Extract(reduce(DataFrame.union, groups), record_count, statuses)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     files = Files(spark, path)
     if not files.exists(path):
         raise SourceError(f"there is no extract at {path}")
-    sizes = {name: size for name, size in files.sizes(path).items() if size}
+    filled = [name for name, size in files.sizes(path).items() if size]
     by_header = defaultdict(list)
     with ThreadPoolExecutor(HEADER_READERS) as pool:
-        for name, header in zip(sizes, pool.map(files.first_line, sizes), strict=True):
-            by_header[header].append(name)
-    require_columns(table, (name for header in by_header for name in _header_names(header)))
-
-    groups = []
-    for header, paths in by_header.items():
-        large = [name for name in paths if sizes[name] > split_above]
-        splittable = set(large) if large and _one_record_per_line(spark, large) else set()
-        for chosen, multi_line in ((splittable, False), (set(paths) - splittable, True)):
-            if chosen:
-                groups.append(_read_files(spark, sorted(chosen), header, table, multi_line))
-    return union_all(groups)
-
-
-def _header_names(header: str) -> list[str]:
-    return [name.lower() for name in next(csv.reader([header]))]
-
-
-def _one_record_per_line(spark: SparkSession, paths: list[str]) -> bool:
-    """Whether no quoted field spans lines. Only then can many tasks share one file."""
-    line = F.col("value")
-    leaves_quote_open = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-    return spark.read.text(paths).where(leaves_quote_open).count() == 0
+        for name, line in zip(filled, pool.map(files.first_line, filled), strict=True):
+            if line:
+                by_header[line.removesuffix("\n").removesuffix("\r")].append(name)
+    return by_header
 
 
-def _read_files(
-    spark: SparkSession, paths: list[str], header: str, table: str, multi_line: bool
+def _parse(
+    records: DataFrame, names: list[str], columns: Mapping[str, str], delimiter: str
 ) -> DataFrame:
-    names, columns = _header_names(header), EXTRACTS[table]
-    fields = {name: f"field_{names.index(name)}" for name in columns if name in names}
-    layout = {f"field_{place}": "string" for place in range(len(names))}
-    layout |= {field: columns[name] for name, field in fields.items()}
-    reader = csv_reader(spark, ddl(layout), "\r\n" if header.endswith("\r\n") else "\n")
-    return reader.csv(paths, multiLine=multi_line).selectExpr(
-        *(f"cast({fields.get(name, 'null')} as {kind}) as {name}" for name, kind in columns.items())
+    """Records whose fields are `names` as the typed `columns`; a malformed one is an error."""
+    layout = {f"field_{place}": columns.get(name, "string") for place, name in enumerate(names)}
+    options = CSV_DIALECT | {"sep": delimiter, "nullValue": NULL_MARKER, "mode": "FAILFAST"}
+    parsed = records.select(F.from_csv("record", ddl(layout), options).alias("fields"))
+    fields = {name: F.col(f"fields.field_{names.index(name)}") for name in names}
+    return parsed.select(
+        *(fields.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in columns.items())
     )
 
 
 def load_extracts(
-    spark: SparkSession, extract_dir: str, warehouse_dir: str, tables: Iterable[str] = EXTRACTS
+    spark: SparkSession,
+    extract_dir: str,
+    warehouse_dir: str,
+    tables: Iterable[str] = EXTRACTS,
+    delimiters: Mapping[str, str] | None = None,
+    drifted: bool = False,
 ) -> DataFrame:
     """Create or replace the raw tables from their extracts and report what is stored.
 
-    The report has one row per table and column: rows, nulls and, for text, total characters.
+    `delimiters` names the tables that don't use commas. A table is published only if it got as many
+    rows as its files have records. The report has one row per table and column: status, rows, nulls
+    and, for text, total characters.
     """
 
     def load(table: str) -> list[Sequence]:
-        rows = read_extract(spark, extract_dir, table)
-        return _column_report(table, Table(spark, f"{warehouse_dir}/{table}").replace(rows).read())
+        delimiter = (delimiters or {}).get(table, ",")
+        extract = read_extract(spark, extract_dir, table, delimiter, drifted)
+        target = Table.monthly(spark, f"{warehouse_dir}/{table}", DAY_COLUMNS.get(table))
+        stored = target.replace(extract.rows, expected_rows=extract.record_count).read()
+        return _column_report(table, stored, extract.statuses)
 
     return small_frame(
         spark,
         (row for report in side_by_side(spark, load, tables) for row in report),
-        "table_name string, column_name string, "
+        "table_name string, column_name string, status string, "
         "rows_loaded bigint, null_count bigint, text_chars bigint",
     )
 
 
-def _column_report(table: str, stored: DataFrame) -> list[Sequence]:
-    texts = [name for name, kind in stored.dtypes if kind == "string"]
-    rows, filled, characters = stored.agg(
-        F.count("*"),
-        F.struct(*(F.count(name).alias(name) for name in stored.columns)),
-        F.struct(*(F.coalesce(F.sum(F.length(name)), F.lit(0)).alias(name) for name in texts)),
-    ).first()
+def _column_report(table: str, stored: DataFrame, statuses: Mapping[str, str]) -> list[Sequence]:
+    # The names of extra columns come from the files and may hold any character.
+    numbered = stored.toDF(*(f"column_{place}" for place in range(len(stored.columns))))
+    figures = []
+    for name, kind in numbered.dtypes:
+        characters = F.expr(f"coalesce(sum(length({name})), 0)" if kind == "string" else "null")
+        figures.append(F.array(F.count_if(F.isnull(name)), characters))
+    rows, *per_column = numbered.agg(F.count("*"), *figures).first()
     log.info("loaded %d rows into %s", rows, table)
     return [
-        (table, name, rows, rows - filled[name], characters[name] if name in texts else None)
-        for name in stored.columns
+        (table, name, statuses[name], rows, *own)
+        for name, own in zip(stored.columns, per_column, strict=True)
     ]

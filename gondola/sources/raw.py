@@ -18,7 +18,7 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One source table under its declared schema."""
     loaded = Table(spark, f"{data_dir}/{name}")
     if loaded.exists():
-        return loaded.read()
+        return loaded.read().select(*SOURCES[name])
     return spark.read.schema(ddl(SOURCES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 

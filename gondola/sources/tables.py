@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -22,10 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gondola.functions.dates import month_number
 from gondola.sources.files import Files
 
 WHOLE = 0
+APPENDS_PER_FOLD = 24
 Notes = Mapping[str, Any]
+Fold = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -42,16 +46,27 @@ class Table:
     """A stored table, optionally divided into parts that can be read and replaced on their own.
 
     `part` numbers the part of a row, for example by its month. It must give a moderate number of
-    different integers and never null.
+    different integers and never null. The files of a part are sorted by the column `order`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, part: Column | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, part: Column | None = None, order: str | None = None
+    ):
         self.spark = spark
         self.path = path
         self._part = part
+        self._order = [order] if order else []
         self._files = Files(spark, path)
         self._seen = Version()
 
+    @classmethod
+    def monthly(cls, spark: SparkSession, path: str, day: str | None) -> Table:
+        """A table divided by the month of the column `day`, or undivided if there is none.
+
+        Each file then covers few days, so its statistics let any filter on the day skip the others.
+        """
+        return cls(spark, path, month_number(day) if day else None, day)
+
     def version(self) -> Version:
         """The newest complete version; number 0 if the table was never written.
 
@@ -87,16 +102,14 @@ class Table:
         version = self.version()
         if version.schema is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        paths = [
-            f"{self.path}/{folder}"
-            for folder, part in version.folders.items()
-            if parts is None or part in parts
-        ]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        folders = (name for name, part in version.folders.items() if parts is None or part in parts)
+        return self._read_folders(folders, StructType.fromJson(version.schema))
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None) -> Table:
-        """Make `rows` the whole table and `notes` its only notes."""
-        return self._commit(Version(self.version().number), rows, (), notes)
+    def replace(
+        self, rows: DataFrame, notes: Notes | None = None, expected_rows: int | None = None
+    ) -> Table:
+        """Make `rows` the whole table and `notes` its only notes, unless their number is wrong."""
+        return self._commit(Version(self.version().number), rows, (), notes, expected_rows)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> Table:
         return self._commit(self.version(), rows, (), notes)
@@ -157,17 +170,29 @@ class Table:
         return [f"{self.path}/{folder}" for folder in unused]
 
     def _commit(
-        self, base: Version, rows: DataFrame, replaced: Collection[int], notes: Notes | None
+        self,
+        base: Version,
+        rows: DataFrame,
+        replaced: Collection[int],
+        notes: Notes | None,
+        expected_rows: int | None = None,
     ) -> Table:
         if any(("/" in folder) != (self._part is not None) for folder in base.folders):
             raise ValueError(f"open {self.path} with the parts that it was written with")
         kept = {folder: part for folder, part in base.folders.items() if part not in replaced}
-        folders = kept | self._write(rows)
+        written = self._write(rows)
+        if expected_rows is not None:
+            found = self._read_folders(written, rows.schema).count()
+            if found != expected_rows:
+                raise ValueError(f"{self.path} would get {found} rows, not {expected_rows}")
         notes = base.notes | dict(notes or {})
-        version = Version(base.number + 1, rows.schema.jsonValue(), folders, notes)
+        version = Version(base.number + 1, rows.schema.jsonValue(), kept | written, notes)
         self._files.create_text(self._version_path(version.number), json.dumps(asdict(version)))
         return self
 
+    def _read_folders(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+
     def _version_path(self, number: int) -> str:
         return f"{self.path}/versions/{number:08d}.json"
 
@@ -179,11 +204,31 @@ class Table:
             return {folder: WHOLE}
         # Rebalancing gathers small parts into few files and splits large ones over many tasks.
         divided = rows.withColumn("part", self._part).hint("rebalance", "part")
-        divided.write.partitionBy("part").parquet(target)
+        divided.sortWithinPartitions("part", *self._order).write.partitionBy("part").parquet(target)
         names = self._files.names(target)
         return {f"{folder}/{name}": int(name.removeprefix("part=")) for name in names}
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at `path` by `rows` and return it as stored."""
-    return Table(rows.sparkSession, path).replace(rows).read()
+class ChangeLog(Table):
+    """A table that is updated by appending changes, which `fold` applies when it is read.
+
+    An update then writes only its own rows. A part is rewritten, folded, once it has collected many
+    appends. Rows that fold into each other must share their part.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fold: Fold, part: Column | None = None):
+        super().__init__(spark, path, part)
+        self.fold = fold
+
+    def current(self, parts: Collection[int] | None = None) -> DataFrame:
+        return self.fold(self.read(parts))
+
+    def add(self, changes: DataFrame, notes: Notes | None = None) -> None:
+        appends = Counter(self.append(changes, notes).version().folders.values())
+        if crowded := [part for part, count in appends.items() if count > APPENDS_PER_FOLD]:
+            self.replace_parts(crowded, self.current(crowded))
+
+
+def store(rows: DataFrame, path: str, day: str | None = None) -> DataFrame:
+    """Replace the table at `path` by `rows`, in months of `day` if given, and read it back."""
+    return Table.monthly(rows.sparkSession, path, day).replace(rows).read()

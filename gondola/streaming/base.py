@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gondola.sources.schemas import SOURCES, ddl
-from gondola.sources.tables import Table
+from gondola.sources.tables import ChangeLog, Fold, Table
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,6 @@ class StreamJob(ABC):
     """
 
     source: str
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
@@ -45,9 +44,8 @@ class StreamJob(ABC):
     def table(self, name: str, part: Column | None = None) -> Table:
         return Table(self.spark, f"{self.out_dir}/{name}", part)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that is a streaming plan, such as a stateful aggregation."""
-        return stream
+    def change_log(self, name: str, fold: Fold, part: Column | None = None) -> ChangeLog:
+        return ChangeLog(self.spark, f"{self.out_dir}/{name}", fold, part)
 
     @abstractmethod
     def apply(self, batch: Batch) -> None:
@@ -66,9 +64,8 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(reader.parquet(landing_dir, recursiveFileLookup=True))
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda rows, number: self.apply(Batch(rows, number)))
+            reader.parquet(landing_dir, recursiveFileLookup=True)
+            .writeStream.foreachBatch(lambda rows, number: self.apply(Batch(rows, number)))
             .option("checkpointLocation", f"{self.out_dir}/checkpoint")
             .trigger(**trigger)
             .start()

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.alerts.rules import RECENT_DAYS, latest_counts, risk_severity
 from gondola.functions.dates import month_number
 from gondola.ml.models import ModelStore
 from gondola.ml.stockout import RISK_MODEL
-from gondola.operators.joins import join_null_safe
 from gondola.plans.models import Tables
-from gondola.session import cut_lineage, side_by_side
+from gondola.session import side_by_side
 from gondola.sources.schemas import SERIES
+from gondola.sources.tables import Table
 from gondola.streaming.base import Batch, StreamJob
+from gondola.streaming.rescoring import RescoringStream
 from gondola.warehouse import facts, features
 from gondola.warehouse.anomalies import COUNTS_LOOKED_BACK, inventory_anomalies
 
@@ -24,44 +24,33 @@ COUNT = ("snapshot_id", "snapshot_date", "units_on_hand")
 
 
 class LatestCountStream(StreamJob):
-    """Keeps one stored row per series, derived from its latest count.
+    """Keeps one current row per series, derived from its latest count.
 
-    Spark's streaming state holds that count, one per series, and passes on only the series that a
-    batch mentions. A late, older count or a copy leaves the state as it is.
+    The table is the only state. A batch appends a row for each series that it mentions, and the row
+    of the latest count stands, so a late, older count or a copy changes nothing.
     """
 
     source = "raw_inventory_snapshots"
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, out_dir: str, tables: Tables, name: str):
         super().__init__(spark, out_dir)
         self.tables = tables
-        self.current = self.table(name)
+        self.assessed = self.change_log(name, latest_counts)
         self.notes = {}
 
     @abstractmethod
     def assess(self, risk: DataFrame) -> DataFrame:
         """The rows to store for latest counts that carry their risk features."""
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        order = ("snapshot_date", "snapshot_id")
-        latest = F.max(F.struct(*order, *stream.drop(*SERIES, *order).columns))
-        return stream.groupBy(*SERIES).agg(latest.alias("latest")).select(*SERIES, "latest.*")
-
     def apply(self, batch: Batch) -> None:
-        # Computing the batch is what advances Spark's state, so it happens even for a repeat.
-        latest = cut_lineage(batch.rows)
-        if batch.is_new_to(self.current):
+        if batch.is_new_to(self.assessed):
             products, suppliers = self.tables["dim_products"], self.tables["dim_suppliers"]
-            risk = features.inventory_risk(facts.inventory(latest, products), products, suppliers)
-            self.current.merge(self.assess(risk), _upsert_series, batch.notes | self.notes)
+            latest = facts.inventory(latest_counts(batch.rows), products)
+            risk = features.inventory_risk(latest, products, suppliers)
+            self.assessed.add(self.assess(risk), batch.notes | self.notes)
 
     def result(self) -> DataFrame:
-        return self.current.read()
-
-
-def _upsert_series(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    return join_null_safe(stored, changed.select(*SERIES), SERIES, "left_anti").unionByName(changed)
+        return self.assessed.current()
 
 
 class StockoutRiskStream(LatestCountStream):
@@ -82,7 +71,7 @@ class RiskScoreStream(LatestCountStream):
 
     def __init__(self, spark: SparkSession, out_dir: str, tables: Tables, models: ModelStore):
         super().__init__(spark, out_dir, tables, "risk_scores")
-        version = self.current.notes().get("model_version") or models.newest_version(RISK_MODEL)
+        version = self.assessed.notes().get("model_version") or models.newest_version(RISK_MODEL)
         self.model = models.load(RISK_MODEL, version)
         self.notes = {"model_version": version}
 
@@ -91,73 +80,41 @@ class RiskScoreStream(LatestCountStream):
         return self.model.predict(risk, "score").select(*SERIES, *COUNT, score.alias("risk_score"))
 
 
-class InventoryAnomalyStream(StreamJob):
-    """Detects unusual stock changes in counts that arrive in the order of their load dates.
+class InventoryAnomalyStream(RescoringStream):
+    """Detects unusual stock changes, however the counts are divided into batches.
 
-    A count may be up to a week late, so the days from a week before the newest load date on are
-    still open: their anomalies are stored at once and revised with every batch. Older days are
-    final, and the job remembers only the last 31 counts of each series from them. Counts that
-    can't take part are set aside with the reason.
+    A count is set aside, with the reason, if it is undated or was loaded more than a week late.
+    That depends on the count alone. Every other takes its place in its series, copies only once.
     """
 
     source = "raw_inventory_snapshots"
+    order = ("snapshot_date", "snapshot_id")
+    look_back = COUNTS_LOOKED_BACK
+    # A count that is at most a week late falls into this month or the last.
+    open_months = 2
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        super().__init__(spark, out_dir)
-        self.anomalies = self.table("inventory_anomalies", month_number("snapshot_date"))
+        super().__init__(spark, out_dir, "inventory_anomalies")
+        self.history = self.table("counts", month_number("snapshot_date"))
         self.set_aside = self.table("set_aside_counts", month_number("load_date"))
-        self.recent = self.table("recent_counts")
-
-    def apply(self, batch: Batch) -> None:
-        if batch.is_new_to(self.recent):
-            self._take_in(batch)
-        open_from = self.recent.notes()["open_from"]
-        updates = {self.anomalies: self._revise, self.set_aside: self._put_aside}
-        lacking = filter(batch.is_new_to, updates)
-        side_by_side(self.spark, lambda table: updates[table](batch, open_from), lacking)
-
-    def _take_in(self, batch: Batch) -> None:
-        """Add the batch to the remembered counts, and forget those that no open day looks at."""
-        open_from = self.recent.notes().get("next_open_from", date.min.isoformat())
-        counts = batch.rows.where(_refusal(open_from).isNull()).select(*SERIES, *COUNT)
-        if self.recent.exists():
-            known = self.recent.read()
-            lead_in = latest_counts(known.where(~_is_open(open_from)), COUNTS_LOOKED_BACK)
-            still_open = known.where(_is_open(open_from)).unionByName(counts)
-            counts = lead_in.unionByName(still_open.distinct())
-        else:
-            counts = counts.distinct()
-        newest_week = F.date_sub(F.max("load_date"), RECENT_DAYS).cast("string")
-        (next_open_from,) = batch.rows.agg(F.greatest(newest_week, F.lit(open_from))).first()
-        horizon = {"open_from": open_from, "next_open_from": next_open_from}
-        self.recent.replace(counts, batch.notes | horizon)
-
-    def _put_aside(self, batch: Batch, open_from: str) -> None:
-        refused = batch.rows.withColumn("reason", _refusal(open_from)).dropna(subset="reason")
-        self.set_aside.append_new(refused, ["snapshot_id"], "load_date", batch.notes)
-
-    def _revise(self, batch: Batch, open_from: str) -> None:
-        scored = inventory_anomalies(self.recent.read())
-        found = scored.where(F.col("is_anomaly") & _is_open(open_from))
-        found = found.drop("prev_units_on_hand", "is_anomaly")
-        first_month = int(f"{date.fromisoformat(open_from):%Y%m}")
-        open_months = [month for month in self.anomalies.parts() if month >= first_month]
-        if open_months:
-            found = found.unionByName(self.anomalies.read(open_months).where(~_is_open(open_from)))
-        self.anomalies.replace_parts(open_months, found, batch.notes)
-
-    def result(self) -> DataFrame:
-        return self.anomalies.read()
-
-
-def _is_open(open_from: str) -> Column:
-    return F.col("snapshot_date") >= F.lit(open_from).cast("date")
-
 
-def _refusal(open_from: str) -> Column:
-    """Why a count is set aside, or null if it takes part."""
-    return (
-        F.when(F.col("snapshot_date").isNull(), "undated")
-        .when(F.datediff("load_date", "snapshot_date") > RECENT_DAYS, "too_late")
-        .when(~_is_open(open_from), "out_of_load_order")
-    )
+    def record(self, batch: Batch) -> DataFrame:
+        delay = F.datediff("load_date", "snapshot_date")
+        reason = F.when(F.isnull("snapshot_date"), "undated").when(delay > RECENT_DAYS, "too_late")
+        counts = batch.rows.where(reason.isNull()).select(*SERIES, *COUNT)
+        refused = batch.rows.withColumn("reason", reason).dropna(subset="reason")
+        additions = {
+            self.history: (counts, "snapshot_date"),
+            self.set_aside: (refused, "load_date"),
+        }
+
+        def add(table: Table) -> None:
+            rows, rising = additions[table]
+            table.append_new(rows, ["snapshot_id"], rising, batch.notes)
+
+        side_by_side(self.spark, add, filter(batch.is_new_to, additions))
+        return counts
+
+    def detect(self, steps: DataFrame) -> DataFrame:
+        found = inventory_anomalies(steps).where("is_anomaly")
+        return found.drop("prev_units_on_hand", "is_anomaly")

@@ -1,7 +1,7 @@
 """Streams of sales lines and of the stores' sales files.
 
 A sales line may come months late and still counts, so no watermark could ever drop state. These
-jobs therefore keep their state in the stored tables and rewrite only the months that change.
+jobs therefore keep their state in the stored tables and append only what a batch changes.
 """
 
 from __future__ import annotations
@@ -9,20 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gondola.functions.dates import UNDATED_MONTH, month_number
+from gondola.functions.dates import month_number
 from gondola.functions.numbers import ratio
-from gondola.operators.ordering import first_rows
 from gondola.plans.models import Tables
-from gondola.session import cut_lineage, side_by_side
+from gondola.session import side_by_side
 from gondola.sources import sales_files
 from gondola.sources.schemas import SERIES
 from gondola.streaming.base import Batch, StreamJob
+from gondola.streaming.rescoring import RescoringStream
 from gondola.warehouse import facts
 from gondola.warehouse.anomalies import HISTORY_ROWS, sales_anomalies
 
 DAY = (*SERIES, "sale_date")
-# Late lines rarely reach further back than this. One that does costs a pass over all older days.
-USUALLY_OPEN_MONTHS = 8
 
 
 class FactSalesStream(StreamJob):
@@ -48,11 +46,15 @@ class FactSalesStream(StreamJob):
         return self.fact.read().drop("load_date")
 
 
+def _sum_per_day(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*DAY).agg(*(F.sum(name).alias(name) for name in rows.drop(*DAY).columns))
+
+
 class SalesDailyStream(StreamJob):
     """Keeps sales per store, SKU and day current. A late line revises its own day."""
 
     source = "raw_sales_transactions"
-    # Stored per day: sums only, so that a batch can simply be added.
+    # Stored per day: sums only, so that a batch's own sums can simply be appended.
     amounts = {
         "daily_units_sold": "units_sold",
         "daily_revenue": "revenue",
@@ -63,23 +65,15 @@ class SalesDailyStream(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str):
         super().__init__(spark, out_dir)
-        self.daily = self.table("sales_daily", month_number("sale_date"))
+        self.daily = self.change_log("sales_daily", _sum_per_day, month_number("sale_date"))
 
     def apply(self, batch: Batch) -> None:
-        self.add_to_days(batch, self.daily.parts_of(batch.rows))
-
-    def add_to_days(self, batch: Batch, months: list[int]) -> None:
-        if not batch.is_new_to(self.daily):
-            return
-        amounts = (F.expr(amount).alias(name) for name, amount in self.amounts.items())
-        summands = batch.rows.select(*DAY, *amounts)
-        if self.daily.exists():
-            summands = self.daily.read(months).unionByName(summands)
-        days = summands.groupBy(*DAY).agg(*(F.sum(name).alias(name) for name in self.amounts))
-        self.daily.replace_parts(months, days, batch.notes)
+        if batch.is_new_to(self.daily):
+            amounts = (F.expr(amount).alias(name) for name, amount in self.amounts.items())
+            self.daily.add(_sum_per_day(batch.rows.select(*DAY, *amounts)), batch.notes)
 
     def result(self) -> DataFrame:
-        return self.daily.read().select(
+        return self.daily.current().select(
             *DAY,
             "daily_units_sold",
             "daily_revenue",
@@ -88,55 +82,31 @@ class SalesDailyStream(StreamJob):
         )
 
 
-class SalesAnomalyStream(SalesDailyStream):
-    """Detects sales spikes and drops, and revises or withdraws them when late lines come.
+class SalesAnomalyStream(RescoringStream):
+    """Detects sales spikes and drops, and revises or withdraws them when late lines come."""
 
-    A batch rescores the months from the first one that it changed. Older history matters only
-    through each series' last 30 days, which are kept apart, so the work doesn't grow with it.
-    """
-
-    amounts = {"daily_units_sold": "units_sold"}
+    source = "raw_sales_transactions"
+    order = ("sale_date",)
+    look_back = HISTORY_ROWS
+    # Late lines rarely reach further back.
+    open_months = 8
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        super().__init__(spark, out_dir)
-        self.anomalies = self.table("sales_anomalies", month_number("sale_date"))
-        self.lead_in = self.table("lead_in_days")
+        super().__init__(spark, out_dir, "sales_anomalies")
+        self.history = self.change_log("daily_units", _sum_per_day, month_number("sale_date"))
 
-    def apply(self, batch: Batch) -> None:
-        changed = self.daily.parts_of(batch.rows)
-        self.add_to_days(batch, changed)
-        if not batch.is_new_to(self.anomalies):
-            return
-        # A change reaches all later days of its series, and the undated day is the very last.
-        months, first_changed = self.daily.parts(), min(changed, default=UNDATED_MONTH)
-        first_read = min([first_changed, *months[-USUALLY_OPEN_MONTHS:]])
-        recent = self.daily.read([month for month in months if month >= first_read])
-        found = (
-            sales_anomalies(self._lead_in(first_read).unionByName(recent))
-            .where(F.col("is_anomaly") & (month_number("sale_date") >= first_changed))
-            .select(*DAY, "daily_units_sold", "z_score", "anomaly_type")
-        )
-        rescored = [month for month in months if month >= first_changed]
-        self.anomalies.replace_parts(rescored, found, batch.notes)
-
-    def _lead_in(self, before: int) -> DataFrame:
-        """Each series' last 30 days before a month. Only moving back reads all older months."""
-        older = [month for month in self.daily.parts() if month < before]
-        stored_before = self.lead_in.notes().get("before")
-        if stored_before is None and not older:
-            return self.daily.read(older)
-        if stored_before is None or stored_before > before:
-            days = self.daily.read(older)
-        elif stored_before < before:
-            since = [month for month in older if month >= stored_before]
-            days = self.lead_in.read().unionByName(self.daily.read(since))
-        else:
-            return self.lead_in.read()
-        last_days = first_rows(days, SERIES, [F.desc("sale_date")], HISTORY_ROWS)
-        return self.lead_in.replace(last_days, {"before": before}).read()
+    def record(self, batch: Batch) -> DataFrame:
+        lines = batch.rows.select(*DAY, F.col("units_sold").alias("daily_units_sold"))
+        if batch.is_new_to(self.history):
+            self.history.add(_sum_per_day(lines), batch.notes)
+        return lines
 
-    def result(self) -> DataFrame:
-        return self.anomalies.read()
+    def steps(self, history: DataFrame) -> DataFrame:
+        return _sum_per_day(history)
+
+    def detect(self, steps: DataFrame) -> DataFrame:
+        found = sales_anomalies(steps).where("is_anomaly")
+        return found.select(*DAY, "daily_units_sold", "z_score", "anomaly_type")
 
 
 class SalesFileStream(StreamJob):
@@ -156,7 +126,13 @@ class SalesFileStream(StreamJob):
         files = batch.rows.dropDuplicates(["file_id"])
         if self.ledger.exists():
             files = files.join(self.ledger.read(), "file_id", "left_anti")
-        validated = cut_lineage(sales_files.validate_lines(files))
+        validated = sales_files.validate_lines(files).persist()
+        try:
+            self._load(batch, files, validated)
+        finally:
+            validated.unpersist()
+
+    def _load(self, batch: Batch, files: DataFrame, validated: DataFrame) -> None:
         outputs = {
             self.lines: sales_files.accepted_lines(validated).select(*sales_files.LOADED_COLUMNS),
             self.quarantine: sales_files.rejected_lines(validated),

@@ -1,4 +1,4 @@
-"""Single warehouse models, computed straight from the source tables in `data_dir`.
+"""Single warehouse models, computed from the source tables and built models in `data_dir`.
 
 Models that are tables are stored under `out_dir`, replacing their last version, and returned as
 stored. Without `out_dir` they go to a new folder under `spark.checkpoint.dir`.
@@ -8,24 +8,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gondola.plans.models import LiveModels
+from gondola.plans.models import MODELS, ModelTables, model_table
 from gondola.session import output_folder
-from gondola.sources.tables import store
 from gondola.warehouse import quality
 
 
 def _build(name: str, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
-    return store(LiveModels(spark, data_dir)[name], f"{output_folder(spark, out_dir)}/{name}")
+    rows = MODELS[name].compute(ModelTables(spark, data_dir))
+    return model_table(spark, output_folder(spark, out_dir), name).replace(rows).read()
 
 
 def stg_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promotions with typed start and end dates; text that is no date becomes null."""
-    return LiveModels(spark, data_dir)["stg_promotions"]
+    return ModelTables(spark, data_dir)["stg_promotions"]
 
 
 def stg_demand_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planning system's forecasts with the day on which each was made."""
-    return LiveModels(spark, data_dir)["stg_demand_forecasts"]
+    return ModelTables(spark, data_dir)["stg_demand_forecasts"]
 
 
 def dim_stores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -126,9 +126,9 @@ def mart_shelf_swap_recommendations(
 
 def warehouse_tests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run all declared key and relationship tests and store one result per test."""
-    return quality.run_tests(LiveModels(spark, data_dir), output_folder(spark, out_dir)).results
+    return quality.run_tests(ModelTables(spark, data_dir), output_folder(spark, out_dir)).results
 
 
 def warehouse_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys, null keys and orphans behind the failed tests."""
-    return quality.offending_values(LiveModels(spark, data_dir))
+    return quality.offending_values(ModelTables(spark, data_dir))

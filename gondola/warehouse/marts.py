@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from gondola.functions.numbers import percent
 from gondola.operators.joins import attach, lookup
 from gondola.sources.schemas import SERIES
-from gondola.warehouse.facts import with_supplier
 from gondola.warehouse.features import SUPPLIER_CONTEXT
 
 # A product that sold more than this across the chain has proven that it can sell.
@@ -21,10 +20,12 @@ SALES_TOTALS = ("total_units_sold", "total_revenue", "total_gross_margin", "prom
 def by_region_and_category(rows: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Add the store and product attributes by which the marts are grouped."""
     located = lookup(rows, stores, "store_id", "region", "store_format")
-    return lookup(located, products, "sku_id", "category", "is_perishable")
+    return lookup(located, products, "sku_id", "category", "is_perishable", "supplier_id")
 
 
-def sales_per_sku(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+def sales_per_sku(
+    sales: DataFrame, stores: DataFrame, products: DataFrame, *more: Column
+) -> DataFrame:
     """The sales mart's sums per SKU. Unlike distinct counts, they can be added up across loads."""
     promo_revenue = F.when(F.col("is_promoted"), F.col("revenue")).otherwise(0.0)
     return (
@@ -36,6 +37,7 @@ def sales_per_sku(sales: DataFrame, stores: DataFrame, products: DataFrame) -> D
             F.sum("revenue").alias("total_revenue"),
             F.sum("gross_margin").alias("total_gross_margin"),
             F.sum(promo_revenue).alias("promo_revenue"),
+            *more,
         )
     )
 
@@ -76,9 +78,9 @@ def stockout_summary(
     stockouts: DataFrame, stores: DataFrame, products: DataFrame, suppliers: DataFrame
 ) -> DataFrame:
     """Stock-outs, their losses and their suppliers' quality by place, category and cause."""
-    supplied = with_supplier(stockouts, products, suppliers, *SUPPLIER_CONTEXT)
+    placed = by_region_and_category(stockouts, stores, products)
     return (
-        by_region_and_category(supplied, stores, products)
+        lookup(placed, suppliers, "supplier_id", *SUPPLIER_CONTEXT)
         .groupBy("region", "store_format", "category", "root_cause")
         .agg(
             F.count("*").alias("stockout_events"),
@@ -95,10 +97,10 @@ def replenishment_performance(
     orders: DataFrame, stores: DataFrame, products: DataFrame, suppliers: DataFrame
 ) -> DataFrame:
     """Order volume, fulfilment, delay and cost by region, category, supplier name and trigger."""
-    supplied = with_supplier(orders, products, suppliers, "supplier_name")
+    placed = by_region_and_category(orders, stores, products)
     ordered, received = F.sum("units_ordered"), F.sum("units_received")
     return (
-        by_region_and_category(supplied, stores, products)
+        lookup(placed, suppliers, "supplier_id", "supplier_name")
         .groupBy("region", "category", "supplier_name", "trigger_type")
         .agg(
             F.count("*").alias("order_count"),

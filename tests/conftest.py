@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import logging
+
 import pytest
 
 from gondola.session import local_session
@@ -42,3 +44,10 @@ def odd_dir(tmp_path_factory, odd_rows):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def job_log(caplog):
+    """What the jobs report to their log during a test."""
+    caplog.set_level(logging.INFO, "gondola")
+    return caplog

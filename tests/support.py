@@ -28,6 +28,8 @@ ARROW_TYPES = {
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -104,3 +106,20 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(
         map(tuple, chosen.collect()), key=lambda row: [(cell is not None, cell) for cell in row]
     )
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a plan without shuffles and count the rows that it had to read from Parquet files."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(
+        scan.metrics().apply("numOutputRows").value()
+        for scan in scans
+        if "parquet" in scan.nodeName()
+    )
+
+
+def rows_stored(folder: Path) -> int:
+    """The rows in all table files that were ever written under a folder."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.glob("**/data-*/**/*.parquet"))

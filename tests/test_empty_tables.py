@@ -11,15 +11,19 @@ ROWS_WITHOUT_DATA = {
     "daily_alerts": 0,
     "exploration_report": 9,
     "feature_validation_report": 1,
+    "inventory_reconciliation": 0,
     "iqr_outliers": 3,
     "merge_sales_corrections": 0,
     "merge_stockout_updates": 0,
     "naive_forecast_errors": 3,
     "refresh_sales_performance": 0,
     "refresh_stockout_labels": 0,
+    "reorder_proposals": 0,
     "sample_lead_time_pairs": 0,
+    "sample_sales": 0,
     "shortfall_revalidation": 2,
     "stockout_alert_replay": 0,
+    "stockout_feature_drift": 0,
     "stockout_logistic_fit": 0,
     "stockout_scaled_features": 0,
     "supply_rule_metrics": 4,

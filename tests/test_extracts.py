@@ -1,36 +1,46 @@
 """Loading CSV extracts. The file contents are made up for the tests, some broken on purpose."""
 
 import gzip
+from dataclasses import replace
 
 import pytest
 
+from gondola.sources import extracts
 from gondola.sources.extracts import extract_path, load_extracts, read_extract, write_csv
 from gondola.sources.raw import SourceError, read_source
 from gondola.sources.schemas import EXTRACTS
+from gondola.sources.tables import Table
 from tests.support import assert_same_rows, rows_of
 
 STORE_HEADER = ",".join(EXTRACTS["raw_stores"])
 
 
 def test_every_table_survives_csv_and_a_second_load(spark, odd_dir, odd_rows, tmp_path):
-    extracts, warehouse = f"{tmp_path}/extracts", f"{tmp_path}/warehouse"
+    folder, warehouse = f"{tmp_path}/extracts", f"{tmp_path}/warehouse"
     for table in EXTRACTS:
-        write_csv(read_source(spark, odd_dir, table), extract_path(extracts, table))
-    load_extracts(spark, extracts, warehouse, ["raw_stores"])
-    report = load_extracts(spark, extracts, warehouse).collect()
+        write_csv(read_source(spark, odd_dir, table), extract_path(folder, table))
+    load_extracts(spark, folder, warehouse, ["raw_stores"])
+    report = load_extracts(spark, folder, warehouse).collect()
     for table in EXTRACTS:
         assert_same_rows(read_source(spark, warehouse, table), read_source(spark, odd_dir, table))
 
     assert len(report) == sum(map(len, EXTRACTS.values()))
-    for table, column, rows, nulls, characters in report:
+    for table, column, _, rows, nulls, characters in report:
         values = [row[column] for row in odd_rows[table]]
         is_text = EXTRACTS[table][column] == "string"
         assert (rows, nulls) == (len(values), values.count(None))
         assert characters == (sum(len(text or "") for text in values) if is_text else None)
 
 
-@pytest.mark.parametrize("split_above", [0, 10**9], ids=["split", "whole"])
-def test_files_are_united_by_column_name(spark, tmp_path, split_above):
+@pytest.fixture(params=["40", "1g"], ids=["split", "whole"])
+def reader(spark, request):
+    """A session that cuts files into pieces of a few lines, and one that leaves them whole."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", request.param)
+    return session
+
+
+def test_files_are_united_by_column_name(reader, tmp_path, job_log):
     folder = tmp_path / "stores.csv"
     folder.mkdir()
     (folder / "full.csv").write_text(f'{STORE_HEADER}\n1,"a,""b""",North,,,,,,,\n2,"",,,,,,,,')
@@ -39,7 +49,8 @@ def test_files_are_united_by_column_name(spark, tmp_path, split_above):
     (folder / "breaks.csv").write_bytes(b'store_id,store_name\n4,"d\r\ne"\n')
     (folder / "packed.csv.gz").write_bytes(gzip.compress(b"store_name,store_id\n f ,5\n"))
     (folder / "empty.csv").write_bytes(b"")
-    stores = read_extract(spark, str(tmp_path), "raw_stores", split_above)
+    stores = read_extract(reader, str(tmp_path), "raw_stores").rows
+    assert "column extra of raw_stores is extra" in job_log.text
     assert dict(stores.dtypes) == EXTRACTS["raw_stores"]
     assert rows_of(stores, "store_id", "store_name", "region") == [
         (1, 'a,"b"', "North"),
@@ -50,23 +61,74 @@ def test_files_are_united_by_column_name(spark, tmp_path, split_above):
     ]
 
 
+@pytest.mark.parametrize(
+    "names",
+    [["a", "#b"], ["a\nb", '\r\n\n"\n', "c\r", f"\n{STORE_HEADER}\n"]],
+    ids=["one line each", "line breaks"],
+)
+def test_line_ends_and_empty_lines_change_nothing(reader, tmp_path, names):
+    expected = list(enumerate(names * 4))
+    ends = ["\r\n", "\n", "\n\n", "\r\n\r\n", "\n\r\n"]
+    quoted = ((number, name.replace('"', '""')) for number, name in expected)
+    lines = (f'{number},"{name}",,,,,,,,{number}{ends[number % 5]}' for number, name in quoted)
+    (tmp_path / "stores.csv").write_bytes(f"{STORE_HEADER}\r\n{''.join(lines)}".encode())
+    load_extracts(reader, str(tmp_path), str(tmp_path), ["raw_stores"])
+    stores = read_source(reader, str(tmp_path), "raw_stores")
+    assert rows_of(stores, "sq_footage", "store_name") == expected
+
+
 def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
     lines = (f'{number},"{"x," * 250}",,,,,,,,' for number in range(20_000))
     (tmp_path / "stores.csv").write_text("\n".join([STORE_HEADER, *lines]))
-    stores = read_extract(spark, str(tmp_path), "raw_stores", split_above=1000)
+    stores = read_extract(spark, str(tmp_path), "raw_stores").rows
     assert stores.rdd.getNumPartitions() > 1
     assert rows_of(stores, "store_id") == [(number,) for number in range(20_000)]
 
 
-@pytest.mark.parametrize("bad_line", ["two,b,,,,,,,,", "2,b"], ids=["wrong type", "cut short"])
-def test_a_malformed_extract_leaves_the_last_load_in_place(spark, tmp_path, bad_line):
-    extract, warehouse = tmp_path / "stores.csv", f"{tmp_path}/warehouse"
+@pytest.mark.parametrize(
+    "bad_line, complaint",
+    [
+        ("two,b,,,,,,,,", "MALFORMED_RECORD"),
+        ("2,b", "MALFORMED_RECORD"),
+        ("2,b,,,,,,,,,,", "MALFORMED_RECORD"),
+        ("   ", "MALFORMED_RECORD"),
+        ('2,"b,,,,,,,,', "never closed"),
+        ('2,5" disk,,,,,,,,\n3,8" disk,,,,,,,,', "misplaced quotes"),
+        (STORE_HEADER, "repeats that header"),
+    ],
+)
+def test_a_malformed_extract_is_not_published(reader, tmp_path, bad_line, complaint):
+    (tmp_path / "stores.csv").write_text(f"{STORE_HEADER}\n1,a,,,,,,,,\n{bad_line}\n")
+    with pytest.raises(Exception, match=complaint):
+        load_extracts(reader, str(tmp_path), str(tmp_path), ["raw_stores"])
+    assert not Table(reader, f"{tmp_path}/raw_stores").exists()
+
+
+def test_a_load_that_loses_rows_leaves_the_last_one_in_place(spark, tmp_path, monkeypatch):
+    extract, folder = tmp_path / "stores.csv", str(tmp_path)
     extract.write_text(f"{STORE_HEADER}\n1,a,,,,,,,,\n")
-    load_extracts(spark, str(tmp_path), warehouse, ["raw_stores"])
-    extract.write_text(f"{STORE_HEADER}\n{bad_line}\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        load_extracts(spark, str(tmp_path), warehouse, ["raw_stores"])
-    assert rows_of(read_source(spark, warehouse, "raw_stores"), "store_id") == [(1,)]
+    load_extracts(spark, folder, folder, ["raw_stores"])
+    extract.write_text(f"{STORE_HEADER}\n2,b,,,,,,,,\n3,c,,,,,,,,\n")
+    whole = read_extract(spark, folder, "raw_stores")
+    lossy = replace(whole, rows=whole.rows.limit(1))
+    monkeypatch.setattr(extracts, "read_extract", lambda *_: lossy)
+    with pytest.raises(ValueError, match="would get 1 rows, not 2"):
+        load_extracts(spark, folder, folder, ["raw_stores"])
+    assert rows_of(read_source(spark, folder, "raw_stores"), "store_id") == [(1,)]
+
+
+@pytest.mark.parametrize("delimiter", [";", "\t", "|"])
+def test_a_drifted_extract_keeps_and_reports_its_columns(spark, tmp_path, delimiter):
+    text = 'Mgr. `Name`,store_id\n" 007,\nx",1\n,2\n'.replace(",", delimiter)
+    (tmp_path / "stores.csv").write_text(text)
+    chosen, folder = {"raw_stores": delimiter}, str(tmp_path)
+    report = load_extracts(spark, folder, folder, chosen, chosen, drifted=True).collect()
+    figures = {row.column_name: row[2:] for row in report}
+    assert figures["store_id"] == ("declared", 2, 0, None)
+    assert figures["city"] == ("absent", 2, 2, 0)
+    assert figures["mgr. `name`"] == ("extra", 2, 1, 7)
+    stored = Table(spark, f"{folder}/raw_stores").read().collect()
+    assert {(row[0], row[-1]) for row in stored} == {(1, f" 007{delimiter}\nx"), (2, None)}
 
 
 def test_missing_extracts_and_columns_are_refused(spark, tmp_path):

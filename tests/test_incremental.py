@@ -6,57 +6,78 @@ import pytest
 from pyspark.sql import functions as F
 
 from gondola.definitions import sql_definitions
-from gondola.incremental import labels, sales, stockouts
-from gondola.incremental.id_ranges import open_by_id
+from gondola.incremental import jobs, labels, sales, stockouts
 from gondola.incremental.sales_mart import SalesMart
-from gondola.plans.models import LiveModels
+from gondola.plans.models import ModelTables
 from gondola.sources.tables import Table
-from tests.support import assert_same_rows, day, rows_of, run_sql, source_frame
+from tests.support import (
+    assert_same_rows,
+    day,
+    rows_of,
+    rows_stored,
+    run_sql,
+    source_frame,
+    write_sources,
+)
 
 STATEMENTS = sql_definitions()
 
 
 def test_corrections_may_come_twice_and_out_of_order(spark, odd_dir, tmp_path):
-    tables, path = LiveModels(spark, odd_dir), f"{tmp_path}/sales"
+    tables, path = ModelTables(spark, odd_dir), f"{tmp_path}/sales"
     created = sales.create_sales_table(tables["stg_sales_transactions"], path, width=500)
-    uncorrected_files = created.read([3]).inputFiles()
+    lines = rows_stored(tmp_path)
     quarantine = Table(spark, f"{tmp_path}/quarantine")
     for chosen in ("arrived_at > '2025-06-15'", "file_id % 2 = 0", "arrived_at < '2025-06-15'"):
         files = tables["raw_sales_files"].where(chosen)
-        sales.apply_corrections(open_by_id(spark, path), quarantine, files)
+        sales.apply_corrections(sales.open_sales_table(spark, path), quarantine, files)
     merged = sales.current_sales(created)
     assert_same_rows(merged, run_sql(odd_dir, STATEMENTS["merge_sales_corrections"]))
     assert_same_rows(quarantine.read(), run_sql(odd_dir, STATEMENTS["sales_file_rejects"]))
-    assert uncorrected_files and created.read([3]).inputFiles() == uncorrected_files
+    changed, merges = merged.where("origin != 'kept'").count(), 3
+    assert rows_stored(tmp_path / "sales") - lines <= merges * changed < lines / 10
 
 
 def test_an_open_report_never_reopens_a_closed_event(spark, odd_dir, tmp_path):
-    reports = LiveModels(spark, odd_dir)["fact_stockouts"]
+    reports = ModelTables(spark, odd_dir)["fact_stockouts"]
     events = stockouts.create_event_table(reports.where("not is_ongoing"), str(tmp_path), width=20)
     for _ in range(2):
         stockouts.apply_reports(events, reports.where("is_ongoing"))
-    assert_same_rows(events.read(), run_sql(odd_dir, STATEMENTS["merge_stockout_updates"]))
+    assert_same_rows(events.current(), run_sql(odd_dir, STATEMENTS["merge_stockout_updates"]))
 
 
 def test_a_load_counts_once_and_replaces_only_its_months(spark, odd_dir, tmp_path):
-    tables = LiveModels(spark, odd_dir)
-    fact, masters = tables["fact_sales"], (tables["dim_stores"], tables["dim_products"])
-    late = F.expr("month(sale_date) <=> 3 and transaction_id % 2 = 0")
+    tables = ModelTables(spark, odd_dir)
+    masters = tables["dim_stores"], tables["dim_products"]
+    late = F.expr("month(sale_date) <=> 3 and transaction_id % 2 = 0").cast("int")
+    loads = {"load": late + 1, "load_date": F.date_add(F.lit(day(0)), late)}
+    fact = tables["fact_sales"].withColumns(loads)
     stopping = SalesMart(spark, str(tmp_path))
-    stopping.apply_load(1, fact.where(~late), *masters)
+    stopping.refresh(fact, *masters, before=day(1))
     april_files = stopping.mart.read([2025_04]).inputFiles()
     stopping.mart.replace_parts = Mock(side_effect=OSError("stop"))
     with pytest.raises(OSError, match="stop"):
-        stopping.apply_load(2, fact.where(late), *masters)
+        stopping.refresh(fact, *masters)
 
     resumed = SalesMart(spark, str(tmp_path))
     for _ in range(2):
-        resumed.apply_load(2, fact.where(late), *masters)
-    assert resumed.applied_loads() == [1, 2]
+        resumed.refresh(fact, *masters)
+    assert list(resumed.applied_loads()) == ["2025-01-01", "2025-01-02"]
     assert_same_rows(resumed.mart.read().drop("last_load"), tables["mart_sales_performance"])
     assert april_files and resumed.mart.read([2025_04]).inputFiles() == april_files
 
 
+def test_the_mart_follows_a_growing_source_even_within_a_load_date(spark, odd_rows, tmp_path):
+    lines = sorted(odd_rows["raw_sales_transactions"], key=lambda line: line["load_date"])
+    dates = [line["load_date"] for line in lines]
+    mid_day = next(n for n in range(len(lines) // 2, len(lines)) if dates[n] == dates[n - 1])
+    for count in (dates.index(dates[len(lines) // 3]), mid_day, len(lines)):
+        arrived = odd_rows | {"raw_sales_transactions": lines[:count]}
+        data_dir = write_sources(tmp_path / f"source-{count}", **arrived)
+        mart = jobs.refresh_sales_performance(spark, data_dir, f"{tmp_path}/mart")
+        assert_same_rows(mart, run_sql(data_dir, STATEMENTS["refresh_sales_performance"]))
+
+
 def test_labels_are_overturned_across_months_and_late_counts_see_old_events(spark, tmp_path):
     def counts(*numbers):
         base = {"store_id": 1, "sku_id": 1, "units_on_hand": 5}

@@ -1,20 +1,24 @@
 """Models are checked against exact solutions, on held-out rows, and through saving and loading."""
 
 import random
+from dataclasses import replace
+from datetime import timedelta
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gondola.definitions import sql_definitions
-from gondola.ml import backtest, jobs, stockout
-from gondola.ml.datasets import LABEL, STOCKOUT, TEST_PERIOD_START
+from gondola.ml import backtest, demand, jobs, stockout
+from gondola.ml.datasets import FORECAST, LABEL, STOCKOUT, TEST_PERIOD_START, UNITS
 from gondola.ml.encoding import Encoder
 from gondola.ml.metrics import classification_metrics
-from gondola.ml.models import FULL_SIZE, Ensemble, ModelStore, Sizes
-from gondola.plans.models import LiveModels
+from gondola.ml.models import FULL_SIZE, Ensemble, ModelStore, Sizes, Trainer
+from gondola.plans.models import ModelTables
 from gondola.session import small_frame
 from gondola.sources.tables import Table
+from gondola.warehouse.features import with_day_context
 from tests.support import assert_same_rows, data_folder, rows_of, run_sql
 
 STATEMENTS = sql_definitions()
@@ -23,7 +27,7 @@ SMALL = Sizes(forest=Ensemble(10, depth=6), boosted=Ensemble(5, depth=4), demand
 
 @pytest.fixture(scope="module")
 def odd_set(spark, odd_dir, tmp_path_factory):
-    return STOCKOUT.store(LiveModels(spark, odd_dir), str(tmp_path_factory.mktemp("set")))
+    return STOCKOUT.store(ModelTables(spark, odd_dir), str(tmp_path_factory.mktemp("set")))
 
 
 def test_default_ensembles_have_their_documented_sizes():
@@ -46,13 +50,43 @@ def test_roc_area_is_the_share_of_rightly_ordered_pairs(spark):
 def test_encoding_handles_unseen_constant_and_missing_features(odd_set):
     train = odd_set.withColumn("days_of_supply", F.lit(None).cast("double"))
     encoder = Encoder.fit(STOCKOUT, train.withColumn("reliability_score", F.lit(0.1)))
-    assert encoder.categories == {"category": sorted(encoder.categories["category"])}
+    by_value = rows_of(encoder.codes, "feature_value", "code")
+    assert [code for _, code in by_value] == list(range(len(by_value)))
     assert (encoder.means["reliability_score"], encoder.deviations["reliability_score"]) == (0.1, 1)
-    unseen = odd_set.withColumn("category", F.lit("Unseen"))
+    unseen = encoder.with_codes(odd_set.withColumn("category", F.lit("Unseen")))
     assert rows_of(unseen.select(*encoder.filled()).select("category").distinct()) == [(-1.0,)]
     assert set(rows_of(unseen.select(*encoder.standardised()), "days_of_supply")) == {(0.0,)}
 
 
+def test_any_number_of_categories_is_encoded(spark):
+    rows = spark.range(10_001).selectExpr("id", "lpad(id, 5, '0') as category", f"0 as {LABEL}")
+    encoder = Encoder.fit(replace(STOCKOUT, features=("category",)), rows)
+    coded = encoder.with_codes(rows).select("id", *encoder.filled())
+    assert rows_of(coded) == [(number, number) for number in range(10_001)]
+
+
+def test_a_forest_does_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    def scores(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", cores)
+        rows = STOCKOUT.rows(ModelTables(session, data_folder("sf0.01"))).repartition(cores)
+        forest = stockout.StockoutTrainer(rows, SMALL).fit_named("forest")
+        return forest.predict(rows, "risk").select("snapshot_id", "risk")
+
+    assert_same_rows(scores(2), scores(7))
+
+
+def test_the_demand_model_fits_heavily_repeated_rows(spark, tmp_path):
+    features = dict.fromkeys(FORECAST.features, F.lit(0))
+    features |= dict.fromkeys(FORECAST.text_features, F.lit("a"))
+    features |= {"units_lag_1d": F.col("id") % 10, UNITS: F.col("id") % 10 * 10}
+    rows, models = spark.range(10_000).withColumns(features), ModelStore(spark, str(tmp_path))
+    demand.train_demand_model(rows, models, Sizes(demand=Ensemble(1, depth=5)))
+    fitted = models.load(demand.DEMAND_MODEL).predict(rows, "fitted")
+    assert fitted.where(F.abs(F.col("fitted") - F.col(UNITS)) > 1e-9).count() == 0
+
+
 def newton_logistic(features, labels):
     design = np.column_stack([features, np.ones(len(labels))])
     weights = len(labels) / (2 * np.bincount(labels)[labels])
@@ -67,7 +101,7 @@ def newton_logistic(features, labels):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", None], ids=["sample chain", "odd rows"])
-def test_logistic_fit_reaches_the_minimum_that_newton_finds(spark, odd_dir, scale):
+def test_logistic_fit_reaches_the_minimum_that_newton_finds(spark, odd_dir, scale, job_log):
     data_dir = data_folder(scale) if scale else odd_dir
     scaled = run_sql(data_dir, STATEMENTS["stockout_scaled_features"]).to_pandas()
     train = scaled[scaled.side == "train"]
@@ -75,6 +109,7 @@ def test_logistic_fit_reaches_the_minimum_that_newton_finds(spark, odd_dir, scal
     expected = dict(zip([*STOCKOUT.features, "intercept"], exact, strict=True))
     fitted = dict(jobs.stockout_logistic_fit(spark, data_dir).collect())
     assert fitted == pytest.approx(expected, rel=1e-3, abs=2e-4)
+    assert "converged after" in job_log.text
 
 
 def test_one_label_gives_no_coefficients_and_no_risk(odd_set):
@@ -84,10 +119,12 @@ def test_one_label_gives_no_coefficients_and_no_risk(odd_set):
     assert set(rows_of(forest.predict(never, "risk"), "risk")) == {(0.0,)}
 
 
-def test_classifiers_beat_the_majority_on_later_counts(spark, tmp_path):
+def test_classifiers_beat_the_majority_on_later_counts(spark, tmp_path, job_log):
     out_dir = str(tmp_path)
     for train in (jobs.train_stockout_baselines, jobs.train_stockout_boosted):
         train(spark, data_folder("sf0.01"), out_dir, SMALL)
+    for report in ("negatives per positive", "importance in boosted_ratio", "'side': 'test'"):
+        assert report in job_log.text
     compared = Table(spark, f"{out_dir}/model_comparison").read().collect()
     assert sorted(row.model for row in compared) == sorted(stockout.BASELINES + stockout.BOOSTED)
     total = Table(spark, f"{out_dir}/stockout_set").read().count()
@@ -129,7 +166,7 @@ def test_scores_survive_saving_and_depend_on_no_test_row(spark, odd_set, tmp_pat
 def test_threshold_sweep_matches_a_search_through_all_scores(spark, odd_dir, odd_set):
     scores = odd_set.where(F.col("snapshot_date") >= TEST_PERIOD_START)
     scores = scores.withColumn("risk_score", F.col("snapshot_id") % 11 / 10)
-    events = backtest.scored_events(LiveModels(spark, odd_dir), scores)
+    events = backtest.scored_events(ModelTables(spark, odd_dir), scores)
     searched = f"""
         WITH thresholds AS (SELECT unnest(range(0, 100, 10))::INT AS threshold_pct),
         caught AS (
@@ -158,7 +195,7 @@ def test_threshold_sweep_matches_a_search_through_all_scores(spark, odd_dir, odd
 def test_a_model_that_always_warns_catches_what_the_lowest_threshold_does(spark, odd_dir, odd_set):
     scores = odd_set.where(F.col("snapshot_date") >= TEST_PERIOD_START)
     always = scores.withColumn("risk_score", F.lit(1.0))
-    events = backtest.flag_catchable(backtest.scored_events(LiveModels(spark, odd_dir), always))
+    events = backtest.flag_catchable(backtest.scored_events(ModelTables(spark, odd_dir), always))
     sweep = jobs.backtest_threshold_sweep(spark, odd_dir, sizes=SMALL)
     caught = dict(rows_of(sweep, "threshold_pct", "catchable_events"))
     assert caught[0] == events.where("catchable").count() > 0
@@ -174,9 +211,85 @@ def test_the_demand_model_beats_last_week_on_later_days(spark):
     assert mae["boosted"] < mae["naive_lag_7"]
 
 
+def test_with_much_history_the_demand_model_beats_the_weekly_mean(spark):
+    few_deep_trees = Sizes(demand=Ensemble(4, depth=8))
+    errors = jobs.train_demand_forecast(spark, data_folder("sf0.1"), sizes=few_deep_trees)
+    mae = dict(rows_of(errors, "model", "mae"))
+    assert mae["boosted"] < mae["naive_avg_7"]
+
+
 def test_every_test_day_gets_a_finite_forecast(spark, odd_dir):
     forecasts = jobs.demand_forecast_predictions(spark, odd_dir, sizes=SMALL)
     days = forecasts.drop("predicted_units")
     test_side = run_sql(odd_dir, STATEMENTS["forecast_split"] + " WHERE side = 'test'")
     assert_same_rows(days, test_side.select(days.columns))
     assert np.isfinite(rows_of(forecasts, "predicted_units")).all()
+
+
+def test_sets_report_their_sizes_and_store_their_scaling(spark, odd_dir, tmp_path, job_log):
+    labels = jobs.build_stockout_training_set(spark, odd_dir).toPandas()[LABEL]
+    assert f"'rows': {len(labels)}, 'negatives': {(labels == 0).sum()}" in job_log.text
+    assert f"forecast set: {jobs.build_forecast_set(spark, odd_dir).count()} rows" in job_log.text
+    jobs.stockout_scaled_features(spark, odd_dir, str(tmp_path))
+    stored = Table(spark, f"{tmp_path}/feature_scaling").read()
+    scaling = {name: rest for name, *rest in stored.collect()}
+    train = run_sql(odd_dir, STATEMENTS["stockout_split"] + " WHERE side = 'train'").to_pandas()
+    assert scaling.keys() == set(STOCKOUT.features)
+    stock = train.units_on_hand
+    assert scaling["units_on_hand"] == pytest.approx([stock.mean(), stock.std(ddof=0)])
+
+
+def test_a_saved_forest_is_backtested_without_fitting(spark, tmp_path, monkeypatch, job_log):
+    data_dir, saved = data_folder("sf0.01"), {"models_dir": f"{tmp_path}/models"}
+    scores = jobs.score_inventory_risk(spark, data_dir, str(tmp_path), SMALL)
+    assert f"scored {scores.count()} snapshots" in job_log.text
+    ranking = {"forest": F.col("risk_score")}
+    assert classification_metrics(scores, LABEL, ranking, 0.5).first().roc_auc >= 0.7
+
+    monkeypatch.setattr(Trainer, "fit", Mock(side_effect=AssertionError))
+    swept = jobs.backtest_threshold_sweep(spark, data_dir, **saved)
+    sweep = {row.threshold_pct: row for row in swept.collect()}
+    always, usual = sweep[0], sweep[50]
+    assert usual.true_warnings / usual.warnings >= 1.3 * always.true_warnings / always.warnings
+    by_rule = jobs.backtest_recapture_scenarios(spark, data_dir).first().catchable_events
+    assert jobs.reorder_backtest(spark, data_dir, **saved).first().catchable_events >= by_rule
+
+    inputs = ModelTables(spark, data_dir), ModelStore(spark, saved["models_dir"])
+    months = backtest.monthly_backtest(*inputs, [stockout.RISK_MODEL]).toPandas()
+    assert list(months[usual.__fields__[1:]].sum()) == pytest.approx(usual[1:])
+    last = months.sort_values("test_month").iloc[-1]
+    own = scores.where(F.col("snapshot_date") >= last.test_month)
+    of_that_month = classification_metrics(own, LABEL, ranking, 0.5).first()
+    assert last.roc_auc == pytest.approx(of_that_month.roc_auc)
+    with pytest.raises(FileNotFoundError, match="no model boosted_ratio"):
+        backtest.monthly_backtest(*inputs, [stockout.RISK_MODEL, "boosted_ratio"])
+
+
+def test_each_day_ahead_builds_on_the_forecasts_before_it(spark, odd_dir, tmp_path):
+    start, tables = TEST_PERIOD_START, ModelTables(spark, odd_dir)
+    ahead = jobs.demand_forecast_ahead(spark, odd_dir, str(tmp_path), SMALL, start=start, days=8)
+    history = {}
+    daily = rows_of(tables["feat_sales_daily"], "store_id", "sku_id", "sale_date", UNITS)
+    for store, sku, when, units in daily:
+        if None not in (store, sku, when) and when < start:
+            history.setdefault((store, sku), {})[when] = units
+
+    def mean(values):
+        known = [value for value in values if value is not None]
+        return np.mean(known) if known else None
+
+    rows = ahead.orderBy("forecast_date").collect()
+    assert len(rows) == 8 * sum(len(days) >= 7 for days in history.values()) > 0
+    for row in rows:
+        days = history[row.store_id, row.sku_id]
+        units = list(days.values())
+        share = sum(start - timedelta(30) <= when < start for when in days) / 30
+        past = units[-1], units[-7], mean(units[-7:]), mean(units[-30:])
+        assert row[3:7] == pytest.approx(past)
+        assert row[8:] == pytest.approx((share, share * row.predicted_units))
+        days[row.forecast_date] = row.predicted_units
+    dated = ahead.withColumnRenamed("forecast_date", "sale_date")
+    in_context = with_day_context(dated, tables["dim_stores"], tables["dim_products"])
+    model = ModelStore(spark, f"{tmp_path}/models").load(demand.DEMAND_MODEL)
+    again = model.predict(in_context, "raw")
+    assert again.where("not predicted_units <=> greatest(raw, 0)").count() == 0

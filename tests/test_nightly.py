@@ -1,7 +1,7 @@
 """The nightly job, and the commands that work on the warehouse which it leaves."""
 
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
@@ -10,7 +10,9 @@ import pytest
 from gondola.alerts.log import AlertLog
 from gondola.cli import JOBS, main
 from gondola.definitions import sql_definitions
+from gondola.exploration.checks import CHECKS, run_checks
 from gondola.plans import nightly
+from gondola.plans.warehouse import Warehouse
 from gondola.sources.extracts import extract_path, write_csv
 from gondola.sources.raw import read_source
 from gondola.sources.schemas import EXTRACTS
@@ -77,6 +79,50 @@ def test_a_single_job_runs_on_the_loaded_tables(spark, odd_dir, night, tmp_path,
     assert_same_rows(stored, JOBS["revenue_by_weekday"](spark, odd_dir))
 
 
+def test_single_jobs_scan_the_built_models(spark, night):
+    scanned = JOBS["revenue_by_weekday"](spark, f"{night}/warehouse").inputFiles()
+    assert scanned and all("/warehouse/fact_sales/" in name for name in scanned)
+
+
+def test_anomaly_alerts_open_only_the_last_two_months(spark, odd_dir, night, monkeypatch):
+    opened, read = [], Table.read
+
+    def watched_read(*arguments):
+        opened.extend(read(*arguments).inputFiles())
+        return read(*arguments)
+
+    monkeypatch.setattr(Table, "read", watched_read)
+    for name in ("alerts_sales_anomaly", "alerts_inventory_anomaly"):
+        raised = JOBS[name](spark, f"{night}/warehouse")
+        assert_same_rows(raised, run_sql(odd_dir, STATEMENTS[name]))
+    assert len({name.rpartition("/")[0] for name in opened}) == 4
+    assert len(list(night.glob("warehouse/anomaly_*/data-*/part=*"))) > 6
+
+
+def test_a_second_day_gets_its_own_alert_log(spark, night, empty_dir, tmp_path):
+    command = ["run", "daily_alerts", f"--out={tmp_path}"]
+    main([*command, f"--data={empty_dir}", "--stamp=2020-01-01"])
+    main([*command, f"--data={night}/warehouse"])
+    log = AlertLog(spark, f"{tmp_path}/alert_logs")
+    assert datetime.now() - log.newest_run() < timedelta(hours=1)
+    assert log.read(log.newest_run()).count() > 0
+
+
+def test_checks_follow_the_stored_tables(spark, odd_dir, night, tmp_path):
+    summary = run_checks(Warehouse(spark, f"{night}/warehouse"), str(tmp_path)).collect()
+    expected = {name: run_sql(odd_dir, STATEMENTS[name]) for name in CHECKS}
+    for name, rows in expected.items():
+        assert_same_rows(Table(spark, f"{tmp_path}/{name}").read(), rows)
+    assert len(summary) == 29
+    for section, column, *figures in summary:
+        values = expected[section][column].drop_null().to_pylist()
+        extremes = min(values, default=None), max(values, default=None)
+        assert figures == pytest.approx([len(expected[section]), len(values), *extremes])
+    with pytest.raises(FileNotFoundError, match="fact_sales"):
+        unbuilt = [f"--warehouse={odd_dir}", f"--out={tmp_path}"]
+        main(["check", *unbuilt, "--select=negative_margin_worst"])
+
+
 def test_a_stream_looks_up_products_in_the_warehouse(spark, odd_dir, odd_rows, night, tmp_path):
     source, landing = "raw_sales_transactions", tmp_path / "landing"
     landing.mkdir()

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from gondola.cli import JOBS
 from gondola.ml.datasets import FORECAST, LABEL, STOCKOUT, with_stockout_label
 from gondola.operators.joins import lookup
-from gondola.plans.models import MODELS, LiveModels
+from gondola.plans.models import MODELS, ModelTables
+from tests.support import data_folder, rows_scanned
 
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|SinglePartition")
 
@@ -23,21 +24,21 @@ def plan_of(capsys):
 
 
 def test_no_model_pairs_all_rows_leaves_the_jvm_or_meets_in_one_task(spark, odd_dir, plan_of):
-    tables = LiveModels(spark, odd_dir)
+    tables = ModelTables(spark, odd_dir)
     frames = {name: tables[name] for name in MODELS}
     frames |= {data_set.name: data_set.rows(tables) for data_set in (STOCKOUT, FORECAST)}
     assert [name for name, frame in frames.items() if UNSCALABLE.search(plan_of(frame))] == []
 
 
 def test_master_tables_are_broadcast_only_while_they_are_small(spark, odd_dir, plan_of):
-    assert "BroadcastHashJoin" in plan_of(LiveModels(spark, odd_dir)["feat_inventory_risk"])
+    assert "BroadcastHashJoin" in plan_of(ModelTables(spark, odd_dir)["feat_inventory_risk"])
     strict = spark.newSession()
     strict.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
-    assert "Broadcast" not in plan_of(LiveModels(strict, odd_dir)["feat_inventory_risk"])
+    assert "Broadcast" not in plan_of(ModelTables(strict, odd_dir)["feat_inventory_risk"])
 
 
 def test_unused_joins_and_columns_are_pruned(spark, odd_dir, plan_of):
-    plan = plan_of(LiveModels(spark, odd_dir)["anomaly_sales"])
+    plan = plan_of(ModelTables(spark, odd_dir)["anomaly_sales"])
     assert re.findall(r"ReadSchema: (.*)", plan) == [
         "struct<store_id:bigint,sku_id:bigint,sale_date:date,units_sold:bigint>"
     ]
@@ -54,6 +55,15 @@ def test_the_test_period_is_pushed_into_the_scans(spark, odd_dir, plan_of):
         assert f"GreaterThanOrEqual({column},2025-08-04)" in plan
 
 
+def test_a_day_or_period_of_a_stored_set_reads_only_the_rows_of_its_months(spark, tmp_path):
+    stored = FORECAST.store(ModelTables(spark, data_folder("sf0.001")), str(tmp_path))
+    august = stored.where("trunc(sale_date, 'month') = '2025-08-01'").count()
+    from_august = stored.where("sale_date >= '2025-08-01'").count()
+    assert 0 < rows_scanned(stored.where("sale_date <=> date'2025-08-04'")) <= august
+    assert august < rows_scanned(stored.where("sale_date >= '2025-08-04'")) <= from_august
+    assert rows_scanned(FORECAST.split(stored).test) < 0.3 * stored.count()
+
+
 @pytest.fixture
 def busy_series(spark):
     """Rows that mostly share one key, in a session that can't broadcast and sees skew early."""

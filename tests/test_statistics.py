@@ -13,9 +13,9 @@ from gondola.exploration.signals import delays_against_stockouts, shortfalls_aga
 from gondola.insights.jobs import approx_distinct_assortment
 from gondola.insights.supply import assortment_breadth
 from gondola.operators.sampling import sample_join, sample_rows
-from gondola.plans.models import LiveModels
+from gondola.plans.models import ModelTables
 from gondola.session import small_frame
-from tests.support import assert_same_rows, day, rows_of, run_sql
+from tests.support import assert_same_rows, data_folder, day, rows_of, run_sql
 
 DRAW = np.random.default_rng(5)
 COLUMNS = {
@@ -74,11 +74,14 @@ def test_density_stays_close_to_the_sum_of_all_kernels(measures):
         np.testing.assert_allclose(curve.density, exact, atol=0.0025 * exact.max())
 
 
-def test_sketched_quartiles_keep_their_rank_error(measures):
-    rows = measures.approximate_quartiles().collect()
-    assert len(rows) == 3 * len(COLUMNS)
+def test_sketched_quartiles_keep_their_rank_error(spark, measures):
+    long = spark.range(600_000, numPartitions=7).selectExpr("exp(randn(1)) + id / 1e5 as x")
+    columns = COLUMNS | {"long": long.toArrow()["x"].to_numpy()}
+    sketched = (measures, Measures({"long": long}, {"long": ["x"]}))
+    rows = [row for some in sketched for row in some.approximate_quartiles().collect()]
+    assert len(rows) == 3 * len(columns)
     for row in rows:
-        values, share = COLUMNS[row.table_name], row.percent / 100
+        values, share = columns[row.table_name], row.percent / 100
         assert row.value_count == len(values)
         if not len(values):
             assert row.estimate is None
@@ -112,7 +115,7 @@ def assert_proportional(sampled: Counter, population: Counter):
 
 
 def test_row_sample_treats_copies_as_rows_and_ignores_layout(spark):
-    ids = [*range(6000), *[17] * 3000]
+    ids = [*range(-100, 6000), *range(3000, 4000), *[17] * 3000]
     frame = small_frame(spark, ((n, n // 500) for n in ids), "id bigint, block int")
     sample = rows_of(sample_rows(frame, "id", 900, seed=1))
     drawn = Counter(n for n, _ in sample)
@@ -141,7 +144,7 @@ def test_join_sample_is_uniform_over_pairs(spark):
 
 
 def test_samples_of_small_tables_are_the_whole_tables(spark, odd_dir):
-    tables = LiveModels(spark, odd_dir)
+    tables = ModelTables(spark, odd_dir)
     lines = jobs.sample_sales(spark, odd_dir)
     assert_same_rows(lines, tables["fact_sales"].select(*lines.columns))
     pairs = jobs.sample_lead_time_pairs(spark, odd_dir)
@@ -149,6 +152,11 @@ def test_samples_of_small_tables_are_the_whole_tables(spark, odd_dir):
     assert_same_rows(pairs, joined.withColumn("for_plot", F.lit(True)).select(*pairs.columns))
 
 
+def test_five_thousand_of_the_sampled_pairs_are_marked_for_plotting(spark):
+    pairs = jobs.sample_lead_time_pairs(spark, data_folder("sf0.01"), size=6000)
+    assert rows_of(pairs.groupBy("for_plot").count()) == [(False, 1000), (True, 5000)]
+
+
 def test_small_assortments_are_counted_exactly(spark, odd_dir):
     exact = """
         SELECT region, category, period, count(*) AS line_count,
@@ -162,7 +170,7 @@ def test_small_assortments_are_counted_exactly(spark, odd_dir):
 
 
 def test_large_assortments_are_estimated_regardless_of_repeats(spark, empty_dir):
-    tables = LiveModels(spark, empty_dir)
+    tables = ModelTables(spark, empty_dir)
     masters = tables["dim_stores"], tables["dim_products"]
     sales = spark.range(120_000).selectExpr("id % 3 as store_id", "id div 3 as sku_id")
     sales = sales.withColumn("sale_date", F.lit(day(0)))

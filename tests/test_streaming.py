@@ -1,6 +1,7 @@
 """Streams end with the batch jobs' results, whatever the batch boundaries and restarts."""
 
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,17 +12,17 @@ from gondola.alerts import rules
 from gondola.ml.datasets import STOCKOUT
 from gondola.ml.models import Ensemble, ModelStore, Sizes
 from gondola.ml.stockout import train_risk_model
-from gondola.plans.models import LiveModels
+from gondola.plans.models import ModelTables
 from gondola.sources import sales_files
 from gondola.sources.tables import Table
 from gondola.streaming import inventory, sales
 from gondola.warehouse.anomalies import inventory_anomalies
-from tests.support import arrow_source, assert_same_rows, day, rows_of
+from tests.support import arrow_source, assert_same_rows, day, rows_of, rows_stored
 
 
 @pytest.fixture
 def tables(spark, odd_dir):
-    return LiveModels(spark, odd_dir)
+    return ModelTables(spark, odd_dir)
 
 
 @pytest.fixture
@@ -158,9 +159,7 @@ def test_inventory_anomalies_leave_out_late_and_undated_counts(spark, tables, st
     assert_same_rows(job.set_aside.read().drop("reason"), counts.where(~in_time))
 
 
-def test_a_count_within_the_week_revises_and_one_out_of_load_order_is_set_aside(
-    spark, deliver, tmp_path
-):
+def test_a_count_within_the_week_revises_and_a_later_one_is_set_aside(spark, deliver, tmp_path):
     def count(number, on_hand, loaded):
         dates = {"snapshot_date": day(number), "load_date": day(loaded)}
         return {"snapshot_id": 100 * loaded + number, "units_on_hand": on_hand} | dates
@@ -168,8 +167,47 @@ def test_a_count_within_the_week_revises_and_one_out_of_load_order_is_set_aside(
     job = inventory.InventoryAnomalyStream(spark, str(tmp_path))
     swinging = [count(number, 10 * (number % 2), number) for number in range(39)]
     assert rows_of(deliver(job, [*swinging, count(45, 40, 46)]), "snapshot_date") == [(day(45),)]
-    assert deliver(job, [count(39, 20, 46), count(10, 900, 11), count(38, 900, 46)]).count() == 0
-    assert rows_of(job.set_aside.read(), "snapshot_date", "reason") == [
-        (day(10), "out_of_load_order"),
-        (day(38), "too_late"),
-    ]
+    assert deliver(job, [count(39, 20, 46), count(38, 900, 46)]).count() == 0
+    assert rows_of(job.set_aside.read(), "snapshot_date", "reason") == [(day(38), "too_late")]
+
+
+def test_inventory_anomalies_do_not_depend_on_how_a_delivery_is_batched(spark, odd_rows, tmp_path):
+    jobs = [inventory.InventoryAnomalyStream(spark, f"{tmp_path}/{name}") for name in "ab"]
+    source, landing = jobs[0].source, tmp_path / "landing"
+    landing.mkdir()
+    for part in range(3):
+        pq.write_table(arrow_source(source, odd_rows[source][part::3]), landing / f"{part}.parquet")
+    for job, max_files in zip(jobs, (None, 1)):
+        job.catch_up(str(landing), max_files)
+    assert jobs[1].anomalies.notes() == {"batch": 2} and jobs[0].result().count() > 0
+    assert_same_rows(*(job.result() for job in jobs))
+    assert_same_rows(*(job.set_aside.read() for job in jobs))
+
+
+@pytest.mark.parametrize(
+    "make_job",
+    [
+        lambda spark, folder, _: sales.SalesDailyStream(spark, folder),
+        lambda spark, folder, _: sales.SalesAnomalyStream(spark, folder),
+        lambda spark, folder, _: inventory.InventoryAnomalyStream(spark, folder),
+        inventory.StockoutRiskStream,
+    ],
+    ids=["daily sales", "sales anomalies", "inventory anomalies", "stock-out risk"],
+)
+def test_a_small_late_batch_writes_few_rows_and_no_checkpoint(
+    spark, tables, deliver, tmp_path, monkeypatch, make_job
+):
+    def step(store, number, units):
+        ids = {"snapshot_id": 1000 * store + number, "store_id": store, "sku_id": 1}
+        dates = dict.fromkeys(["sale_date", "snapshot_date", "load_date"], day(number))
+        return ids | dates | {"units_sold": units, "units_on_hand": units}
+
+    job = make_job(spark, str(tmp_path), tables)
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", Mock(side_effect=AssertionError))
+    days = {number: 500 if number == 80 else number % 3 for number in range(0, 90, 2)}
+    deliver(job, [step(store, *entry) for store in range(50) for entry in days.items()])
+    # The first batch after a month has closed also sets the older steps apart.
+    deliver(job, [step(6, 61, 1)])
+    before = rows_stored(tmp_path)
+    assert deliver(job, [step(7, 61, 1)]).count() >= 50
+    assert 1 <= rows_stored(tmp_path) - before <= 3

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gondola.session import output_folder, shared_folder, small_frame
-from gondola.sources.tables import Table
+from gondola.sources.tables import ChangeLog, Table
 from tests.support import rows_of
 
 
@@ -62,6 +62,19 @@ def test_append_new_skips_stored_keys_and_copies(spark, table):
     assert rows_of(table.read()) == [(10, 1), (10, 3), (20, 2)]
 
 
+def test_a_change_log_folds_a_part_once_it_has_many_appends(spark, tmp_path, monkeypatch):
+    def highest(rows):
+        return rows.groupBy("shelf").agg(F.max("id").alias("id"))
+
+    monkeypatch.setattr("gondola.sources.tables.APPENDS_PER_FOLD", 2)
+    log = ChangeLog(spark, str(tmp_path), highest, F.col("shelf"))
+    log.add(frame(spark, (10, 1), (20, 2)))
+    log.add(frame(spark, (10, 5), (20, 3)))
+    log.add(frame(spark, (10, 4)), {"batch": 2})
+    assert rows_of(log.read()) == [(10, 5), (20, 2), (20, 3)]
+    assert (rows_of(log.current()), log.notes()) == ([(10, 5), (20, 3)], {"batch": 2})
+
+
 def test_reading_a_table_that_was_never_written_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path)).read()

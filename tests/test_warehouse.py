@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gondola.definitions import sql_definitions
-from gondola.plans.models import MODELS, LiveModels
+from gondola.plans.models import MODELS, ModelTables
 from gondola.plans.warehouse import Warehouse
 from gondola.sources.raw import SourceError
 from gondola.warehouse import jobs, quality
@@ -51,7 +51,7 @@ def test_a_source_without_a_declared_column_stops_the_build(spark, tmp_path):
 
 
 def test_the_caller_learns_whether_all_data_tests_passed(spark, odd_dir, tmp_path):
-    tables = LiveModels(spark, odd_dir)
+    tables = ModelTables(spark, odd_dir)
     sound = [quality.primary_key("stg_stores", "store_id")]
     broken = [quality.foreign_key("stg_store_layout", "store_id", "stg_stores"), *sound]
     assert quality.run_tests(tables, str(tmp_path), sound).all_passed
