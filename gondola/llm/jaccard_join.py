@@ -52,7 +52,7 @@ def jaccard_join(
     rows = cut_lineage(_fingerprints(texts, width, pigeonhole))
     sets = cut_lineage(
         rows.where("fingerprint is not null")
-        .groupBy("fingerprint", "size", "max_difference", "bands")
+        .groupBy("fingerprint", "size", "bands")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         .withColumn("set_id", F.monotonically_increasing_id())
     )
@@ -71,15 +71,18 @@ def _fingerprints(texts: DataFrame, width: int, pigeonhole: Pigeonhole) -> DataF
         return {
             "doc_id": batch["doc_id"],
             "size": [len(shingles) for shingles in sets],
-            "max_difference": [pigeonhole.max_difference(len(shingles)) for shingles in sets],
-            "bands": [pigeonhole.bands(len(shingles)) for shingles in sets],
+            "bands": [
+                [(top, pigeonhole.max_difference_in(size, top)) for top in pigeonhole.bands(size)]
+                for size in map(len, sets)
+            ],
             "fingerprint": [
                 fingerprint(shingles) if named and len(shingles) else None
                 for shingles, named in zip(sets, has_id)
             ],
         }
 
-    schema = "doc_id long, size long, max_difference long, bands array<long>, fingerprint binary"
+    bands = "array<struct<band long, max_difference long>>"
+    schema = f"doc_id long, size long, bands {bands}, fingerprint binary"
     return map_batches(texts, describe, schema, "text")
 
 
@@ -108,7 +111,7 @@ def _suspects(texts: DataFrame, sets: DataFrame, width: int, pigeonhole: Pigeonh
         .agg(F.count("*").alias("own_segments"))
     )
     return (
-        sets.withColumn("band", F.explode("bands"))
+        sets.select("*", F.inline("bands"))
         .select("*", owner)
         .join(own_segments, "owner", "left")
         .where("coalesce(own_segments, 0) <= max_difference")
@@ -193,16 +196,19 @@ def _probes(entries: DataFrame, pigeonhole: Pigeonhole) -> DataFrame:
     def lookup(unit: int, of_whole: bool, cost: Column) -> Column:
         place = F.col("slot") - F.col("slot") % 2 + unit
         fields = {"unit": place, "cost": cost, "of_whole": F.lit(of_whole)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()), "signature", "anchor")
+        named = (value.alias(name) for name, value in fields.items())
+        return F.struct(*named, "signature", "anchor")
 
     @F.arrow_udf("array<boolean>")
     def are_bought(sizes: pa.Array, bands: pa.Array, lookups: pa.Array) -> pa.Array:
         units, costs = (lookups.values.field(name).to_numpy() for name in ("unit", "cost"))
         bought, bounds = np.zeros(len(units), bool), lookups.offsets.to_pylist()
-        for size, band, start, stop in zip(sizes.to_pylist(), bands.to_pylist(), bounds, bounds[1:]):
+        per_set = zip(sizes.to_pylist(), bands.to_pylist(), bounds, bounds[1:])
+        for size, band, start, stop in per_set:
             unit = units[start:stop]
             table = np.bincount(unit, costs[start:stop], 2 * pigeonhole.segments(band))
-            given = allocate(table.reshape(-1, 2), pigeonhole.max_difference_to_smaller(size) + 1)
+            needed = pigeonhole.max_difference(size, min(size, band)) + 1
+            given = allocate(table.reshape(-1, 2), needed)
             bought[start:stop] = unit % 2 < given[unit // 2]
         return pa.ListArray.from_arrays(lookups.offsets, bought)
 
@@ -268,7 +274,8 @@ def _verify(
             F.flatten(F.collect_list("tiles")).alias("tiles"),
         )
         .join(shingled, "set_id")
-        .select("band", F.inline("tiles"), "set_id", "size", "copies", "probes", "listed", "shingles")
+        .select("*", F.inline("tiles"))
+        .drop("tiles", "bands")
     )
 
     def verify(key: tuple, members: pa.Table) -> pa.Table:
@@ -304,7 +311,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.
     """
     joined = jaccard_join(docs, width, similarity).where("doc_id is not null")
     per_id = joined.groupBy("doc_id").agg(
-        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("kept"), F.count("*").alias("rows")
+        F.expr("bool_or(doc_id = component_id) as kept"), F.count("*").alias("rows")
     )
     kept = spare_name()
     exceptions = per_id.where("not kept or rows > 1").select("doc_id", F.col("kept").alias(kept))

@@ -18,8 +18,9 @@ import numpy as np
 
 from gondola.llm.words import fold_ascii, hash_windows, scramble, split_words
 
-# Segments beyond the least that the pigeonhole needs, so that a few common ones do no harm.
+# Segments beyond the least that the pigeonhole needs, so that empty and common ones do no harm.
 SPARE_SEGMENTS = 2
+SPARE_SHARE = 0.02
 
 
 def shingle_sets(texts: Sequence[str], width: int) -> Iterator[np.ndarray]:
@@ -64,15 +65,19 @@ class Pigeonhole:
     def are_similar(self, shared, size_sum):
         return self.denominator * shared >= self.numerator * (size_sum - shared)
 
-    def max_difference(self, size: int) -> int:
-        """The most elements in which a set of this size and a similar one can differ."""
-        return size * (self.denominator - self.numerator) // self.numerator
+    def max_difference(self, size: int, other: int) -> int:
+        """The most elements in which a set can differ from a similar one of up to `other`."""
+        unlike = self.denominator - self.numerator
+        return (size + other) * unlike // (self.denominator + self.numerator)
 
-    def max_difference_to_smaller(self, size: int) -> int:
-        return 2 * size * (self.denominator - self.numerator) // (self.denominator + self.numerator)
+    def max_difference_in(self, size: int, band: int) -> int:
+        """The same for any partner in a band, where the smaller of the two must be at home."""
+        largest = size * self.denominator // self.numerator if size <= band else band
+        return self.max_difference(size, largest)
 
     def segments(self, band: int) -> int:
-        return self.max_difference(band) + 1 + SPARE_SEGMENTS
+        needed = self.max_difference_in(band, band) + 1
+        return needed + SPARE_SEGMENTS + int(SPARE_SHARE * needed)
 
     def bands(self, size: int) -> list[int]:
         """The bands in which a set takes part. Each is at least half as high again as the last."""
