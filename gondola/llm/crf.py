@@ -28,7 +28,8 @@ def spelling_hashes(words: Words) -> np.ndarray:
     """
     firsts, lengths = words.bounds[:-1], np.diff(words.bounds)
     rows = [words.vocabulary_hashes()]
-    for wanted, origin, step in ((PREFIX_LENGTHS, firsts, 1), (SUFFIX_LENGTHS, firsts + lengths - 1, -1)):
+    lasts = firsts + lengths - 1
+    for wanted, origin, step in ((PREFIX_LENGTHS, firsts, 1), (SUFFIX_LENGTHS, lasts, -1)):
         hashes = np.full(len(firsts), step + 2, np.uint64)
         for place in range(wanted[-1]):
             letters = words.letters.take(origin + step * place, mode="clip") * (place < lengths)
@@ -150,7 +151,8 @@ def fit_crf(chains: Chains, tagged: np.ndarray, penalty: float = 0.5, rounds: in
             np.log(odds[tagged]).sum() + model.coupling * tagged_pairs - np.log1p(reached).sum()
         )
         surplus, moved = marginals - tagged, point - start
-        sums = [chains.feature_sums(surplus, len(used) + 1)[:-1], [surplus.sum(), expected_pairs - tagged_pairs]]
+        per_feature = chains.feature_sums(surplus, len(used) + 1)[:-1]
+        sums = [per_feature, [surplus.sum(), expected_pairs - tagged_pairs]]
         return penalty * moved @ moved / 2 - log_likelihood, np.concatenate(sums) + penalty * moved
 
     best = minimise(loss_and_gradient, start, rounds)

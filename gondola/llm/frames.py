@@ -17,7 +17,7 @@ def spare_name() -> str:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint `rows` and free the shuffle files behind them at once, to keep peak disk use low."""
+    """Checkpoint `rows` and free the shuffle files behind them at once, to keep disk use low."""
     stored = cut_lineage(rows)
     rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
     return stored

@@ -313,12 +313,12 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.
     per_id = joined.groupBy("doc_id").agg(
         F.expr("bool_or(doc_id = component_id) as kept"), F.count("*").alias("rows")
     )
-    kept = spare_name()
-    exceptions = per_id.where("not kept or rows > 1").select("doc_id", F.col("kept").alias(kept))
-    exceptions = cut_lineage(exceptions)
+    listed, kept = spare_name(), spare_name()
+    exceptions = cut_lineage(per_id.where("not kept or rows > 1").drop("rows").toDF(listed, kept))
     count, any_repeated = exceptions.agg(F.count("*"), F.bool_or(kept)).first()
-    marked = docs.join(broadcast_if_few(exceptions, count), "doc_id", "left")
+    is_listed = F.col("doc_id") == F.col(listed)
+    marked = docs.join(broadcast_if_few(exceptions, count), is_listed, "left")
     result = marked.where(F.col(kept).isNull())
     if any_repeated:
         result = result.union(marked.where(kept).dropDuplicates(["doc_id", "text"]))
-    return result.select(docs.columns)
+    return result.drop(listed, kept)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import zlib
 from itertools import pairwise
@@ -23,6 +24,8 @@ from gondola.llm.urls import judge_urls, rule_table
 from gondola.operators.joins import broadcast_if_few
 from gondola.session import output_folder
 
+log = logging.getLogger(__name__)
+
 TOKENIZER = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
 URL_RULES = (
@@ -66,6 +69,7 @@ def store_tokens(
     environment variable TOKENIZER_DIR.
     """
     path = f"{output_folder(docs.sparkSession, out_dir)}/tokens"
+    log.info("writing token files to %s", path)
     write_tokens(docs, path, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER))
 
     @F.arrow_udf("long")

@@ -121,7 +121,7 @@ def keep_identified(
     wanted: Collection[str] | None = None,
     min_score: float = 0.65,
 ) -> DataFrame:
-    """The rows that are in a `wanted` language, by default any learned one, with enough certainty."""
+    """The rows that are surely enough in a `wanted` language, by default in any learned one."""
     verdict = spare_name()
     language, score = F.col(verdict)["lang_pred"], F.col(verdict)["score"]
     is_wanted = language.isin(*(model.languages if wanted is None else wanted))

@@ -94,7 +94,8 @@ def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Mix:
         "doc_id", "key.source", "text_hash", "size", "source_size", "target", "taken", "copies"
     )
     filled = pieces.where("n_words > 0")
-    return Mix(documents, filled.select("shard", "slot", "offset", "doc_id", "first_word", "n_words"))
+    layout = filled.select("shard", "slot", "offset", "doc_id", "first_word", "n_words")
+    return Mix(documents, layout)
 
 
 def mix_documents(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> DataFrame:
@@ -125,7 +126,8 @@ def permute(index: Column, count: Column, key: Column) -> Column:
 
     def swap_or_not(place: Column, round_key: Column) -> Column:
         partner = F.pmod(F.pmod(round_key, count) - place, count)
-        return F.when(F.xxhash64(round_key, F.greatest(place, partner)) < 0, partner).otherwise(place)
+        heads = F.xxhash64(round_key, F.greatest(place, partner)) < 0
+        return F.when(heads, partner).otherwise(place)
 
     rounds = F.sequence(F.lit(1), F.lit(SHUFFLE_ROUNDS))
     round_keys = F.transform(rounds, lambda number: F.xxhash64(key, number))

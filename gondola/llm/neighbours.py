@@ -29,7 +29,7 @@ FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.flo
 
 @dataclass(frozen=True)
 class BitIndex:
-    """`rows` holds vec_id, embedding, code, scale and error; `frame` the centre and the rotation."""
+    """`rows` holds vec_id, embedding, code, scale and error; `frame` the centre and rotation."""
 
     rows: DataFrame
     size: int
@@ -60,7 +60,8 @@ def build_index(vectors: DataFrame, min_bits: int = MIN_BITS, seed: int = 0) ->
     step = max(BLOCK_CELLS // bits, 1)
 
     def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole[at : at + step] for whole in batches for at in range(0, len(whole), step)):
+        pieces = (whole[at : at + step] for whole in batches for at in range(0, len(whole), step))
+        for batch in pieces:
             codes = encode(_matrix(batch["embedding"]), *frame.value)
             packed = pa.array([row.tobytes() for row in codes.bits], pa.binary())
             names = [*batch.schema.names, "code", "scale", "error"]
@@ -122,7 +123,8 @@ def _best_in_tile(
     queries = _matrix(asked["embedding"].combine_chunks())
     lengths = np.linalg.norm(queries, axis=1)
     guesses = estimates(codes, queries / lengths[:, None], *frame)
-    for query_id, query, length, guess in zip(asked["vec_id"].to_numpy(), queries, lengths, guesses):
+    query_ids = asked["vec_id"].to_numpy()
+    for query_id, query, length, guess in zip(query_ids, queries, lengths, guesses):
         is_open = ids != query_id
         if len(ids) > 2 * k:
             likeliest = np.argpartition(guess, -2 * k - 1)[-2 * k - 1 :]
@@ -139,7 +141,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     def is_finite(value: Column) -> Column:
         return F.abs(value) < math.inf
 
-    has_direction = F.forall("embedding", is_finite) & F.exists("embedding", lambda value: value != 0)
+    is_nonzero = F.exists("embedding", lambda value: value != 0)
+    has_direction = F.forall("embedding", is_finite) & is_nonzero
     kept = vectors.where(F.col("vec_id").isNotNull() & has_direction)
     return kept.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(
         F.min("embedding").alias("embedding")

@@ -38,6 +38,8 @@ def matches_with_ends(text: Column, pattern: str) -> Column:
         gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
         strides = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match))
         ends = F.when(F.size(found) > 0, running_sums(strides)).otherwise(F.array())
-        return F.zip_with(found, ends, lambda match, end: F.struct(match.alias("text"), end.alias("end")))
+        return F.zip_with(
+            found, ends, lambda match, end: F.struct(match.alias("text"), end.alias("end"))
+        )
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)

@@ -1,8 +1,8 @@
 """Word labels from document labels, for corpora in which nobody marked the offending words.
 
 A cue is a word, prefix or suffix that is used far more in toxic documents than chance allows. Cues
-are chosen one by one for the toxic documents that they explain, so the harmless words of a
-much-copied toxic text are not taken for cues as well.
+are chosen one by one for the toxic documents that they explain. A use is evidence only between new
+neighbours, so the harmless words of a much-copied toxic text are not taken for cues as well.
 """
 
 from __future__ import annotations
@@ -31,10 +31,13 @@ def tag_cues(
     in_toxic, is_tagged = is_toxic[text], np.zeros(len(uses), bool)
     if in_toxic.all() or not in_toxic.any():
         return is_tagged[use_of_word]
-    use, cue, evidence_per_use = _candidates(entry, spellings, in_toxic)
+    toxic_words, is_evidence = is_toxic[text_of_word], np.zeros(len(uses), bool)
+    is_evidence[use_of_word[toxic_words][_between_new_neighbours(codes[toxic_words])]] = True
+    use, cue, evidence_per_use = _candidates(entry, spellings, in_toxic, is_evidence)
     weights = np.ones(texts)
     while len(use):
-        evidence = evidence_per_use * np.bincount(cue, weights[text[use]] * ~is_tagged[use])
+        unspent = is_evidence[use] & ~is_tagged[use]
+        evidence = evidence_per_use * np.bincount(cue, weights[text[use]] * unspent)
         if evidence.max() < MIN_EVIDENCE:
             break
         found = use[(cue == evidence.argmax()) & ~is_tagged[use]]
@@ -43,8 +46,15 @@ def tag_cues(
     return is_tagged[use_of_word]
 
 
+def _between_new_neighbours(codes: np.ndarray) -> np.ndarray:
+    """The places at which a word has both a left and a right neighbour that it hadn't before."""
+    pairs = ((codes.astype(np.int64) << 32) | np.roll(codes, side) for side in (1, -1))
+    firsts = (np.unique(pair, return_index=True)[1] for pair in pairs)
+    return np.intersect1d(*firsts, assume_unique=True)
+
+
 def _candidates(
-    entry: np.ndarray, spellings: np.ndarray, in_toxic: np.ndarray
+    entry: np.ndarray, spellings: np.ndarray, in_toxic: np.ndarray, is_evidence: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of a use in a toxic text and an enriched cue on it, and each cue's evidence per use.
 
@@ -56,7 +66,7 @@ def _candidates(
     for hashes in spellings:
         kinds, kind_of_entry = np.unique(hashes, return_inverse=True)
         kind = kind_of_entry[entry]
-        toxic, clean = (np.bincount(kind, side, len(kinds)) for side in (in_toxic, ~in_toxic))
+        toxic, clean = (np.bincount(kind, side, len(kinds)) for side in (is_evidence, ~in_toxic))
         is_enriched = toxic / chance >= MIN_ENRICHMENT * (clean + 1) / (1 - chance)
         uses.append(np.flatnonzero(is_enriched[kind] & in_toxic))
         cues.append(sum(map(len, evidence)) + np.cumsum(is_enriched)[kind[uses[-1]]] - 1)

@@ -46,8 +46,9 @@ def fit_toxicity(
     share of toxic rows among all labelled ones. With no toxic examples, every score is low.
     """
     has_spans = "toxic_spans" in labelled.columns
+    spans = F.col("toxic_spans") if has_spans else F.lit(None).cast(SPANS)
     rows = labelled.where("toxic is not null").select(
-        "doc_id", "text", (F.col("toxic") == 1).alias("toxic"), *["toxic_spans"] * has_spans
+        "doc_id", "text", (F.col("toxic") == 1).alias("toxic"), spans.alias("toxic_spans")
     )
     population = dict(rows.groupBy("toxic").count().collect())
     sample = _draw_sample(rows, sample_docs, sample_bytes)
@@ -93,7 +94,8 @@ def _draw_sample(rows: DataFrame, sample_docs: int, sample_bytes: int) -> pa.Tab
     sizes = drawn.select("draw", "toxic", size.alias("size")).where(F.col("size") <= sample_bytes)
     turn = F.percent_rank().over(Window.partitionBy("toxic").orderBy("draw"))
     used = F.sum("size").over(Window.orderBy("turn", "toxic"))
-    fitting = sizes.withColumn("turn", turn).withColumn("used", used).where(f"used <= {sample_bytes}")
+    running = sizes.withColumn("turn", turn).withColumn("used", used)
+    fitting = running.where(F.col("used") <= sample_bytes)
     chosen = drawn.join(fitting, ["draw", "toxic"], "left_semi").toArrow()
     return chosen.sort_by([("draw", "ascending"), ("toxic", "ascending")])
 
@@ -107,7 +109,7 @@ def _read_sample(sample: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray,
         spellings.append(spelling_hashes(words))
         hashes.append(spellings[-1][0].take(words.codes))
         marked.append(np.zeros(len(words.codes), bool))
-        given = sample["toxic_spans"][run].to_pylist() if "toxic_spans" in sample.schema.names else []
+        given = sample["toxic_spans"][run].to_pylist()
         for spans, (first, stop) in zip(given, pairwise(words.offsets)):
             starts, ends = words.starts[first:stop], words.ends[first:stop]
             for span in spans or ():
@@ -119,7 +121,7 @@ def _read_sample(sample: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def _summaries(marginals: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Per text a constant and its highest word probabilities, which unlike sums ignore its length."""
+    """Per text a constant and its highest word probabilities; a sum would grow with its length."""
     summaries = np.zeros((len(offsets) - 1, 1 + TOP_WORDS))
     summaries[:, 0] = 1
     for summary, (first, stop) in zip(summaries, pairwise(offsets.tolist())):
@@ -132,7 +134,9 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _fit_logistic(summaries: np.ndarray, is_toxic: np.ndarray, stands_for: np.ndarray) -> np.ndarray:
+def _fit_logistic(
+    summaries: np.ndarray, is_toxic: np.ndarray, stands_for: np.ndarray
+) -> np.ndarray:
     """Weighted logistic regression, drawn towards "one likely word makes a text doubtful"."""
     prior = np.array([-4.0] + [4.0] * TOP_WORDS)
 
@@ -148,7 +152,8 @@ def _fit_logistic(summaries: np.ndarray, is_toxic: np.ndarray, stands_for: np.nd
 def _spans(words: Words, is_inside: np.ndarray, continues: np.ndarray) -> pa.ListArray:
     extends = continues.copy()
     extends[1:-1] &= is_inside[:-1] & is_inside[1:]
-    firsts, lasts = np.flatnonzero(is_inside & ~extends[:-1]), np.flatnonzero(is_inside & ~extends[1:])
+    firsts = np.flatnonzero(is_inside & ~extends[:-1])
+    lasts = np.flatnonzero(is_inside & ~extends[1:])
     bounds = [words.starts[firsts].astype(np.int32), words.ends[lasts].astype(np.int32)]
     spans = pa.StructArray.from_arrays(bounds, ["start", "end"])
     return pa.ListArray.from_arrays(firsts.searchsorted(words.offsets).astype(np.int32), spans)

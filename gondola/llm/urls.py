@@ -15,6 +15,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gondola.functions.numbers import as_double
 from gondola.operators.joins import attach
 from gondola.session import cut_lineage
 
@@ -140,7 +141,7 @@ def _descend(leaves: DataFrame, level: int, distinct_z: float) -> DataFrame:
     families = branches.groupBy(*parent).agg(
         F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"), F.count("*").alias("children")
     )
-    n, bad, all_n, all_bad = (F.col(name).cast("double") for name in ("n", "bad", "all_n", "all_bad"))
+    n, bad, all_n, all_bad = map(as_double, ("n", "bad", "all_n", "all_bad"))
     # Pearson's statistic for the branch against its siblings, which is the squared z-score.
     chi_square = F.try_divide(
         all_n * (bad * all_n - all_bad * n) ** 2, n * (all_n - n) * all_bad * (all_n - all_bad)
@@ -150,4 +151,5 @@ def _descend(leaves: DataFrame, level: int, distinct_z: float) -> DataFrame:
         *branch, F.when(stands_apart, F.col("segment")).otherwise("*").alias("name")
     )
     extended = attach(stepped, named, branch)
-    return extended.withColumn("template", F.concat_ws("/", "template", "name")).select(leaves.columns)
+    template = F.concat_ws("/", "template", "name")
+    return extended.withColumn("template", template).select(leaves.columns)

@@ -47,7 +47,7 @@ def fold_ascii(character: str) -> str:
 
 
 def fold_plain(character: str) -> str:
-    """Lower-case letters of any script, keep digits and accents, and let the rest separate words."""
+    """Lower-case letters of any script, keep digits and accents, and let the rest part words."""
     in_word = unicodedata.category(character)[0] in "LNM"
     return character.lower()[0] if in_word else " "
 

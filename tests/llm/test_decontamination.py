@@ -1,7 +1,7 @@
 """Benchmark overlaps against a comparison at every alignment."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -20,7 +20,8 @@ def items_frame(spark, texts):
 
 
 def best_window(text, item):
-    shifts = {at - place for at, one in enumerate(text) for place, two in enumerate(item) if one == two}
+    pairs = product(enumerate(text), enumerate(item))
+    shifts = {at - place for (at, one), (place, other) in pairs if one == other}
     best = 0
     for shift in shifts:
         agrees = [0 <= at < len(text) and text[at] == word for at, word in enumerate(item, shift)]
@@ -39,7 +40,8 @@ def test_overlaps_equal_those_at_every_alignment(spark):
     for seed in range(100, 400):
         item = chance.choice(items)[chance.randrange(3) :]
         passage = [word if chance.random() < 0.75 else "other" for word in item]
-        texts.append(words(chance.randrange(4), seed) + passage + words(chance.randrange(4), -seed))
+        lead, trail = (words(chance.randrange(4), seed + side) for side in (0, 1000))
+        texts.append(lead + passage + trail)
     docs = texts_frame(spark, enumerate(map(" ".join, texts)))
     found = benchmark_overlaps(docs, items_frame(spark, map(" ".join, items))).collect()
     expected = {
@@ -56,7 +58,7 @@ def test_odd_rows_and_disguised_passages(spark):
     item = words(20, 1)
     disguised = f"{prose(50_000, 2)} “" + ",\n".join(item).upper() + "”"
     halves = [(20, " ".join(item[:9])), (21, " ".join(item[9:18]))]
-    rows = [*enumerate(ODD_TEXTS), *halves, (30, disguised), (30, disguised), (None, " ".join(item))]
+    rows = [*enumerate(ODD_TEXTS), *halves, *[(30, disguised)] * 2, (None, " ".join(item))]
     docs = with_clashing(texts_frame(spark, rows), "contaminated", "seed", "key", "item_id")
     benchmark = items_frame(spark, [None, "", "one", " ".join(item), " ".join(item)])
     flagged = flag_contaminated(docs, benchmark).collect()

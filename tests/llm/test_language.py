@@ -16,7 +16,8 @@ def labelled(spark, rows):
 
 def test_held_out_documents_get_their_language(spark):
     folder = data_folder("sf0.01")
-    judged = jobs.language_id(spark, folder).join(jobs.read_table(spark, folder, "documents"), "doc_id")
+    docs = jobs.read_table(spark, folder, "documents")
+    judged = jobs.language_id(spark, folder).join(docs, "doc_id")
     held_out = judged.where("held_out").select("lang", "lang_pred").collect()
     assert len(held_out) > 200
     assert np.mean([row.lang == row.lang_pred for row in held_out]) > 0.97
@@ -36,7 +37,7 @@ def test_odd_rows_ties_and_rejection(spark):
             assert (row.lang_pred, row.score) == ("ru", pytest.approx(0.5))
     kept = keep_identified(docs.where("doc_id is distinct from 6"), model)
     assert kept.columns == docs.columns
-    assert {(row.doc_id, row.score) for row in kept.collect()} == {(n, "extra") for n in (3, 7, None)}
+    assert set(kept.select("doc_id", "score").collect()) == {(n, "extra") for n in (3, 7, None)}
 
 
 def test_the_ngrams_of_a_text_do_not_depend_on_its_neighbours():

@@ -60,7 +60,8 @@ def test_sources_get_their_reshared_targets(rows, mix):
         (doc_id, size_of(text)) for doc_id, text, _ in rows
     )
     for row in documents:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         epochs = row.target // max(row.source_size, 1)
         assert epochs * row.size <= row.taken <= min(epochs + 1, 3) * row.size
         taken[row.source] += row.taken
@@ -100,10 +101,11 @@ def test_an_empty_table_gives_an_empty_mix(spark):
 
 
 def test_permutations_are_one_to_one_and_differ_by_key(spark):
-    places = [(count, key, place) for count in (1, 2, 97) for key in (0, 1) for place in range(count)]
+    places = [(count, key, at) for count in (1, 2, 97) for key in (0, 1) for at in range(count)]
     frame = small_frame(spark, places, "count long, key long, place long")
     orders = {}
-    for count, key, _, moved in frame.select("*", permute(*map(F.col, ["place", "count", "key"]))).collect():
+    permuted = permute(F.col("place"), F.col("count"), F.col("key"))
+    for count, key, moved in frame.select("count", "key", permuted).collect():
         orders.setdefault((count, key), []).append(moved)
     assert all(sorted(order) == list(range(count)) for (count, _), order in orders.items())
     assert sum(one == other for one, other in zip(orders[97, 0], orders[97, 1])) < 8

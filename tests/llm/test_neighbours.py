@@ -34,7 +34,8 @@ def recall(found, vectors, k):
 
 def test_recall_on_the_sample_embeddings(spark):
     folder = data_folder("sf0.1")
-    vectors = dict(jobs.read_table(spark, folder, "embeddings").select("vec_id", "embedding").collect())
+    table = jobs.read_table(spark, folder, "embeddings")
+    vectors = dict(table.select("vec_id", "embedding").collect())
     assert recall(jobs.nearest_neighbours(spark, folder).collect(), vectors, 20) >= 0.99
 
 
@@ -68,7 +69,8 @@ def test_estimates_are_unbiased_and_within_their_bounds():
     queries /= np.linalg.norm(queries, axis=1, keepdims=True)
     frame = vectors.mean(axis=0), random_rotation(64, 256, seed=1)
     codes = encode(vectors, *frame)
-    misses = (np.array(list(estimates(codes, queries, *frame))) - queries @ vectors.T) / codes.errors
+    guesses = np.array(list(estimates(codes, queries, *frame)))
+    misses = (guesses - queries @ vectors.T) / codes.errors
     assert codes.bits.shape == (500, 32)
     assert abs(misses.mean()) < 0.05 and 0.9 < misses.std() < 1.05
     assert np.mean(np.abs(misses) > 3) < 0.005

@@ -43,7 +43,8 @@ def test_marked_phrases_are_found_again_at_their_offsets(spark):
         lead = prose(5, n)
         span = {"start": len(lead) + 1, "end": len(lead) + 14}
         rows.append((n, f"{lead} rotten turnip {prose(5, n + 100)}", 1, [span]))
-        rows.append((n + 100, f"{lead} rotten {prose(3, n + 200)} turnip {prose(2, n + 300)}", 0, []))
+        harmless = f"{lead} rotten {prose(3, n + 200)} turnip {prose(2, n + 300)}"
+        rows.append((n + 100, harmless, 0, []))
     model = fit_toxicity(small_frame(spark, rows + rows[:5], f"{LABELLED}, toxic_spans {SPANS}"))
     far = prose(60_000, 999)
     expected = dict.fromkeys([*ODD_TEXTS, "a rotten plank and a turnip field"], [])
@@ -51,7 +52,8 @@ def test_marked_phrases_are_found_again_at_their_offsets(spark):
         "😀 you Rotten, turnip! go": [(6, 20)],
         f"{far} rotten turnip now": [(len(far) + 1, len(far) + 14)],
     }
-    docs = with_clashing(texts_frame(spark, [(None, text) for text in expected] * 2), "score", "spans")
+    docs = texts_frame(spark, [(None, text) for text in expected] * 2)
+    docs = with_clashing(docs, "score", "spans")
     scored = score_toxicity(docs, model).collect()
     assert len(scored) == 2 * len(expected)
     for row in scored:
@@ -62,12 +64,13 @@ def test_marked_phrases_are_found_again_at_their_offsets(spark):
 def test_a_much_copied_toxic_text_does_not_taint_its_other_words(spark):
     copied = prose(20, 500)
     rows = [(n, f"{copied} turnip", 1) for n in range(12)]
-    rows += [(n, f"{prose(9, n)} turnip {prose(9, -n)}", 1) for n in range(100, 120)]
+    rows += [(n, f"{prose(9, n)} turnip {prose(9, n + 500)}", 1) for n in range(100, 120)]
     rows += [(n, prose(20, n), 0) for n in range(200, 300)]
     rows += [(n + 300, f"{prose(9, n)} {word}", 0) for n, word in enumerate(copied.split() * 2)]
     model = fit_toxicity(small_frame(spark, rows, LABELLED))
     docs = texts_frame(spark, [(0, copied), (1, "such a turnip")])
-    assert [row.score >= 0.3 for row in sorted(score_toxicity(docs, model).collect())] == [False, True]
+    harmless, offending = sorted(score_toxicity(docs, model).collect())
+    assert harmless.score < 0.3 <= offending.score
 
 
 def test_empty_tables(spark):

@@ -10,7 +10,7 @@ from tests.llm.corpus import runs_python, with_clashing
 
 LONG_PATH = "/es" + "/x" * 50_000
 RULED = {
-    "https://WWW.Example.com/en/a?b#c": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
+    "https://WWW.Example.com/en/a?b": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
     "http://m.example.com/en/": ("m.example.com", "/en/", "example.com/en/", "block"),
     "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
     "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
