@@ -1,4 +1,4 @@
-"""From raw documents to token files: filter by language, deduplicate, decontaminate, mix, encode."""
+"""From documents to token files: filter by language, deduplicate, decontaminate, mix, encode."""
 
 from __future__ import annotations
 
@@ -46,9 +46,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, storing each one's result in the shared folder."""
-    folder, docs = output_folder(spark), read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, each reading the Parquet that the one before it wrote.
+
+    These results go to `out_dir`, by default a new folder under `spark.checkpoint.dir`. A stage
+    treats null, empty and repeated rows as the operator that it calls describes, and passes extra
+    columns on unchanged.
+    """
+    folder, docs = output_folder(spark, out_dir), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
