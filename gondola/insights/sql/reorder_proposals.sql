@@ -18,5 +18,7 @@ FROM (
             WHERE placed.store_id = alert.store_id AND placed.sku_id = alert.sku_id
               AND receive_date IS NULL) AS open_units
     FROM latest_assessed_counts alert
+    JOIN (SELECT DISTINCT snapshot_id, units_in_backroom FROM raw_inventory_snapshots)
+    USING (snapshot_id)
     WHERE severity IS NOT NULL AND store_id IS NOT NULL
 ) JOIN raw_products USING (sku_id) JOIN raw_suppliers USING (supplier_id)
