@@ -94,7 +94,8 @@ def flag_contaminated(
 
     Null and empty texts, and those with fewer words than must agree, are clean and contaminate
     nothing. Rows that share a doc_id, null included, share their verdict. An empty benchmark leaves
-    every document clean. Other columns are ignored.
+    every document clean. Long texts are searched whole, other columns are ignored, and an empty
+    table gives no rows.
     """
     found = (
         benchmark_overlaps(docs, benchmark, seeds)

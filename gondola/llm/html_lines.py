@@ -19,6 +19,10 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
+# Class names that mention furniture without being it, such as has-sidebar or post-header.
+HARMLESS_NAME = re.compile(
+    r"(?<!\S)(?:(?:has|with|no|tag|category)-\S+|(?:article|content|entry|post|story)[-_]*header)"
+)
 UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -56,11 +60,12 @@ class Element:
 
 @dataclass(eq=False)
 class Line:
-    """A block of text, its characters outside links, and the element that holds it."""
+    """A block of text, its unlinked characters, its holder and if it is in an article or main."""
 
     text: str
     unlinked: int
     holder: Element
+    in_content: bool
 
 
 class _Stripper:
@@ -85,7 +90,9 @@ class _Stripper:
     def end_line(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.lines.append(Line(text, max(len(text) - self._linked, 0), self._blocks[-1]))
+                unlinked = max(len(text) - self._linked, 0)
+                in_content = bool(self._open["article"] or self._open["main"])
+                self.lines.append(Line(text, unlinked, self._blocks[-1], in_content))
             self._pieces, self._linked = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -144,7 +151,8 @@ def _describe(attributes: str) -> tuple[str, set[str], bool]:
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
     label = " ".join([values[name] for name in ("class", "id", "role") if name in values])
     unseen = "hidden" in values or bool(UNSEEN_STYLE.search(values.get("style", "")))
-    return label, {part.lower() for part in NAME_PART.findall(label)}, unseen
+    names = NAME_PART.findall(HARMLESS_NAME.sub("", label))
+    return label, {name.lower() for name in names}, unseen
 
 
 def page_lines(html: str) -> list[Line]:
@@ -179,5 +187,5 @@ def page_lines(html: str) -> list[Line]:
     return [
         line
         for line, covered, headline in zip(lines, accumulate(changes), is_headline)
-        if not covered or (headline and line.holder.article)
+        if not covered or (headline and line.in_content)
     ]

@@ -45,7 +45,9 @@ def jaccard_join(
 
     A text with fewer words is one shingle. A null or wordless text has none and links to nothing.
     A row without doc_id takes no part and has no component. Repeated rows link to each other like
-    any copies, and different texts under one doc_id are judged apart. Other columns are ignored.
+    any copies, and different texts under one doc_id are judged apart. A pair exactly at the
+    similarity links. Long texts are compared whole, other columns are ignored, and an empty table
+    gives no rows.
     """
     pigeonhole = Pigeonhole.of(similarity)
     texts = docs.select(F.col("doc_id").cast("long"), "text")

@@ -17,7 +17,7 @@ from gondola.llm.frames import spare_name, with_fields
 from gondola.llm.words import GOLDEN, SPACE, code_points
 
 UNDETERMINED = "und"
-MAX_MODEL_BYTES = 512 * 1024 * 1024
+MAX_MODEL_BYTES = 256 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -110,7 +110,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Nothing is shuffled, every row stays, and columns with those two names are replaced. A text
     that is null or has no letter gets "und" and 0, as does every text if the model knows no
-    language. Ties go to the language that sorts first.
+    language. Ties go to the language that sorts first. An empty table stays empty.
     """
     return with_fields(docs, _verdicts(docs, model))
 

@@ -7,7 +7,9 @@ where that sum surges and ends where it dives to nothing.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame
@@ -20,6 +22,7 @@ from gondola.llm.html_lines import BOXES, Element, Line, page_lines
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 MIN_UNLINKED_SHARE = 0.3
 HEADLINE_BONUS = 4
+PARAGRAPH_BOX_LINES = 2
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:
@@ -30,7 +33,7 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> Dat
 
     Each row is handled alone and stays, repeated or not; columns with those two names are replaced.
     Null, empty and textless pages give the empty text. Broken markup is read as far as it goes. Of
-    two equally strong runs of text the earlier is the article.
+    two equally strong runs of text the earlier is the article. An empty table stays empty.
     """
 
     def extract(htmls: list[str]) -> dict:
@@ -41,26 +44,41 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> Dat
 
 
 def main_text(html: str, window: int = 3, surge: int = 80) -> str:
-    """The strongest run between a surge and a dive, and the runs that continue it.
-
-    A run continues the article if it lies in the same layout box or declared article, or if it is
-    the headline just above.
-    """
+    """The strongest run between a surge and a dive, its headline and the runs that continue it."""
     runs = list(_runs(_spaced(page_lines(html), window), window))
     if not runs:
         return ""
-    runs = [(peak, lines) for peak, lines in runs if lines[0].holder.article] or runs
-    threshold = min(surge, max(peak for peak, _ in runs))
-    surging = (lines for peak, lines in runs if peak >= threshold or _has_headline(lines))
-    strongest = max(surging, key=_strength)
-    homes = {_home(line) for line in strongest}
-    kept = (
-        lines
-        for (_, lines), (_, following) in zip(runs, [*runs[1:], (0, None)])
-        if any(_home(line) in homes for line in lines)
-        or (following is strongest and lines[0].holder.tag == "h1" and not _has_headline(strongest))
-    )
-    return "\n".join(line.text for lines in kept for line in lines)
+    # A declared article is trusted, unless the page's headline and its text lie elsewhere.
+    declared = [run for run in runs if run.lines[0].holder.article]
+    is_titled = any(line.holder.tag == "h1" for run in declared for line in run.lines)
+    is_teaser = not is_titled and any(run.has_headline() for run in runs)
+    candidates = declared if declared and not is_teaser else runs
+    threshold = min(surge, max(run.peak for run in candidates))
+    surging = (run for run in candidates if run.peak >= threshold or run.has_headline())
+    strongest = max(surging, key=Run.strength)
+
+    homes, twins = {_home(line) for line in strongest.lines}, _repeatable_boxes(strongest)
+    kept = []
+    for run, following in zip(runs, [*runs[1:], None]):
+        continues = any(_home(line) in homes or _kind(_box(line)) in twins for line in run.lines)
+        heads = following is strongest and run.lines[0].holder.tag == "h1"
+        if continues or (heads and not strongest.has_headline()):
+            kept += run.lines
+    return "\n".join(line.text for line in kept)
+
+
+@dataclass(eq=False)
+class Run:
+    """The lines from a rise of the window sum to its next dive, and the highest sum between."""
+
+    lines: list[Line]
+    peak: int
+
+    def has_headline(self) -> bool:
+        return any(line.holder.tag == "h1" for line in self.lines[:-1])
+
+    def strength(self) -> int:
+        return sum(map(_weight, self.lines)) * (HEADLINE_BONUS if self.has_headline() else 1)
 
 
 def _spaced(lines: list[Line], window: int) -> list[Line | None]:
@@ -74,7 +92,7 @@ def _spaced(lines: list[Line], window: int) -> list[Line | None]:
         one, other = _box(before), _box(line)
         if before.holder.article is not line.holder.article:
             gap = window
-        elif one is other or _are_twins(before.holder, line.holder):
+        elif one is other or _kind(before.holder) == _kind(line.holder):
             gap = 0
         else:
             is_nested = one and other and (one.box is other or other.box is one)
@@ -83,8 +101,7 @@ def _spaced(lines: list[Line], window: int) -> list[Line | None]:
     return spaced
 
 
-def _runs(lines: list[Line | None], window: int) -> Iterator[tuple[int, list[Line]]]:
-    """Each stretch from a rise of the window sum to its next dive, with its highest sum."""
+def _runs(lines: list[Line | None], window: int) -> Iterator[Run]:
     padded = [None] * (window - 1) + lines + [None] * (window - 1)
     totals = [0, *accumulate(_weight(line) if line else 0 for line in padded)]
     sums = [high - low for low, high in zip(totals, totals[window:])]
@@ -92,7 +109,7 @@ def _runs(lines: list[Line | None], window: int) -> Iterator[tuple[int, list[Lin
         if has_text:
             places = list(group)
             inside = padded[places[0] + window - 1 : places[-1] + 1]
-            yield max(sums[place] for place in places), [line for line in inside if line]
+            yield Run([line for line in inside if line], max(sums[place] for place in places))
 
 
 def _weight(line: Line) -> int:
@@ -103,22 +120,28 @@ def _weight(line: Line) -> int:
     return line.unlinked if line.unlinked >= MIN_UNLINKED_SHARE * len(line.text) else 0
 
 
-def _strength(lines: list[Line]) -> int:
-    return sum(map(_weight, lines)) * (HEADLINE_BONUS if _has_headline(lines) else 1)
+def _box(line: Line) -> Element | None:
+    return line.holder if line.holder.tag in BOXES else line.holder.box
 
 
-def _has_headline(lines: list[Line]) -> bool:
-    return any(line.holder.tag == "h1" for line in lines[:-1])
+def _home(line: Line) -> Element | None:
+    return line.holder.article or _box(line)
 
 
-def _box(line: Line) -> Element | None:
-    return line.holder if line.holder.tag in BOXES else line.holder.box
-
+def _kind(element: Element | None) -> tuple | None:
+    """What elements have in common that are alike and side by side."""
+    return element and (element.box, element.tag, element.label)
 
-def _home(line: Line) -> Element | Line:
-    return line.holder.article or _box(line) or line
 
+def _repeatable_boxes(run: Run) -> set[tuple]:
+    """The kinds of box in a run of which an article may have several, as for sections.
 
-def _are_twins(one: Element, other: Element) -> bool:
-    """Whether two holders are alike and side by side, as boxes that stand in for paragraphs are."""
-    return one.box is other.box and (one.tag, one.label) == (other.tag, other.label)
+    A box that holds the headline is the whole article, and so is an unnamed one with many lines.
+    """
+    sizes = Counter(_box(line) for line in run.lines if not line.holder.article)
+    titled = {_box(line) for line in run.lines if line.holder.tag == "h1"}
+    return {
+        _kind(box)
+        for box, lines in sizes.items()
+        if box and box not in titled and (box.label or lines <= PARAGRAPH_BOX_LINES)
+    }

@@ -57,9 +57,9 @@ def cycled_weights(weights: Sequence[float]) -> Column:
 def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Mix:
     """Plan the mix of `docs` in which each source has a share in proportion to `weight`.
 
-    `weight` is evaluated on a table with one row per `source`. A target stops at `max_epochs` times
-    its source's size, and the excess goes to the other sources by weight. Each source's taken words
-    equal its target, rounded.
+    `weight` is evaluated on a table with one row per `source`, the only rows that meet in one task.
+    A target stops at `max_epochs` times its source's size, and the excess goes to the other sources
+    by weight. Each source's taken words equal its target, rounded.
 
     Null is a source like any other. Null and empty texts have size 0 and are never taken, nor is a
     source whose weight is null or not positive. Repeated rows count as separate documents. A long

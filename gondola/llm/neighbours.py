@@ -43,7 +43,7 @@ def build_index(vectors: DataFrame, min_bits: int = MIN_BITS, seed: int = 0) ->
 
     Rows take no part if their vec_id is null, or their vector is null, zero, holds a null or
     non-finite component, or has another length than most. Of several vectors under one vec_id the
-    least counts. Other columns are ignored.
+    least counts. Other columns are ignored, and an empty table gives an index that finds nothing.
     """
     usable = cut_lineage(_usable(vectors))
     lengths = usable.groupBy(F.size("embedding").alias("length")).count()
@@ -88,13 +88,13 @@ def search(
     """
     queries = _usable(queries).where(F.size("embedding") == index.dimension)
     block_rows = block_rows or max(BLOCK_CELLS // index.bits, 1)
-    rows = max(math.ceil(queries.count() / block_rows), 1)
-    columns = max(math.ceil(index.size / block_rows), 1)
+    sizes = {"row": queries.count(), "column": index.size}
+    blocks = {side: max(math.ceil(size / block_rows), 1) for side, size in sizes.items()}
     frame = index.frame
 
-    def dealt(vectors: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        blocked = vectors.withColumn(own, F.pmod(F.xxhash64("vec_id"), own_count).cast("int"))
-        tiled = blocked.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+    def dealt(vectors: DataFrame, own: str, other: str) -> GroupedData:
+        blocked = vectors.withColumn(own, F.pmod(F.xxhash64("vec_id"), blocks[own]).cast("int"))
+        tiled = blocked.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
         return deal_out(tiled, "row", "column").groupBy("row", "column")
 
     def search_tile(asked: pa.Table, stored: pa.Table) -> pa.Table:
@@ -104,8 +104,8 @@ def search(
         return pa.table([np.concatenate(column) for column in found], FOUND)
 
     found = (
-        dealt(queries, "row", rows, "column", columns)
-        .cogroup(dealt(index.rows, "column", columns, "row", rows))
+        dealt(queries, "row", "column")
+        .cogroup(dealt(index.rows, "column", "row"))
         .applyInArrow(search_tile, "query_id long, vec_id long, score double")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

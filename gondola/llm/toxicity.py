@@ -68,7 +68,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, span_level: float = 0.
 
     A span is a run of words whose probabilities reach `span_level`, as start and exclusive end in
     code points. Nothing is shuffled, every row stays, and columns with those two names are
-    replaced. A null or wordless text has no spans and the score of a text without offence.
+    replaced. A null or wordless text has no spans and the score of a text without offence. An empty
+    table stays empty.
     """
     weights = docs.sparkSession.sparkContext.broadcast(model.tagger.weights)
     bias, coupling, calibration = model.tagger.bias, model.tagger.coupling, model.calibration

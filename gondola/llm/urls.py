@@ -59,8 +59,8 @@ def judge_urls(
     is null for pages that have none.
 
     A null URL, or one without "://", has an empty host and path. Without labels a template has
-    purity 0.5 and is allowed. Repeated rows are all judged and all counted. Other columns are
-    ignored.
+    purity 0.5 and is allowed. Repeated rows are all judged and all counted. Long URLs are matched
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))

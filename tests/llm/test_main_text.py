@@ -28,6 +28,11 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td><p>{NOISE}<tr><td>{NOISE}</table>",
     "boxes for paragraphs": f"""<div id="a">{NOISE}</div><div id="b"><h1>Title</h1>
         <div>{FIRST}</div><div>{SECOND}</div><div>End.</div></div><div id="c">{NOISE}</div>""",
+    "a box around each paragraph": f"""<div class="text"><div class="post-header"><h1>Title</h1>
+        </div><div><p>{FIRST}</div><div><p>{SECOND}</div><div><p>End.</div></div><div>{NOISE}""",
+    "teasers as articles": f"""<main><header><h1>Title</h1></header><p>{FIRST}<p>{SECOND}<p>End.
+        </main><div><article><h2>More</h2><p>{NOISE}</p></article></div>""",
+    "no boxes": f"{LINKS}<h1>Title</h1><p>{FIRST}{LINKS}<p>{SECOND}<p>End.<div>{NOISE}</div>",
     "line breaks": f"<div>{LINKS}</div><div><b>Title</b><br>{FIRST}<br><br>{SECOND}<br>End.</div>",
     "headline apart": f"""<div><h1>Title</h1></div><div><p>{FIRST}<p>{SECOND}<p>End.</div>
         <div><p>{NOISE}</div>""",
@@ -56,7 +61,7 @@ def test_odd_pages(spark):
         "<p>&#" + "9" * 5000 + ";": "\ufffd",
         "<div>" * 20_000 + "deep": "deep",
         "<p>same" * 30_000: "\n".join(["same"] * 30_000),
-        "<div><p>one</p></div><div><p>two</p></div>": "one",
+        "<div id=a><p>one</p></div><div id=b><p>two</p></div>": "one",
     }
     pages = small_frame(spark, [(None, page) for page in expected] * 2, "url string, html string")
     extracted = extract_main_text(with_clashing(pages, "text", "n_chars")).collect()
