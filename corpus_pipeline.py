@@ -13,27 +13,44 @@ from gondola.session import output_folder
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language can't be told."""
+    """Drop the documents whose language can't be told.
+
+    That includes null texts, those without a letter, and ties between two languages. The model
+    learns from the rows that have a `lang`; without any, nothing is kept.
+    """
     return keep_identified(docs, fit_languages(docs.where(~held_out())))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the least doc_id of each group of exact and near copies, and a repeated row once.
+
+    Rows without words or without a doc_id are in no group and stay.
+    """
     return drop_near_duplicates(docs, width=5, similarity=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Null and empty texts stay. Rows that share a doc_id stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat whole documents until the sources have their weights."""
+    """Drop and repeat whole documents until the sources have their weights.
+
+    A document comes up to three times, under its own doc_id. Null is a source like any other, and
+    texts without words go.
+    """
     return mix_documents(docs, cycled_weights(SOURCE_WEIGHTS))
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token ids and report each document's place, length and checksum in the files."""
+    """Write the token ids and report each document's place, length and checksum in the files.
+
+    Every row is written, repeats included. A null or empty text is the end id alone.
+    """
     return store_tokens(docs)
 
 
@@ -49,8 +66,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, each reading the Parquet that the one before it wrote.
 
-    These results go to `out_dir`, by default a new folder under `spark.checkpoint.dir`. A stage
-    treats null, empty and repeated rows as the operator that it calls describes, and passes extra
+    These results go to `out_dir`, by default a new folder under `spark.checkpoint.dir`. Every stage
+    reads whole texts and turns an empty table into an empty one. All but the last pass extra
     columns on unchanged.
     """
     folder, docs = output_folder(spark, out_dir), read_table(spark, sf_dir, "documents")
