@@ -210,4 +210,5 @@ def test_a_small_late_batch_writes_few_rows_and_no_checkpoint(
     deliver(job, [step(6, 61, 1)])
     before = rows_stored(tmp_path)
     assert deliver(job, [step(7, 61, 1)]).count() >= 50
-    assert 1 <= rows_stored(tmp_path) - before <= 3
+    # The step itself, and its series' one or two later anomalies withdrawn and found again.
+    assert 1 <= rows_stored(tmp_path) - before <= 1 + 2 * 2
