@@ -138,8 +138,8 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 def _fit_logistic(
     summaries: np.ndarray, is_toxic: np.ndarray, stands_for: np.ndarray
 ) -> np.ndarray:
-    """Weighted logistic regression, drawn towards "one likely word makes a text doubtful"."""
-    prior = np.array([-4.0] + [4.0] * TOP_WORDS)
+    """Weighted logistic regression, drawn towards "one sure word makes a text toxic"."""
+    prior = np.array([-4.0, 6.0] + [3.0] * (TOP_WORDS - 1))
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
         log_odds, moved = summaries @ point, point - prior
