@@ -21,9 +21,10 @@ from gondola.llm.words import fold_plain, hash_windows, split_words
 from gondola.operators.joins import attach
 from gondola.session import cut_lineage
 
-# The bit table that screens the documents' seeds has 256 bits per benchmark seed, up to 128 MiB.
-SCREEN_BITS_PER_SEED = 8
+# The table that screens the documents' seeds has 2 ** 8 slots per benchmark seed, up to 128 MiB.
+SPARE_SCREEN_BITS = 8
 MAX_SCREEN_BITS = 30
+BROADCAST_SEEDS = 200_000
 
 
 @dataclass(frozen=True)
@@ -73,8 +74,11 @@ def benchmark_overlaps(
     around them. The table has a fixed greatest size; a larger benchmark just lets more through.
     """
     item_seeds = cut_lineage(_seeds(benchmark, "item_id", seeds).drop("word").distinct())
-    doc_seeds = _seeds(docs, "doc_id", seeds, _screen(item_seeds))
-    hits = doc_seeds.join(item_seeds.withColumnRenamed("around", "item_around"), ["seed", "mask"])
+    count = item_seeds.count()
+    doc_seeds = _seeds(docs, "doc_id", seeds, _screen(item_seeds, count))
+    # Spark would go by the size of the benchmark's text, which is far below that of its seeds.
+    targets = item_seeds.hint("broadcast" if count <= BROADCAST_SEEDS else "merge")
+    hits = doc_seeds.join(targets.withColumnRenamed("around", "item_around"), ["seed", "mask"])
     return (
         hits.withColumn("agreeing", _best_window(F.col("around"), F.col("item_around"), seeds))
         .where(F.col("agreeing") >= seeds.window - seeds.substitutions)
@@ -162,9 +166,9 @@ def _mask_hits(
     return at, hashes[at]
 
 
-def _screen(item_seeds: DataFrame) -> Broadcast:
+def _screen(item_seeds: DataFrame, count: int) -> Broadcast:
     """A table with a bit set for the leading bits of each benchmark seed."""
-    bits = min(item_seeds.count().bit_length() + SCREEN_BITS_PER_SEED, MAX_SCREEN_BITS)
+    bits = min(count.bit_length() + SPARE_SCREEN_BITS, MAX_SCREEN_BITS)
     cells = (
         item_seeds.select(F.shiftrightunsigned("seed", 64 - bits).alias("slot"))
         .groupBy(F.shiftright("slot", 6).cast("int").alias("cell"))

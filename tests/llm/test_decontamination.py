@@ -29,7 +29,10 @@ def best_window(text, item):
     return best
 
 
-def test_overlaps_equal_those_at_every_alignment(spark):
+def test_overlaps_equal_those_at_every_alignment(spark, monkeypatch):
+    # As for a benchmark that is too large to broadcast and fills much of the screen.
+    monkeypatch.setattr("gondola.llm.decontamination.BROADCAST_SEEDS", 0)
+    monkeypatch.setattr("gondola.llm.decontamination.MAX_SCREEN_BITS", 9)
     chance = random.Random(3)
     items = [words(length, length) for length in (9, 10, 13, 25, 40)]
     texts = [
