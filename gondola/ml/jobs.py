@@ -103,12 +103,10 @@ def supply_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return stockout.rule_metrics(STOCKOUT.split(rows).test)
 
 
-def stockout_logistic_fit(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def stockout_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the class-balanced logistic model, fitted to convergence."""
-    training_set = STOCKOUT.store(ModelTables(spark, data_dir), output_folder(spark, out_dir))
-    return stockout.logistic_coefficients(training_set)
+    rows = _computed_once(STOCKOUT, ModelTables(spark, data_dir), *STOCKOUT.features)
+    return stockout.logistic_coefficients(rows)
 
 
 def train_stockout_baselines(

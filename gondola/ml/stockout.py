@@ -66,7 +66,7 @@ class StockoutTrainer(Trainer):
             # MLlib averages the loss, so this puts half the squared coefficients against its sum.
             penalty = 1 / max(self.row_count, 1)
             return LogisticRegression(
-                maxIter=LOGISTIC_ITERATIONS, regParam=penalty, standardization=False, tol=1e-8
+                maxIter=LOGISTIC_ITERATIONS, regParam=penalty, standardization=False, tol=1e-6
             )
         if name == "forest":
             size = self.sizes.forest
