@@ -5,7 +5,7 @@
    it may differ from a partner has none, which settles most of a corpus.
 3. The other sets are indexed by their segment subsets and those subsets' one-deletion
    neighbourhoods. Each then probes the segments whose index lists are shortest.
-4. Probed lists that begin with the same set, their anchor, are merged and cut into tiles of bounded
+4. A list's least set is its anchor. Probed lists are merged by anchor and cut into tiles of bounded
    size, in which the intersections are counted exactly.
 5. The tiles' spanning stars are merged into connected components.
 
@@ -224,13 +224,18 @@ def _probes(entries: DataFrame, pigeonhole: Pigeonhole) -> DataFrame:
         .groupBy("set_id", "size", "band")
         .agg(F.collect_list("lookup").alias("lookups"))
         .withColumn("bought", are_bought("size", "band", "lookups"))
-        .select("set_id", "band", F.inline(F.filter("lookups", lambda _, at: F.col("bought")[at])))
+        .withColumn("chosen", F.filter("lookups", lambda _, at: F.col("bought")[at]))
+        .select("set_id", "band", F.array_min("chosen.anchor").alias("least"), F.inline("chosen"))
         .drop("unit", "cost")
     )
 
 
 def _memberships(entries: DataFrame, probes: DataFrame) -> DataFrame:
-    """Per band and anchor, the sets that probe one of its lists or are listed in a probed one."""
+    """Per band and anchor, the sets that probe one of its lists or are listed in a probed one.
+
+    The lists that one set probes mostly hold the same others. So each anchor gives way to the least
+    one that its probing sets reach, and a group of near copies meets once, not once per list.
+    """
     listed = entries.where(_at_home()).withColumn("of_whole", _is_whole())
     read = probes.groupBy("signature", "of_whole").agg(F.count("*").alias("readers"))
     listed = attach(listed, read, ["signature", "of_whole"]).where("readers > 0")
@@ -238,33 +243,38 @@ def _memberships(entries: DataFrame, probes: DataFrame) -> DataFrame:
     roles = probes.select(*keys, F.lit(True).alias("is_probe")).unionByName(
         listed.select(*keys, F.lit(False).alias("is_probe"))
     )
+    successors = probes.groupBy("band", "anchor").agg(F.min("least").alias("least"))
     return cut_lineage(
-        roles.groupBy(*keys).agg(
-            F.bool_or("is_probe").alias("probes"), F.bool_or(~F.col("is_probe")).alias("listed")
-        )
+        attach(roles, successors, ["band", "anchor"])
+        .groupBy("band", F.col("least").alias("anchor"), "set_id")
+        .agg(F.bool_or("is_probe").alias("probes"), F.bool_or(~F.col("is_probe")).alias("listed"))
     )
 
 
 def _verify(
     memberships: DataFrame, shingled: DataFrame, pigeonhole: Pigeonhole, block_sets: int
 ) -> DataFrame:
-    """Deal the sets of each anchor into blocks, and verify each pair of blocks as one tile."""
+    """Deal an anchor's probing sets into rows and its listed ones into columns; verify each tile.
+
+    A long list that few sets probe thus has one row, and none of its sets is sent twice.
+    """
     per_block = F.greatest(F.least(BLOCK_SHINGLES / F.col("band"), F.lit(block_sets)), F.lit(2))
     groups = memberships.groupBy("band", "anchor").agg(
-        F.ceil(F.count("*") / per_block).alias("blocks")
+        F.ceil(F.count_if("probes") / per_block).alias("rows"),
+        F.ceil(F.count_if("listed") / per_block).alias("columns"),
     )
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
+    own_row, own_column = (F.pmod(F.xxhash64("set_id"), side) for side in ("rows", "columns"))
 
-    def tiles(role: str, place: Callable[[Column], Column]) -> Column:
-        others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda _: F.col(role))
-        return F.transform(others, place)
+    def tiles(role: str, count: str, place: Callable[[Column], Column]) -> Column:
+        return F.when(F.col(role), F.transform(F.sequence(F.lit(0), F.col(count) - 1), place))
 
     def tile(row: Column, column: Column) -> Column:
-        return F.struct("anchor", row.alias("row"), column.alias("column"), block.alias("block"))
+        sides = (row == own_row).alias("in_row"), (column == own_column).alias("in_column")
+        return F.struct("anchor", row.alias("row"), column.alias("column"), *sides)
 
     own_tiles = F.array_union(
-        tiles("probes", lambda other: tile(block, other)),
-        tiles("listed", lambda other: tile(other, block)),
+        tiles("probes", "columns", lambda column: tile(own_row, column)).otherwise(F.array()),
+        tiles("listed", "rows", lambda row: tile(row, own_column)).otherwise(F.array()),
     )
     dealt = (
         attach(memberships, groups, ["band", "anchor"])
@@ -280,8 +290,8 @@ def _verify(
         .drop("tiles", "bands")
     )
 
-    def verify(key: tuple, members: pa.Table) -> pa.Table:
-        return verify_tile(pigeonhole, *(part.as_py() for part in key[1:]), members)
+    def verify(members: pa.Table) -> pa.Table:
+        return verify_tile(pigeonhole, members["anchor"][0].as_py(), members)
 
     keys = ["band", "anchor", "row", "column"]
     return deal_out(dealt, *keys).groupBy(*keys).applyInArrow(verify, LINKS_SCHEMA)

@@ -13,27 +13,25 @@ LINKS_SCHEMA = "node long, parent long, links long"
 MATRIX_CELLS = 2_000_000
 
 
-def verify_tile(
-    pigeonhole: Pigeonhole, anchor: int, row: int, column: int, members: pa.Table
-) -> pa.Table:
-    """Compare the probing sets of block `row` with the indexed sets of block `column`.
+def verify_tile(pigeonhole: Pigeonhole, anchor: int, members: pa.Table) -> pa.Table:
+    """Compare the probing sets of the tile's row with the listed sets of its column.
 
     No pairs come out. Each linked set names the least set that it is connected with in this tile,
     and the number of documents that it links to here. A pair is taken by its larger set, and under
     the first anchor that brings the two together, so it is counted once.
     """
-    ids, sizes, copies, blocks = (
-        members[name].to_numpy() for name in ("set_id", "size", "copies", "block")
-    )
+    ids, sizes, copies = (members[name].to_numpy() for name in ("set_id", "size", "copies"))
     shingles = [np.frombuffer(raw, np.uint64) for raw in members["shingles"].to_pylist()]
 
-    def side(role: str, block: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    def side(role: str, is_here: str) -> tuple[np.ndarray, list[np.ndarray]]:
         anchors = members[role].to_pylist()
-        places = [place for place in np.flatnonzero(blocks == block) if anchor in anchors[place]]
+        here = np.flatnonzero(members[is_here].to_numpy())
+        places = [place for place in here if anchor in anchors[place]]
         earlier = [[other for other in anchors[place] if other < anchor] for place in places]
         return np.array(places, np.intp), [np.array(found, np.int64) for found in earlier]
 
-    (left, left_earlier), (right, right_earlier) = side("probes", row), side("listed", column)
+    left, left_earlier = side("probes", "in_row")
+    right, right_earlier = side("listed", "in_column")
     rank = np.argsort(np.lexsort((ids, sizes)))
     linked = (rank[left, None] > rank[right]) & (overlaps(left_earlier, right_earlier) == 0)
     if linked.any():
