@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gondola.llm.frames import spare_name
 from gondola.operators.joins import attach
 from gondola.operators.ordering import running_total, unfold_copies
-from gondola.session import cut_lineage
+from gondola.session import cut_lineage, deal_out
 
 WORD = r"[^\x20\x09-\x0D]+"
 SHUFFLE_ROUNDS = 48
@@ -198,8 +198,8 @@ def _fill_slots(counts: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFr
     length = recipe.block_words
     numbered = attach(running_total(counts, ["key"], ["shard"], "copies"), sources, ["key"])
     draws = (
-        unfold_copies(numbered.withColumns(_block_counts(recipe)))
-        .withColumn("draw", F.col("before") + F.col("copy_no"))
+        deal_out(numbered.withColumns(_block_counts(recipe)), "shard")
+        .withColumn("draw", F.explode(F.expr("sequence(before, before + copies - 1)")))
         .withColumns({"epoch": F.expr("draw div blocks"), "turn": F.expr("draw % blocks")})
     )
     turn, full_blocks = F.col("turn"), F.expr(f"source_size div {length}")
