@@ -225,7 +225,10 @@ def _probes(entries: DataFrame, pigeonhole: Pigeonhole) -> DataFrame:
         .agg(F.collect_list("lookup").alias("lookups"))
         .withColumn("bought", are_bought("size", "band", "lookups"))
         .withColumn("chosen", F.filter("lookups", lambda _, at: F.col("bought")[at]))
-        .select("set_id", "band", F.array_min("chosen.anchor").alias("least"), F.inline("chosen"))
+        .withColumn("least", F.array_min("chosen.anchor"))
+        # From a plain inline Spark would infer a filter that runs the allocation a second time.
+        .select("set_id", "band", "least", F.inline_outer("chosen"))
+        .where("anchor is not null")
         .drop("unit", "cost")
     )
 
