@@ -34,6 +34,12 @@ def as_strings(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") if text else "" for text in raw]
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task and would otherwise stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def per_text(compute: Callable[[list[str]], Columns], schema: str, text: Column) -> Column:
     """A struct column whose fields `compute` gives for a list of texts, one value per text."""
     struct = StructType.fromDDL(schema)
@@ -59,5 +65,6 @@ def map_batches(
         for batch in batches:
             for run in byte_slices(batch[sized_by]):
                 yield pa.RecordBatch.from_pydict(compute(batch[run]), fields)
+        release_memory()
 
     return rows.mapInArrow(over_batches, struct)

@@ -30,8 +30,8 @@ from gondola.operators.joins import attach, broadcast_if_few
 from gondola.session import cut_lineage, deal_out
 
 # A block, which is one side of a tile, holds about this many sets and shingles at most.
-BLOCK_SETS = 1000
-BLOCK_SHINGLES = 500_000
+BLOCK_SETS = 500
+BLOCK_SHINGLES = 200_000
 
 
 def jaccard_join(

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gondola.llm.batches import byte_slices
+from gondola.llm.batches import byte_slices, release_memory
 from gondola.llm.tokenizing import MemoEncoder
 from gondola.operators.joins import broadcast_if_few
 from gondola.session import cut_lineage
@@ -82,6 +82,7 @@ def write_tokens(
                 yield pa.record_batch(
                     place | {"offset": bounds[:-1], "n_tokens": np.diff(bounds), "ids": ids}
                 )
+        release_memory()
 
     ordered = (
         docs.select(F.col("doc_id").cast("long"), "text")
