@@ -46,12 +46,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_documents(docs, cycled_weights(SOURCE_WEIGHTS))
 
 
-def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token ids and report each document's place, length and checksum in the files.
+def write_token_files(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write `<out_dir>/tokens` and report each document's place, length and checksum in the files.
 
     Every row is written, repeats included. A null or empty text is the end id alone.
     """
-    return store_tokens(docs)
+    return store_tokens(docs, out_dir)
 
 
 STAGES = [
@@ -66,12 +68,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, each reading the Parquet that the one before it wrote.
 
-    These results go to `out_dir`, by default a new folder under `spark.checkpoint.dir`. Every stage
-    reads whole texts and turns an empty table into an empty one. All but the last pass extra
-    columns on unchanged.
+    These results and the token files go to `out_dir`, by default a new folder under
+    `spark.checkpoint.dir`. Every stage reads whole texts and turns an empty table into an empty
+    one. All but the last pass extra columns on unchanged.
     """
     folder, docs = output_folder(spark, out_dir), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        files = {"out_dir": folder} if stage is write_token_files else {}
+        stage(spark, docs, sf_dir, **files).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs

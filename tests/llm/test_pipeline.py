@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from gondola.llm.__main__ import main
 from gondola.llm.statements import NEAR_DUPLICATES
+from gondola.llm.token_files import read_tokens
 from gondola.session import small_frame
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, with_clashing
 from tests.support import assert_same_rows, data_folder
@@ -43,6 +44,8 @@ def test_each_stage_removes_its_own_cases_and_the_mix_is_encoded(spark, folder,
     assert (shares["a"], shares["b"]) == pytest.approx((40 * 5 / 7, 40 * 2 / 7), abs=2.5)
     assert [row.doc_id for row in report] == sorted(row.doc_id for row in mixed)
     assert all(row.start + row.n_tokens == after.start for row, after in zip(report, report[1:]))
+    stored = read_tokens(spark, f"{tmp_path}/tokens").orderBy("start").collect()
+    assert [(row.doc_id, row.start, len(row.ids)) for row in stored] == [row[:3] for row in report]
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
