@@ -1 +1,11 @@
-"""Stock-out classifiers, demand forecasts and the reorder backtest, on MLlib."""
+"""Stock-out classifiers, demand forecasts and the reorder backtest, on MLlib.
+
+The functions that run inside tasks travel with them, so executors need numpy and pyarrow, but not
+this package.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

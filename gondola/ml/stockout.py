@@ -6,15 +6,15 @@ import logging
 from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.ml import Predictor
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gondola.functions.numbers import percent, ratio
 from gondola.ml.datasets import LABEL, STOCKOUT, TEST_PERIOD_START
 from gondola.ml.metrics import RATES, classification_metrics
-from gondola.ml.models import FULL_SIZE, SEED, Model, ModelStore, Sizes, Trainer
+from gondola.ml.models import FULL_SIZE, Estimator, Model, ModelStore, Sizes, Trainer
+from gondola.ml.trees import Boosting, Forest
 from gondola.operators.joins import union_all
 from gondola.operators.time_split import TRAIN, Split
 from gondola.session import cut_lineage, log_rows, side_by_side, small_frame, spread_over_cores
@@ -61,7 +61,7 @@ class StockoutTrainer(Trainer):
         names = list(names)
         return dict(zip(names, side_by_side(self.spark, self.fit_named, names), strict=True))
 
-    def _estimator(self, name: str) -> Predictor:
+    def _estimator(self, name: str) -> Estimator:
         if name == "logistic":
             # MLlib averages the loss, so this puts half the squared coefficients against its sum.
             penalty = 1 / max(self.row_count, 1)
@@ -69,12 +69,9 @@ class StockoutTrainer(Trainer):
                 maxIter=LOGISTIC_ITERATIONS, regParam=penalty, standardization=False, tol=1e-6
             )
         if name == "forest":
-            size = self.sizes.forest
-            return RandomForestClassifier(
-                numTrees=size.trees, maxDepth=size.depth, cacheNodeIds=True, seed=SEED
-            )
+            return Forest(self.sizes.forest.trees, self.sizes.forest.depth)
         if name in BOOSTED:
-            return GBTClassifier(**self.sizes.boosted.boosting_settings())
+            return Boosting(**vars(self.sizes.boosted), classifies=True)
         raise ValueError(f"unknown classifier: {name}")
 
 
