@@ -28,6 +28,7 @@ from gondola.sources.files import Files
 
 WHOLE = 0
 APPENDS_PER_FOLD = 24
+COMPRESSION = "zstd"
 Notes = Mapping[str, Any]
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -108,8 +109,11 @@ class Table:
     def replace(
         self, rows: DataFrame, notes: Notes | None = None, expected_rows: int | None = None
     ) -> Table:
-        """Make `rows` the whole table and `notes` its only notes, unless their number is wrong."""
-        return self._commit(Version(self.version().number), rows, (), notes, expected_rows)
+        """Make `rows` the whole table and `notes` its only notes, unless their number is wrong.
+
+        A whole table is not shuffled for writing: each task writes its own rows of every part.
+        """
+        return self._commit(Version(self.version().number), rows, (), notes, expected_rows, False)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> Table:
         return self._commit(self.version(), rows, (), notes)
@@ -176,11 +180,12 @@ class Table:
         replaced: Collection[int],
         notes: Notes | None,
         expected_rows: int | None = None,
+        gather: bool = True,
     ) -> Table:
         if any(("/" in folder) != (self._part is not None) for folder in base.folders):
             raise ValueError(f"open {self.path} with the parts that it was written with")
         kept = {folder: part for folder, part in base.folders.items() if part not in replaced}
-        written = self._write(rows)
+        written = self._write(rows, gather)
         if expected_rows is not None:
             found = self._read_folders(written, rows.schema).count()
             if found != expected_rows:
@@ -196,15 +201,18 @@ class Table:
     def _version_path(self, number: int) -> str:
         return f"{self.path}/versions/{number:08d}.json"
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
+    def _write(self, rows: DataFrame, gather: bool) -> dict[str, int]:
         folder = f"data-{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         if self._part is None:
-            rows.write.parquet(target)
+            rows.write.parquet(target, compression=COMPRESSION)
             return {folder: WHOLE}
-        # Rebalancing gathers small parts into few files and splits large ones over many tasks.
-        divided = rows.withColumn("part", self._part).hint("rebalance", "part")
-        divided.sortWithinPartitions("part", *self._order).write.partitionBy("part").parquet(target)
+        divided = rows.withColumn("part", self._part)
+        if gather:
+            # Rebalancing gathers small parts into few files and splits large ones over many tasks.
+            divided = divided.hint("rebalance", "part")
+        in_order = divided.sortWithinPartitions("part", *self._order)
+        in_order.write.parquet(target, partitionBy="part", compression=COMPRESSION)
         names = self._files.names(target)
         return {f"{folder}/{name}": int(name.removeprefix("part=")) for name in names}
 

@@ -37,6 +37,18 @@ def test_readers_keep_their_version_while_the_table_is_replaced(spark, table):
     assert all(Path(unused).name in name for name in before.inputFiles())
 
 
+def test_a_whole_table_is_written_in_parts_without_a_shuffle(spark, tmp_path):
+    rows = spark.range(0, 100, numPartitions=2).selectExpr("int(id % 2) as shelf", "-id as id")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    earlier = set(jobs())
+    table = Table(spark, str(tmp_path), F.col("shelf"), "id").replace(rows)
+    assert len(set(jobs()) - earlier) == 1
+    assert rows_of(table.read([1])) == rows_of(rows.where("shelf = 1"))
+    for name in table.read().inputFiles():
+        ids = [row.id for row in spark.read.parquet(name).collect()]
+        assert ids == sorted(ids)
+
+
 def test_a_merge_rewrites_only_the_parts_it_touches(spark, table):
     untouched = table.read([20]).inputFiles()
     table.merge(frame(spark, (10, 5), (30, 6)), lambda old, new: old.union(new), {"more": 1})
