@@ -33,6 +33,7 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
 # Spark reads empty text as null unless some other text stands for null. This one is made of
 # Unicode noncharacters, which are reserved for such use and never part of exchanged text.
 NULL_MARKER = "\ufdd0null\ufdef"
@@ -41,9 +42,10 @@ HEADER_READERS = 16
 DAY_COLUMNS = {"raw_sales_transactions": "load_date", "raw_inventory_snapshots": "load_date"}
 
 
-def write_csv(rows: DataFrame, path: str, delimiter: str = ",") -> None:
+def write_csv(rows: DataFrame, path: str, delimiter: str = ",", zipped: bool = False) -> None:
     """Write a new folder of CSV files from which `csv_reader` gets back exactly the same rows."""
-    rows.write.options(**CSV_DIALECT, sep=delimiter, lineSep="\n").option(
+    options = CSV_DIALECT | (FAST_GZIP if zipped else {})
+    rows.write.options(**options, sep=delimiter, lineSep="\n").option(
         "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS"
     ).csv(path)
 

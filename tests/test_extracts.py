@@ -32,6 +32,14 @@ def test_every_table_survives_csv_and_a_second_load(spark, odd_dir, odd_rows, tm
         assert characters == (sum(len(text or "") for text in values) if is_text else None)
 
 
+def test_zipped_extracts_hold_the_same_rows(spark, odd_dir, tmp_path):
+    for table in ("raw_products", "raw_sales_transactions"):
+        rows = read_source(spark, odd_dir, table)
+        write_csv(rows, extract_path(str(tmp_path), table), zipped=True)
+        assert_same_rows(read_extract(spark, str(tmp_path), table).rows, rows)
+    assert {path.suffix for path in tmp_path.glob("*/part-*")} == {".gz"}
+
+
 @pytest.fixture(params=["40", "1g"], ids=["split", "whole"])
 def reader(spark, request):
     """A session that cuts files into pieces of a few lines, and one that leaves them whole."""
