@@ -1,4 +1,4 @@
-"""Anomaly streams that rescore only the series that a batch changes, from the first changed day."""
+"""Anomaly streams that revise only the series that a batch changes, from the first changed day."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.functions.dates import UNDATED_MONTH, month_number
-from gondola.operators.joins import join_null_safe, union_all
+from gondola.operators.joins import BROADCAST_KEY_ROWS, broadcast_if_few, join_null_safe, union_all
 from gondola.operators.ordering import first_rows
+from gondola.session import cut_lineage
 from gondola.sources.schemas import SERIES
 from gondola.sources.tables import Table
 from gondola.streaming.base import Batch, StreamJob
@@ -53,7 +54,15 @@ class RescoringStream(StreamJob):
             return
         # An undated step is the very last of its series.
         day = F.coalesce(F.unix_date(self.order[0]), F.lit(2**31 - 1))
-        changed = arrivals.groupBy(*SERIES).agg(F.min(day).alias("first_changed"))
+        changed = cut_lineage(
+            arrivals.groupBy(*SERIES).agg(
+                F.min(day).alias("first_changed"), F.min(self.order[0]).alias("first_dated")
+            )
+        )
+        changed_count, first_month = changed.agg(
+            F.count("*"), month_number(F.min("first_dated"))
+        ).first()
+        changed = broadcast_if_few(changed.drop("first_dated"), changed_count)
 
         def revised(rows: DataFrame) -> DataFrame:
             of_changed_series = join_null_safe(rows, changed, SERIES)
@@ -61,11 +70,13 @@ class RescoringStream(StreamJob):
             return from_then_on.drop("first_changed")
 
         months = self.history.parts()
-        first_month = min(self.history.parts_of(arrivals), default=UNDATED_MONTH)
         first_read = min([first_month, *months[-self.open_months :]])
         recent = self.history.read([month for month in months if month >= first_read])
         known = self._lead_in(first_read).unionByName(recent)
-        found = self.detect(self.steps(join_null_safe(known, changed, SERIES, "left_semi")))
+        # Picking out more series would shuffle the history once more; `revised` drops the others.
+        if changed_count <= BROADCAST_KEY_ROWS:
+            known = join_null_safe(known, changed, SERIES, "left_semi")
+        found = self.detect(self.steps(known))
         changes = [revised(found).withColumn("withdrawn", F.lit(False))]
         if self.anomalies.exists():
             earlier = self.anomalies.current([month for month in months if month >= first_month])

@@ -102,7 +102,8 @@ class SalesAnomalyStream(RescoringStream):
         return lines
 
     def steps(self, history: DataFrame) -> DataFrame:
-        return _sum_per_day(history)
+        # One shuffle serves both the sums and the windows over each series that follow them.
+        return _sum_per_day(history.repartition(*SERIES))
 
     def detect(self, steps: DataFrame) -> DataFrame:
         found = sales_anomalies(steps).where("is_anomaly")

@@ -81,6 +81,22 @@ def test_sales_anomalies_equal_those_of_the_whole_table(spark, tables, stream_al
     assert_same_rows(found, tables["anomaly_sales"].where("is_anomaly").select(*found.columns))
 
 
+def test_sales_history_is_summed_and_scored_in_one_shuffle(spark, tables, tmp_path):
+    job = sales.SalesAnomalyStream(spark, str(tmp_path))
+    history = tables[job.source].select(*sales.DAY, F.col("units_sold").alias("daily_units_sold"))
+    plan = job.detect(job.steps(history))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
+def test_batches_may_change_more_series_than_can_be_broadcast(
+    spark, tables, stream_all, tmp_path, monkeypatch
+):
+    for module in ("operators.joins", "streaming.rescoring"):
+        monkeypatch.setattr(f"gondola.{module}.BROADCAST_KEY_ROWS", 0)
+    found = stream_all(sales.SalesAnomalyStream(spark, str(tmp_path)))
+    assert_same_rows(found, tables["anomaly_sales"].where("is_anomaly").select(*found.columns))
+
+
 def test_a_late_line_withdraws_the_anomaly_of_a_later_day(spark, deliver, tmp_path):
     def line(number, units):
         return {"store_id": None, "sku_id": 1, "sale_date": day(number), "units_sold": units}
