@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.functions.dates import UNDATED_MONTH, month_number
 from gondola.operators.joins import BROADCAST_KEY_ROWS, broadcast_if_few, join_null_safe, union_all
 from gondola.operators.ordering import first_rows
-from gondola.session import cut_lineage
 from gondola.sources.schemas import SERIES
 from gondola.sources.tables import Table
 from gondola.streaming.base import Batch, StreamJob
@@ -52,13 +51,19 @@ class RescoringStream(StreamJob):
         arrivals = self.record(batch)
         if not batch.is_new_to(self.anomalies):
             return
-        # An undated step is the very last of its series.
-        day = F.coalesce(F.unix_date(self.order[0]), F.lit(2**31 - 1))
-        changed = cut_lineage(
-            arrivals.groupBy(*SERIES).agg(
-                F.min(day).alias("first_changed"), F.min(self.order[0]).alias("first_dated")
-            )
+        changed = arrivals.groupBy(*SERIES).agg(
+            F.min(self._day()).alias("first_changed"), F.min(self.order[0]).alias("first_dated")
         )
+        try:
+            self._rescore(batch, changed.persist())
+        finally:
+            changed.unpersist()
+
+    def _day(self) -> Column:
+        """A step's day as a number. An undated step is the very last of its series."""
+        return F.coalesce(F.unix_date(self.order[0]), F.lit(2**31 - 1))
+
+    def _rescore(self, batch: Batch, changed: DataFrame) -> None:
         changed_count, first_month = changed.agg(
             F.count("*"), month_number(F.min("first_dated"))
         ).first()
@@ -66,7 +71,7 @@ class RescoringStream(StreamJob):
 
         def revised(rows: DataFrame) -> DataFrame:
             of_changed_series = join_null_safe(rows, changed, SERIES)
-            from_then_on = of_changed_series.where(day >= F.col("first_changed"))
+            from_then_on = of_changed_series.where(self._day() >= F.col("first_changed"))
             return from_then_on.drop("first_changed")
 
         months = self.history.parts()
