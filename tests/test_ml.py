@@ -293,3 +293,11 @@ def test_each_day_ahead_builds_on_the_forecasts_before_it(spark, odd_dir, tmp_pa
     model = ModelStore(spark, f"{tmp_path}/models").load(demand.DEMAND_MODEL)
     again = model.predict(in_context, "raw")
     assert again.where("not predicted_units <=> greatest(raw, 0)").count() == 0
+
+
+def test_models_fitted_side_by_side_bin_their_rows_once(odd_set, job_log):
+    together = stockout.StockoutTrainer(odd_set, SMALL).fit_all(stockout.BOOSTED)
+    assert job_log.text.count("training rows lie in") == 1
+    alone = stockout.StockoutTrainer(odd_set, SMALL).fit_named("boosted_balanced")
+    shared = together["boosted_balanced"]
+    assert_same_rows(shared.predict(odd_set, "risk"), alone.predict(odd_set, "risk"))
