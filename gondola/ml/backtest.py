@@ -15,8 +15,9 @@ from gondola.ml.metrics import classification_metrics
 from gondola.ml.models import ModelStore
 from gondola.operators.joins import aggregate_to_rows, attach, union_all
 from gondola.plans.models import Tables
-from gondola.session import cut_lineage, side_by_side, spread_over_cores
+from gondola.session import output_folder, side_by_side, spread_over_cores
 from gondola.sources.schemas import SERIES
+from gondola.sources.tables import store
 from gondola.warehouse.facts import with_supplier
 
 WARNING_THRESHOLD = 0.5
@@ -139,14 +140,19 @@ def monthly_backtest(
     belong to the months of their own dates, while a warning may precede its event's month.
     """
     loaded = {name: models.load(name) for name in names}
-    counts = spread_over_cores(
-        cut_lineage(STOCKOUT.rows(tables).where(F.col("snapshot_date") >= test_start))
-    )
+    counts = STOCKOUT.rows(tables).where(F.col("snapshot_date") >= test_start).drop("snapshot_id")
+    spark = counts.sparkSession
+    # All models score the counts in one pass.
+    score_columns = {name: f"score_{place}" for place, name in enumerate(loaded)}
+    scored = spread_over_cores(store(counts, output_folder(spark)))
+    for name, column in score_columns.items():
+        scored = loaded[name].predict(scored, column)
+    kept = (*SERIES, "snapshot_date", LABEL)
+    scored = store(scored.select(*kept, *score_columns.values()), output_folder(spark))
     warns, caught = F.col("risk_score") >= threshold, F.col("catchable")
 
     def by_month(name: str) -> DataFrame:
-        scores = loaded[name].predict(counts, "risk_score")
-        scores = cut_lineage(scores.select(*SERIES, "snapshot_date", LABEL, "risk_score"))
+        scores = scored.select(*kept, F.col(score_columns[name]).alias("risk_score"))
         events = flag_catchable(scored_events(tables, scores, test_start), threshold)
         scores = scores.withColumn("test_month", F.trunc("snapshot_date", "month"))
         events = events.withColumn("test_month", F.trunc("stockout_date", "month"))
@@ -168,4 +174,4 @@ def monthly_backtest(
             )
         )
 
-    return union_all(side_by_side(counts.sparkSession, by_month, loaded))
+    return union_all(side_by_side(spark, by_month, loaded))

@@ -301,3 +301,30 @@ def test_models_fitted_side_by_side_bin_their_rows_once(odd_set, job_log):
     alone = stockout.StockoutTrainer(odd_set, SMALL).fit_named("boosted_balanced")
     shared = together["boosted_balanced"]
     assert_same_rows(shared.predict(odd_set, "risk"), alone.predict(odd_set, "risk"))
+
+
+@pytest.fixture
+def checkpointed(odd_set, monkeypatch):
+    """The names of all columns that are checkpointed, and so written uncompressed, in a test."""
+    names, checkpoint = set(), type(odd_set).checkpoint
+
+    def watched(rows):
+        names.update(rows.columns)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(odd_set), "checkpoint", watched)
+    return names
+
+
+def test_models_backtested_together_keep_their_own_scores_and_checkpoint_no_counts(
+    spark, odd_dir, odd_set, tmp_path, checkpointed
+):
+    names, models = ["forest", "boosted_ratio"], ModelStore(spark, str(tmp_path))
+    fitted = stockout.StockoutTrainer(odd_set, SMALL).fit_all(names)
+    later, expected = odd_set.where(F.col("snapshot_date") >= TEST_PERIOD_START), {}
+    for name, model in fitted.items():
+        models.save(name, model)
+        expected[name] = model.predict(later, "risk").where("risk >= 0.5").count()
+    months = backtest.monthly_backtest(ModelTables(spark, odd_dir), models, names)
+    assert dict(months.groupBy("model").sum("warnings").collect()) == expected
+    assert "snapshot_date" not in checkpointed
