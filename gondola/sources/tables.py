@@ -28,7 +28,8 @@ from gondola.sources.files import Files
 
 WHOLE = 0
 APPENDS_PER_FOLD = 24
-COMPRESSION = "zstd"
+# Version 2 of Parquet stores rising ids as their differences, which take hardly any space.
+FILE_FORMAT = {"compression": "zstd", "parquet.writer.version": "v2"}
 Notes = Mapping[str, Any]
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -205,14 +206,14 @@ class Table:
         folder = f"data-{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         if self._part is None:
-            rows.write.parquet(target, compression=COMPRESSION)
+            rows.write.options(**FILE_FORMAT).parquet(target)
             return {folder: WHOLE}
         divided = rows.withColumn("part", self._part)
         if gather:
             # Rebalancing gathers small parts into few files and splits large ones over many tasks.
             divided = divided.hint("rebalance", "part")
         in_order = divided.sortWithinPartitions("part", *self._order)
-        in_order.write.parquet(target, partitionBy="part", compression=COMPRESSION)
+        in_order.write.options(**FILE_FORMAT).parquet(target, partitionBy="part")
         names = self._files.names(target)
         return {f"{folder}/{name}": int(name.removeprefix("part=")) for name in names}
 

@@ -49,6 +49,15 @@ def test_a_whole_table_is_written_in_parts_without_a_shuffle(spark, tmp_path):
         assert ids == sorted(ids)
 
 
+@pytest.mark.parametrize("divided", [False, True])
+def test_rising_ids_take_under_half_a_byte_each(spark, tmp_path, divided):
+    rows = spark.range(0, 200_000, numPartitions=1)
+    part = F.expr("int(id div 100000)") if divided else None
+    stored = Table(spark, str(tmp_path), part, "id").replace(rows).read()
+    assert (stored.count(), rows.exceptAll(stored).count()) == (200_000, 0)
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 100_000
+
+
 def test_a_merge_rewrites_only_the_parts_it_touches(spark, table):
     untouched = table.read([20]).inputFiles()
     table.merge(frame(spark, (10, 5), (30, 6)), lambda old, new: old.union(new), {"more": 1})
