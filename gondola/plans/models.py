@@ -85,6 +85,8 @@ DAY_COLUMNS = {
     "fact_replenishment": "replenishment_date",
     "fact_stockouts": "stockout_date",
 }
+# These repeat a product's attributes in every row, which compress well if its rows lie together.
+ORDER_IN_A_DAY = dict.fromkeys(("feat_sales_daily", "feat_inventory_risk"), ("sku_id", "store_id"))
 
 
 @dataclass(frozen=True)
@@ -117,7 +119,8 @@ def with_upstream(names: Iterable[str]) -> set[str]:
 
 
 def model_table(spark: SparkSession, folder: str, name: str) -> Table:
-    return Table.monthly(spark, f"{folder}/{name}", DAY_COLUMNS.get(name))
+    day, tie_breakers = DAY_COLUMNS.get(name), ORDER_IN_A_DAY.get(name, ())
+    return Table.monthly(spark, f"{folder}/{name}", day, tie_breakers)
 
 
 def last_months(tables: Tables, name: str, count: int) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -48,26 +48,34 @@ class Table:
     """A stored table, optionally divided into parts that can be read and replaced on their own.
 
     `part` numbers the part of a row, for example by its month. It must give a moderate number of
-    different integers and never null. The files of a part are sorted by the column `order`.
+    different integers and never null. The files of a part are sorted by the column `order`, and
+    then by `tie_breakers`.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, part: Column | None = None, order: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        part: Column | None = None,
+        order: str | None = None,
+        tie_breakers: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self._part = part
-        self._order = [order] if order else []
+        self._order = [order, *tie_breakers] if order else []
         self._files = Files(spark, path)
         self._seen = Version()
 
     @classmethod
-    def monthly(cls, spark: SparkSession, path: str, day: str | None) -> Table:
+    def monthly(
+        cls, spark: SparkSession, path: str, day: str | None, tie_breakers: Sequence[str] = ()
+    ) -> Table:
         """A table divided by the month of the column `day`, or undivided if there is none.
 
         Each file then covers few days, so its statistics let any filter on the day skip the others.
         """
-        return cls(spark, path, month_number(day) if day else None, day)
+        return cls(spark, path, month_number(day) if day else None, day, tie_breakers)
 
     def version(self) -> Version:
         """The newest complete version; number 0 if the table was never written.

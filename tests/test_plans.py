@@ -2,14 +2,15 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from gondola.cli import JOBS
 from gondola.ml.datasets import FORECAST, LABEL, STOCKOUT, with_stockout_label
 from gondola.operators.joins import lookup
-from gondola.plans.models import MODELS, ModelTables
-from tests.support import data_folder, rows_scanned
+from gondola.plans.models import DAY_COLUMNS, MODELS, ModelTables, model_table
+from tests.support import assert_same_rows, data_folder, rows_scanned
 
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|SinglePartition")
 
@@ -64,6 +65,18 @@ def test_a_day_or_period_of_a_stored_set_reads_only_the_rows_of_its_months(spark
     assert rows_scanned(FORECAST.split(stored).test) < 0.3 * stored.count()
 
 
+@pytest.mark.parametrize("name", ["feat_sales_daily", "feat_inventory_risk"])
+def test_a_products_rows_of_a_day_are_stored_together(spark, odd_dir, tmp_path, name):
+    rows = ModelTables(spark, odd_dir)[name]
+    stored = model_table(spark, str(tmp_path), name).replace(rows).read()
+    assert_same_rows(stored, rows)
+    order = [DAY_COLUMNS[name], "sku_id", "store_id"]
+    for path in tmp_path.rglob("*.parquet"):
+        keys = pq.read_table(path, columns=order)
+        rising = [(key, "ascending") for key in order]
+        assert keys.equals(keys.sort_by(rising, null_placement="at_start"))
+
+
 @pytest.fixture
 def busy_series(spark):
     """Rows that mostly share one key, in a session that can't broadcast and sees skew early."""
