@@ -164,7 +164,9 @@ def reorder_backtest(
 ) -> DataFrame:
     """How much lost revenue the forest of `score_inventory_risk` flagged in time for a reorder."""
     scores = score_inventory_risk(spark, data_dir, out_dir, sizes, models_dir)
-    events = backtest.scored_events(ModelTables(spark, data_dir), scores)
+    # A lower score catches nothing, so it needn't be shuffled to the events.
+    warnings = scores.where(F.col("risk_score") >= backtest.WARNING_THRESHOLD)
+    events = backtest.scored_events(ModelTables(spark, data_dir), warnings)
     return backtest.recapture_scenarios(backtest.flag_catchable(events))
 
 

@@ -328,3 +328,12 @@ def test_models_backtested_together_keep_their_own_scores_and_checkpoint_no_coun
     months = backtest.monthly_backtest(ModelTables(spark, odd_dir), models, names)
     assert dict(months.groupBy("model").sum("warnings").collect()) == expected
     assert "snapshot_date" not in checkpointed
+
+
+def test_the_reorder_backtest_shuffles_only_the_scores_that_warn(spark, odd_dir, tmp_path, capsys):
+    scenarios = jobs.reorder_backtest(spark, odd_dir, str(tmp_path), SMALL)
+    scenarios.explain("formatted")
+    assert "GreaterThanOrEqual(risk_score,0.5)" in capsys.readouterr().out
+    every_score = Table(spark, f"{tmp_path}/risk_scores").read()
+    events = backtest.scored_events(ModelTables(spark, odd_dir), every_score)
+    assert_same_rows(scenarios, backtest.recapture_scenarios(backtest.flag_catchable(events)))
