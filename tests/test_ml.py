@@ -337,3 +337,10 @@ def test_the_reorder_backtest_shuffles_only_the_scores_that_warn(spark, odd_dir,
     every_score = Table(spark, f"{tmp_path}/risk_scores").read()
     events = backtest.scored_events(ModelTables(spark, odd_dir), every_score)
     assert_same_rows(scenarios, backtest.recapture_scenarios(backtest.flag_catchable(events)))
+
+
+def test_the_logistic_fit_writes_no_feature_vectors(odd_set, checkpointed):
+    fitted = stockout.StockoutTrainer(odd_set).fit_named("logistic").predictor
+    assert checkpointed == set()
+    total_weight = fitted.summary.predictions.agg(F.sum("weight")).first()[0]
+    assert total_weight == pytest.approx(odd_set.count())
