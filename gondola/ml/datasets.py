@@ -9,12 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gondola.functions.dates import month_number
 from gondola.operators.intervals import flag_covered_days
 from gondola.operators.time_split import Split, split_by_time
 from gondola.operators.trailing import trailing_mean
 from gondola.plans.models import Tables
 from gondola.sources.schemas import SERIES
-from gondola.sources.tables import store
+from gondola.sources.tables import Table
 from gondola.warehouse.anomalies import selling_days
 from gondola.warehouse.features import inventory_risk, with_day_context
 
@@ -94,7 +95,7 @@ def forecast_rows(tables: Tables) -> DataFrame:
 
 @dataclass(frozen=True)
 class DataSet:
-    """What a training set is made of, and how its rows are ordered in time."""
+    """What a training set is made of, and how its rows are ordered in time and in its files."""
 
     name: str
     rows: Callable[[Tables], DataFrame]
@@ -103,10 +104,14 @@ class DataSet:
     target: str
     features: tuple[str, ...]
     text_features: tuple[str, ...]
+    file_order: tuple[str, ...]
 
     def store(self, tables: Tables, out_dir: str) -> DataFrame:
         """Build the set, replace its monthly table under `out_dir` and return it as stored."""
-        return store(self.rows(tables), f"{out_dir}/{self.name}_set", self.day)
+        rows, path = self.rows(tables), f"{out_dir}/{self.name}_set"
+        order, *tie_breakers = self.file_order
+        table = Table(rows.sparkSession, path, month_number(self.day), order, tie_breakers)
+        return table.replace(rows).read()
 
     def split(self, rows: DataFrame) -> Split:
         """Divide the set's rows: the earliest 80% train, the others are the test."""
@@ -130,6 +135,8 @@ STOCKOUT = DataSet(
     target=LABEL,
     features=STOCKOUT_FEATURES,
     text_features=("category",),
+    # Most features are the product's, and take hardly any space if its rows lie together.
+    file_order=("sku_id", "store_id", "snapshot_date"),
 )
 FORECAST = DataSet(
     name="forecast",
@@ -139,4 +146,5 @@ FORECAST = DataSet(
     target=UNITS,
     features=DEMAND_FEATURES,
     text_features=("category", "region", "foot_traffic_tier"),
+    file_order=("sale_date",),
 )

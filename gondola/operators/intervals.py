@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gondola.operators.joins import attach, union_all
+from gondola.operators.joins import BROADCAST_KEY_ROWS, attach, union_all
 
 PAGE_BITS = 5
 PAGE_DAYS = 1 << PAGE_BITS
+# A sieve never outgrows this many rows and 64-bit words per row, however many spans there are.
+SIEVE_ROWS = BROADCAST_KEY_ROWS
+SIEVE_WORDS = 8
 
 
 def flag_covered_days(
@@ -20,21 +23,45 @@ def flag_covered_days(
 
     The spans are folded into one bit mask per key and 32-day calendar page. Each row then joins at
     most one mask, and the rows of a busy key spread over its pages. Nulls match nothing.
+
+    Only rows that a sieve can't rule out are shuffled to the masks. In return, `rows` and `spans`
+    are read twice and must give the same rows each time.
     """
     first, last = F.unix_date("first_day"), F.unix_date("last_day")
     page_start = F.col("_page") * PAGE_DAYS
     low = F.greatest(first - page_start, F.lit(0))
     high = F.least(last - page_start, F.lit(PAGE_DAYS - 1))
-    masks = (
+    pieces = (
         spans.where(first <= last)
         .withColumn("_page", F.explode(F.sequence(_page(first), _page(last))))
-        .groupBy(*keys, "_page")
-        .agg(F.bit_or(_bit(high + 1) - _bit(low)).alias("_days"))
+        .select(*keys, "_page", (_bit(high + 1) - _bit(low)).alias("_days"))
     )
+    masks = pieces.groupBy(*keys, "_page").agg(F.bit_or("_days").alias("_days"))
     number = F.unix_date(day)
-    covered = F.col("_days").bitwiseAND(_bit(number - page_start)) != 0
-    masked = attach(rows.withColumn("_page", _page(number)), masks, [*keys, "_page"])
-    return masked.select(*rows.columns, F.coalesce(covered, F.lit(False)).alias(flag))
+    covered = F.coalesce(F.col("_days").bitwiseAND(_bit(number - page_start)) != 0, F.lit(False))
+    sifted = _sifted(rows.withColumn("_page", _page(number)), pieces, keys)
+    ruled_out = sifted.where(~covered).select(*rows.columns, F.lit(False).alias(flag))
+    masked = attach(sifted.where(covered).drop("_days"), masks, [*keys, "_page"])
+    return ruled_out.unionByName(masked.select(*rows.columns, covered.alias(flag)))
+
+
+def _sifted(rows: DataFrame, masks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `_days` without moving a row: all days in the masks of its key and page, and maybe more.
+
+    The masks are hashed into the half words of a sieve, which is broadcast. Those that meet there
+    are laid over each other, so a full sieve rules out fewer rows, but never a wrong one.
+    """
+    # Equal keys hash alike only if their types are equal too.
+    common = union_all([rows.select(*keys), masks.select(*keys)]).schema
+    code = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common), "_page")
+    spot = {"_slot": F.pmod(code, SIEVE_ROWS), "_word": F.pmod(F.shiftright(code, 32), SIEVE_WORDS)}
+    half = F.pmod("_page", 2) * PAGE_DAYS
+    placed = F.call_function("shiftleft", F.col("_days"), half)
+    words = (F.bit_or(F.when(F.col("_word") == word, placed)) for word in range(SIEVE_WORDS))
+    sieve = masks.withColumns(spot).groupBy("_slot").agg(F.array(*words).alias("_words"))
+    days = F.call_function("shiftright", F.get("_words", F.col("_word").cast("int")), half)
+    joined = rows.withColumns(spot).join(F.broadcast(sieve), "_slot", "left")
+    return joined.select(*rows.columns, days.alias("_days"))
 
 
 def _page(day_number: Column) -> Column:

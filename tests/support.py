@@ -120,6 +120,18 @@ def rows_scanned(frame: DataFrame) -> int:
     )
 
 
+def rows_shuffled(frame: DataFrame) -> int:
+    """Run a plan that isn't adaptive and count the rows that all its shuffles wrote."""
+
+    def written(node) -> int:
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(place)) for place in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan())
+
+
 def rows_stored(folder: Path) -> int:
     """The rows in all table files that were ever written under a folder."""
     return sum(pq.read_metadata(path).num_rows for path in folder.glob("**/data-*/**/*.parquet"))

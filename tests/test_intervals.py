@@ -1,8 +1,10 @@
 import random
 
+import pytest
+
 from gondola.operators.intervals import flag_covered_days, with_balances
 from gondola.session import small_frame
-from tests.support import day
+from tests.support import day, rows_of
 
 # Days on both sides of 1 January 1970, where day numbers change their sign.
 DAYS = range(-20_150, -20_020)
@@ -29,6 +31,27 @@ def test_covered_days_match_a_search_through_all_spans(spark):
         assert covered is any(first <= when <= last for _, first, last in own_spans)
 
 
+@pytest.mark.parametrize("sieve_rows, sieve_words", [(1, 1), (3, 2), (1000, 8)])
+def test_flags_are_exact_however_full_the_sieve_and_whatever_the_key_types(
+    spark, monkeypatch, sieve_rows, sieve_words
+):
+    monkeypatch.setattr("gondola.operators.intervals.SIEVE_ROWS", sieve_rows)
+    monkeypatch.setattr("gondola.operators.intervals.SIEVE_WORDS", sieve_words)
+    draw = random.Random(5)
+    starts = [(draw.randrange(20), draw.choice(DAYS)) for _ in range(40)]
+    spans = [(key, day(n), day(n + 13)) for key, n in starts]
+    covered = {(key, day(n + later)) for key, n in starts for later in range(14)}
+    rows = 2 * [(key, day(n)) for key in range(22) for n in DAYS]
+    flagged = flag_covered_days(
+        small_frame(spark, rows, "key int, day date"),
+        "day",
+        small_frame(spark, spans, "key bigint, first_day date, last_day date"),
+        ["key"],
+        "covered",
+    )
+    assert rows_of(flagged) == sorted((*row, row in covered) for row in rows)
+
+
 def test_balances_match_a_sum_over_all_earlier_changes(spark):
     draw = random.Random(4)
     places = [(draw.choice([1, 2, None]), day(draw.choice([None, *range(20)]))) for _ in range(160)]

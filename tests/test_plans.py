@@ -10,7 +10,7 @@ from gondola.cli import JOBS
 from gondola.ml.datasets import FORECAST, LABEL, STOCKOUT, with_stockout_label
 from gondola.operators.joins import lookup
 from gondola.plans.models import DAY_COLUMNS, MODELS, ModelTables, model_table
-from tests.support import assert_same_rows, data_folder, rows_scanned
+from tests.support import assert_same_rows, data_folder, rows_scanned, rows_shuffled
 
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|SinglePartition")
 
@@ -77,6 +77,33 @@ def test_a_products_rows_of_a_day_are_stored_together(spark, odd_dir, tmp_path,
         assert keys.equals(keys.sort_by(rising, null_placement="at_start"))
 
 
+def test_a_products_training_rows_of_a_month_are_stored_together(spark, odd_dir, tmp_path):
+    tables = ModelTables(spark, odd_dir)
+    assert_same_rows(STOCKOUT.store(tables, str(tmp_path)), STOCKOUT.rows(tables))
+    order, paths = ["sku_id", "store_id", "snapshot_date"], list(tmp_path.rglob("*.parquet"))
+    assert len({path.parent for path in paths}) > 1
+    for path in paths:
+        keys = pq.read_table(path, columns=order)
+        rising = [(key, "ascending") for key in order]
+        assert keys.equals(keys.sort_by(rising, null_placement="at_start"))
+
+
+def test_counts_far_from_any_stockout_are_labelled_without_a_shuffle(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    counts = session.range(20_000).selectExpr(
+        "id % 10 as store_id",
+        "id div 10 % 10 as sku_id",
+        "date'2025-01-01' + int(id div 100) as snapshot_date",
+    )
+    stockouts = counts.where("snapshot_date = '2025-04-01'")
+    stockouts = stockouts.withColumnRenamed("snapshot_date", "stockout_date")
+    labelled = with_stockout_label(counts, stockouts)
+    assert dict(labelled.groupBy(LABEL).count().collect()) == {0: 18_600, 1: 1400}
+    assert 1400 <= rows_shuffled(labelled) < 2500
+
+
 @pytest.fixture
 def busy_series(spark):
     """Rows that mostly share one key, in a session that can't broadcast and sees skew early."""
